@@ -1,0 +1 @@
+SELECT * FROM $charted_rows

@@ -1,0 +1 @@
+SELECT * FROM $spread_rows WHERE rate IS NOT NULL
