@@ -27,8 +27,11 @@ _WHOLE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWIN
 _HEADER = "first({value}) " + _THROUGH
 _NEXT = "lead({value}) IGNORE NULLS OVER ({window})"
 _LAST_BEFORE = "last({value}) IGNORE NULLS " + _BEFORE
-_FIRST_OF_BLOCK = "min_by({value}, if({value} IS NULL, NULL, {order}))"
-_LAST_OF_BLOCK = "max_by({value}, if({value} IS NULL, NULL, {order}))"
+# min_by and max_by skip the rows whose order is null, and those come first.
+_UNORDERED = "max({value}) FILTER (WHERE {order} IS NULL)"
+_BY_ORDER = "({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
+_FIRST_OF_BLOCK = f"coalesce({_UNORDERED}, min_by{_BY_ORDER})"
+_LAST_OF_BLOCK = f"coalesce(max_by{_BY_ORDER}, {_UNORDERED})"
 
 
 @dataclass(frozen=True)

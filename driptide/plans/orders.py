@@ -3,13 +3,13 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driptide.functions.clock import minutes_between
 from driptide.functions.numeric import is_finite
 from driptide.operators.components import connected_components
+from driptide.operators.itemsets import frequent_sets
 from driptide.operators.joins import lookup
 from driptide.workspace import checkpoint, stage
 
@@ -86,19 +86,10 @@ def frequent_item_sets(
     )
     total = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * total), 1)
-    if needed > total:
-        found = baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    else:
-        # Half a basket less, so that rounding can't push the threshold up by one.
-        miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=_parallelism(events))
-        found = miner.fit(baskets).freqItemsets
-    return found.where(F.size("items") >= 2).select(
-        F.sort_array("items").alias("itemids"),
+    found = frequent_sets(baskets, needed).where(F.size("items") >= 2)
+    return found.select(
+        F.col("items").alias("itemids"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("n_baskets"),
         F.try_divide("freq", F.lit(total)).alias("basket_share"),
     )
-
-
-def _parallelism(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism

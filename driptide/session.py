@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One timeline needs dozens of generated classes, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

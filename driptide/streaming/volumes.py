@@ -66,11 +66,12 @@ def corrected_totals(events: DataFrame, changes: DataFrame, folder: str) -> Stre
         before = ledger.read()
         edits = stage(unapplied_changes(batch, before))
         taken_back = replace_each(before.join(edits, list(ROW_KEY), "left_semi"), "-{0}", _SUMS)
-        moves = stage(_per_stay(stack(taken_back, _entries(edits))))
+        added = _entries(edits.where("NOT is_deleted"))
+        moves = stage(_per_stay(stack(taken_back, added)))
         updated = _per_stay(stack(totals.read().join(moves, "stay_id", "left_semi"), moves))
         # The ledger goes last: until it has changed, a repeated batch finds the same edits.
         totals.replace(moves, updated.where("n_doses > 0"), label)
-        ledger.upsert(stack(_entries(edits), edits.select(*ROW_KEY, "change_id")), label)
+        ledger.upsert(stack(added, edits.select(*ROW_KEY, "change_id")), label)
 
     return apply_batches(changes, folder, correct, totals.read)
 
