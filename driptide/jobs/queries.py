@@ -21,7 +21,7 @@ from driptide.sources.exports import is_skipped, write_export_folder
 from driptide.sources.schemas import EVENT_COLUMNS
 from driptide.sources.tables import read_table
 from driptide.spec import SERIES
-from driptide.workspace import scratch_folder, stage
+from driptide.workspace import checkpoint, scratch_folder
 
 
 def fluid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def publish_amounts_by_month(
     spark: SparkSession, data_dir: str, republished: date = date(2024, 6, 1)
 ) -> DataFrame:
     """Publish the amounts by month, publish one month again, and summarise the folders."""
-    amounts = stage(derived.fluid_amounts(charted_rows(spark, data_dir)))
+    amounts = checkpoint(derived.fluid_amounts(charted_rows(spark, data_dir)))
     folder = scratch_folder(spark, "published")
     publish.publish_by_month(amounts, folder)
     publish.republish_month(amounts, folder, republished)

@@ -37,12 +37,18 @@ class LiveTables:
         usable row left disappears. They are rebuilt, not adjusted, so a refresh that is repeated,
         after a failure or by mistake, gives the same tables.
         """
-        spec, label = self.spec, label or f"refresh-{uuid4().hex}"
-        touched = stage(usable_rows(changed, spec).select(*spec.keys).distinct())
-        self.rates.replace(touched, fluid_rates(matching(events, touched, spec.keys), spec), label)
-        self.amounts.replace(touched, amounts_from_rates(self.rates.written_by(label), spec), label)
+        keys = self.spec.keys
+        touched = stage(usable_rows(changed, self.spec).select(*keys).distinct())
+        rates = fluid_rates(matching(events, touched, keys), self.spec)
+        self.replace_series(touched, rates, label or f"refresh-{uuid4().hex}")
         return touched
 
+    def replace_series(self, series: DataFrame, rates: DataFrame, label: str) -> None:
+        """Put ``rates``, and the amounts that follow from them, in place of the given series."""
+        self.rates.replace(series, rates, label)
+        amounts = amounts_from_rates(self.rates.written_by(label), self.spec)
+        self.amounts.replace(series, amounts, label)
+
     def _columns(self, total: str) -> Columns:
         segment = {name: EVENT_COLUMNS[name] for name in (*self.spec.keys, "starttime", "endtime")}
         return {**segment, **dict.fromkeys((*self.spec.categories, total), "double")}

@@ -9,13 +9,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from driptide.functions.clock import to_date
 from driptide.functions.columns import add_up, replace_each
 from driptide.functions.numeric import log_volume
 from driptide.models.regression import weighted_sum
 from driptide.plans.records import category_volumes, daily_pieces
+from driptide.sources.tables import from_rows
 from driptide.spec import CATEGORIES
 from driptide.workspace import checkpoint
 
@@ -66,9 +66,8 @@ def intake_mix_components(events: DataFrame, components: int = 3) -> DataFrame:
             loadings = axis * np.sign(axis[np.abs(axis).argmax()])
             share = float(max(variances[-number], 0) / total)
             rows += [(number, c, float(loading), share) for c, loading in zip(CATEGORIES, loadings)]
-    return events.sparkSession.createDataFrame(
-        rows, "component int, category string, loading double, variance_share double"
-    )
+    schema = "component int, category string, loading double, variance_share double"
+    return from_rows(events.sparkSession, rows, schema)
 
 
 def unusual_intake_days(

@@ -16,6 +16,7 @@ from driptide.models.features import age, body_weight
 from driptide.models.regression import fit_probability
 from driptide.operators.joins import lookup
 from driptide.plans.records import arrivals
+from driptide.sources.tables import from_rows
 from driptide.workspace import checkpoint, stage
 
 # The two strategies compared, as the share of early hours in which fluid is generous.
@@ -76,7 +77,7 @@ def early_volume_effect(
         ("crude", int(count.sum()), *_contrast(share, died, count, count)),
         ("adjusted", int(count.sum()), *_contrast(share, died, weight, squares)),
     ]
-    return events.sparkSession.createDataFrame(rows, _RESULT)
+    return from_rows(events.sparkSession, rows, _RESULT)
 
 
 def _cohort(stays: DataFrame, admissions: DataFrame, patients: DataFrame, hours: int) -> DataFrame:

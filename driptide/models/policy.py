@@ -21,6 +21,7 @@ from driptide.models.course import clinical_course
 from driptide.models.features import body_weight
 from driptide.operators.joins import lookup
 from driptide.plans.records import arrivals
+from driptide.sources.tables import from_rows
 from driptide.workspace import checkpoint
 
 STEP = 4 * HOUR
@@ -97,7 +98,7 @@ def fluid_dosing_policy(
     seen = steps.where("next_state IS NOT NULL").groupBy("state", "dose", "next_state").count()
     state, dose, successor, count = (column.to_numpy() for column in seen.toArrow().columns)
     counts[state, dose, successor] = count
-    advice = events.sparkSession.createDataFrame(improve_policy(counts, min_precedents), _ADVICE)
+    advice = from_rows(events.sparkSession, improve_policy(counts, min_precedents), _ADVICE)
     return steps.join(F.broadcast(advice), "state").select(
         "stay_id", "step_start", "state", "given_ml", *Advice._fields[1:]
     )

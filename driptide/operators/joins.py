@@ -47,11 +47,6 @@ def matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame
     return df.alias("a").join(others.alias("b"), same_keys("a", "b", keys), "left_semi")
 
 
-def without(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose keys don't occur in ``others``. Null equals null."""
-    return df.alias("a").join(others.alias("b"), same_keys("a", "b", keys), "left_anti")
-
-
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """A null-safe join condition between two aliased DataFrames."""
     return reduce(and_, (F.expr(f"{left}.`{key}` <=> {right}.`{key}`") for key in keys))

@@ -115,12 +115,12 @@ def _search_run(run: _Points, reserve: _Points, k: int, reach: int) -> pa.Record
 
 
 def _closest(seekers: _Points, candidates: _Points, k: int) -> tuple[np.ndarray, ...]:
-    squared = np.where(seekers.owners[:, None] == candidates.owners, np.inf, 0.0)
-    for ours, theirs in zip(seekers.vectors.T, candidates.vectors.T):
-        squared += np.subtract.outer(ours, theirs) ** 2
+    # Squared distance, less the seeker's own squared length, which doesn't change its ranking.
+    ranking = (candidates.vectors**2).sum(axis=1) - 2 * seekers.vectors @ candidates.vectors.T
+    ranking[seekers.owners[:, None] == candidates.owners] = np.inf
     count = min(k, len(candidates.ids))
-    chosen = np.argpartition(squared, count - 1, axis=1)[:, :count].ravel()
-    seeker = np.repeat(np.arange(len(seekers.ids)), count)
-    distances = np.sqrt(squared[seeker, chosen])
-    allowed = np.isfinite(distances)
-    return seekers.ids[seeker[allowed]], candidates.ids[chosen[allowed]], distances[allowed]
+    matches = candidates.pick(np.argpartition(ranking, count - 1, axis=1)[:, :count].ravel())
+    seekers = seekers.pick(np.repeat(np.arange(len(seekers.ids)), count))
+    distances = np.linalg.norm(seekers.vectors - matches.vectors, axis=1)
+    allowed = seekers.owners != matches.owners
+    return seekers.ids[allowed], matches.ids[allowed], distances[allowed]

@@ -79,10 +79,19 @@ def rate_changes(events: DataFrame, spec: IntakeSpec = STANDARD) -> DataFrame:
     return changes.withColumnRenamed("rate", "rate_change")
 
 
-def wide_changes(events: DataFrame, spec: IntakeSpec = STANDARD) -> DataFrame:
-    """The net change of every category, per series, instant and rate unit."""
-    group = [*spec.keys, "charttime", "rateuom"]
-    return pivot_deltas(signed_changes(events, spec), group, "category", spec.categories, "rate")
+def rates_from_changes(
+    changes: DataFrame, spec: IntakeSpec = STANDARD, delta: str = "rate"
+) -> DataFrame:
+    """The rate table that signed changes add up to, whether or not they were netted already."""
+    instant = [*spec.keys, "charttime", "rateuom"]
+    return (
+        pivot_deltas(changes, instant, "category", spec.categories, delta)
+        .withColumnRenamed("charttime", "starttime")
+        .transform(rate_segments, spec.keys, "starttime", spec.categories)
+        .select(*spec.keys, "starttime", "endtime", *spec.categories)
+        .transform(zero_fill, spec.categories)
+        .transform(total_rate, spec.categories)
+    )
 
 
 def fluid_rates(events: DataFrame, spec: IntakeSpec = STANDARD) -> DataFrame:
@@ -91,14 +100,7 @@ def fluid_rates(events: DataFrame, spec: IntakeSpec = STANDARD) -> DataFrame:
     A segment starts wherever a row starts or ends, once for each rate unit that changes then; all
     but one of such tied segments have no length. A series' last segment has no end.
     """
-    return (
-        wide_changes(events, spec)
-        .withColumnRenamed("charttime", "starttime")
-        .transform(rate_segments, spec.keys, "starttime", spec.categories)
-        .select(*spec.keys, "starttime", "endtime", *spec.categories)
-        .transform(zero_fill, spec.categories)
-        .transform(total_rate, spec.categories)
-    )
+    return rates_from_changes(signed_changes(events, spec), spec)
 
 
 def amounts_from_rates(rates: DataFrame, spec: IntakeSpec = STANDARD) -> DataFrame:

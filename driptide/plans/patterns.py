@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driptide.functions.clock import HOUR, to_minute, to_time
@@ -11,65 +11,73 @@ from driptide.functions.numeric import TOLERANCE
 from driptide.operators.episodes import merge_intervals
 from driptide.operators.joins import stack
 from driptide.operators.order_statistics import WIDE_BANDS, distribution, value_at
+from driptide.operators.periods import outer_span
 from driptide.operators.scan import overall
-from driptide.operators.timeline import interval_deltas, rate_segments, sweep, sweep_weeks
+from driptide.operators.timeline import interval_deltas, rate_segments, sweep_weeks
 from driptide.plans.records import arrivals, category_columns, doses, volume
 from driptide.plans.timelines import time_bounds
 from driptide.spec import CATEGORIES, STANDARD
+from driptide.workspace import checkpoint
 
 
 def stay_rate_profile(events: DataFrame) -> DataFrame:
     """Each stay's total rate, weighted by time: mean, median, peak, idle time and most doses."""
-    levels = (
-        sweep(doses(events), ["stay_id"], ["rate"])
-        .groupBy("stay_id", "rate")
-        .agg(
-            F.expr("sum(end_min - start_min) AS n_minutes"),
-            F.expr("sum(if(n_running = 0, end_min - start_min, 0)) AS idle_minutes"),
-            F.min("start_min").alias("first_minute"),
-            F.max("n_running").alias("max_running"),
-        )
+    given = doses(events).select("stay_id", "start_min", "end_min", "rate")
+    # An interval over the whole stay brings in the idle minutes. It doesn't count as a dose.
+    segments = sweep_weeks(stack(given, outer_span(given, ["stay_id"])), ["stay_id"], ["rate"])
+    segments = segments.selectExpr(
+        "stay_id", "start_min", "rate", "end_min - start_min AS length", "n_running - 1 AS n_doses"
+    )
+    by_rate = distribution(
+        checkpoint(segments), ["stay_id"], "rate", "length", WIDE_BANDS, peak=overall("max", "rate")
     )
     at_peak = F.col("rate") >= F.col("peak") - TOLERANCE
-    return (
-        distribution(levels, ["stay_id"], "rate", "n_minutes", WIDE_BANDS, peak=overall("max", "rate"))
-        .groupBy("stay_id")
-        .agg(
-            *for_each("sum({0})", ["n_minutes", "idle_minutes"]),
-            F.expr("sum(rate * n_minutes) / sum(n_minutes) AS mean_rate"),
-            value_at("rate", F.expr("(total_weight + 1) div 2")).alias("median_rate"),
-            F.max("rate").alias("peak_rate"),
-            to_time(F.min(F.when(at_peak, F.col("first_minute")))).alias("peak_time"),
-            F.max("max_running").alias("max_running"),
-        )
+    return by_rate.groupBy("stay_id").agg(
+        F.sum("length").alias("n_minutes"),
+        F.expr("sum(if(n_doses = 0, length, 0)) AS idle_minutes"),
+        F.expr("sum(rate * length) / sum(length) AS mean_rate"),
+        value_at("rate", F.expr("(total_weight + 1) div 2")).alias("median_rate"),
+        F.max("rate").alias("peak_rate"),
+        to_time(F.min(F.when(at_peak, F.col("start_min")))).alias("peak_time"),
+        F.max("n_doses").alias("max_running"),
     )
 
 
 def bolus_spread_sensitivity(
     events: DataFrame, spreads: Sequence[int] = (15, 30, 60, 120)
 ) -> DataFrame:
-    """Each stay's peak rate, active minutes and volume if a bolus lasted ``spreads`` minutes."""
-    respread = f"rate * ({STANDARD.spread_minutes} / spread_minutes)"
-    scenarios = (
-        doses(events)
-        .withColumn("spread_minutes", F.explode(F.lit(list(spreads))))
-        .withColumns(
-            {
-                "rate": F.expr(f"if(was_spread, {respread}, rate)"),
-                "end_min": F.expr("if(was_spread, start_min + spread_minutes, end_min)"),
-            }
-        )
+    """Each stay's peak rate, active minutes and volume if a bolus lasted ``spreads`` minutes.
+
+    One timeline carries all scenarios side by side, so that only the boluses are repeated.
+    """
+    lengths = F.when(F.col("was_spread"), F.lit(list(spreads)))
+    variants = doses(events).withColumn("spread", F.explode_outer(lengths))
+    variants = variants.withColumns(
+        {
+            "rate": F.expr(f"rate * coalesce({STANDARD.spread_minutes} / spread, 1)"),
+            "end_min": F.expr("coalesce(start_min + spread, end_min)"),
+        }
     )
-    keys = ["stay_id", "spread_minutes"]
-    return (
-        sweep_weeks(scenarios, keys, ["rate"])
-        .where("n_running > 0")
-        .groupBy(*keys)
-        .agg(
-            F.max("rate").alias("peak_rate"),
-            F.expr("sum(end_min - start_min) AS active_minutes"),
-            F.sum(volume()).alias("total_ml"),
+    measures = {
+        f"{name}_{spread}": F.expr(f"if(spread != {spread}, 0, {value})")
+        for spread in spreads
+        for name, value in {"rate": "rate", "n_doses": "1"}.items()
+    }
+
+    def outcome(spread: int) -> Column:
+        while_active = f"FILTER (WHERE n_doses_{spread} > 0)"
+        return F.struct(
+            F.lit(spread).alias("spread_minutes"),
+            F.expr(f"max(rate_{spread}) {while_active}").alias("peak_rate"),
+            F.expr(f"sum(end_min - start_min) {while_active}").alias("active_minutes"),
+            F.sum(volume(f"rate_{spread}")).alias("total_ml"),
         )
+
+    return (
+        sweep_weeks(variants.withColumns(measures), ["stay_id"], list(measures))
+        .groupBy("stay_id")
+        .agg(F.array(*map(outcome, spreads)).alias("outcomes"))
+        .select("stay_id", F.inline("outcomes"))
     )
 
 

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driptide.functions.clock import DAY, HOUR, to_date, to_minute
-from driptide.functions.columns import for_each, literal
+from driptide.functions.columns import for_each
 from driptide.functions.numeric import TOLERANCE, share
 from driptide.operators.joins import lookup, stack
 from driptide.operators.order_statistics import distribution, rank_with_ties, value_at
 from driptide.operators.periods import clip, split_periods
-from driptide.operators.scan import following, latest, running_sum, scan
+from driptide.operators.scan import latest, next_position, running_sum, scan
 from driptide.operators.timeline import interval_deltas
 from driptide.plans.records import (
     UNKNOWN,
-    category_columns,
     daily_pieces,
     doses,
     doses_since,
@@ -30,38 +29,38 @@ def intake_by_care_unit(events: DataFrame, transfers: DataFrame) -> DataFrame:
 
     Transfers become bounds of the stay's timeline, so doses are never joined to them.
     """
-    counts = [f"{category}_doses" for category in CATEGORIES]
+    keys = ["stay_id", "category"]
     signed = interval_deltas(doses(events), "start_min", "end_min", "rate", time="start_min")
-    signed = category_columns(category_columns(signed), "edge", "_doses")
-    moves = (
-        transfers.where("intime IS NOT NULL")
-        .groupBy("stay_id", to_minute("intime").alias("start_min"))
-        .agg(F.max_by(F.coalesce("careunit", F.lit(UNKNOWN)), "transfer_id").alias("careunit"))
-    )
-    changes = signed.groupBy("stay_id", "start_min").agg(
-        *for_each("sum({0})", [*CATEGORIES, *counts])
+    moves = transfers.where("intime IS NOT NULL").select(
+        "stay_id",
+        F.explode(F.lit(list(CATEGORIES))).alias("category"),
+        to_minute("intime").alias("start_min"),
+        "transfer_id",
+    )
+    changes = (
+        stack(signed.select(*keys, "start_min", "rate", "edge"), moves)
+        .groupBy(*keys, "start_min")
+        .agg(
+            F.sum("rate").alias("rate"),
+            F.sum("edge").alias("n_running"),
+            F.max("transfer_id").alias("transfer_id"),
+        )
     )
     in_force = {
-        "end_min": following("start_min"),
-        "careunit": latest("careunit"),
-        **{name: running_sum(name) for name in [*CATEGORIES, *counts]},
+        "end_min": next_position("start_min"),
+        "rate": running_sum("rate"),
+        "n_running": running_sum("n_running"),
+        "transfer_id": latest("transfer_id"),
     }
-    segments = scan(stack(changes, moves), ["stay_id"], "start_min", in_force)
-
-    group = ["careunit", "day"]
-    cells = ", ".join(f"{literal(c)}, {c}, {n}" for c, n in zip(CATEGORIES, counts))
+    segments = scan(changes, keys, "start_min", in_force).where("n_running > 0")
     return (
-        split_periods(segments.where("start_min < end_min"), DAY, "day")
+        split_periods(segments, DAY, "day")
+        .groupBy(*keys, "day", "transfer_id")
+        .agg(F.sum(volume()).alias("ml"))
+        .join(transfers, ["stay_id", "transfer_id"], "left")
         .fillna({"careunit": UNKNOWN})
-        .groupBy(*group, "stay_id")
-        .agg(
-            *for_each(f"sum({{0}} * (end_min - start_min)) / {HOUR}", CATEGORIES),
-            *for_each("max({0})", counts),
-        )
-        .selectExpr(*group, f"stack({len(CATEGORIES)}, {cells}) AS (category, ml, n_doses)")
-        .where("n_doses > 0")
         .groupBy("careunit", to_date("day").alias("chart_date"), "category")
-        .agg(F.sum("ml").alias("total_ml"), F.count("*").alias("n_stays"))
+        .agg(F.sum("ml").alias("total_ml"), F.count_distinct("stay_id").alias("n_stays"))
     )
 
 

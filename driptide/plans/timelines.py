@@ -12,7 +12,7 @@ from driptide.functions.units import ml_per_hour, ml_per_unit
 from driptide.operators.joins import lookup, stack
 from driptide.operators.measures import total_rate, zero_fill
 from driptide.operators.periods import outer_span
-from driptide.operators.scan import following, latest, running_sum, scan
+from driptide.operators.scan import following, latest, next_position, running_sum, scan
 from driptide.operators.timeline import interval_deltas, sweep
 from driptide.plans.records import UNKNOWN, category_columns, doses, outputs
 from driptide.spec import CATEGORIES, STANDARD
@@ -125,7 +125,7 @@ def net_rate_timeline(events: DataFrame, output_events: DataFrame) -> DataFrame:
         .withColumn("measured_at", F.expr("if(volume IS NULL, NULL, start_min)"))
     )
     around = {
-        "end_min": following("start_min"),
+        "end_min": next_position("start_min"),
         "rate": running_sum("rate"),
         "volume": following("volume"),
         "gathered_from": latest("measured_at"),

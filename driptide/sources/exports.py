@@ -4,9 +4,6 @@ Spark's CSV reader forgives broken quoting and can't say why it rejected a line,
 as text and checked here.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +13,20 @@ from driptide.sources.schemas import EVENT_COLUMNS
 
 # A quoted field with its inner quotes doubled, or a bare one. Possessive, so it never backtracks.
 _FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EVENT_COLUMNS) - 1}}}\z"
 _HEADER_START = "subject_id,"
 
 # How each type must be written. Casts alone would also take padding, NaN or a date without time.
 _FORMATS = {
-    "bigint": r"[+-]?\d+",
-    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?",
+    "bigint": r"[+-]?\d++",
+    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
     "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
+_TYPED_FIELDS = {kind: f'(?:{value}|"(?:{value})?"|)' for kind, value in _FORMATS.items()}
+
+_ANY_RECORD = r"\A" + ",".join([_FIELD] * len(EVENT_COLUMNS)) + r"\z"
+_TYPED_RECORD = (
+    r"\A" + ",".join(_TYPED_FIELDS.get(kind, _FIELD) for kind in EVENT_COLUMNS.values()) + r"\z"
+)
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,27 +70,24 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     quoting or another number of fields), ``bad_value`` (an unreadable id, time or number) and
     ``ok``. Only ``ok`` lines have values. Empty fields are null, and text is kept as written.
     """
-    fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(F.col("raw_line").rlike(_RECORD), fields)
-    texts = {f"_{name}": _field_text(index) for index, name in enumerate(EVENT_COLUMNS)}
-    values = {name: _typed(f"_{name}", kind) for name, kind in EVENT_COLUMNS.items()}
-    unreadable = (
-        F.expr(f"_{name} IS NOT NULL AND {name} IS NULL")
-        for name, kind in EVENT_COLUMNS.items()
-        if kind in _FORMATS
-    )
+    fields = F.when(F.col("raw_line").rlike(_TYPED_RECORD), _split_fields(F.col("raw_line")))
+    values, in_range = {}, ["_fields IS NOT NULL"]
+    for index, (name, kind) in enumerate(EVENT_COLUMNS.items()):
+        text = f"_fields[{index}]"
+        values[name] = F.expr(f"if({text} = '', NULL, try_cast({text} AS {kind}))")
+        is_usable = f"abs({name}) < double('inf')" if kind == "double" else f"{name} IS NOT NULL"
+        in_range.append(f"({text} = '' OR {is_usable})")
     status = (
-        F.when(is_skipped(), "skipped")
-        .when(F.isnull("_fields"), "bad_shape")
-        .when(reduce(or_, unreadable), "bad_value")
-        .otherwise("ok")
+        F.when(F.expr(" AND ".join(in_range)), "ok")
+        .when(is_skipped(), "skipped")
+        .when(F.col("raw_line").rlike(_ANY_RECORD), "bad_value")
+        .otherwise("bad_shape")
     )
-    # A filter can't be pushed below a generator, so each line is parsed once, whatever follows.
+    # A filter can't be pushed below a generator, so each line is split once, whatever follows.
     return (
         lines.withColumn("_fields", F.explode(F.array(fields)))
-        .withColumns(texts)
         .withColumns(values)
-        .withColumn("line_status", F.explode(F.array(status)))
+        .withColumn("line_status", status)
         .select(
             *lines.columns,
             "line_status",
@@ -97,17 +96,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_text(index: int) -> Column:
-    field = f"_fields[{index}]"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(if(startswith({field}, '"'), {unquoted}, {field}), '')""")
-
-
-def _typed(text: str, kind: str) -> Column:
-    if kind not in _FORMATS:
-        return F.col(text)
-    value = f"try_cast({text} AS {kind})"
-    readable = f"{text} RLIKE " + literal(rf"\A{_FORMATS[kind]}\z")
-    if kind == "double":
-        readable += f" AND abs({value}) < double('inf')"
-    return F.expr(f"if({readable}, {value}, NULL)")
+def _split_fields(line: Column) -> Column:
+    """The unquoted fields of a well-formed line. Most lines have no quotes and need no pattern."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.transform(written, lambda field: F.regexp_replace(field, r'\A"|"("|\z)', "$1"))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from driptide.operators.joins import same_keys, stack
 from driptide.sources import files
 from driptide.sources.schemas import Columns, ddl, require_columns
+from driptide.sources.tables import from_rows
 
 # The parts of a revision: rows that are added, rows that replace all earlier rows of their key,
 # and keys whose earlier rows are retired.
@@ -135,5 +136,5 @@ class RevisedTable:
     def _load(self, paths: list[str]) -> DataFrame:
         schema = ddl({**self.columns, "_revision": "int"})
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return from_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)

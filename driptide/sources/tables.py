@@ -1,9 +1,16 @@
 """Batch and streaming readers for the input tables."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from driptide.sources.schemas import EVENT_COLUMNS, TABLES, ddl, require_columns
 
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: a Parquet file, or a folder of them."""
@@ -35,7 +42,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream of table ``name``."""
     return (
@@ -43,3 +50,10 @@ def stream_table(
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         .parquet(folder)
     )
+
+
+def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a fitted model's, as a DataFrame that runs without Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

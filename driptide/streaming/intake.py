@@ -3,60 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driptide.functions.clock import to_minute, to_time
 from driptide.jobs.refresh import LiveTables
-from driptide.operators.joins import matching, without
-from driptide.plans.derived import fluid_rows
+from driptide.operators.joins import matching
+from driptide.plans.derived import rate_changes, rates_from_changes
 from driptide.sources.revised import RevisedTable
 from driptide.sources.schemas import EVENT_COLUMNS
 from driptide.spec import STANDARD, IntakeSpec
-from driptide.streaming.job import StreamJob, apply_batches
+from driptide.streaming.job import StreamJob, apply_batches, store_updates
 from driptide.workspace import stage
 
 # Rows that agree in all of these are one record, whenever each was charted.
-RECORD_COLUMNS = {"orderid": "bigint", **EVENT_COLUMNS}
+RECORD_COLUMNS = ("orderid", *EVENT_COLUMNS)
 
 
 def derived_tables(events: DataFrame, folder: str, spec: IntakeSpec = STANDARD) -> StreamJob:
     """Keep the `LiveTables` in ``folder`` equal to a full build over all rows so far.
 
-    A late row can split or change any earlier segment of its series, so the fluid rows are kept
-    and each batch rebuilds the series that it touches. The job's result is the rate table.
+    A late row can split or change any earlier segment of its series, so each batch rebuilds the
+    series that it touches. They are rebuilt from a log of netted rate changes, in which a busy
+    series takes up one row per instant and not one per dose. The job's result is the rate table.
     """
-    spark = events.sparkSession
-    received = RevisedTable(spark, f"{folder}/received", EVENT_COLUMNS)
+    spark, events = events.sparkSession, events.select(*EVENT_COLUMNS)
+    log = RevisedTable(spark, f"{folder}/rate_changes", dict(rate_changes(events, spec).dtypes))
     tables = LiveTables(spark, folder, spec)
 
     def refresh(batch: DataFrame, label: str) -> None:
-        received.append(batch, label)
-        tables.refresh(received.read(), received.written_by(label), label)
+        log.append(rate_changes(batch, spec), label)
+        touched = stage(log.written_by(label).select(*spec.keys).distinct())
+        changes = matching(log.read(), touched, spec.keys)
+        tables.replace_series(touched, rates_from_changes(changes, spec, "rate_change"), label)
 
-    rows = fluid_rows(events, spec).select(*EVENT_COLUMNS)
-    return apply_batches(rows, folder, refresh, tables.rates.read)
+    return apply_batches(events, folder, refresh, tables.rates.read)
 
 
 def drop_resent_rows(events: DataFrame, folder: str) -> StreamJob:
     """Land each record once, however long after the first its copies arrive.
 
-    The landed table is its own memory. A batch reads only the part that covers the same start
-    times, and narrows that to its own records before anything is shuffled.
+    This is an aggregation because ``dropDuplicates`` would shuffle a flood of copies to one task,
+    where an aggregation combines them first. Spark fixes the current time per batch, so a record is
+    new exactly if it was first and last seen at the same time.
     """
-    landed = RevisedTable(events.sparkSession, f"{folder}/records", RECORD_COLUMNS)
-    columns = list(RECORD_COLUMNS)
-
-    def land(batch: DataFrame, label: str) -> None:
-        records = stage(batch.distinct())
-        known = matching(_same_period(landed.read(), records), records, columns)
-        landed.append(without(records, known, columns), label)
-
-    return apply_batches(events.select(*columns), folder, land, landed.read)
-
-
-def _same_period(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows within the batch's range of start times, as a filter that Parquet can use."""
-    first, last, has_null = batch.agg(
-        to_minute(F.min("starttime")), to_minute(F.max("starttime")), F.max(F.isnull("starttime"))
-    ).first()
-    begin, end = F.lit(first).cast("long"), F.lit(last).cast("long") + 1
-    in_range = F.col("starttime").between(to_time(begin), to_time(end))
-    return stored.where(in_range | F.isnull("starttime") if has_null else in_range)
+    new_records = (
+        events.withColumn("seen", F.current_timestamp())
+        .groupBy(*RECORD_COLUMNS)
+        .agg(F.expr("min(seen) = max(seen) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    return store_updates(new_records, folder, "records")

@@ -1,6 +1,6 @@
 """What all streaming jobs share: a checkpoint, a way to run, and batches that apply once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -54,18 +54,25 @@ def apply_batches(
     return StreamJob(stream.sparkSession, folder, writer, result)
 
 
-def upsert_aggregate(aggregate: DataFrame, folder: str, table: str, keys: list[str]) -> StreamJob:
-    """A job that writes the groups of a streaming aggregate to ``table`` whenever they change."""
+def store_updates(
+    aggregate: DataFrame, folder: str, table: str, keys: Sequence[str] = ()
+) -> StreamJob:
+    """A job that writes the groups of a streaming aggregate to ``table`` whenever they change.
+
+    They replace the stored rows with the same ``keys``; without keys they are appended.
+    """
     target = RevisedTable(aggregate.sparkSession, f"{folder}/{table}", dict(aggregate.dtypes), keys)
 
-    def upsert(changed: DataFrame, label: str) -> None:
+    def store(changed: DataFrame, label: str) -> None:
         if target.has(label):
             # The state store only moves on if the batch is computed.
             changed.write.format("noop").mode("append").save()
-        else:
+        elif keys:
             target.upsert(changed, label)
+        else:
+            target.append(changed, label)
 
-    return apply_batches(aggregate, folder, upsert, target.read, "update")
+    return apply_batches(aggregate, folder, store, target.read, "update")
 
 
 @contextmanager

@@ -92,10 +92,11 @@ def unchecked_boluses(events: DataFrame, chart: DataFrame, items: DataFrame, fol
 
     def decide(batch: DataFrame, label: str) -> None:
         checks.append(_hourly_checks(readings(batch, items, MEAN_PRESSURE)), label)
-        new = batch.where("starttime IS NOT NULL").select(*_BOLUSES)
+        new = stage(batch.where("starttime IS NOT NULL").select(*_BOLUSES))
+        of_their_stays = checks.read().join(new, "stay_id", "left_semi")
         unchecked.replace(
             _against_checks(unchecked.read(), checks.written_by(label), "left_semi"),
-            _against_checks(new, checks.read(), "left_anti"),
+            _against_checks(new, of_their_stays, "left_anti"),
             label,
         )
 

@@ -11,7 +11,7 @@ from driptide.streaming.replay import replay
 
 def stream_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table, kept current together with the amount table."""
-    return replay(spark, data_dir, ["inputevents"], intake.derived_tables)
+    return replay(spark, data_dir, ["inputevents"], intake.derived_tables, deliveries=3)
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:

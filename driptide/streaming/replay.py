@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driptide.functions.clock import to_minute
 from driptide.sources import files
-from driptide.sources.tables import read_table, stream_table
+from driptide.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
 from driptide.streaming.job import StreamJob
 from driptide.workspace import scratch_folder
 
@@ -25,19 +25,16 @@ def replay(
     data_dir: str,
     tables: Sequence[str],
     make_job: Callable[..., StreamJob],
-    deliveries: int = 3,
+    deliveries: int = 2,
 ) -> DataFrame:
-    """Deliver whole ``tables`` to a job in the order they were charted, and return its result.
+    """Feed whole ``tables`` to a job in several batches, and return its result.
 
-    ``make_job`` is given one stream per table and a new ``folder``. The job is run the way a
-    scheduler would run it: started for each delivery, and stopped once it has caught up.
+    ``make_job`` is given one stream per table and a new ``folder``. A table with enough files is
+    streamed where it lies. A smaller one is cut into ``deliveries`` in the order it was charted.
+    The job runs as a scheduler would run it: started for each delivery, and stopped when drained.
     """
     folder = scratch_folder(spark, "replay")
-    for name in tables:
-        rows = _in_deliveries(read_table(spark, data_dir, name), _ARRIVAL[name], deliveries)
-        rows.write.parquet(f"{folder}/waiting/{name}", partitionBy="delivery")
-        files.make_folder(spark, f"{folder}/arrived/{name}")
-    streams = [stream_table(spark, f"{folder}/arrived/{name}", name) for name in tables]
+    streams = [_open_stream(spark, data_dir, name, folder, deliveries) for name in tables]
     job = make_job(*streams, folder=f"{folder}/job")
     for delivery in range(deliveries):
         for name in tables:
@@ -48,6 +45,18 @@ def replay(
     return job.result()
 
 
+def _open_stream(
+    spark: SparkSession, data_dir: str, name: str, folder: str, deliveries: int
+) -> DataFrame:
+    rows = read_table(spark, data_dir, name)
+    if per_batch := min(len(rows.inputFiles()) // deliveries, FILES_PER_BATCH):
+        return stream_table(spark, table_path(data_dir, name), name, per_batch)
+    waiting, arrived = f"{folder}/waiting/{name}", f"{folder}/arrived/{name}"
+    _in_deliveries(rows, _ARRIVAL[name], deliveries).write.parquet(waiting, partitionBy="delivery")
+    files.make_folder(spark, arrived)
+    return stream_table(spark, arrived, name)
+
+
 def _in_deliveries(rows: DataFrame, arrival: str, count: int) -> DataFrame:
     """Number ``count`` equal stretches of arrival time. Rows without that time come last."""
     first, last = rows.agg(to_minute(F.min(arrival)), to_minute(F.max(arrival))).first()

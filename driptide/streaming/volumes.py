@@ -10,7 +10,7 @@ from driptide.operators.periods import split_periods
 from driptide.plans.corrections import ROW_KEY, unapplied_changes
 from driptide.plans.records import doses, fluid_balance, volume
 from driptide.sources.revised import RevisedTable
-from driptide.streaming.job import StreamJob, apply_batches, upsert_aggregate
+from driptide.streaming.job import StreamJob, apply_batches, store_updates
 from driptide.workspace import stage
 
 _TOTALS = {"stay_id": "bigint", "n_doses": "bigint", "total_ml": "double"}
@@ -26,7 +26,7 @@ def hourly_intake(events: DataFrame, folder: str) -> StreamJob:
         .groupBy("stay_id", to_time("hour", HOUR).alias("hour_start"), "category")
         .agg(F.sum(volume()).alias("total_ml"), F.count("*").alias("n_doses"))
     )
-    return upsert_aggregate(hours, folder, "hourly_intake", ["stay_id", "hour_start", "category"])
+    return store_updates(hours, folder, "hourly_intake", ["stay_id", "hour_start", "category"])
 
 
 def shift_net_volume(
@@ -47,7 +47,7 @@ def shift_net_volume(
         "output_ml",
         "net_ml",
     )
-    return upsert_aggregate(shifts, folder, "shift_net_volume", ["stay_id", "shift_start"])
+    return store_updates(shifts, folder, "shift_net_volume", ["stay_id", "shift_start"])
 
 
 def corrected_totals(events: DataFrame, changes: DataFrame, folder: str) -> StreamJob:
