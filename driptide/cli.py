@@ -13,10 +13,11 @@ from driptide.models import queries as model_queries
 from driptide.plans import queries as plan_queries
 from driptide.plans import stages
 from driptide.session import get_session
-from driptide.sources.catalog import TableExistsError, create_namespace, preview_table
+from driptide.sources import catalog
 from driptide.sources.schemas import SchemaError
 from driptide.sources.tables import read_events
 from driptide.streaming import queries as stream_queries
+from driptide.workspace import temporary_scratch
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     try:
         options.command(options)
-    except (SchemaError, TableExistsError) as problem:
+    except (SchemaError, catalog.TableExistsError) as problem:
         parser.exit(1, f"driptide: {problem}\n")
 
 
@@ -51,17 +52,16 @@ def _parser() -> ArgumentParser:
     building.add_argument("source", help="intake rows: a catalog table, or a path with a slash")
     importing = add_command("import", _import)
     importing.add_argument("source", help="a folder of comma-separated files")
-    for subparser in (building, importing):
-        subparser.add_argument("namespace", help="where to store the tables")
-        subparser.add_argument("--location", help="folder of a new namespace")
-        existing = subparser.add_mutually_exclusive_group()
-        existing.add_argument("--overwrite", action="store_true", help="replace existing tables")
-        if subparser is building:
-            existing.add_argument("--resume", action="store_true", help="finish a stopped build")
-
     previewing = add_command("preview", _preview)
-    previewing.add_argument("source", help="a catalog table, or a path with a slash")
+    previewing.add_argument("--table", choices=[build.RATES, build.AMOUNTS], default=build.AMOUNTS)
     previewing.add_argument("--rows", type=int, default=1000)
+    for subparser in (building, importing, previewing):
+        subparser.add_argument("namespace", help="the namespace of the derived tables")
+        subparser.add_argument("--location", help="its folder, if the catalog doesn't know it yet")
+    or_resume = building.add_mutually_exclusive_group()
+    or_resume.add_argument("--resume", action="store_true", help="finish a stopped build")
+    for group in (or_resume, importing):
+        group.add_argument("--overwrite", action="store_true", help="replace existing tables")
 
     running = add_command("run", _run)
     running.add_argument("query", choices=named_queries(), metavar="query", help="see 'list'")
@@ -74,9 +74,8 @@ def _parser() -> ArgumentParser:
 
 def _build(options: Namespace) -> None:
     """Build fluid_rates and fluid_amounts from a table of intake rows."""
-    spark = get_session()
+    spark = _open_namespace(options)
     events = read_events(spark, options.source)
-    create_namespace(spark, options.namespace, options.location)
     if options.resume:
         for table, outcome in build.resume_derived_build(events, options.namespace).items():
             print(f"{table}: {outcome}")
@@ -87,24 +86,26 @@ def _build(options: Namespace) -> None:
 
 def _import(options: Namespace) -> None:
     """Build fluid_rates and fluid_amounts from a folder of export files."""
-    spark = get_session()
-    create_namespace(spark, options.namespace, options.location)
+    spark = _open_namespace(options)
     build_from_export_files(spark, options.source, options.namespace, mode=_mode(options))
     build.build_summary(spark, options.namespace).show(truncate=False)
 
 
 def _preview(options: Namespace) -> None:
-    """Show some rows of a stored table."""
-    preview_table(get_session(), options.source, options.rows).show(options.rows, truncate=False)
+    """Show some rows of a derived table."""
+    spark, table = _open_namespace(options), f"{options.namespace}.{options.table}"
+    catalog.preview_table(spark, table, options.rows).show(options.rows, truncate=False)
 
 
 def _run(options: Namespace) -> None:
     """Run a query on a data folder."""
-    result = named_queries()[options.query](get_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    spark = get_session()
+    with temporary_scratch(spark):
+        result = named_queries()[options.query](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
 
 
 def _list(_: Namespace) -> None:
@@ -113,5 +114,15 @@ def _list(_: Namespace) -> None:
         print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _open_namespace(options: Namespace) -> SparkSession:
+    """A session that knows the namespace and its derived tables, even without a metastore."""
+    spark = get_session()
+    if not spark.catalog.databaseExists(options.namespace):
+        catalog.create_namespace(spark, options.namespace, options.location)
+        for table in (build.RATES, build.AMOUNTS):
+            catalog.recover_table(spark, f"{options.namespace}.{table}")
+    return spark
+
+
 def _mode(options: Namespace) -> str:
     return "overwrite" if options.overwrite else "error"

@@ -1,4 +1,4 @@
-"""Building ``fluid_rates`` and ``fluid_amounts`` as catalog tables, and finishing a stopped build."""
+"""Building the rate and amount tables in a catalog, and finishing a build that stopped."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,6 @@ from driptide.spec import STANDARD, IntakeSpec
 RATES = "fluid_rates"
 AMOUNTS = "fluid_amounts"
 
-# Set on the amount table: the folder of the rate table that it was derived from.
-_DERIVED_FROM = "driptide.derived_from"
-
 
 def build_derived_tables(
     events: DataFrame, namespace: str, spec: IntakeSpec = STANDARD, mode: str = "error"
@@ -35,20 +32,19 @@ def resume_derived_build(
 ) -> dict[str, str]:
     """Finish a build wherever it stopped, and say per table whether it was ``kept`` or ``written``.
 
-    A table is in the catalog only once it is complete. The amount table must also stem from the
-    current rate table, which it doesn't if an overwriting build stopped between the two.
+    A table is finished if its write ran to the end. The amount table must also be newer than the
+    rate table, which it isn't if an overwriting build stopped between the two.
     """
     spark = events.sparkSession
-    rates, amounts = f"{namespace}.{RATES}", f"{namespace}.{AMOUNTS}"
-    outcomes = {RATES: "kept", AMOUNTS: "kept"}
     catalog.create_namespace(spark, namespace)
-    if not spark.catalog.tableExists(rates):
+    rates_edition = catalog.recover_table(spark, f"{namespace}.{RATES}")
+    amounts_edition = catalog.recover_table(spark, f"{namespace}.{AMOUNTS}")
+    outcomes = {RATES: "kept", AMOUNTS: "kept"}
+    if rates_edition is None:
         store_rates(events, namespace, spec)
         outcomes[RATES] = "written"
-    if not spark.catalog.tableExists(amounts) or (
-        catalog.table_property(spark, amounts, _DERIVED_FROM) != catalog.table_location(spark, rates)
-    ):
-        store_amounts(spark, namespace, spec, "overwrite")
+    if rates_edition is None or amounts_edition is None or amounts_edition < rates_edition:
+        store_amounts(spark, namespace, spec, "overwrite" if amounts_edition else "error")
         outcomes[AMOUNTS] = "written"
     return outcomes
 
@@ -64,10 +60,8 @@ def store_amounts(
     spark: SparkSession, namespace: str, spec: IntakeSpec = STANDARD, mode: str = "error"
 ) -> None:
     """The second half of a build."""
-    rates, amounts = f"{namespace}.{RATES}", f"{namespace}.{AMOUNTS}"
-    origin = catalog.table_location(spark, rates)
-    catalog.write_table(amounts_from_rates(spark.read.table(rates), spec), amounts, mode)
-    catalog.set_table_property(spark, amounts, _DERIVED_FROM, origin)
+    amounts = amounts_from_rates(spark.read.table(f"{namespace}.{RATES}"), spec)
+    catalog.write_table(amounts, f"{namespace}.{AMOUNTS}", mode)
 
 
 def build_summary(spark: SparkSession, namespace: str, spec: IntakeSpec = STANDARD) -> DataFrame:

@@ -16,11 +16,12 @@ MONTH = "month_start"
 def publish_by_month(segments: DataFrame, folder: str) -> None:
     """Write the segments to a new ``folder``, by the month in which they start.
 
-    Segments without a start get a folder of their own. The rebalance gives a large month many
-    writers and a small one a single file.
+    Segments without a start get a folder of their own. Tasks write equal ranges of time, so a
+    large month has many writers, a small one has one file, and readers can skip files by time.
     """
     month = F.trunc(F.col("starttime").cast("date"), "month")
-    segments.withColumn(MONTH, month).hint("rebalance", MONTH).write.parquet(folder, partitionBy=MONTH)
+    in_ranges = segments.repartitionByRange("starttime", F.hash(*segments.columns))
+    in_ranges.withColumn(MONTH, month).write.parquet(folder, partitionBy=MONTH)
 
 
 def republish_month(segments: DataFrame, folder: str, month: date) -> None:

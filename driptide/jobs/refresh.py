@@ -18,9 +18,9 @@ class LiveTables:
 
     def __init__(self, spark: SparkSession, folder: str, spec: IntakeSpec = STANDARD):
         self.spec = spec
-        self.rates = RevisedTable(spark, f"{folder}/{RATES}", self._columns("total_rate"), spec.keys)
-        self.amounts = RevisedTable(
-            spark, f"{folder}/{AMOUNTS}", self._columns("total_amount"), spec.keys
+        self.rates, self.amounts = (
+            RevisedTable(spark, f"{folder}/{table}", self._columns(total), spec.keys)
+            for table, total in ((RATES, "total_rate"), (AMOUNTS, "total_amount"))
         )
 
     def build(self, events: DataFrame) -> None:

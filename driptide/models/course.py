@@ -1,6 +1,6 @@
 """Each stay as a series of equal steps: what was known at the start of each, and what was given."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driptide.functions.clock import to_minute
@@ -92,14 +92,10 @@ def _records(
     events: DataFrame, chart: DataFrame, items: DataFrame, output_events: DataFrame | None
 ) -> DataFrame:
     """Everything charted, as rows with ``start_min`` and, where they last a while, ``end_min``."""
-    value = F.col("valuenum")
     measured = readings(chart, items, *(group for group, _ in VITALS.values())).select(
         "stay_id",
         to_minute("charttime").alias("start_min"),
-        *(
-            F.when((F.col("item_group") == group) & value.between(*PLAUSIBLE_RANGE[group]), value).alias(name)
-            for name, (group, _) in VITALS.items()
-        ),
+        *(_plausible_value(group).alias(name) for name, (group, _) in VITALS.items()),
     )
     supported = vasopressors(events, items).select(
         "stay_id",
@@ -110,5 +106,12 @@ def _records(
     given = doses(events).selectExpr("stay_id", "start_min", "end_min", "rate", "0D AS output_ml")
     if output_events is None:
         return stack(given, measured, supported)
-    lost = outputs(output_events).selectExpr("stay_id", "minute AS start_min", "volume AS output_ml")
+    lost = outputs(output_events).selectExpr(
+        "stay_id", "minute AS start_min", "volume AS output_ml"
+    )
     return stack(given, measured, supported, lost)
+
+
+def _plausible_value(group: str) -> Column:
+    value = F.col("valuenum")
+    return F.when((F.col("item_group") == group) & value.between(*PLAUSIBLE_RANGE[group]), value)

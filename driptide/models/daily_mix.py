@@ -29,7 +29,7 @@ class Moments(NamedTuple):
 
 
 def daily_mixes(events: DataFrame) -> DataFrame:
-    """Per stay and ``day`` with a dose minute: the mix, one column per category, and ``total_ml``."""
+    """Per stay and ``day`` with a dose minute: the mix, a column per category, and ``total_ml``."""
     volumes = category_volumes(daily_pieces(events), ["stay_id", "day"])
     return volumes.withColumns({category: log_volume(category) for category in CATEGORIES})
 
@@ -49,7 +49,8 @@ def mix_moments(mixes: DataFrame) -> Moments:
     averages = np.array(centred.selectExpr(*(f"avg({c})" for c in CATEGORIES), *products).first())
     offset, upper = averages[:size], np.zeros((size, size))
     upper[np.triu_indices(size)] = averages[size:]
-    return Moments(np.array(anchor) + offset, upper + np.triu(upper, 1).T - np.outer(offset, offset))
+    covariance = upper + np.triu(upper, 1).T - np.outer(offset, offset)
+    return Moments(np.array(anchor) + offset, covariance)
 
 
 def intake_mix_components(events: DataFrame, components: int = 3) -> DataFrame:

@@ -105,10 +105,11 @@ def _weighted_stays(decisions: DataFrame) -> DataFrame:
         observed = F.when(F.col("generous") == 1, chance).otherwise(1 - chance)
         return F.ln(F.greatest(observed, F.lit(1e-6)))
 
+    log_ratio = log_likelihood(_HISTORY) - log_likelihood(_HISTORY + _SICKNESS)
     weighted = checkpoint(
         decisions.groupBy("stay_id", "died").agg(
             F.avg("generous").alias("generous_share"),
-            F.exp(F.sum(log_likelihood(_HISTORY) - log_likelihood(_HISTORY + _SICKNESS))).alias("weight"),
+            F.exp(F.sum(log_ratio)).alias("weight"),
         )
     )
     low, high = weighted.approxQuantile("weight", [0.01, 0.99], 0.0001) or (1.0, 1.0)

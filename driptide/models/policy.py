@@ -127,11 +127,12 @@ def improve_policy(counts: np.ndarray, min_precedents: int) -> list[Advice]:
             advice.append(Advice(state, commonest, commonest, None, None, 0))
             continue
         usual, chances = tried[state].argmax(), after_dose[state]
-        sure_gain = chances - chances[usual] - 1.96 * np.sqrt(variance[state] + variance[state, usual])
+        margin = 1.96 * np.sqrt(variance[state] + variance[state, usual])
+        sure_gain = chances - chances[usual] - margin
         sure_gain[tried[state] < min_precedents] = -np.inf
         best = sure_gain.argmax() if sure_gain.max() > 0 else usual
-        survivals = float(chances[usual]), float(chances[best])
-        advice.append(Advice(state, DOSE_ML[usual], DOSE_ML[best], *survivals, int(tried[state, best])))
+        evidence = float(chances[usual]), float(chances[best]), int(tried[state, best])
+        advice.append(Advice(state, DOSE_ML[usual], DOSE_ML[best], *evidence))
     return advice
 
 

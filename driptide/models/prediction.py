@@ -49,9 +49,10 @@ def mortality_risk(
     cohort = lookup(cohort, admissions.select("hadm_id", "hospital_expire_flag"), "hadm_id", "left")
     cohort = lookup(cohort, patients.select("subject_id", "age_years"), "subject_id", "left")
     volumes = [*CATEGORIES, "total_ml"]
+    damped = f"sqrt(least(greatest({{0}}, 0), {_MOST_FIRST_DAY_ML}))"
     rows = checkpoint(
         with_first_day_volumes(events, stays)
-        .select("stay_id", *for_each(f"sqrt(least(greatest({{0}}, 0), {_MOST_FIRST_DAY_ML}))", volumes))
+        .select("stay_id", *for_each(damped, volumes))
         .join(cohort, "stay_id")
         .select(
             "stay_id",
@@ -183,8 +184,9 @@ def _likeliest_categories(rows: DataFrame) -> DataFrame:
             )
         )
     )
-    seen = [count + 1 for count in cells.agg(*for_each("coalesce(sum({0}), 0)", CATEGORIES)).first()]
+    seen = cells.agg(*for_each("coalesce(sum({0}), 0) + 1", CATEGORIES)).first()
     cells = cells.withColumn("shares", F.lit([count / sum(seen) for count in seen]))
+    refined = f"(n, share) -> (n + {_PRIOR_ROWS} * share) / (n_rows + {_PRIOR_ROWS})"
     # These windows run over cells, whose number is set by the bands and not by the rows.
     for context in _CONTEXTS:
         window = Window.partitionBy(*(f"cell.{name}" for name in context))
@@ -193,12 +195,7 @@ def _likeliest_categories(rows: DataFrame) -> DataFrame:
                 "counts": F.array(*(F.sum(c).over(window) for c in CATEGORIES)),
                 "n_rows": F.sum(add_up(CATEGORIES)).over(window),
             }
-        ).withColumn(
-            "shares",
-            F.expr(
-                f"zip_with(counts, shares, (n, p) -> (n + {_PRIOR_ROWS} * p) / (n_rows + {_PRIOR_ROWS}))"
-            ),
-        )
+        ).withColumn("shares", F.expr(f"zip_with(counts, shares, {refined})"))
     likeliest = F.expr("int(array_position(shares, array_max(shares)))")
     return cells.select(
         "cell", F.element_at(F.lit(list(CATEGORIES)), likeliest).alias("predicted_category")

@@ -24,7 +24,7 @@ Centres = list[list[float]]
 
 
 def trajectories(events: DataFrame, stays: DataFrame) -> DataFrame:
-    """For stays of 48 hours or more: ln(1 + ml) in each four hours from arrival, and ``total_ml``."""
+    """For stays of two days or more: ln(1 + ml) per four hours from arrival, and ``total_ml``."""
     cohort = arrivals(stays).where(to_minute("outtime") >= F.col("arrival") + _SPAN)
     volumes = (
         split_periods(clip(doses_since(events, cohort), 0, _SPAN), _BLOCK, "block")
@@ -47,7 +47,8 @@ def intake_trajectory_clusters(
     else:
         vectors = points.select(array_to_vector(F.array(*BLOCKS)).alias("features"))
         fitted = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01).fit(vectors).clusterCenters()
-        assigned = _settle(points, sorted((centre.tolist() for centre in fitted), key=sum), clusters)
+        centres = sorted((centre.tolist() for centre in fitted), key=sum)
+        assigned = _settle(points, centres, clusters)
     return assigned.select("stay_id", "total_ml", "cluster_id", "distance")
 
 

@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, chunk_size: int = 250_000) -> DataFra
     its own chunk to their smallest node. A node that turns up in several chunks links their
     pieces, which gives a smaller graph to treat likewise. Chunks are ranges of ids, so a few
     passes do when linked ids are close. Otherwise filing each link under a random one of its ends
-    still shortens a path by a third per pass. A hub's links spread over as many chunks as they fill.
+    still shortens a path by a third per pass. A hub's links are spread over chunks like any others.
     """
     levels = []
     links = checkpoint(links.select("a", "b"))

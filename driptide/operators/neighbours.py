@@ -79,7 +79,7 @@ def nearest_neighbours(
 
 
 def _reserve(points: DataFrame, k: int) -> _Points | None:
-    """``2 k`` points, at most ``k`` of any owner, so that every search has ``k`` to fall back on."""
+    """``2 k`` points, at most ``k`` per owner, so that every search has ``k`` to fall back on."""
     place = F.row_number().over(Window.partitionBy("owner").orderBy("id"))
     spare = points.withColumn("place", place).where(F.col("place") <= k).orderBy("id").limit(2 * k)
     batches = spare.toArrow().combine_chunks().to_batches()

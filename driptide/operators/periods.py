@@ -6,9 +6,11 @@ with ``start_min < end_min``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driptide.functions.clock import to_time
+
 
 def split_periods(intervals: DataFrame, length: int, name: str) -> DataFrame:
     """One piece per interval and period of ``length`` minutes that it runs in.
@@ -45,3 +47,8 @@ def outer_span(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return intervals.groupBy(*keys).agg(
         F.min("start_min").alias("start_min"), F.max("end_min").alias("end_min")
     )
+
+
+def time_bounds() -> list[Column]:
+    """``start_min`` and ``end_min`` as the columns ``starttime`` and ``endtime``."""
+    return [to_time("start_min").alias("starttime"), to_time("end_min").alias("endtime")]

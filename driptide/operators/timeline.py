@@ -58,7 +58,9 @@ def pivot_deltas(
     )
 
 
-def segment_bounds(df: DataFrame, keys: Sequence[str], time: str, end: str = "endtime") -> DataFrame:
+def segment_bounds(
+    df: DataFrame, keys: Sequence[str], time: str, end: str = "endtime"
+) -> DataFrame:
     """Add ``end``, the time of the key's next row. It is null in the key's last row."""
     return scan(df, keys, time, {end: next_position(time)})
 

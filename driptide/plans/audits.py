@@ -50,7 +50,9 @@ def label_and_unit_audit(events: DataFrame) -> DataFrame:
     }
     plain_label = F.lower(F.regexp_replace("ordercategoryname", _PUNCTUATION, ""))
     spellings = (
-        usable_rows(events).groupBy("ordercategoryname", "rateuom", "category").agg(*_rows_and_stays())
+        usable_rows(events)
+        .groupBy("ordercategoryname", "rateuom", "category")
+        .agg(*_rows_and_stays())
     )
     category_rows = F.sum("n_rows").over(Window.partitionBy("category"))
     return recode_categories(spellings, plain_label, by_plain_label, None, "meant_category").select(
@@ -80,7 +82,8 @@ def volume_reconciliation(
     )
     derived = amounts.select(*SERIES, F.col("total_amount").alias("derived_ml"))
     sums = ["n_rows", "recorded_ml", "unrated_ml", "derived_ml"]
-    is_close = F.expr("abs(derived_ml - recorded_ml)") <= F.abs("recorded_ml") * slack_share + slack_ml
+    slack = F.abs("recorded_ml") * slack_share + slack_ml
+    is_close = F.expr("abs(derived_ml - recorded_ml)") <= slack
     return (
         stack(recorded, derived)
         .groupBy(*SERIES)
@@ -140,11 +143,11 @@ def stay_link_audit(
         )
     )
     known = stays.selectExpr(
-        "stay_id", "subject_id AS its_subject", "hadm_id AS its_admission", "intime", "outtime"
+        "stay_id", "subject_id AS its_subject", "hadm_id AS its_hadm", "intime", "outtime"
     )
     finding = F.expr(
         """CASE WHEN its_subject IS NULL THEN 'no_stay'
-                WHEN NOT (subject_id <=> its_subject AND hadm_id <=> its_admission) THEN 'ids_differ'
+                WHEN NOT (subject_id <=> its_subject AND hadm_id <=> its_hadm) THEN 'ids_differ'
                 WHEN charttime IS NULL THEN 'no_time'
                 WHEN charttime < intime THEN 'before_stay'
                 WHEN charttime > outtime THEN 'after_stay'

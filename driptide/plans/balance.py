@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from driptide.functions.clock import DAY, HOUR, to_date, to_time
 from driptide.functions.numeric import TOLERANCE, is_positive
-from driptide.plans.records import fluid_balance
+from driptide.operators.episodes import merge_intervals
+from driptide.operators.joins import lookup
+from driptide.operators.periods import time_bounds
+from driptide.operators.scan import previous, scan
+from driptide.plans.records import URINE, fluid_balance, of_item_group, outputs
 
 # A gain of one percent of body weight, in ml per kg.
 _ML_PER_KG_PERCENT = 10
@@ -26,12 +30,12 @@ def daily_net_volume(events: DataFrame, output_events: DataFrame) -> DataFrame:
 def overload_onset(
     events: DataFrame, output_events: DataFrame, stays: DataFrame, percent: float = 10.0
 ) -> DataFrame:
-    """Each weighed stay's peak net gain, and the full hour when it reached ``percent`` of weight."""
-    weighed = stays.where(is_positive("weight_kg")).select("stay_id", "weight_kg")
+    """Each weighed stay's peak net gain, and the hour when it reached ``percent`` of weight."""
     limit = F.col("weight_kg") * (percent * _ML_PER_KG_PERCENT)
     overloaded_by = F.when(F.col("cumulative_net_ml") >= limit - TOLERANCE, F.col("period") + 1)
     return (
-        weighed.join(_running_balance(events, output_events, HOUR), "stay_id", "left")
+        _weighed(stays)
+        .join(_running_balance(events, output_events, HOUR), "stay_id", "left")
         .groupBy("stay_id", "weight_kg")
         .agg(
             F.expr("greatest(max(cumulative_net_ml), 0) AS peak_net_ml"),
@@ -46,6 +50,70 @@ def overload_onset(
     )
 
 
+def time_to_negative_balance(
+    events: DataFrame, output_events: DataFrame, days: int = 2
+) -> DataFrame:
+    """When each stay began to shed fluid: its first run of ``days`` dates with a net loss.
+
+    Also gives the net gain that had built up by then. The three are null if there is no such run.
+    """
+    run = Window.partitionBy("stay_id").orderBy("period").rangeBetween(0, days - 1)
+    turns = F.count_if(F.col("net_ml") < -TOLERANCE).over(run) == days
+    return (
+        _running_balance(events, output_events, DAY)
+        .withColumn("turn", F.when(turns, F.col("period")))
+        .groupBy("stay_id")
+        .agg(
+            to_date(F.min("period")).alias("first_date"),
+            to_date(F.min("turn")).alias("turn_date"),
+            (F.min("turn") - F.min("period")).alias("days_to_turn"),
+            F.expr("min_by(cumulative_net_ml - net_ml, turn) AS gained_ml"),
+        )
+    )
+
+
+def low_urine_episodes(
+    output_events: DataFrame,
+    stays: DataFrame,
+    items: DataFrame,
+    ml_per_kg_hour: float = 0.5,
+    min_minutes: int = 6 * HOUR,
+    longest_collection: int = 12 * HOUR,
+) -> DataFrame:
+    """Oliguria, the usual trigger for more fluid: unbroken runs of too little urine for the weight.
+
+    A measurement covers the time since the one before. If that is over ``longest_collection``
+    minutes, nobody was measuring, and the time counts as unknown instead of as low.
+    """
+    measured = outputs(output_events).select("stay_id", "itemid", "minute", "volume")
+    measured = (
+        of_item_group(measured, items, URINE)
+        .groupBy("stay_id", F.col("minute").alias("end_min"))
+        .agg(F.sum("volume").alias("urine_ml"))
+    )
+    collections = scan(measured, ["stay_id"], "end_min", {"start_min": previous("end_min")})
+    length = F.expr("end_min - start_min")
+    flow = F.expr("urine_ml / weight_kg") * HOUR / length
+    low = lookup(collections, _weighed(stays), "stay_id").where(
+        (length <= longest_collection) & (flow < ml_per_kg_hour - TOLERANCE)
+    )
+    return (
+        merge_intervals(low, ["stay_id", "weight_kg"], sums=["urine_ml"])
+        .where(length >= min_minutes)
+        .select(
+            "stay_id",
+            *time_bounds(),
+            length.alias("n_minutes"),
+            "urine_ml",
+            flow.alias("ml_per_kg_hour"),
+        )
+    )
+
+
+def _weighed(stays: DataFrame) -> DataFrame:
+    return stays.where(is_positive("weight_kg")).select("stay_id", "weight_kg")
+
+
 def _running_balance(events: DataFrame, output_events: DataFrame, length: int) -> DataFrame:
     # The calendar bounds this window: a stay has one row per period, however much was charted.
     so_far = Window.partitionBy("stay_id").orderBy("period")

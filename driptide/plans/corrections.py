@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driptide.functions.clock import to_date
-from driptide.operators.joins import stack
+from driptide.operators.joins import lookup, stack
 from driptide.plans.records import daily_pieces, volume
+from driptide.sources.schemas import EVENT_COLUMNS
 
 ROW_KEY = ("orderid", "itemid")
 
@@ -38,8 +39,9 @@ def correction_impact(events: DataFrame, changes: DataFrame, min_ml: float = 0.0
     winners = winning_changes(changes)
     removals = winners.select(*ROW_KEY, F.lit(True).alias("is_removed"))
     added = winners.where("NOT is_deleted").withColumn("is_added", F.lit(True))
+    original = lookup(events.select("orderid", *EVENT_COLUMNS), removals, ROW_KEY, "left")
     return (
-        daily_pieces(stack(events.join(removals, list(ROW_KEY), "left"), added))
+        daily_pieces(stack(original, added))
         .withColumn("ml", volume())
         .groupBy("stay_id", to_date("day").alias("chart_date"))
         .agg(

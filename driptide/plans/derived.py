@@ -123,6 +123,7 @@ def amounts_long(rates: DataFrame, spec: IntakeSpec = STANDARD) -> DataFrame:
     segment = [*spec.keys, "starttime", "endtime"]
     return (
         segment_hours(rates)
+        .where("hours > 0")
         .unpivot([*segment, "hours"], list(spec.categories), "category", "rate")
         .select(*segment, "category", "rate", F.expr("rate * hours AS amount"))
         .where(F.abs("amount") >= TOLERANCE)

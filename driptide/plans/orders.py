@@ -1,4 +1,4 @@
-"""How orders relate to each other: rate steps, whole infusions and items given together."""
+"""How orders relate to each other: rate steps, whole infusions, carriers and combinations."""
 
 import math
 from fractions import Fraction
@@ -10,37 +10,35 @@ from driptide.functions.clock import minutes_between
 from driptide.functions.numeric import is_finite
 from driptide.operators.components import connected_components
 from driptide.operators.itemsets import frequent_sets
-from driptide.operators.joins import lookup
+from driptide.operators.joins import lookup, stack
+from driptide.plans.records import DRUG_UNITS, doses, volume
 from driptide.workspace import checkpoint, stage
 
 
 def titration_steps(events: DataFrame) -> DataFrame:
     """Each infusion order beside the one it continues: the rate step, and the pause between."""
     product = ["itemid", "rateuom"]
-    infusions = (
+    infusions = checkpoint(
         events.where(is_finite("rate"))
         .dropna(subset=["orderid", *product])
         .select("stay_id", "orderid", "prev_orderid", *product, "rate", "starttime", "endtime")
         .distinct()
     )
+    later = infusions.where("prev_orderid != orderid")
     earlier = infusions.selectExpr(
         "orderid AS prev_orderid", *product, "rate AS old_rate", "endtime AS old_end"
     )
-    direction = "CASE WHEN rate > old_rate THEN 'up' WHEN rate < old_rate THEN 'down' ELSE 'same' END"
-    return (
-        infusions.where("prev_orderid != orderid")
-        .join(earlier, ["prev_orderid", *product])
-        .select(
-            "stay_id",
-            "orderid",
-            "prev_orderid",
-            *product,
-            "starttime",
-            "old_rate",
-            F.col("rate").alias("new_rate"),
-            F.expr(direction).alias("direction"),
-            minutes_between("old_end", "starttime").alias("pause_minutes"),
-        )
+    old, new = F.col("old_rate"), F.col("rate")
+    return lookup(later, earlier, ["prev_orderid", *product]).select(
+        "stay_id",
+        "orderid",
+        "prev_orderid",
+        *product,
+        "starttime",
+        old,
+        new.alias("new_rate"),
+        F.when(new > old, "up").when(new < old, "down").otherwise("same").alias("direction"),
+        minutes_between("old_end", "starttime").alias("pause_minutes"),
     )
 
 
@@ -73,6 +71,40 @@ def infusion_chains(events: DataFrame) -> DataFrame:
     )
 
 
+def carrier_fluid_by_drug(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Fluid creep: the ml that patients receive only because a drug is dissolved in them.
+
+    The fluid of an order is shared equally between the drugs of that order. The result shows
+    which drugs would be worth concentrating.
+    """
+    ordered = events.where("orderid IS NOT NULL")
+    drugs = checkpoint(
+        ordered.where(F.col("amountuom").isin(*DRUG_UNITS) & F.isnotnull("itemid"))
+        .select("orderid", "itemid")
+        .distinct()
+    )
+    per_drug = (
+        stack(doses(ordered).select("orderid", volume().alias("ml")), drugs)
+        .groupBy("orderid")
+        .agg(F.expr("try_divide(sum(ml), count(itemid)) AS ml"))
+        .where("ml IS NOT NULL")
+    )
+    return (
+        drugs.join(per_drug, "orderid")
+        .groupBy("itemid")
+        .agg(F.count("*").alias("n_orders"), F.sum("ml").alias("carrier_ml"))
+        .join(items, "itemid", "left")
+        .selectExpr(
+            "itemid",
+            "item_label",
+            "item_group",
+            "n_orders",
+            "carrier_ml",
+            "carrier_ml / n_orders AS ml_per_order",
+        )
+    )
+
+
 def frequent_item_sets(
     events: DataFrame, min_share: float = 0.02, min_baskets: int = 10
 ) -> DataFrame:

@@ -11,11 +11,10 @@ from driptide.functions.numeric import TOLERANCE
 from driptide.operators.episodes import merge_intervals
 from driptide.operators.joins import stack
 from driptide.operators.order_statistics import WIDE_BANDS, distribution, value_at
-from driptide.operators.periods import outer_span
+from driptide.operators.periods import outer_span, time_bounds
 from driptide.operators.scan import overall
 from driptide.operators.timeline import interval_deltas, rate_segments, sweep_weeks
 from driptide.plans.records import arrivals, category_columns, doses, volume
-from driptide.plans.timelines import time_bounds
 from driptide.spec import CATEGORIES, STANDARD
 from driptide.workspace import checkpoint
 
@@ -89,7 +88,8 @@ def intake_gaps(events: DataFrame, stays: DataFrame, min_minutes: int = 4 * HOUR
     flowing = _flowing(events).selectExpr("stay_id", "start_min", "end_min", "1 AS n_doses")
     watches = (
         arrivals(stays)
-        .select("stay_id", F.col("arrival").alias("start_min"), to_minute("outtime").alias("end_min"))
+        .withColumn("end_min", to_minute("outtime"))
+        .selectExpr("stay_id", "arrival AS start_min", "end_min")
         .where("end_min IS NULL OR start_min < end_min")
         .withColumn("watched", F.lit(1))
     )
@@ -117,7 +117,8 @@ def category_episodes(events: DataFrame) -> DataFrame:
     """Overlapping and back-to-back doses merged into episodes of therapy per stay and category."""
     keys, sums = ["stay_id", "category"], ["n_doses", "total_ml"]
     given = _flowing(events).withColumns({"n_doses": F.lit(1), "total_ml": volume()})
-    return merge_intervals(given, keys, sums=sums).select(*keys, "episode_no", *time_bounds(), *sums)
+    episodes = merge_intervals(given, keys, sums=sums)
+    return episodes.select(*keys, "episode_no", *time_bounds(), *sums)
 
 
 def high_rate_episodes(
@@ -150,7 +151,10 @@ def category_overlap(events: DataFrame) -> DataFrame:
         .withColumn("category_a", F.explode("members"))
         .withColumn("category_b", F.explode("members"))
         .groupBy("category_a", "category_b")
-        .agg(F.sum("n_minutes").alias("shared_minutes"), F.count_distinct("stay_id").alias("n_stays"))
+        .agg(
+            F.sum("n_minutes").alias("shared_minutes"),
+            F.count_distinct("stay_id").alias("n_stays"),
+        )
     )
     shares = {
         f"share_of_{side}": F.col("shared_minutes")

@@ -175,6 +175,18 @@ def overload_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.overload_onset(*tables)
 
 
+def time_to_negative_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each stay first lost fluid on two days running."""
+    tables = read_tables(spark, data_dir, "inputevents", "outputevents")
+    return balance.time_to_negative_balance(*tables)
+
+
+def low_urine_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six hours or more of urine output below 0.5 ml/kg/hour."""
+    tables = read_tables(spark, data_dir, "outputevents", "icustays", "d_items")
+    return balance.low_urine_episodes(*tables)
+
+
 def rate_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates in force at every bedside reading."""
     tables = read_tables(spark, data_dir, "inputevents", "chartevents")
@@ -203,6 +215,12 @@ def infusion_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.infusion_chains(read_table(spark, data_dir, "inputevents"))
 
 
+def carrier_fluid_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fluid that comes with each drug as its carrier."""
+    tables = read_tables(spark, data_dir, "inputevents", "d_items")
+    return orders.carrier_fluid_by_drug(*tables)
+
+
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are often started on the same day."""
     return orders.frequent_item_sets(read_table(spark, data_dir, "inputevents"))

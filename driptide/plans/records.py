@@ -22,6 +22,10 @@ MEAN_PRESSURE = "Mean pressure"
 HEART_RATE = "Heart rate"
 LACTATE = "Lactate"
 VASOPRESSOR = "Vasopressor"
+URINE = "Urine"
+
+# The amount units of rows that record a drug.
+DRUG_UNITS = ("mg", "mmol")
 
 # Readings outside these bounds are artefacts of the monitor, in mmHg, bpm and mmol/L.
 PLAUSIBLE_RANGE = {MEAN_PRESSURE: (20, 200), HEART_RATE: (20, 250), LACTATE: (0.1, 30)}

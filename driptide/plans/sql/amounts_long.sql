@@ -3,4 +3,4 @@ FROM $timed_segments
 UNPIVOT (rate FOR category IN (
            blood_products, bolus, colloids, crystalloids, drips, enteral_nutrition,
            oral_gastric_intake, parenteral_nutrition, supplements))
-WHERE abs(rate * hours) >= 1e-6
+WHERE hours > 0 AND abs(rate * hours) >= 1e-6

@@ -84,9 +84,8 @@ def approx_exposed_patients(sketches: DataFrame) -> DataFrame:
     overall = sketches.groupBy("itemid").agg(
         F.sum("n_rows").alias("n_rows"), F.hll_union_agg("patients").alias("patients")
     )
-    return stack(sketches, overall).select(
-        "itemid", "month_start", "n_rows", F.hll_sketch_estimate("patients").alias("approx_patients")
-    )
+    estimate = F.hll_sketch_estimate("patients").alias("approx_patients")
+    return stack(sketches, overall).select("itemid", "month_start", "n_rows", estimate)
 
 
 def approx_heavy_stays(events: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -140,5 +139,9 @@ def chart_review_sample(
         )
     )
     return lookup(candidates, units, "unit").selectExpr(
-        "stay_id", "unit.first_careunit", "total_ml", "lot <= last_lot AS is_chosen", "sample_weight"
+        "stay_id",
+        "unit.first_careunit",
+        "total_ml",
+        "lot <= last_lot AS is_chosen",
+        "sample_weight",
     )

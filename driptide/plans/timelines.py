@@ -2,28 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driptide.functions.clock import HOUR, to_time
+from driptide.functions.clock import HOUR
 from driptide.functions.columns import for_each
 from driptide.functions.numeric import TOLERANCE, is_finite
 from driptide.functions.units import ml_per_hour, ml_per_unit
 from driptide.operators.joins import lookup, stack
 from driptide.operators.measures import total_rate, zero_fill
-from driptide.operators.periods import outer_span
+from driptide.operators.periods import outer_span, time_bounds
 from driptide.operators.scan import following, latest, next_position, running_sum, scan
 from driptide.operators.timeline import interval_deltas, sweep
-from driptide.plans.records import UNKNOWN, category_columns, doses, outputs
+from driptide.plans.records import DRUG_UNITS, UNKNOWN, category_columns, doses, outputs
 from driptide.spec import CATEGORIES, STANDARD
 
-DRUG_UNITS = ("mg", "mmol")
-
-
-def time_bounds() -> list[Column]:
-    """``start_min`` and ``end_min`` as the columns ``starttime`` and ``endtime``."""
-    return [to_time("start_min").alias("starttime"), to_time("end_min").alias("endtime")]
-
 
 def compact_rate_segments(events: DataFrame) -> DataFrame:
     """The shortest gapless timeline per stay: a new row only where some category's rate changes."""
@@ -63,7 +56,7 @@ def in_converted_units(events: DataFrame) -> DataFrame:
 
 
 def rates_in_converted_units(events: DataFrame) -> DataFrame:
-    """A timeline per stay in true ml/hour, with litres and per-minute and per-kg rates converted."""
+    """A timeline per stay in true ml/hour: litres, per-minute and per-kg rates are converted."""
     given = category_columns(doses(in_converted_units(events)))
     return (
         sweep(given, ["stay_id"], CATEGORIES)

@@ -1,4 +1,8 @@
-"""Storing results as named tables, and looking at them."""
+"""Storing results as named tables, and looking at them.
+
+Each write of a table is an edition: a new folder in its namespace's folder, numbered in the order
+in which that namespace was written to. The catalog points at the newest finished one.
+"""
 
 from collections.abc import Sequence
 from uuid import uuid4
@@ -6,10 +10,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from driptide.functions.columns import literal, quoted
+from driptide.sources import files
 from driptide.sources.schemas import SchemaError
 from driptide.sources.tables import read_source
 from driptide.workspace import scratch_folder
 
+# What follows the table's name in the name of an edition's folder, as a glob pattern.
+_EDITION = "." + "[0-9]" * 6 + "." + "[0-9a-f]" * 8
+
 
 class TableExistsError(RuntimeError):
     """A table would be replaced, and the caller didn't ask for that."""
@@ -40,23 +48,37 @@ def require_writable(spark: SparkSession, tables: Sequence[str], mode: str) -> N
 def write_table(df: DataFrame, target: str, mode: str = "error") -> None:
     """Store ``df`` as the Parquet table ``target``, which is ``namespace.table`` or ``table``.
 
-    The rows go to a new folder of the namespace, and the name points there only once they are
-    complete. So a table is never seen half written, and a failed write leaves the old one as it
-    was. With ``mode="overwrite"`` the columns must stay the same. The old files are kept for
-    queries that are still reading them.
+    The name points at the new edition only once it is complete. So a table is never seen half
+    written, and a failed write leaves the old one as it was. With ``mode="overwrite"`` the columns
+    must stay the same. The old edition is kept for queries that are still reading it.
     """
     spark = df.sparkSession
     require_writable(spark, [target], mode)
-    namespace, _, table = target.rpartition(".")
-    home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
-    folder = f"{home}/{table}-{uuid4().hex}"
+    home, table = _home(spark, target)
+    number = max(map(_edition, files.find(spark, home, f"*{_EDITION}")), default=0) + 1
+    folder = f"{home}/{table}.{number:06d}.{uuid4().hex[:8]}"
+    writer = df.write.format("parquet").options(**files.MARK_SUCCESS)
     if mode == "error" or not spark.catalog.tableExists(target):
-        df.write.saveAsTable(target, format="parquet", path=folder)
+        writer.saveAsTable(target, path=folder)
         return
     if df.dtypes != spark.read.table(target).dtypes:
         raise SchemaError(f"{target} has other columns than the rows that should replace it")
-    df.write.parquet(folder)
-    spark.sql(f"ALTER TABLE {_identifier(target)} SET LOCATION {literal(folder)}")
+    writer.save(folder)
+    _point(spark, target, folder)
+
+
+def recover_table(spark: SparkSession, target: str) -> int | None:
+    """Point ``target`` at its newest finished edition and return its number; None without one.
+
+    This picks up a table whose job died just before registering it, and one that was written by
+    an earlier session whose catalog wasn't persistent.
+    """
+    home, table = _home(spark, target)
+    finished = files.finished_folders(spark, home, table + _EDITION)
+    if not finished:
+        return None
+    _point(spark, target, finished[-1])
+    return _edition(finished[-1])
 
 
 def preview_table(
@@ -67,19 +89,22 @@ def preview_table(
     return (table.orderBy(*order_by) if order_by else table).limit(n)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """The table's folder, which changes with every `write_table`."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(table)}").collect()
-    return {row.col_name: row.data_type for row in details}["Location"]
+def _home(spark: SparkSession, target: str) -> tuple[str, str]:
+    """The folder of a table's namespace, and the table's own name."""
+    namespace, _, table = target.rpartition(".")
+    database = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase())
+    return database.locationUri, table.lower()
 
 
-def table_property(spark: SparkSession, table: str, key: str) -> str | None:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect()).get(key)
+def _edition(folder: str) -> int:
+    return int(folder.rsplit(".", 2)[1])
 
 
-def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    setting = f"{literal(key)} = {literal(value)}"
-    spark.sql(f"ALTER TABLE {_identifier(table)} SET TBLPROPERTIES ({setting})")
+def _point(spark: SparkSession, target: str, folder: str) -> None:
+    if spark.catalog.tableExists(target):
+        spark.sql(f"ALTER TABLE {_identifier(target)} SET LOCATION {literal(folder)}")
+    else:
+        spark.catalog.createTable(target, folder, "parquet")
 
 
 def _identifier(name: str) -> str:

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Write options that make Spark mark a finished folder, whatever the cluster's default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
@@ -17,6 +20,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
+def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The matching subfolders whose write has finished, sorted."""
+    return [marker.rpartition("/")[0] for marker in find(spark, folder, f"{pattern}/_SUCCESS")]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

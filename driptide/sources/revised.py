@@ -48,27 +48,24 @@ class RevisedTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later changes don't affect the DataFrame returned."""
-        parts = self._parts(self._live(self.revisions()))
-        rows = self._load(parts[_ADDED] + parts[_REPLACING])
-        if superseding := parts[_REPLACING] + parts[_RETIRED]:
-            is_later = F.expr("later._revision > stored._revision")
-            rows = rows.alias("stored").join(
-                self._load(superseding).alias("later"),
-                same_keys("stored", "later", self.keys) & is_later,
-                "left_anti",
-            )
-        return rows.drop("_revision")
+        live = self._live(self.revisions())
+        if not self.keys or len(live) < 2:
+            return self._load(live, _ADDED, _REPLACING).drop("_revision")
+        older = self._load(live[:-1], _ADDED, _REPLACING).alias("older")
+        newer = self._load(live[1:], _REPLACING, _RETIRED).alias("newer")
+        is_later = F.expr("newer._revision > older._revision")
+        surviving = older.join(newer, same_keys("older", "newer", self.keys) & is_later, "anti")
+        return surviving.unionByName(self._load(live[-1:], _ADDED, _REPLACING)).drop("_revision")
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one change wrote."""
-        parts = self._parts([r for r in self.revisions() if r.label == label])
-        return self._load(parts[_ADDED] + parts[_REPLACING]).drop("_revision")
+        labelled = [revision for revision in self.revisions() if revision.label == label]
+        return self._load(labelled, _ADDED, _REPLACING).drop("_revision")
 
     def revisions(self) -> list[Revision]:
         """The finished revisions, oldest first."""
         found = []
-        for marker in files.find(self.spark, self.folder, "*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
+        for folder in files.finished_folders(self.spark, self.folder, "*"):
             number, kind, label, _ = folder.rpartition("/")[2].split(".")
             found.append(Revision(int(number), kind == "snapshot", label, folder))
         return found
@@ -116,7 +113,7 @@ class RevisedTable:
         (
             stack(*tagged)
             .withColumn("_revision", F.lit(number))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .write.options(**files.MARK_SUCCESS)
             .partitionBy("part")
             .parquet(f"{self.folder}/{number:09d}.{kind}.{label}.{uuid4().hex[:8]}")
         )
@@ -126,14 +123,9 @@ class RevisedTable:
         base = max((r.number for r in revisions if r.is_snapshot), default=0)
         return [r for r in revisions if r.number >= base]
 
-    def _parts(self, revisions: list[Revision]) -> dict[str, list[str]]:
-        parts = {_ADDED: [], _REPLACING: [], _RETIRED: []}
-        for revision in revisions:
-            for path in files.find(self.spark, revision.folder, "part=*"):
-                parts[path.rpartition("=")[2]].append(path)
-        return parts
-
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _load(self, revisions: list[Revision], *parts: str) -> DataFrame:
+        pattern = "part={" + ",".join(parts) + "}"
+        paths = [path for r in revisions for path in files.find(self.spark, r.folder, pattern)]
         schema = ddl({**self.columns, "_revision": "int"})
         if not paths:
             return from_rows(self.spark, [], schema)

@@ -3,14 +3,22 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driptide.sources.revised import RevisedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never expired, so it belongs on disk. Counting its rows would cost a read per write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# A query copies the settings as it starts, so jobs take turns to start.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -28,7 +36,7 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _state_on_disk(self.spark):
+        with _STARTING, _state_on_disk(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def drain(self) -> None:
@@ -77,12 +85,12 @@ def store_updates(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Make RocksDB the state store of queries started meanwhile, unless the session names one."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Apply the state settings that the session leaves open to the queries started meanwhile."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

@@ -41,7 +41,9 @@ def rate_limit_alerts(
         .withColumn("ml_per_hour", ml_per_hour())
         .join(items.select("itemid", "item_label", "max_rate"), "itemid")
         .where(F.col("ml_per_hour") > F.col("max_rate") + margin)
-        .select("stay_id", "orderid", "itemid", "item_label", "starttime", "ml_per_hour", "max_rate")
+        .select(
+            "stay_id", "orderid", "itemid", "item_label", "starttime", "ml_per_hour", "max_rate"
+        )
     )
     # Spark's file sink keeps its own log of finished files, which makes appends exactly-once.
     writer = alerts.writeStream.format("parquet").option("path", table)
@@ -80,7 +82,9 @@ def bolus_sessions(events: DataFrame, folder: str, gap_minutes: int = 3 * HOUR)
     return apply_batches(singles, folder, merge, sessions.read)
 
 
-def unchecked_boluses(events: DataFrame, chart: DataFrame, items: DataFrame, folder: str) -> StreamJob:
+def unchecked_boluses(
+    events: DataFrame, chart: DataFrame, items: DataFrame, folder: str
+) -> StreamJob:
     """Keep the boluses that no mean pressure reading has followed within an hour, so far.
 
     A bolus is listed as soon as it arrives unchecked, and taken off when its check turns up. An
@@ -101,7 +105,8 @@ def unchecked_boluses(events: DataFrame, chart: DataFrame, items: DataFrame, fol
         )
 
     both = stack(
-        boluses(events).select(*_BOLUSES), chart.select("stay_id", "charttime", "itemid", "valuenum")
+        boluses(events).select(*_BOLUSES),
+        chart.select("stay_id", "charttime", "itemid", "valuenum"),
     )
     return apply_batches(both, folder, decide, unchecked.read)
 

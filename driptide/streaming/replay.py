@@ -1,11 +1,12 @@
 """Replaying stored history through a streaming job, to backfill it or to rehearse it."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driptide.functions.clock import to_minute
+from driptide.functions.clock import to_minute, to_time
 from driptide.sources import files
 from driptide.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
 from driptide.streaming.job import StreamJob
@@ -20,6 +21,14 @@ _ARRIVAL = {
 }
 
 
+class _Feed(NamedTuple):
+    """A stream of the files in ``folder``, and the deliveries that are still to be put there."""
+
+    stream: DataFrame
+    folder: str
+    pending: list[DataFrame]
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -34,33 +43,32 @@ def replay(
     The job runs as a scheduler would run it: started for each delivery, and stopped when drained.
     """
     folder = scratch_folder(spark, "replay")
-    streams = [_open_stream(spark, data_dir, name, folder, deliveries) for name in tables]
-    job = make_job(*streams, folder=f"{folder}/job")
+    feeds = [_feed(spark, data_dir, name, f"{folder}/{name}", deliveries) for name in tables]
+    job = make_job(*(feed.stream for feed in feeds), folder=f"{folder}/job")
     for delivery in range(deliveries):
-        for name in tables:
-            waiting = f"{folder}/waiting/{name}/delivery={delivery}"
-            if files.exists(spark, waiting):
-                files.move(spark, waiting, f"{folder}/arrived/{name}/{delivery}")
+        for feed in feeds:
+            if feed.pending:
+                feed.pending.pop(0).write.parquet(f"{feed.folder}/{delivery}")
         job.drain()
     return job.result()
 
 
-def _open_stream(
-    spark: SparkSession, data_dir: str, name: str, folder: str, deliveries: int
-) -> DataFrame:
-    rows = read_table(spark, data_dir, name)
-    if per_batch := min(len(rows.inputFiles()) // deliveries, FILES_PER_BATCH):
-        return stream_table(spark, table_path(data_dir, name), name, per_batch)
-    waiting, arrived = f"{folder}/waiting/{name}", f"{folder}/arrived/{name}"
-    _in_deliveries(rows, _ARRIVAL[name], deliveries).write.parquet(waiting, partitionBy="delivery")
-    files.make_folder(spark, arrived)
-    return stream_table(spark, arrived, name)
+def _feed(spark: SparkSession, data_dir: str, name: str, inbox: str, deliveries: int) -> _Feed:
+    rows, home = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if files_per_batch := min(len(rows.inputFiles()) // deliveries, FILES_PER_BATCH):
+        return _Feed(stream_table(spark, home, name, files_per_batch), home, [])
+    files.make_folder(spark, inbox)
+    return _Feed(stream_table(spark, inbox, name), inbox, _cut(rows, _ARRIVAL[name], deliveries))
 
 
-def _in_deliveries(rows: DataFrame, arrival: str, count: int) -> DataFrame:
-    """Number ``count`` equal stretches of arrival time. Rows without that time come last."""
+def _cut(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """All rows, in ``count`` equal stretches of arrival time. Rows without that time come last."""
     first, last = rows.agg(to_minute(F.min(arrival)), to_minute(F.max(arrival))).first()
     if first is None:
-        return rows.withColumn("delivery", F.lit(count - 1))
-    stretch = F.floor((to_minute(arrival) - first) * count / (last - first + 1))
-    return rows.withColumn("delivery", F.coalesce(stretch, F.lit(count - 1)))
+        return [rows]
+    parts = []
+    for number in range(1, count):
+        boundary = to_time(F.lit(first + (last - first) * number // count))
+        parts.append(rows.where(F.col(arrival) < boundary))
+        rows = rows.where((F.col(arrival) >= boundary) | F.isnull(arrival))
+    return [*parts, rows]

@@ -77,7 +77,8 @@ def corrected_totals(events: DataFrame, changes: DataFrame, folder: str) -> Stre
 
 
 def _entries(rows: DataFrame) -> DataFrame:
-    return doses(rows).select(*ROW_KEY, "stay_id", F.expr("1L AS n_doses"), volume().alias("total_ml"))
+    amounts = {"n_doses": F.expr("1L"), "total_ml": volume()}
+    return doses(rows).withColumns(amounts).select(*ROW_KEY, *_TOTALS)
 
 
 def _per_stay(entries: DataFrame) -> DataFrame:

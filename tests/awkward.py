@@ -23,7 +23,7 @@ _ARRIVALS = [
     datetime(1969, 12, 31, 4),
 ]
 _N_STAYS = 30
-_ITEM_GROUPS = ["Crystalloid", "Oral", "Vasopressor", None, "Mean pressure", "Lactate", "Heart rate"]
+_ITEM_GROUPS = ["Crystalloid", "Oral", "Vasopressor", None, "Mean pressure", "Lactate", "Urine"]
 _NOT_FINITE = [math.nan, math.inf, -math.inf]
 
 
@@ -39,7 +39,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "icustays": [chart.stay(stay) for stay in range(_N_STAYS + 2) if stay != 5],
         "transfers": [chart.transfer(n) for n in range(80)],
         "admissions": [chart.admission(n) for n in range(1, _N_STAYS)],
-        "patients": [{"subject_id": n, "age_years": chart.choice([30, 80, None])} for n in range(12)],
+        "patients": [{"subject_id": n, "age_years": chart.rarely(30 + n, None)} for n in range(12)],
         "d_items": [chart.item(n, group) for n, group in enumerate(_ITEM_GROUPS)],
     }
 
@@ -121,8 +121,8 @@ class _Chart(Random):
 
     def output(self) -> dict:
         stay = self.any_stay()
-        volume = self.number(stay, 100.0, 300.0)
-        return self.charted(stay, itemid=80, volume=volume, volumeuom=self.rarely("ml", "L"))
+        item, volume = self.rarely(6, 80), self.number(stay, 12.5, 25.0, 100.0, 3000.0)
+        return self.charted(stay, itemid=item, volume=volume, volumeuom=self.rarely("ml", "L"))
 
     def reading(self) -> dict:
         stay = self.any_stay()

@@ -1,27 +1,28 @@
 """Making a job fail at a chosen point."""
 
-from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 
 class Crash(Exception):
     pass
 
 
-@contextmanager
+def failing(df: DataFrame, column: str) -> DataFrame:
+    """The same rows, except that computing them fails."""
+    return df.where(F.raise_error(F.concat(F.lit("lost at "), column)).isNull())
+
+
 def crash_before_writing(table: str):
-    """Fail any Parquet write into a folder of that name."""
-    with _crash_at(table, after_writing=False):
-        yield
+    """A context in which any Parquet write into a folder of that name fails."""
+    return _crash_at(table, after_writing=False)
 
 
-@contextmanager
 def crash_after_writing(table: str):
-    """Let such a write finish, and fail straight afterwards."""
-    with _crash_at(table, after_writing=True):
-        yield
+    """A context in which such a write finishes, and the job fails straight afterwards."""
+    return _crash_at(table, after_writing=True)
 
 
 def _crash_at(table: str, after_writing: bool):

@@ -140,7 +140,9 @@ EDGE_CASES = {
 def edge_case_tables(spark):
     """Both tables for all cases at once, with each case as a stay of its own."""
     rows = [
-        row | {"stay_id": stay} for stay, (case, _) in enumerate(EDGE_CASES.values()) for row in case
+        row | {"stay_id": stay}
+        for stay, (case, _) in enumerate(EDGE_CASES.values())
+        for row in case
     ]
     events, shown = frame(spark, rows), ["stay_id", "starttime", "endtime"]
     return (

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from driptide import build_derived_tables, fluid_amounts, fluid_rates, resume_derived_build
@@ -10,11 +11,11 @@ from driptide.cli import main
 from driptide.jobs import build, imports, publish, quarantine, queries
 from driptide.jobs.merge import CorrectedIntake
 from driptide.jobs.refresh import LiveTables
-from driptide.sources.catalog import TableExistsError, table_location, write_table
+from driptide.sources.catalog import TableExistsError, write_table
 from driptide.sources.schemas import EVENT_COLUMNS, SchemaError
 from driptide.sources.tables import read_tables
 from tests.compare import assert_same_rows
-from tests.failures import Crash, crash_before_writing
+from tests.failures import Crash, crash_before_writing, failing
 from tests.rows import at, frame, infusion, tuples
 
 
@@ -37,17 +38,29 @@ def test_build_writes_nothing_if_its_second_table_is_taken(spark, namespace):
 
 
 def test_resume_writes_only_what_is_missing_or_stale(spark, namespace):
-    events = frame(spark, [infusion()])
-    tables = [f"{namespace}.fluid_rates", f"{namespace}.fluid_amounts"]
-    assert list(resume_derived_build(events, namespace).values()) == ["written", "written"]
+    def resume(rows):
+        return list(resume_derived_build(frame(spark, rows), namespace).values())
+
+    def stored_files():
+        return [spark.read.table(table).inputFiles() for table in (rates, amounts)]
+
+    rates, amounts = f"{namespace}.fluid_rates", f"{namespace}.fluid_amounts"
+    once, twice = [infusion()], [infusion()] * 2
+    assert resume(once) == ["written", "written"]
 
-    locations = [table_location(spark, table) for table in tables]
-    assert list(resume_derived_build(events, namespace).values()) == ["kept", "kept"]
-    assert [table_location(spark, table) for table in tables] == locations
+    first_files = stored_files()
+    assert resume(once) == ["kept", "kept"]
+    # A new session without a metastore finds the files, but not the names.
+    for table in (rates, amounts):
+        spark.sql(f"DROP TABLE {table}")
+    assert resume(once) == ["kept", "kept"]
+    assert stored_files() == first_files
 
-    build.store_rates(events.union(events), namespace, mode="overwrite")
-    assert list(resume_derived_build(events.union(events), namespace).values()) == ["kept", "written"]
-    assert tuples(spark.read.table(tables[1]), "drips") == [(20,), (None,)]
+    build.store_rates(frame(spark, twice), namespace, mode="overwrite")
+    with pytest.raises(PySparkException, match="lost at"):
+        write_table(failing(spark.read.table(amounts), "stay_id"), amounts, "overwrite")
+    assert resume(twice) == ["kept", "written"]
+    assert tuples(spark.read.table(amounts), "drips") == [(20,), (None,)]
 
 
 def test_preview_returns_rows_of_the_table(spark, small_dir):
@@ -85,7 +98,7 @@ def test_refresh_rewrites_only_touched_series_and_can_be_repeated(spark, tmp_pat
     tables.build(frame(spark, early))
     for label in ("increment", "same-again"):
         tables.refresh(events, frame(spark, late), label)
-        assert tuples(tables.amounts.written_by(label).select("stay_id").distinct()) == [(4,), (None,)]
+        assert set(tuples(tables.amounts.written_by(label), "stay_id")) == {(4,), (None,)}
     assert_same_rows(tables.rates.read(), fluid_rates(events))
     assert_same_rows(tables.amounts.read(), fluid_amounts(events))
 
@@ -129,7 +142,7 @@ def test_republishing_a_month_leaves_the_others_alone(spark, tmp_path):
 
     def other_files():
         files = folder.glob("month_start=*/*.parquet")
-        return {path: path.stat().st_mtime_ns for path in files if "2024-02" not in path.parent.name}
+        return {f: f.stat().st_mtime_ns for f in files if "2024-02" not in f.parent.name}
 
     folder, first_edition = tmp_path / "published", amounts(10.0, [1, 32, 61])
     january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
@@ -152,7 +165,7 @@ def test_command_line(spark, small_dir, tmp_path, capsys):
     assert "refusing to replace" in capsys.readouterr().err
     main([*building, "--resume"])
     assert "fluid_amounts: kept" in capsys.readouterr().out
-    main(["preview", "from_the_shell.fluid_amounts", "--rows", "3"])
+    main(["preview", "from_the_shell", "--rows", "3"])
     assert "total_amount" in capsys.readouterr().out
     main(["run", "exclusion_funnel", small_dir, "--output", f"{tmp_path}/funnel"])
     assert "row_share" in spark.read.parquet(f"{tmp_path}/funnel").columns

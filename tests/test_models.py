@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from driptide.cli import named_queries
@@ -17,7 +16,10 @@ from tests.rows import at, bolus, frame, infusion, tuples, write_tables
 
 MODELS = [name for name, query in named_queries().items() if query.__module__ == queries.__name__]
 PRESSURE = 50
-ITEMS = [{"itemid": PRESSURE, "item_group": "Mean pressure"}, {"itemid": 9, "item_group": "Vasopressor"}]
+ITEMS = [
+    {"itemid": PRESSURE, "item_group": "Mean pressure"},
+    {"itemid": 9, "item_group": "Vasopressor"},
+]
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
@@ -75,7 +77,7 @@ def test_forecast_beats_repeating_yesterday(spark, medium_dir):
 def test_forecast_cannot_see_the_day_it_forecasts(spark, medium_dir):
     def history(stay, last_end):
         start = at("08:00", 300)
-        return [infusion(start, at("01:00", 301), stay_id=stay), infusion(start, last_end, stay_id=stay)]
+        return [infusion(start, end, stay_id=stay) for end in (at("01:00", 301), last_end)]
 
     events, stays = read_tables(spark, medium_dir, "inputevents", "icustays")
     twins = frame(spark, history(-1, at("00:05", 301)) + history(-2, at("23:00", 301)))
@@ -94,7 +96,8 @@ def test_category_model_beats_each_items_commonest_category(spark, medium_dir):
                 AND ordercategoryname IS DISTINCT FROM '16-Pre Admission/Non-ICU'
                 AND (ordercategoryname IS NOT NULL AND starttime < '2024-10-01') IS"""
     found = queries.missing_category_model(spark, medium_dir).toArrow()
-    assert_same_rows(found.drop_columns("predicted_category"), run_sql(f"{sql} NOT TRUE", medium_dir))
+    held_out = run_sql(f"{sql} NOT TRUE", medium_dir)
+    assert_same_rows(found.drop_columns("predicted_category"), held_out)
     training = run_sql(f"{sql} TRUE", medium_dir).to_pandas()
     commonest = training.groupby("itemid").actual_category.agg(lambda seen: seen.mode()[0])
     test = found.to_pandas().dropna(subset="actual_category")
@@ -143,10 +146,13 @@ def test_unusual_days_score_their_mahalanobis_distance(spark, small_dir, daily_v
 
 
 def test_trajectories_lie_nearest_to_their_own_clusters_mean(spark, medium_dir):
-    sql = f"""SELECT stay_id, floor(date_diff('minute', intime, moment) / 240) AS block, sum(ml) AS ml
-              FROM ({definition("arrivals")}) LEFT JOIN ({definition("dose_minutes")}) USING (stay_id)
+    sql = f"""SELECT stay_id, floor(date_diff('minute', intime, moment) / 240) AS block,
+                     sum(ml) AS ml
+              FROM ({definition("arrivals")})
+              LEFT JOIN ({definition("dose_minutes")}) USING (stay_id)
               WHERE outtime >= intime + INTERVAL 48 HOUR GROUP BY ALL"""
-    volumes = run_sql(sql, medium_dir).to_pandas().pivot(index="stay_id", columns="block", values="ml")
+    blocks = run_sql(sql, medium_dir).to_pandas()
+    volumes = blocks.pivot(index="stay_id", columns="block", values="ml")
     volumes = volumes.reindex(columns=range(12)).fillna(0)
     found = queries.intake_trajectory_clusters(spark, medium_dir).toArrow().to_pandas()
     found = found.set_index("stay_id").sort_index()
@@ -173,7 +179,8 @@ def pressure(stay, time, value):
 
 
 def test_a_step_knows_only_what_came_before_it(spark):
-    events = [infusion("08:30", "09:30", 100.0), infusion("09:00", "09:10", itemid=9, amountuom="mg")]
+    vasopressor = infusion("09:00", "09:10", itemid=9, amountuom="mg")
+    events = [infusion("08:30", "09:30", 100.0), vasopressor]
     chart = [pressure(100, at("08:00"), 60.0), pressure(100, at("09:10"), 999.0)]
     outputs = [{"stay_id": 100, "charttime": at("09:59"), "volume": 30.0, "volumeuom": "ml"}]
     stays = [{"stay_id": 100, "intime": at("08:00"), "outtime": at("12:30")}]
@@ -223,8 +230,8 @@ def test_weighting_removes_confounding_by_sickness(spark, tmp_path, true_differe
     pressures, volumes = np.where(is_low, 55.0, 80.0), np.where(is_generous, 500.0, 20.0)
     tables = trial(spark, tmp_path, pressures, volumes, died, timedelta(hours=1))
     names = "inputevents", "chartevents", "icustays", "admissions", "patients", "d_items"
-    found = {row.method: row for row in effect.early_volume_effect(*tables(*names), hours=3).collect()}
-    crude, adjusted = found["crude"], found["adjusted"]
+    found = effect.early_volume_effect(*tables(*names), hours=3)
+    adjusted, crude = found.orderBy("method").collect()
     assert crude.n_stays == adjusted.n_stays == 12_000 > adjusted.effective_stays
     assert crude.difference_low > true_difference + 0.08
     assert adjusted.risk_difference == pytest.approx(true_difference, abs=0.03)
@@ -242,7 +249,7 @@ def test_policy_finds_the_dose_that_helps_in_held_out_stays(spark, tmp_path):
     names = "inputevents", "outputevents", "chartevents", "icustays", "admissions", "d_items"
     found = policy.fluid_dosing_policy(*tables(*names)).where("stay_id >= 5000").orderBy("stay_id")
     found = found.toArrow().to_pandas()
-    pd.testing.assert_series_equal(found.recommended_ml, pd.Series(best[5000:, 0]), check_names=False)
+    assert list(found.recommended_ml) == list(best[5000:, 0])
     assert (found.usual_ml == 250).all()
     assert np.allclose(found.recommended_survival - found.usual_survival, 0.3, atol=0.06)
 

@@ -97,7 +97,8 @@ def test_idle_segments_are_exactly_zero(spark):
 
 def test_split_periods_on_both_sides_of_zero(spark):
     intervals = table(spark, [(-61, 60)], "start_min bigint, end_min bigint")
-    assert tuples(split_periods(intervals, 60, "hour")) == [(-61, -60, -2), (-60, 0, -1), (0, 60, 0)]
+    pieces = split_periods(intervals, 60, "hour")
+    assert tuples(pieces) == [(-61, -60, -2), (-60, 0, -1), (0, 60, 0)]
 
 
 def test_merge_intervals_across_weeks(spark):
@@ -156,7 +157,8 @@ def test_near_equal_values_rank_by_their_tiebreak(spark, configured):
     expected = sorted(levels, key=lambda number: (levels[number], number))
     with configured(MANY_TASKS):
         df = table(spark, rows, "key string, value double, number bigint")
-        ranked = tuples(rank_with_ties(df, ["key"], "value", "number"), "rank", "number", "n_ranked")
+        ranked = rank_with_ties(df, ["key"], "value", "number")
+        ranked = tuples(ranked, "rank", "number", "n_ranked")
     assert ranked == [(rank, number, 200) for rank, number in enumerate(expected, 1)]
 
 
@@ -172,11 +174,12 @@ def test_components_of_paths_loops_and_hubs(spark, chunk_size):
 def test_sigma_clip_repeats_until_nothing_goes(spark):
     random = Random(5)
     usual = [round(random.gauss(100, 3), 1) for _ in range(300)]
-    groups = {"typos": [*usual, 1e9, 1e4, 1e4, 300.0, 130.0, 1e-3], "flat": [0.1] * 50, "one": [3.0]}
+    typos = [1e9, 1e4, 1e4, 300.0, 130.0, 1e-3]
+    groups = {"typos": usual + typos, "flat": [0.1] * 50, "one": [3.0]}
     expected = []
     for key, values in sorted(groups.items()):
         kept, passes = np.array(values), 0
-        while (far := abs(np.log(kept) - np.log(kept).mean()) > 3 * np.log(kept).std() + 1e-6).any():
+        while (far := abs((logs := np.log(kept)) - logs.mean()) > 3 * logs.std() + 1e-6).any():
             kept, passes = kept[~far], passes + 1
         typical = pytest.approx(math.exp(np.log(kept).mean()))
         expected.append((key, len(values), len(kept), passes, kept.min(), kept.max(), typical))

@@ -2,26 +2,24 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from driptide import preview_table, read_events, write_table
+from driptide.sources import files
 from driptide.sources.catalog import TableExistsError
 from driptide.sources.exports import parse_export_lines, write_export_folder
 from driptide.sources.revised import RevisedTable
 from driptide.sources.schemas import EVENT_COLUMNS, SchemaError
-from driptide.workspace import checkpoint, scratch_folder, stage
+from driptide.workspace import checkpoint, scratch_folder, stage, temporary_scratch
 from tests.compare import assert_same_rows
+from tests.failures import failing
 from tests.rows import frame, infusion, tuples
 
 
-def failing(df, column):
-    """The same rows, except that computing them fails."""
-    return df.where(F.raise_error(F.concat(F.lit("lost at "), column)).isNull())
-
-
 def test_events_survive_a_table_round_trip(spark, namespace, awkward_dir):
     events = read_events(spark, f"{awkward_dir}/inputevents.parquet")
     write_table(events, f"{namespace}.events")
@@ -64,6 +62,21 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared in scratch_folder(spark, "trial") != scratch_folder(spark, "trial")
 
 
+def test_only_scratch_made_in_a_scope_is_cleared(spark):
+    earlier = stage(spark.range(3))
+    with temporary_scratch(spark):
+        inside = stage(spark.range(3)).inputFiles()[0]
+        assert files.exists(spark, inside)
+    assert not files.exists(spark, inside) and earlier.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "trial")
+
+
 GOOD_LINE = "1,10,100,2024-03-10 02:30:00,2024-03-10 03:00:00,7,5.5,ml,11,mL/hour,01-Drips,Push"
 
 
@@ -107,7 +120,8 @@ def test_export_lines_are_judged_strictly(spark):
 
 
 def test_export_fields_are_unquoted_but_otherwise_untouched(spark):
-    line = line_with(stay_id='"100"', amountuom=" mL ", rateuom='""', ordercategoryname='"a, ""b"""')
+    texts = {"amountuom": " mL ", "rateuom": '""', "ordercategoryname": '"a, ""b"""'}
+    line = line_with(stay_id='"100"', **texts)
     parsed = parse_export_lines(frame(spark, [{"raw_line": line}], "input_export_lines"))
     times = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3)
     assert tuples(parsed, *EVENT_COLUMNS) == [

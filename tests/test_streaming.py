@@ -99,7 +99,10 @@ def test_shifts_combine_streams_that_arrive_apart(spark, tmp_path, events, folde
     job.drain()
     events.deliver(infusion("06:00", "09:00"))
     job.drain()
-    assert tuples(job.result()) == [(100, at("19:00", 0), 10, 0, 10), (100, at("07:00"), 20, 50, -30)]
+    assert tuples(job.result()) == [
+        (100, at("19:00", 0), 10, 0, 10),
+        (100, at("07:00"), 20, 50, -30),
+    ]
 
 
 def test_corrections_take_volume_back_whatever_their_order(spark, tmp_path, folder):
