@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.jobs.refresh import LiveTables
+from driptide.operators.joins import matching, without
 from driptide.plans.corrections import ROW_KEY, unapplied_changes
 from driptide.sources.revised import RevisedTable
 from driptide.sources.schemas import EVENT_COLUMNS
@@ -39,10 +40,10 @@ class CorrectedIntake:
         Series that gain or lose rows are rebuilt first and the intake table is changed last, so
         a merge that fails part of the way is completed by running it again.
         """
-        stored, keys = self.table.read(), list(ROW_KEY)
+        stored = self.table.read()
         incoming = stage(unapplied_changes(changes, stored).select(*_COLUMNS))
-        outgoing = stored.join(incoming, keys, "left_semi")
-        corrected = stored.join(incoming, keys, "left_anti").unionByName(incoming)
+        outgoing = matching(stored, incoming, ROW_KEY)
+        corrected = without(stored, incoming, ROW_KEY).unionByName(incoming)
         self.derived.refresh(_visible(corrected), _visible(incoming.unionByName(outgoing)))
         self.table.upsert(incoming, f"merge-{uuid4().hex}")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from driptide.jobs import build, imports, publish, quarantine
 from driptide.jobs.merge import CorrectedIntake
 from driptide.jobs.refresh import LiveTables
-from driptide.operators.joins import same_keys, stack
+from driptide.operators.joins import lookup, stack
 from driptide.operators.prepare import recode_categories
 from driptide.plans import derived
 from driptide.plans.stages import charted_rows
@@ -108,12 +108,8 @@ def refresh_late_rows(
     tables.build(events.where(was_charted))
     touched = tables.refresh(events, changed=events.where(~was_charted | F.isnull("storetime")))
     touched = touched.withColumn("rebuilt", F.lit(True))
-    return (
-        tables.amounts.read()
-        .alias("amounts")
-        .join(touched.alias("touched"), same_keys("amounts", "touched", SERIES), "left")
-        .selectExpr("amounts.*", "rebuilt IS NOT NULL AS rebuilt")
-    )
+    marked = lookup(tables.amounts.read(), touched, SERIES, "left", null_safe=True)
+    return marked.fillna({"rebuilt": False})
 
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

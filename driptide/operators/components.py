@@ -15,24 +15,28 @@ from driptide.workspace import checkpoint
 # Send the task functions themselves, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Fewer links than this aren't worth a task of their own.
+_SMALLEST_CHUNK = 5_000
+
 
 def connected_components(links: DataFrame, chunk_size: int = 250_000) -> DataFrame:
     """For every ``node`` that the bigint columns ``a`` and ``b`` link, the smallest it reaches.
 
-    The links are dealt into chunks of about ``chunk_size``, and each task shrinks the pieces of
-    its own chunk to their smallest node. A node that turns up in several chunks links their
+    The links are dealt into chunks of up to about ``chunk_size``, and each task shrinks the pieces
+    of its own chunk to their smallest node. A node that turns up in several chunks links their
     pieces, which gives a smaller graph to treat likewise. Chunks are ranges of ids, so a few
     passes do when linked ids are close. Otherwise filing each link under a random one of its ends
     still shortens a path by a third per pass. A hub's links are spread over chunks like any others.
     """
-    levels = []
+    levels, cores = [], links.sparkSession.sparkContext.defaultParallelism
     links = checkpoint(links.select("a", "b"))
     while n_links := links.count():
+        n_chunks = max(math.ceil(n_links / chunk_size), min(cores, n_links // _SMALLEST_CHUNK))
         salt = F.lit(len(levels))
         is_filed_under_a = F.xxhash64(salt, "a") < F.xxhash64(salt, "b")
         home = F.when(is_filed_under_a, F.col("a")).otherwise(F.col("b"))
         level = checkpoint(
-            links.repartitionByRange(math.ceil(n_links / chunk_size), home, "a", "b")
+            links.repartitionByRange(n_chunks, home, "a", "b")
             .mapInArrow(_shrink_chunk, "node bigint, root bigint")
             .groupBy("node")
             .agg(F.min("root").alias("component"), F.collect_set("root").alias("root_per_chunk"))

@@ -1,17 +1,23 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Combining DataFrames in ways that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driptide.functions.columns import quoted
+
 # A key with more than this share of the rows is spread over that many join keys.
 _HOT_SHARE = 0.001
 _SALTS = 1000
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, with null in the columns that a part lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def frequent_keys(df: DataFrame, key: str, share: float) -> list:
     """Every non-null value with more than ``share`` of the non-null rows, and maybe some rarer.
 
@@ -21,42 +27,60 @@ def frequent_keys(df: DataFrame, key: str, share: float) -> list:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Attach to each fact its rows of ``dimension``, by an ``inner`` or ``left`` join.
+    """An ``inner``, ``left``, ``semi`` or ``anti`` join of skewed facts to few rows per key.
+
+    With ``null_safe`` a null key matches a null key. ``condition`` must hold as well.
 
-    A dimension within the session's broadcast threshold is left for Spark to broadcast. Beyond
-    it, the facts of frequent keys, null among them, are salted, and the dimension's rows for those
-    keys are repeated once per salt. The salt is a hash of the fact's columns, so a retried task
-    sends each row where it went before; select the columns that are needed first.
+    A dimension within the session's broadcast threshold is left for Spark to broadcast. Beyond it,
+    one pass over ``facts`` finds their frequent keys, and the join is salted for those. Both the
+    size check and the salt take in all columns, so select the ones that are needed first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
-    # The casts make both sides hash alike where one holds a key in a wider type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = frequent_keys(facts.select(key_hash.alias("key")), "key", _HOT_SHARE)
-    salts = F.when(key_hash.isin(hot), _SALTS).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    if not _fits_broadcast(dimension):
+        facts, dimension = _salted(facts, dimension, keys)
+        keys.append("_salt")
+    theirs = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    equals = "<=>" if null_safe else "="
+    match = F.expr(" AND ".join(f"{quoted(key)} {equals} {theirs[key]}" for key in keys))
+    if condition is not None:
+        match &= condition
+    joined = facts.join(dimension.withColumnsRenamed(theirs), match, how)
+    return joined.drop("_salt", *theirs.values())
 
 
 def matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose keys occur in ``others``. Null equals null."""
-    return df.alias("a").join(others.alias("b"), same_keys("a", "b", keys), "left_semi")
+    return lookup(df, others.select(*keys), keys, "semi", null_safe=True)
 
 
-def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
-    """A null-safe join condition between two aliased DataFrames."""
-    return reduce(and_, (F.expr(f"{left}.`{key}` <=> {right}.`{key}`") for key in keys))
-
-
-def stack(*parts: DataFrame) -> DataFrame:
-    """All rows of all parts, with null in the columns that a part lacks."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+def without(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose keys don't occur in ``others``. Null equals null."""
+    return lookup(df, others.select(*keys), keys, "anti", null_safe=True)
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each fact of a frequent key one of many salts, and the key's dimension rows all."""
+    # The casts make both sides hash alike where one holds a key in a wider type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    hot = frequent_keys(facts.select(key_hash.alias("key")), "key", _HOT_SHARE)
+    salts = F.expr(f"if(_hash IN ({', '.join(map(str, hot or [0]))}), {_SALTS}, 1)")
+    # The partition number separates identical rows, and unlike a random one it survives a retry.
+    row_hash = F.hash(*facts.columns, F.spark_partition_id())
+    facts, dimension = (side.withColumn("_hash", key_hash) for side in (facts, dimension))
+    return (
+        facts.withColumn("_salt", F.pmod(row_hash, salts)).drop("_hash"),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_hash"),
+    )

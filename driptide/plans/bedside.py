@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driptide.functions.clock import DAY, HOUR, minutes, to_minute, to_time
 from driptide.functions.numeric import TOLERANCE, is_finite
-from driptide.operators.joins import stack
+from driptide.operators.joins import lookup, stack
 from driptide.operators.measures import total_rate
 from driptide.operators.scan import following, latest, previous, running_sum, scan
 from driptide.operators.timeline import sweep_weeks
@@ -39,7 +39,7 @@ def rate_at_reading(events: DataFrame, chart: DataFrame) -> DataFrame:
         .select("stay_id", F.col("start_min").alias("minute"), *CATEGORIES)
         .transform(total_rate, CATEGORIES)
     )
-    return chart.join(in_force, ["stay_id", "minute"], "left").drop("minute")
+    return lookup(chart, in_force, ["stay_id", "minute"], "left").drop("minute")
 
 
 def volume_before(events: DataFrame, moments: DataFrame) -> DataFrame:

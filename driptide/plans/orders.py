@@ -10,7 +10,7 @@ from driptide.functions.clock import minutes_between
 from driptide.functions.numeric import is_finite
 from driptide.operators.components import connected_components
 from driptide.operators.itemsets import frequent_sets
-from driptide.operators.joins import lookup, stack
+from driptide.operators.joins import lookup, matching, stack
 from driptide.plans.records import DRUG_UNITS, doses, volume
 from driptide.workspace import checkpoint, stage
 
@@ -54,11 +54,8 @@ def infusion_chains(events: DataFrame) -> DataFrame:
         .groupBy("orderid", "prev_orderid")
         .agg(*bounds)
     )
-    links = (
-        steps.selectExpr("orderid AS a", "prev_orderid AS b")
-        .where("a != b")
-        .join(steps.selectExpr("orderid AS b"), "b", "left_semi")
-    )
+    links = steps.selectExpr("orderid AS a", "prev_orderid AS b").where("a != b")
+    links = matching(links, steps.selectExpr("orderid AS b"), ["b"])
     orders = stage(
         steps.groupBy("orderid")
         .agg(*bounds)

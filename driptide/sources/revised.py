@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driptide.operators.joins import same_keys, stack
+from driptide.operators.joins import lookup, stack
 from driptide.sources import files
 from driptide.sources.schemas import Columns, ddl, require_columns
 from driptide.sources.tables import from_rows
@@ -51,10 +51,15 @@ class RevisedTable:
         live = self._live(self.revisions())
         if not self.keys or len(live) < 2:
             return self._load(live, _ADDED, _REPLACING).drop("_revision")
-        older = self._load(live[:-1], _ADDED, _REPLACING).alias("older")
-        newer = self._load(live[1:], _REPLACING, _RETIRED).alias("newer")
-        is_later = F.expr("newer._revision > older._revision")
-        surviving = older.join(newer, same_keys("older", "newer", self.keys) & is_later, "anti")
+        superseding = self._load(live[1:], _REPLACING, _RETIRED)
+        surviving = lookup(
+            self._load(live[:-1], _ADDED, _REPLACING),
+            superseding.select(*self.keys, F.col("_revision").alias("_superseded_in")),
+            self.keys,
+            "anti",
+            null_safe=True,
+            condition=F.expr("_revision < _superseded_in"),
+        )
         return surviving.unionByName(self._load(live[-1:], _ADDED, _REPLACING)).drop("_revision")
 
     def written_by(self, label: str) -> DataFrame:

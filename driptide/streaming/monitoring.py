@@ -7,7 +7,7 @@ from driptide.functions.clock import HOUR, minutes, period_of, to_minute
 from driptide.functions.numeric import is_finite
 from driptide.functions.units import ml_per_hour
 from driptide.operators.episodes import merge_intervals
-from driptide.operators.joins import stack
+from driptide.operators.joins import lookup, matching, stack
 from driptide.plans.records import MEAN_PRESSURE, boluses, readings
 from driptide.sources.revised import RevisedTable
 from driptide.spec import STANDARD
@@ -69,7 +69,7 @@ def bolus_sessions(events: DataFrame, folder: str, gap_minutes: int = 3 * HOUR)
 
     def merge(batch: DataFrame, label: str) -> None:
         new = stage(batch)
-        candidates = stack(sessions.read().join(new, "stay_id", "left_semi"), new)
+        candidates = stack(_of_same_stays(sessions.read(), new), new)
         merged = merge_intervals(
             candidates.withColumn("open_until", F.col("session_end") + grace),
             ["stay_id"],
@@ -97,12 +97,9 @@ def unchecked_boluses(
     def decide(batch: DataFrame, label: str) -> None:
         checks.append(_hourly_checks(readings(batch, items, MEAN_PRESSURE)), label)
         new = stage(batch.where("starttime IS NOT NULL").select(*_BOLUSES))
-        of_their_stays = checks.read().join(new, "stay_id", "left_semi")
-        unchecked.replace(
-            _against_checks(unchecked.read(), checks.written_by(label), "left_semi"),
-            _against_checks(new, of_their_stays, "left_anti"),
-            label,
-        )
+        cleared = _against_checks(unchecked.read(), checks.written_by(label), "semi")
+        listed = _against_checks(new, _of_same_stays(checks.read(), new), "anti")
+        unchecked.replace(cleared.select(*unchecked.keys).distinct(), listed, label)
 
     both = stack(
         boluses(events).select(*_BOLUSES),
@@ -124,11 +121,11 @@ def _hourly_checks(pressures: DataFrame) -> DataFrame:
 
 
 def _against_checks(given: DataFrame, checks: DataFrame, how: str) -> DataFrame:
-    start = F.col("starttime")
-    is_check = [
-        F.expr("bolus.stay_id = reading.stay_id"),
-        period_of(to_minute(start), HOUR) == F.col("hour"),
-        F.col("charttime") > start,
-        F.col("charttime") <= start + minutes(HOUR),
-    ]
-    return given.alias("bolus").join(checks.alias("reading"), is_check, how)
+    start, taken = F.col("starttime"), F.col("charttime")
+    in_time = (taken > start) & (taken <= start + minutes(HOUR))
+    by_hour = given.withColumn("hour", period_of(to_minute(start), HOUR))
+    return lookup(by_hour, checks, ["stay_id", "hour"], how, condition=in_time)
+
+
+def _of_same_stays(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return matching(stored, batch.select("stay_id").distinct(), ["stay_id"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driptide.functions.clock import HOUR, to_time
 from driptide.functions.columns import for_each, replace_each
-from driptide.operators.joins import stack
+from driptide.operators.joins import matching, stack
 from driptide.operators.periods import split_periods
 from driptide.plans.corrections import ROW_KEY, unapplied_changes
 from driptide.plans.records import doses, fluid_balance, volume
@@ -65,10 +65,10 @@ def corrected_totals(events: DataFrame, changes: DataFrame, folder: str) -> Stre
     def correct(batch: DataFrame, label: str) -> None:
         before = ledger.read()
         edits = stage(unapplied_changes(batch, before))
-        taken_back = replace_each(before.join(edits, list(ROW_KEY), "left_semi"), "-{0}", _SUMS)
+        taken_back = replace_each(matching(before, edits, ROW_KEY), "-{0}", _SUMS)
         added = _entries(edits.where("NOT is_deleted"))
         moves = stage(_per_stay(stack(taken_back, added)))
-        updated = _per_stay(stack(totals.read().join(moves, "stay_id", "left_semi"), moves))
+        updated = _per_stay(stack(matching(totals.read(), moves, ["stay_id"]), moves))
         # The ledger goes last: until it has changed, a repeated batch finds the same edits.
         totals.replace(moves, updated.where("n_doses > 0"), label)
         ledger.upsert(stack(added, edits.select(*ROW_KEY, "change_id")), label)

@@ -122,16 +122,20 @@ def test_merge_intervals_across_weeks(spark):
     )
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_salts_hot_keys_when_it_cannot_broadcast(spark, configured, how):
-    facts = spark.range(9000).selectExpr(
-        "int(CASE WHEN id < 4000 THEN 7 WHEN id >= 8000 THEN id - 8000 END) AS key", "id"
+@pytest.mark.parametrize(
+    ("how", "null_safe"), [("inner", False), ("left", False), ("semi", True), ("anti", False)]
+)
+def test_lookup_salts_hot_keys_when_it_cannot_broadcast(spark, configured, how, null_safe):
+    # A third of the facts share a key, and another third are identical rows with a null key.
+    facts = spark.range(0, 9000, 1, 24).selectExpr(
+        "int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END) AS key", "if(id % 3 = 2, 0, id) AS id"
     )
-    dimension = spark.range(900).selectExpr("id AS key", "id * 2 AS attribute")
-    expected = facts.join(dimension, "key", how).toArrow()
+    dimension = spark.range(900).selectExpr("nullif(id, 0) AS key", "id * 2 AS attribute")
+    match = facts.key.eqNullSafe(dimension.key) if null_safe else facts.key == dimension.key
+    expected = facts.join(dimension, match, how).drop(dimension.key).toArrow()
     assert "BroadcastHashJoin" in final_plan(lookup(facts, dimension, "key", how))
     with configured(MANY_TASKS):
-        joined = lookup(facts, dimension, "key", how)
+        joined = lookup(facts, dimension, "key", how, null_safe=null_safe)
         assert "Broadcast" not in final_plan(joined)
         assert largest_task_share(joined) < 0.25
         assert_same_rows(joined, expected)
