@@ -77,8 +77,10 @@ def _salted(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[Da
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     hot = frequent_keys(facts.select(key_hash.alias("key")), "key", _HOT_SHARE)
     salts = F.expr(f"if(_hash IN ({', '.join(map(str, hot or [0]))}), {_SALTS}, 1)")
-    # The partition number separates identical rows, and unlike a random one it survives a retry.
-    row_hash = F.hash(*facts.columns, F.spark_partition_id())
+    # A retried task must salt each row as before, which rules out random numbers and sums of
+    # doubles. The partition number is what separates identical rows.
+    exact = [name for name, kind in facts.dtypes if "double" not in kind]
+    row_hash = F.hash(*exact, F.spark_partition_id())
     facts, dimension = (side.withColumn("_hash", key_hash) for side in (facts, dimension))
     return (
         facts.withColumn("_salt", F.pmod(row_hash, salts)).drop("_hash"),

@@ -15,6 +15,16 @@ NARROW_BANDS = 1024
 WIDE_BANDS = 4
 
 
+def histogram(df: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """The summed ``weight`` per key and distinct value.
+
+    A computed value can differ in its last bit when a lost task is repeated, and would then be
+    shuffled to another place than before. The checkpoint settles the values first.
+    """
+    settled = checkpoint(df.select(*keys, value, weight))
+    return settled.groupBy(*keys, value).agg(F.sum(weight).alias(weight))
+
+
 def distribution(
     levels: DataFrame,
     keys: Sequence[str],
@@ -25,8 +35,8 @@ def distribution(
 ) -> DataFrame:
     """Add ``weight_through``, the weight of the key's values up to this one, and ``total_weight``.
 
-    ``levels`` has one row per key and distinct value. The values are sorted in bands of similar
-    magnitude, never as a whole. Read quantiles off the result with `value_at`.
+    The values are sorted in bands of similar magnitude, never as a whole. Where one value can be
+    very common, pass a `histogram`. Read quantiles off the result with `value_at`.
     """
     outputs = {"weight_through": running_sum(weight), "total_weight": overall("sum", weight)}
     return scan(levels, keys, value, {**outputs, **extra}, _band(value, bands))
@@ -43,7 +53,7 @@ def rank_with_ties(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str
     Values that are within the tolerance of their neighbour tie, and the smaller ``tiebreak``,
     which must be unique, goes first.
     """
-    rows = _in_ranges(df, keys, F.struct(value, tiebreak))
+    rows = _in_ranges(checkpoint(df), keys, F.struct(value, tiebreak))
     rows = scan(rows, keys, "_order", {"_below": previous(value)}, F.col("_range"))
     leads = F.isnull("_below") | (F.col(value) - F.col("_below") > TOLERANCE)
     rows = rows.withColumn("_tied_at", F.when(leads, F.col(value)))

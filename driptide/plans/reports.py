@@ -7,7 +7,7 @@ from driptide.functions.clock import DAY, HOUR, to_date, to_minute
 from driptide.functions.columns import for_each
 from driptide.functions.numeric import TOLERANCE, share
 from driptide.operators.joins import lookup, stack
-from driptide.operators.order_statistics import distribution, rank_with_ties, value_at
+from driptide.operators.order_statistics import distribution, histogram, rank_with_ties, value_at
 from driptide.operators.periods import clip, split_periods
 from driptide.operators.scan import latest, next_position, running_sum, scan
 from driptide.operators.timeline import interval_deltas
@@ -135,13 +135,12 @@ def intake_around_vasopressor_start(
         "stay_id", f"{first}L AS start_min", f"{until}L AS end_min", "0D AS rate"
     )
     given = clip(doses_since(events, anchors, "anchor"), first, until)
-    levels = (
+    hours = (
         split_periods(stack(given, nothing), HOUR, "hour")
         .groupBy("stay_id", F.expr("int(hour) AS hour_offset"))
-        .agg(F.sum(volume()).alias("ml"))
-        .groupBy("hour_offset", "ml")
-        .agg(F.count("*").alias("n_stays"))
+        .agg(F.sum(volume()).alias("ml"), F.lit(1).alias("n_stays"))
     )
+    levels = histogram(hours, ["hour_offset"], "ml", "n_stays")
     lower_middle = value_at("ml", F.expr("(total_weight + 1) div 2"))
     upper_middle = value_at("ml", F.expr("total_weight div 2 + 1"))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driptide.functions.numeric import log_volume
 from driptide.operators.joins import frequent_keys, lookup, stack
 from driptide.operators.neighbours import nearest_neighbours
-from driptide.operators.order_statistics import distribution, value_at
+from driptide.operators.order_statistics import distribution, histogram, value_at
 from driptide.operators.timeline import sweep_weeks
 from driptide.plans.records import doses, volume
 from driptide.plans.volumes import icu_day_volumes, with_first_day_volumes
@@ -24,15 +24,14 @@ def approx_rate_quantiles(
 ) -> DataFrame:
     """Percentiles of each category's rate over all minutes, of any stay, in which it runs.
 
-    Spark's quantile sketches take no weights, so this is a histogram of minutes per rate, with
-    rates rounded to seven decimals.
+    Spark's quantile sketches take no weights, so these are read off a histogram of minutes per
+    rate, with rates rounded to seven decimals.
     """
-    levels = (
-        sweep_weeks(doses(events), ["stay_id", "category"], ["rate"])
-        .where("n_running > 0")
-        .groupBy("category", F.expr("rint(rate * 1e7) / 1e7 AS rate"))
-        .agg(F.expr("sum(end_min - start_min) AS n_minutes"))
+    running = sweep_weeks(doses(events), ["stay_id", "category"], ["rate"]).where("n_running > 0")
+    running = running.selectExpr(
+        "category", "rint(rate * 1e7) / 1e7 AS rate", "end_min - start_min AS n_minutes"
     )
+    levels = histogram(running, ["category"], "rate", "n_minutes")
     quantiles = F.array(
         *(
             F.struct(

@@ -43,13 +43,13 @@ def write_export_folder(lines: DataFrame, folder: str, lines_per_part: int = 5_0
     """
     lines = lines.where(~F.col("raw_line").rlike(r"[\r\n]"))
     extents = lines.groupBy("file_name").agg(
-        F.expr("double(min(line_id)) AS first_id"),
-        F.expr("(double(max(line_id)) - min(line_id) + 1) * 1.000001 AS id_span"),
+        F.min("line_id").alias("first_id"),
+        F.max("line_id").alias("last_id"),
         F.ceil(F.count("*") / lines_per_part).alias("n_parts"),
     )
     (
         lookup(lines, extents, "file_name")
-        .withColumn("part", F.expr("floor((line_id - first_id) / id_span * n_parts)"))
+        .withColumn("part", F.expr("width_bucket(line_id, first_id, last_id + 1D, n_parts)"))
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_id")
         .select("file_name", "part", "raw_line")
