@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from driptide.jobs import build
@@ -35,8 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     try:
         options.command(options)
-    except (SchemaError, catalog.TableExistsError) as problem:
-        parser.exit(1, f"driptide: {problem}\n")
+    except (AnalysisException, SchemaError, catalog.TableExistsError) as problem:
+        parser.exit(1, f"driptide: {str(problem).splitlines()[0]}\n")
 
 
 def _parser() -> ArgumentParser:

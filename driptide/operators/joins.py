@@ -66,9 +66,14 @@ def without(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(df, others.select(*keys), keys, "anti", null_safe=True)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner expects: the files' for a table, more after a join."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(df) <= threshold
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driptide.sources.revised import RevisedTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State is never expired, so it belongs on disk. Counting its rows would cost a read per write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,15 +35,19 @@ class StreamJob:
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start in the background, with a trigger such as ``processingTime="5 minutes"``."""
+    def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start in the background, with a trigger such as ``processingTime="5 minutes"``.
+
+        The very first start fixes the job's number of shuffle and state ``partitions`` for good.
+        By default it is the session's.
+        """
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _STARTING, _state_on_disk(self.spark):
+        with _STARTING, _query_settings(self.spark, partitions):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def drain(self) -> None:
+    def drain(self, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(partitions, availableNow=True).awaitTermination()
 
 
 def apply_batches(
@@ -84,13 +90,19 @@ def store_updates(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open to the queries started meanwhile."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set ``partitions``, and the state settings that the session leaves open, for a moment."""
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    if partitions:
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.functions.clock import to_minute, to_time
+from driptide.operators.joins import estimated_bytes
 from driptide.sources import files
 from driptide.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
-from driptide.streaming.job import StreamJob
+from driptide.streaming.job import SHUFFLE_PARTITIONS, StreamJob
 from driptide.workspace import scratch_folder
 
 # The column that says when a row became known.
@@ -19,6 +20,7 @@ _ARRIVAL = {
     "chartevents": "storetime",
     "input_corrections": "changed_at",
 }
+_BYTES_PER_PARTITION = 8 << 20
 
 
 class _Feed(NamedTuple):
@@ -27,6 +29,7 @@ class _Feed(NamedTuple):
     stream: DataFrame
     folder: str
     pending: list[DataFrame]
+    size: int
 
 
 def replay(
@@ -45,20 +48,29 @@ def replay(
     folder = scratch_folder(spark, "replay")
     feeds = [_feed(spark, data_dir, name, f"{folder}/{name}", deliveries) for name in tables]
     job = make_job(*(feed.stream for feed in feeds), folder=f"{folder}/job")
+    partitions = _partitions_for(spark, sum(feed.size for feed in feeds))
     for delivery in range(deliveries):
         for feed in feeds:
             if feed.pending:
                 feed.pending.pop(0).write.parquet(f"{feed.folder}/{delivery}")
-        job.drain()
+        job.drain(partitions)
     return job.result()
 
 
+def _partitions_for(spark: SparkSession, size: int) -> int:
+    """Every state partition is a store to open and commit, so a short history gets few of them."""
+    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def _feed(spark: SparkSession, data_dir: str, name: str, inbox: str, deliveries: int) -> _Feed:
     rows, home = read_table(spark, data_dir, name), table_path(data_dir, name)
+    size = estimated_bytes(rows)
     if files_per_batch := min(len(rows.inputFiles()) // deliveries, FILES_PER_BATCH):
-        return _Feed(stream_table(spark, home, name, files_per_batch), home, [])
+        return _Feed(stream_table(spark, home, name, files_per_batch), home, [], size)
     files.make_folder(spark, inbox)
-    return _Feed(stream_table(spark, inbox, name), inbox, _cut(rows, _ARRIVAL[name], deliveries))
+    pending = _cut(rows, _ARRIVAL[name], deliveries)
+    return _Feed(stream_table(spark, inbox, name), inbox, pending, size)
 
 
 def _cut(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:

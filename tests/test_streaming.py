@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from driptide import fluid_amounts, fluid_rates
 from driptide.jobs.refresh import LiveTables
-from driptide.sources.tables import stream_table
-from driptide.streaming import intake, monitoring, volumes
+from driptide.sources.tables import read_table, stream_table
+from driptide.streaming import intake, monitoring, queries, volumes
 from tests.compare import assert_same_rows
 from tests.failures import crash_after_writing
 from tests.rows import arrow_table, at, bolus, frame, infusion, tuples
@@ -164,3 +164,12 @@ def test_a_check_counts_whether_it_arrives_before_or_after(spark, tmp_path, even
     events.deliver(bolus("03:00", 100.0), bolus("20:00", 100.0))
     drain_with_a_crash(job, "checks")
     assert tuples(job.result(), "starttime") == [(at("12:00"),), (at("20:00"),), (at("20:00"),)]
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path, awkward_dir):
+    rows = read_table(spark, awkward_dir, "inputevents")
+    rows.repartition(4).write.parquet(f"{tmp_path}/inputevents.parquet")
+    settings = spark.conf.getAll
+    landed = queries.stream_drop_resent_rows(spark, str(tmp_path))
+    assert_same_rows(landed, rows.select(*intake.RECORD_COLUMNS).distinct())
+    assert spark.conf.getAll == settings
