@@ -37,3 +37,9 @@ def replace_each(df: DataFrame, template: str, names: Iterable[str]) -> DataFram
 def add_up(names: Iterable[str]) -> Column:
     """The columns added from left to right; null if any of them is."""
     return F.expr(" + ".join(map(quoted, names)))
+
+
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for a long list of whole numbers."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")

@@ -19,7 +19,7 @@ QUARANTINED_ROWS = "quarantined_intervals"
 def screen_intervals(events: DataFrame, spec: IntakeSpec = STANDARD) -> DataFrame:
     """The usable rows as they were charted, each with its first fault as ``reason``, or null.
 
-    A bolus is judged as it will be used, that is after it has been spread.
+    A bolus is checked as it will be used, that is after it has been spread.
     """
     reason = (
         F.when(reduce(or_, map(F.isnull, spec.keys)), "missing_key")

@@ -5,7 +5,7 @@ WITH shaped AS (
            [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
     FROM input_export_lines
-), judged AS (
+), checked AS (
     SELECT *,
            [regexp_full_match(x, '[+-]?\d+') AND try_cast(x AS BIGINT) IS NOT NULL
             FOR x IN [f[1], f[2], f[3], f[6]] IF x IS NOT NULL]
@@ -26,4 +26,4 @@ SELECT line_id, file_name, line_status,
        v[4]::TIMESTAMP AS starttime, v[5]::TIMESTAMP AS endtime, v[6]::BIGINT AS itemid,
        v[7]::DOUBLE AS amount, v[8] AS amountuom, v[9]::DOUBLE AS rate, v[10] AS rateuom,
        v[11] AS ordercategoryname, v[12] AS ordercategorydescription
-FROM (SELECT *, if(line_status = 'ok', f, NULL) AS v FROM judged)
+FROM (SELECT *, if(line_status = 'ok', f, NULL) AS v FROM checked)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Models learn from what came before this day, and are judged on the rest.
+# Models learn from what came before this day, and are tested on the rest.
 TEST_FROM = date(2024, 10, 1)
 
 _TYPICAL_WEIGHT_KG = 80.0

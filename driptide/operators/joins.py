@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driptide.functions.columns import quoted
+from driptide.functions.columns import is_among, quoted
 
 # A key with more than this share of the rows is spread over that many join keys.
 _HOT_SHARE = 0.001
@@ -40,8 +40,8 @@ def lookup(
     With ``null_safe`` a null key matches a null key. ``condition`` must hold as well.
 
     A dimension within the session's broadcast threshold is left for Spark to broadcast. Beyond it,
-    one pass over ``facts`` finds their frequent keys, and the join is salted for those. Both the
-    size check and the salt take in all columns, so select the ones that are needed first.
+    one pass over ``facts`` finds their frequent keys, and the join is salted for those. Neither the
+    size check nor the salt knows which columns are used later, so select those first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not _fits_broadcast(dimension):
@@ -81,7 +81,7 @@ def _salted(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[Da
     # The casts make both sides hash alike where one holds a key in a wider type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     hot = frequent_keys(facts.select(key_hash.alias("key")), "key", _HOT_SHARE)
-    salts = F.expr(f"if(_hash IN ({', '.join(map(str, hot or [0]))}), {_SALTS}, 1)")
+    salts = F.when(is_among("_hash", hot), _SALTS).otherwise(1)
     # A retried task must salt each row as before, which rules out random numbers and sums of
     # doubles. The partition number is what separates identical rows.
     exact = [name for name, kind in facts.dtypes if "double" not in kind]

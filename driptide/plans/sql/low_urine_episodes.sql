@@ -4,13 +4,13 @@ WITH collections AS (
     FROM $outputs JOIN d_items USING (itemid) JOIN icustays USING (stay_id)
     WHERE item_group = 'Urine' AND isfinite(weight_kg) AND weight_kg > 0
     GROUP BY stay_id, weight_kg, moment
-), judged AS (
+), checked AS (
     SELECT *, date_diff('minute', begins, ends) AS length,
            coalesce(length <= 720 AND ml / weight_kg * 60 / length < 0.5 - 1e-6, false) AS is_low
     FROM collections
 ), numbered AS (
     SELECT *, count(*) FILTER (NOT is_low) OVER (PARTITION BY stay_id ORDER BY ends) AS run
-    FROM judged
+    FROM checked
 )
 SELECT stay_id, min(begins) AS starttime, max(ends) AS endtime, sum(length)::BIGINT AS n_minutes,
        sum(ml) AS urine_ml, urine_ml / weight_kg * 60 / n_minutes AS ml_per_kg_hour

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driptide.functions.columns import is_among
 from driptide.functions.numeric import log_volume
 from driptide.operators.joins import frequent_keys, lookup, stack
 from driptide.operators.neighbours import nearest_neighbours
@@ -95,7 +96,7 @@ def approx_heavy_stays(events: DataFrame, min_share: float = 0.002) -> DataFrame
     """
     rows = events.where("stay_id IS NOT NULL")
     suspects = frequent_keys(rows, "stay_id", min_share / 2)
-    suspect = F.when(F.col("stay_id").isin(suspects), F.col("stay_id"))
+    suspect = F.when(is_among("stay_id", suspects), F.col("stay_id"))
     counts = rows.groupBy(suspect.alias("stay_id")).agg(F.count("*").alias("approx_rows"))
     return counts.withColumn("total_rows", rows.agg(F.count("*")).scalar()).where(
         F.isnotnull("stay_id") & (F.expr("approx_rows / total_rows") >= min_share)
@@ -122,25 +123,20 @@ def chart_review_sample(
     ``sample_weight`` is the number of the unit's stays that each chosen one stands for.
     """
     totals = doses(events).groupBy("stay_id").agg(F.sum(volume()).alias("total_ml"))
-    # Wrapped in a struct, a missing unit joins to itself like any other.
-    candidates = stage(
-        totals.join(stays.select("stay_id", F.struct("first_careunit").alias("unit")), "stay_id")
-    ).withColumn("lot", F.struct(F.xxhash64(F.lit(seed), "stay_id").alias("draw"), "stay_id"))
-    # Spark applies a row-number limit in every task before it shuffles.
-    place = F.row_number().over(Window.partitionBy("unit").orderBy("lot"))
+    unit = "first_careunit"
+    lot = F.struct(F.xxhash64(F.lit(seed), "stay_id").alias("draw"), "stay_id")
+    candidates = stage(totals.join(stays.select("stay_id", unit), "stay_id")).withColumn("lot", lot)
+    # Spark applies a limit on the row number in every task before it shuffles.
+    place = F.row_number().over(Window.partitionBy(unit).orderBy("lot"))
     winners = candidates.withColumn("place", place).where(F.col("place") <= per_unit)
     units = (
-        stack(candidates.select("unit"), winners.select("unit", "lot"))
-        .groupBy("unit")
+        stack(candidates.select(unit), winners.select(unit, "lot"))
+        .groupBy(unit)
         .agg(
             F.max("lot").alias("last_lot"),
             F.expr("count_if(lot IS NULL) / count(lot) AS sample_weight"),
         )
     )
-    return lookup(candidates, units, "unit").selectExpr(
-        "stay_id",
-        "unit.first_careunit",
-        "total_ml",
-        "lot <= last_lot AS is_chosen",
-        "sample_weight",
+    return lookup(candidates, units, unit, null_safe=True).selectExpr(
+        "stay_id", unit, "total_ml", "lot <= last_lot AS is_chosen", "sample_weight"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driptide.functions.columns import literal, quoted
 from driptide.sources import files
 from driptide.sources.schemas import SchemaError
-from driptide.sources.tables import read_source
+from driptide.sources.tables import is_path, read_source
 from driptide.workspace import scratch_folder
 
 # What follows the table's name in the name of an edition's folder, as a glob pattern.
@@ -46,13 +46,18 @@ def require_writable(spark: SparkSession, tables: Sequence[str], mode: str) -> N
 
 
 def write_table(df: DataFrame, target: str, mode: str = "error") -> None:
-    """Store ``df`` as the Parquet table ``target``, which is ``namespace.table`` or ``table``.
+    """Store ``df`` as Parquet: as the table ``[namespace.]table``, or in a new folder by its path.
 
     The name points at the new edition only once it is complete. So a table is never seen half
     written, and a failed write leaves the old one as it was. With ``mode="overwrite"`` the columns
     must stay the same. The old edition is kept for queries that are still reading it.
     """
     spark = df.sparkSession
+    if is_path(target):
+        if mode != "error":
+            raise ValueError("only a catalog table can be replaced safely; give a new path")
+        df.write.parquet(target)
+        return
     require_writable(spark, [target], mode)
     home, table = _home(spark, target)
     number = max(map(_edition, files.find(spark, home, f"*{_EDITION}")), default=0) + 1

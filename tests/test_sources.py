@@ -20,11 +20,14 @@ from tests.failures import failing
 from tests.rows import frame, infusion, tuples
 
 
-def test_events_survive_a_table_round_trip(spark, namespace, awkward_dir):
+def test_events_survive_a_round_trip_by_name_or_by_path(spark, namespace, tmp_path, awkward_dir):
     events = read_events(spark, f"{awkward_dir}/inputevents.parquet")
-    write_table(events, f"{namespace}.events")
-    assert_same_rows(read_events(spark, f"{namespace}.events"), events)
-    assert preview_table(spark, f"{namespace}.events").count() == 1000
+    for target in (f"{namespace}.events", f"{tmp_path}/events"):
+        write_table(events, target)
+        assert_same_rows(read_events(spark, target), events)
+        assert preview_table(spark, target).count() == 1000
+    with pytest.raises(ValueError, match="new path"):
+        write_table(events, f"{tmp_path}/events", "overwrite")
 
 
 def test_every_schema_problem_is_named(spark, tmp_path):
@@ -84,7 +87,7 @@ def line_with(**fields):
     return ",".join((dict(zip(EVENT_COLUMNS, GOOD_LINE.split(","))) | fields).values())
 
 
-def test_export_lines_are_judged_strictly(spark):
+def test_export_lines_are_checked_strictly(spark):
     # Made-up lines, most of them deliberately corrupted.
     expected = {
         None: "skipped",
