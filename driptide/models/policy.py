@@ -99,6 +99,7 @@ def fluid_dosing_policy(
     state, dose, successor, count = (column.to_numpy() for column in seen.toArrow().columns)
     counts[state, dose, successor] = count
     advice = from_rows(events.sparkSession, improve_policy(counts, min_precedents), _ADVICE)
+    # One row per state, whatever the size of the data.
     return steps.join(F.broadcast(advice), "state").select(
         "stay_id", "step_start", "state", "given_ml", *Advice._fields[1:]
     )
