@@ -10,7 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driptide.workspace import checkpoint
+from driptide.operators.joins import lookup
+from driptide.workspace import stage
 
 # Send the task functions themselves, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,13 +30,13 @@ def connected_components(links: DataFrame, chunk_size: int = 250_000) -> DataFra
     still shortens a path by a third per pass. A hub's links are spread over chunks like any others.
     """
     levels, cores = [], links.sparkSession.sparkContext.defaultParallelism
-    links = checkpoint(links.select("a", "b"))
+    links = stage(links.select("a", "b"))
     while n_links := links.count():
         n_chunks = max(math.ceil(n_links / chunk_size), min(cores, n_links // _SMALLEST_CHUNK))
         salt = F.lit(len(levels))
         is_filed_under_a = F.xxhash64(salt, "a") < F.xxhash64(salt, "b")
         home = F.when(is_filed_under_a, F.col("a")).otherwise(F.col("b"))
-        level = checkpoint(
+        level = stage(
             links.repartitionByRange(n_chunks, home, "a", "b")
             .mapInArrow(_shrink_chunk, "node bigint, root bigint")
             .groupBy("node")
@@ -49,9 +50,8 @@ def connected_components(links: DataFrame, chunk_size: int = 250_000) -> DataFra
         return links.toDF("node", "component")
     labels = levels.pop()
     for level in reversed(levels):
-        labels = level.join(labels.toDF("component", "merged"), "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
+        merged = lookup(level, labels.toDF("component", "merged"), "component", "left")
+        labels = stage(merged.select("node", F.coalesce("merged", "component").alias("component")))
     return labels
 
 

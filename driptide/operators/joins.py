@@ -1,5 +1,6 @@
 """Combining DataFrames in ways that hold up when one key owns a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from driptide.functions.columns import is_among, quoted
 
-# A key with more than this share of the rows is spread over that many join keys.
+# A key is split into parts of about this share of all rows, but of no fewer rows than this.
 _HOT_SHARE = 0.001
-_SALTS = 1000
+_SMALLEST_PART = 200
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -26,6 +27,20 @@ def frequent_keys(df: DataFrame, key: str, share: float) -> list:
     return df.select(key).where(F.isnotnull(key)).freqItems([key], share).first()[0]
 
 
+def hot_keys(df: DataFrame, key: Column) -> dict[int, int]:
+    """The values of a whole-number ``key`` that are too frequent, and the parts each one needs.
+
+    A sketch names at most a thousand suspects, and a second pass counts them.
+    """
+    keys = df.select(key.alias("key"))
+    suspects = frequent_keys(keys, "key", _HOT_SHARE)
+    suspect = F.when(is_among("key", suspects), F.col("key"))
+    counts = dict(keys.groupBy(suspect).count().collect()) if suspects else {}
+    part = max(sum(counts.values()) * _HOT_SHARE, _SMALLEST_PART)
+    counts.pop(None, None)
+    return {value: math.ceil(count / part) for value, count in counts.items() if count > part}
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -40,8 +55,9 @@ def lookup(
     With ``null_safe`` a null key matches a null key. ``condition`` must hold as well.
 
     A dimension within the session's broadcast threshold is left for Spark to broadcast. Beyond it,
-    one pass over ``facts`` finds their frequent keys, and the join is salted for those. Neither the
-    size check nor the salt knows which columns are used later, so select those first.
+    the join is salted for the `hot_keys` of ``facts``; stage those first if they are dear to
+    compute. Neither the size check nor the salt knows which columns are used later, so select
+    those first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not _fits_broadcast(dimension):
@@ -58,12 +74,12 @@ def lookup(
 
 def matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose keys occur in ``others``. Null equals null."""
-    return lookup(df, others.select(*keys), keys, "semi", null_safe=True)
+    return lookup(df, others.select(*keys).distinct(), keys, "semi", null_safe=True)
 
 
 def without(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose keys don't occur in ``others``. Null equals null."""
-    return lookup(df, others.select(*keys), keys, "anti", null_safe=True)
+    return lookup(df, others.select(*keys).distinct(), keys, "anti", null_safe=True)
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -77,17 +93,22 @@ def _fits_broadcast(df: DataFrame) -> bool:
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a frequent key one of many salts, and the key's dimension rows all."""
+    """Give each fact of a hot key one of that key's salts, and its dimension rows all of them."""
     # The casts make both sides hash alike where one holds a key in a wider type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = frequent_keys(facts.select(key_hash.alias("key")), "key", _HOT_SHARE)
-    salts = F.when(is_among("_hash", hot), _SALTS).otherwise(1)
+    types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    hot = hot_keys(facts, key_hash)
+    salts = F.lit(1)
+    if hot:
+        parts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+        salts = F.when(is_among("_hash", hot), F.expr(f"map({parts})[_hash]")).otherwise(1)
     # A retried task must salt each row as before, which rules out random numbers and sums of
-    # doubles. The partition number is what separates identical rows.
-    exact = [name for name, kind in facts.dtypes if "double" not in kind]
-    row_hash = F.hash(*exact, F.spark_partition_id())
+    # doubles. Maps can't be hashed. The partition number is what separates identical rows.
+    exact = [name for name, kind in facts.dtypes if "double" not in kind and "map<" not in kind]
+    row_hash = F.hash(*map(quoted, exact), F.spark_partition_id())
+    salt = F.when(salts > 1, F.pmod(row_hash, salts)).otherwise(0)
     facts, dimension = (side.withColumn("_hash", key_hash) for side in (facts, dimension))
     return (
-        facts.withColumn("_salt", F.pmod(row_hash, salts)).drop("_hash"),
+        facts.withColumn("_salt", salt).drop("_hash"),
         dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_hash"),
     )
