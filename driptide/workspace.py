@@ -1,15 +1,18 @@
 """Intermediate results on shared storage, where they outlive the loss of an executor."""
 
 import tempfile
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-# For each open `temporary_scratch`, the folders that were made in it.
-_scopes: list[list[str]] = []
+# The folders made in this thread's innermost `temporary_scratch`.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,28 +29,33 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="driptide-"))
-    return context.getCheckpointDir()
+    folder = context.getCheckpointDir()
+    if folder.startswith("file:") and not context.master.startswith("local"):
+        warnings.warn(f"{folder} must be a network mount that every executor shares", stacklevel=1)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-    if _scopes:
-        _scopes[-1].append(folder)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch folders that this process made meanwhile, and nothing else.
+    """Remove, on leaving, the scratch folders that this thread made meanwhile, and nothing else.
 
     Results may be read from those folders, so store or collect them before leaving.
     """
-    _scopes.append([])
+    made: list[str] = []
+    outer = _scope.set(made)
     try:
         yield
     finally:
-        for folder in _scopes.pop():
+        _scope.reset(outer)
+        for folder in made:
             path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -64,3 +72,39 @@ def stage(df: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "stage")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Like `stage`, and free the shuffle files behind ``df`` as soon as it is written.
+
+    Spark otherwise keeps them until a garbage collection happens to come by, so that a job with
+    several large shuffles would need the disk for all of them at once.
+    """
+    with _shuffle_cleanup.enabled(df.sparkSession):
+        return stage(df)
+
+
+class _SharedSwitch:
+    """A session setting that is on for as long as any thread needs it."""
+
+    def __init__(self, key: str) -> None:
+        self._key, self._lock = key, Lock()
+        self._holders: dict[SparkSession, tuple[int, str]] = {}
+
+    @contextmanager
+    def enabled(self, spark: SparkSession) -> Iterator[None]:
+        self._change(spark, +1)
+        try:
+            yield
+        finally:
+            self._change(spark, -1)
+
+    def _change(self, spark: SparkSession, step: int) -> None:
+        with self._lock:
+            holders, original = self._holders.pop(spark, (0, spark.conf.get(self._key)))
+            if holders + step:
+                self._holders[spark] = holders + step, original
+            spark.conf.set(self._key, "true" if holders + step else original)
+
+
+_shuffle_cleanup = _SharedSwitch("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
