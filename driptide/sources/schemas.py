@@ -80,6 +80,17 @@ TABLES: Mapping[str, Columns] = {
 }
 
 
+# What only some analyses need. The others can run on an intake table without these.
+OPTIONAL_COLUMNS = {"inputevents": TABLES["inputevents"].keys() - EVENT_COLUMNS.keys()}
+
+# The types whose every value a declared type holds exactly.
+_NARROWER = {
+    "int": {"tinyint", "smallint"},
+    "bigint": {"tinyint", "smallint", "int"},
+    "double": {"tinyint", "smallint", "int", "float"},
+}
+
+
 class SchemaError(ValueError):
     """A table lacks a declared column, or holds it with another type."""
 
@@ -90,13 +101,18 @@ def ddl(columns: Columns) -> str:
 
 
 def require_columns(df: DataFrame, columns: Columns) -> DataFrame:
-    """Return ``df``, or raise a `SchemaError` that names every missing or mistyped column."""
+    """``df`` with these columns in their declared types, widened where that loses nothing.
+
+    Otherwise raise a `SchemaError` that names every missing or mistyped column.
+    """
     found = dict(df.dtypes)
+    differing = {name: kind for name, kind in columns.items() if found.get(name) != kind}
     problems = [
         f"{name} is {found[name]}, expected {kind}" if name in found else f"{name} is missing"
-        for name, kind in columns.items()
-        if found.get(name) != kind
+        for name, kind in differing.items()
+        if found.get(name) not in _NARROWER.get(kind, ())
     ]
     if problems:
         raise SchemaError("; ".join(problems))
-    return df
+    widened = {name: df[name].cast(kind) for name, kind in differing.items()}
+    return df.withColumns(widened) if widened else df

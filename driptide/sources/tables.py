@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from driptide.sources.schemas import EVENT_COLUMNS, TABLES, ddl, require_columns
+from driptide.sources.schemas import (
+    EVENT_COLUMNS,
+    OPTIONAL_COLUMNS,
+    TABLES,
+    Columns,
+    ddl,
+    require_columns,
+)
 
 FILES_PER_BATCH = 1000
 
@@ -28,13 +35,15 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, source: str) -> DataFrame:
-    """The twelve intake columns of a table or path, checked against their declared types."""
+    """The twelve intake columns of a table or path, checked and widened to their declared types."""
     return require_columns(read_source(spark, source), EVENT_COLUMNS).select(*EVENT_COLUMNS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a data folder, read with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """One input table of a data folder, checked and then read with its declared schema."""
+    path = table_path(data_dir, name)
+    columns = _checked_columns(spark.read.parquet(path), name)
+    return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -44,12 +53,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, as a stream of table ``name``."""
-    return (
-        spark.readStream.schema(ddl(TABLES[name]))
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        .parquet(folder)
-    )
+    """The Parquet files that arrive in ``folder``, as a stream of table ``name``.
+
+    The files that are there already are checked as in `read_table`. The folder may be partitioned
+    by columns, as long as it has a partition when the stream starts.
+    """
+    columns = TABLES[name]
+    if spark.read.schema(ddl(columns)).parquet(folder).inputFiles():
+        columns = _checked_columns(spark.read.parquet(folder), name)
+    return stream_files(spark, folder, columns, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, columns: Columns, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that arrive under a path or pattern, which are known to have ``columns``."""
+    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(*columns)
 
 
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -57,3 +77,11 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFr
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _checked_columns(stored: DataFrame, table: str) -> Columns:
+    """A missing optional column is left out, so a query that needs it fails instead of seeing null."""
+    absent = OPTIONAL_COLUMNS.get(table, set()) - set(stored.columns)
+    columns = {name: kind for name, kind in TABLES[table].items() if name not in absent}
+    require_columns(stored, columns)
+    return columns
