@@ -1,103 +1,90 @@
-"""Frequent item sets, counted where the baskets lie.
+"""Frequent item sets, found level by level.
 
-Candidates of the next size are grown from the frequent sets so far, and each task counts them in
-its own baskets with one bit vector per item. Only counts are shuffled, and a task's memory doesn't
-grow with the number of baskets, as the conditional trees of FP-growth do.
+Candidates of the next size come from a self-join of the frequent sets on all but their last item.
+Baskets are dealt into blocks and stored as one bit vector per block and item. A task counts a
+bounded chunk of the candidates in one block, so its memory grows with neither of the two, as the
+conditional trees of FP-growth do.
 """
 
 import sys
-from collections.abc import Iterator
-from itertools import combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driptide.operators.joins import stack
-from driptide.workspace import checkpoint
+from driptide.workspace import stage
 
 # Send the task functions themselves, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# While there are fewer candidates than this, a pass also counts the next size in advance.
-_CANDIDATES_PER_PASS = 20_000
 # The 64-bit words that a task works on at a time.
 _WORDS_AT_ONCE = 1 << 18
 
-ItemSet = tuple[int, ...]
 
-
-def frequent_sets(baskets: DataFrame, needed: int, max_candidates: int = 1_000_000) -> DataFrame:
+def frequent_sets(
+    baskets: DataFrame, needed: int, baskets_per_task: int = 250_000, sets_per_task: int = 100_000
+) -> DataFrame:
     """The sets of ``items``, ascending, that at least ``needed`` baskets hold, with that ``freq``.
 
-    ``baskets`` has an array ``items`` of distinct bigints and is read once per pass. Candidates
-    are sent to every task, so beyond ``max_candidates`` of one size MLlib's FP-growth takes over.
+    ``baskets`` has an array ``items`` of distinct bigints, and is read twice.
     """
-    counts = baskets.select(F.explode("items").alias("item"))
-    counts = counts.groupBy(F.array("item").alias("items")).agg(F.count("*").alias("freq"))
-    results, size = [], 1
+    n_blocks = baskets.count() // baskets_per_task + 1
+    dealt = stage(baskets.select("items", (F.monotonically_increasing_id() % n_blocks).alias("block")))
+    schema = "block bigint, item bigint, freq bigint, bits binary"
+    vectors = stage(dealt.groupBy("block").applyInArrow(_bit_vectors, schema))
+
+    counts, levels = vectors.select(F.array("item").alias("items"), "freq"), []
     while True:
-        results.append(checkpoint(counts.where(F.col("freq") >= needed)))
-        largest = results[-1].where(F.size("items") == size).limit(max_candidates + 1).toArrow()
-        frequent = sorted(map(tuple, largest["items"].to_pylist()))
-        levels = [list(islice(_grow(frequent), max_candidates + 1))]
-        if max(len(frequent), len(levels[0])) > max_candidates:
-            return _fp_growth(baskets, needed)
-        if not levels[0]:
-            return stack(*results)
-        while (room := _CANDIDATES_PER_PASS - sum(map(len, levels))) > 0:
-            ahead = list(islice(_grow(levels[-1]), room + 1))
-            if not 0 < len(ahead) <= room:
-                break
-            levels.append(ahead)
-        counts, size = _count(baskets, [np.array(level) for level in levels]), size + len(levels)
-
-
-def _grow(sets: list[ItemSet]) -> Iterator[ItemSet]:
-    """In order, the sets that are one item larger and have all their subsets among ``sets``."""
-    known = set(sets)
-    for prefix, family in groupby(sets, key=lambda items: items[:-1]):
-        for tail in combinations([items[-1] for items in family], 2):
-            if known.issuperset(combinations(prefix + tail, len(prefix) + 1)):
-                yield prefix + tail
-
-
-def _count(baskets: DataFrame, levels: list[np.ndarray]) -> DataFrame:
-    items = np.unique(levels[0])
-
-    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [np.searchsorted(items, level) for level in levels]
-        totals = [np.zeros(len(level), np.int64) for level in levels]
-        for batch in batches:
-            holders = _bit_vectors(batch["items"], items)
-            step = max(_WORDS_AT_ONCE // holders.shape[1], 1)
-            for level, total in zip(rows, totals):
-                for first in range(0, len(level), step):
-                    common = np.bitwise_and.reduce(holders[level[first : first + step].T])
-                    total[first : first + step] += np.bitwise_count(common).sum(1, np.int64)
-        for level, total in zip(levels, totals):
-            sets = pa.ListArray.from_arrays(range(0, level.size + 1, level.shape[1]), level.ravel())
-            yield pa.record_batch({"items": sets, "freq": total}).filter(total > 0)
-
-    partial = baskets.mapInArrow(count_locally, "items array<bigint>, freq bigint")
-    return partial.groupBy("items").agg(F.sum("freq").alias("freq"))
-
-
-def _bit_vectors(baskets: pa.ListArray, items: np.ndarray) -> np.ndarray:
-    """One row of words per item, with a bit set for each basket that holds it."""
-    held, basket = baskets.flatten().to_numpy(), pc.list_parent_indices(baskets).to_numpy()
-    wanted = np.isin(held, items)
-    word, bit = np.divmod(basket[wanted].astype(np.uint64), 64)
+        totals = counts.groupBy("items").agg(F.sum("freq").alias("freq"))
+        levels.append(stage(totals.where(F.col("freq") >= needed)))
+        candidates = _grow(levels[-1])
+        if not (n_candidates := candidates.count()):
+            return stack(*levels)
+        n_chunks = n_candidates // sets_per_task + 1
+        wanted = vectors.join(levels[-1].selectExpr("explode(items) AS item").distinct(), "item")
+        chunks = candidates.withColumn("chunk", F.pmod(F.xxhash64("items"), n_chunks))
+        blocks = wanted.withColumn("chunk", _each_below(n_chunks)).groupBy("block", "chunk")
+        chunks = chunks.withColumn("block", _each_below(n_blocks)).groupBy("block", "chunk")
+        counts = blocks.cogroup(chunks).applyInArrow(_count, "items array<bigint>, freq bigint")
+
+
+def _each_below(count: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {count - 1}L))")
+
+
+def _grow(sets: DataFrame) -> DataFrame:
+    """The sets that are one item larger and are made of two of ``sets``."""
+    split = sets.selectExpr("slice(items, 1, size(items) - 1)", "element_at(items, -1)")
+    siblings = split.toDF("prefix", "low").join(split.toDF("prefix", "high"), "prefix")
+    return siblings.where("low < high").selectExpr("concat(prefix, array(low, high)) AS items")
+
+
+def _bit_vectors(block: pa.Table) -> pa.Table:
+    """One row per item, with a bit set for each of the block's baskets that holds it."""
+    baskets = block["items"].combine_chunks()
+    items, row, freq = np.unique(baskets.flatten(), return_inverse=True, return_counts=True)
+    word, bit = np.divmod(pc.list_parent_indices(baskets).to_numpy().astype(np.uint64), 64)
     vectors = np.zeros((len(items), len(baskets) // 64 + 1), np.uint64)
-    np.bitwise_or.at(vectors, (np.searchsorted(items, held[wanted]), word), 1 << bit)
-    return vectors
-
-
-def _fp_growth(baskets: DataFrame, needed: int) -> DataFrame:
-    # Half a basket less, so that rounding can't push the threshold up by one.
-    model = FPGrowth(minSupport=(needed - 0.5) / baskets.count()).fit(baskets)
-    return model.freqItemsets.withColumn("items", F.sort_array("items"))
+    np.bitwise_or.at(vectors, (row, word), 1 << bit)
+    bits = pa.array(map(bytes, vectors), pa.binary())
+    numbers = np.full(len(items), block["block"][0].as_py())
+    return pa.table({"block": numbers, "item": items, "freq": freq, "bits": bits})
+
+
+def _count(block: pa.Table, chunk: pa.Table) -> pa.Table:
+    freq = np.zeros(len(chunk), np.int64)
+    if len(block) and len(chunk):
+        vectors = [np.frombuffer(bits, np.uint64) for bits in block["bits"].to_pylist()]
+        # The last vector stands for the items that this block lacks.
+        holders = np.stack([*vectors, np.zeros_like(vectors[0])])
+        rows = pc.index_in(pc.list_flatten(chunk["items"]), block["item"]).fill_null(-1)
+        rows = rows.to_numpy().reshape(len(chunk), -1)
+        step = max(_WORDS_AT_ONCE // holders.shape[1], 1)
+        for first in range(0, len(rows), step):
+            common = np.bitwise_and.reduce(holders[rows[first : first + step].T])
+            freq[first : first + step] = np.bitwise_count(common).sum(1, np.int64)
+    return pa.table({"items": chunk["items"], "freq": freq}).filter(freq > 0)

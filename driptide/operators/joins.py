@@ -11,7 +11,7 @@ from driptide.functions.columns import is_among, quoted
 
 # A key is split into parts of about this share of all rows, but of no fewer rows than this.
 _HOT_SHARE = 0.001
-_SMALLEST_PART = 200
+_SMALLEST_PART = 50
 
 
 def stack(*parts: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.functions.columns import for_each, literal
-from driptide.operators.joins import lookup
 from driptide.sources.schemas import EVENT_COLUMNS
 
 # A quoted field with its inner quotes doubled, or a bare one. Possessive, so it never backtracks.
@@ -35,25 +34,18 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
 
 
-def write_export_folder(lines: DataFrame, folder: str, lines_per_part: int = 5_000_000) -> None:
+def write_export_folder(lines: DataFrame, folder: str) -> None:
     """Restore archived lines as one text file per ``file_name``, in ``line_id`` order.
 
     Null lines and lines with a line break can't be written as one line, and are left out. A file
-    of more than ``lines_per_part`` lines is written by several tasks, in consecutive parts.
+    has one writer, whose sort spills to disk; reading the files back is parallel again.
     """
-    lines = lines.where(~F.col("raw_line").rlike(r"[\r\n]"))
-    extents = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("first_id"),
-        F.max("line_id").alias("last_id"),
-        F.ceil(F.count("*") / lines_per_part).alias("n_parts"),
-    )
     (
-        lookup(lines, extents, "file_name")
-        .withColumn("part", F.expr("width_bucket(line_id, first_id, last_id + 1D, n_parts)"))
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_id")
-        .select("file_name", "part", "raw_line")
-        .write.partitionBy("file_name", "part")
+        lines.where(~F.col("raw_line").rlike(r"[\r\n]"))
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "line_id")
+        .select("file_name", "raw_line")
+        .write.partitionBy("file_name")
         .text(folder)
     )
 

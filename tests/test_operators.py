@@ -16,13 +16,13 @@ from driptide.operators.clipping import sigma_clip
 from driptide.operators.components import connected_components
 from driptide.operators.episodes import merge_intervals
 from driptide.operators.itemsets import frequent_sets
-from driptide.operators.joins import lookup
+from driptide.operators.joins import hot_keys, lookup, matching
 from driptide.operators.neighbours import nearest_neighbours
 from driptide.operators.order_statistics import distribution, rank_with_ties, value_at
 from driptide.operators.periods import split_periods
 from driptide.operators.timeline import sweep, sweep_weeks
 from tests.compare import assert_same_rows
-from tests.plans import final_plan
+from tests.plans import final_plan, shuffled_rows
 from tests.rows import tuples
 
 MANY_TASKS = {
@@ -141,6 +141,20 @@ def test_lookup_salts_hot_keys_when_it_cannot_broadcast(spark, configured, how,
         assert_same_rows(joined, expected)
 
 
+def test_only_keys_that_really_are_hot_are_split_and_by_their_counts(spark):
+    assert hot_keys(spark.range(250_000), F.col("id")) == {}
+    key = F.expr("CASE WHEN id < 3000 THEN -1 WHEN id < 3400 THEN -2 ELSE id END")
+    assert hot_keys(spark.range(9000), key) == {-1: 60, -2: 8}
+
+
+def test_a_hub_on_both_sides_of_a_semi_join_is_not_multiplied(spark, configured):
+    hub = spark.range(10_000).selectExpr("id", "if(id < 6000, 0, id) AS key")
+    with configured(MANY_TASKS):
+        matched = matching(hub, hub, ["key"])
+        assert len(matched.collect()) == 10_000
+        assert shuffled_rows(matched) < 20_000
+
+
 def test_weighted_quantiles_are_exact(spark):
     random = Random(2)
     values = {0.0, *(random.choice([-1, 1]) * random.lognormvariate(0, 3) for _ in range(300))}
@@ -193,8 +207,8 @@ def test_sigma_clip_repeats_until_nothing_goes(spark):
     assert expected[-1][3] >= 3
 
 
-@pytest.mark.parametrize("max_candidates", [20, 1_000_000])
-def test_frequent_sets_by_either_method(spark, max_candidates):
+@pytest.mark.parametrize("per_task", [200, 1_000_000])
+def test_frequent_sets_in_one_task_or_many(spark, per_task):
     random = Random(6)
     baskets = [random.sample(range(-5, 60), random.randrange(8)) for _ in range(600)]
     baskets += [[3, 1, 4, 15, 9, 2, 6]] * 5
@@ -205,7 +219,7 @@ def test_frequent_sets_by_either_method(spark, max_candidates):
         for items in combinations(sorted(basket), size)
     )
     df = table(spark, [(basket,) for basket in baskets], "items array<bigint>")
-    assert tuples(frequent_sets(df, 5, max_candidates)) == sorted(
+    assert tuples(frequent_sets(df, 5, per_task, per_task)) == sorted(
         (list(items), count) for items, count in counts.items() if count >= 5
     )
 
