@@ -10,6 +10,7 @@ from driptide.spec import STANDARD, IntakeSpec
 
 RATES = "fluid_rates"
 AMOUNTS = "fluid_amounts"
+TOTALS = {RATES: "total_rate", AMOUNTS: "total_amount"}
 
 
 def build_derived_tables(
@@ -66,7 +67,6 @@ def store_amounts(
 
 def build_summary(spark: SparkSession, namespace: str, spec: IntakeSpec = STANDARD) -> DataFrame:
     """One row per stored table: its rows, series, open segments, time range and grand total."""
-    totals = {RATES: "total_rate", AMOUNTS: "total_amount"}
     return stack(
         *(
             spark.read.table(f"{namespace}.{table}").agg(
@@ -78,6 +78,6 @@ def build_summary(spark: SparkSession, namespace: str, spec: IntakeSpec = STANDA
                 F.max("starttime").alias("last_start"),
                 F.sum(total).alias("total_sum"),
             )
-            for table, total in totals.items()
+            for table, total in TOTALS.items()
         )
     )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.jobs.refresh import LiveTables
-from driptide.operators.joins import matching, without
+from driptide.operators.joins import matching, stack
 from driptide.plans.corrections import ROW_KEY, unapplied_changes
 from driptide.sources.revised import RevisedTable
 from driptide.sources.schemas import EVENT_COLUMNS
 from driptide.spec import STANDARD, IntakeSpec
-from driptide.workspace import stage
+from driptide.workspace import stage, temporary_scratch
 
 # A delete stays behind as a hidden row, so that an older upsert can't bring its rows back later.
 _COLUMNS = {"orderid": "bigint", **EVENT_COLUMNS, "change_id": "bigint", "is_deleted": "boolean"}
@@ -23,9 +23,13 @@ class CorrectedIntake:
     def __init__(self, spark: SparkSession, folder: str, spec: IntakeSpec = STANDARD):
         self.derived = LiveTables(spark, folder, spec)
         self.table = RevisedTable(spark, f"{folder}/intake", _COLUMNS, ROW_KEY)
+        entry = {**_COLUMNS, "is_incoming": "boolean"}
+        self._journal = RevisedTable(spark, f"{folder}/journal", entry, bucket_by=ROW_KEY)
+        self.tables = (self.table, self._journal, *self.derived.tables)
 
     def load(self, events: DataFrame) -> None:
         """Start afresh from uncorrected rows."""
+        self._apply_journal()
         unedited = {"change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
         self.table.rewrite(events.withColumns(unedited), f"load-{uuid4().hex}")
         self.derived.build(self.read())
@@ -37,15 +41,28 @@ class CorrectedIntake:
     def merge(self, changes: DataFrame) -> None:
         """Apply the upserts and deletes that are newer than what the table holds.
 
-        Series that gain or lose rows are rebuilt first and the intake table is changed last, so
-        a merge that fails part of the way is completed by running it again.
+        Only the partitions of the edited orders are read. The rows that come and go are written to
+        a journal before any table changes, so a merge that fails is completed by the next one.
         """
-        stored = self.table.read()
-        incoming = stage(unapplied_changes(changes, stored).select(*_COLUMNS))
-        outgoing = matching(stored, incoming, ROW_KEY)
-        corrected = without(stored, incoming, ROW_KEY).unionByName(incoming)
-        self.derived.refresh(_visible(corrected), _visible(incoming.unionByName(outgoing)))
-        self.table.upsert(incoming, f"merge-{uuid4().hex}")
+        self._apply_journal()
+        with temporary_scratch(changes.sparkSession):
+            stored = stage(matching(self.table.read(touching=changes), changes, ROW_KEY))
+            incoming = stage(unapplied_changes(changes, stored).select(*_COLUMNS))
+            entries = stack(
+                incoming.withColumn("is_incoming", F.lit(True)),
+                matching(stored, incoming, ROW_KEY).withColumn("is_incoming", F.lit(False)),
+            )
+            self._journal.rewrite(entries, f"merge-{uuid4().hex}")
+        self._apply_journal()
+
+    def _apply_journal(self) -> None:
+        merges = self._journal.revisions()
+        if not merges or self.table.has(label := merges[-1].label):
+            return
+        entries = self._journal.read()
+        incoming, outgoing = entries.where("is_incoming"), entries.where("NOT is_incoming")
+        self.derived.refresh(_visible(incoming), label, removed=_visible(outgoing))
+        self.table.upsert(incoming, label)
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -1,54 +1,155 @@
-"""Derived tables that are kept up to date series by series, instead of being built again."""
+"""Derived tables that are kept up to date week by week, instead of being built again.
+
+A week's segments follow from its own rate changes, the rates in force when it opens, and the time
+of the series' next change. So two tables are kept beside the derived ones: a log of the changes,
+and a row per series and week with the rest. An increment rewrites the weeks in which any of these
+differ. For an ordinary row that is one week, however long its series.
+"""
 
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driptide.jobs.build import AMOUNTS, RATES
-from driptide.operators.joins import matching
-from driptide.plans.derived import amounts_from_rates, fluid_rates, usable_rows
+from driptide.functions.columns import for_each, quoted
+from driptide.jobs.build import TOTALS
+from driptide.operators.joins import lookup, matching, stack
+from driptide.operators.measures import total_rate
+from driptide.operators.scan import week_of
+from driptide.operators.timeline import pivot_deltas
+from driptide.plans.derived import amounts_from_rates, signed_changes
 from driptide.sources.revised import RevisedTable
-from driptide.sources.schemas import EVENT_COLUMNS, Columns
+from driptide.sources.schemas import EVENT_COLUMNS
 from driptide.spec import STANDARD, IntakeSpec
-from driptide.workspace import stage
+
+# An opening rate that has moved by less than this has only been rounded differently.
+_ROUNDING = 1e-9
+_TIME = "timestamp_ntz"
+# Changes are counted by value and not summed, so that one can be taken back without a trace.
+_CHANGE = {"charttime": _TIME, "category": "string", "rateuom": "string", "rate": "double"}
 
 
 class LiveTables:
-    """``rates`` and ``amounts`` in ``folder``, as tables in which whole series can be replaced."""
+    """``rates`` and ``amounts`` in ``folder``, which always equal a full build of their input."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: IntakeSpec = STANDARD):
         self.spec = spec
+        week = {**{name: EVENT_COLUMNS[name] for name in spec.keys}, "week": "bigint"}
+        self._week, self._openings = list(week), {c: f"opening_{c}" for c in spec.categories}
+        sums = dict.fromkeys(spec.categories, "double")
+        segment = {**week, "starttime": _TIME, "endtime": _TIME, **sums}
+        openings = dict.fromkeys(self._openings.values(), "double")
+        summary = {**week, "first_time": _TIME, "next_time": _TIME, **sums, **openings}
+
+        def table(name: str, columns: dict[str, str], **layout) -> RevisedTable:
+            return RevisedTable(spark, f"{folder}/{name}", columns, bucket_by=spec.keys, **layout)
+
+        month = "week * 3 DIV 13"
+        self._log = table("rate_changes", {**week, **_CHANGE, "copies": "bigint"}, month=month)
+        self._weeks = table("weeks", summary, keys=self._week)
         self.rates, self.amounts = (
-            RevisedTable(spark, f"{folder}/{table}", self._columns(total), spec.keys)
-            for table, total in ((RATES, "total_rate"), (AMOUNTS, "total_amount"))
+            table(name, {**segment, total: "double"}, keys=self._week, month=month, hidden=["week"])
+            for name, total in TOTALS.items()
         )
+        self.tables = (self.rates, self.amounts, self._log, self._weeks)
 
     def build(self, events: DataFrame) -> None:
-        """Fill both tables from scratch."""
+        """Fill the tables from scratch."""
         label = f"build-{uuid4().hex}"
-        self.rates.rewrite(fluid_rates(events, self.spec), label)
+        self._log.rewrite(self._counted_changes(events), label)
+        instants = self._instants(self._log.read())
+        self._weeks.rewrite(self._with_context(self._week_sums(instants)), label)
+        self.rates.rewrite(self._segments(instants, self._weeks.read()), label)
         self.amounts.rewrite(amounts_from_rates(self.rates.written_by(label), self.spec), label)
 
-    def refresh(self, events: DataFrame, changed: DataFrame, label: str | None = None) -> DataFrame:
-        """Rebuild the series that ``changed`` rows touch, and return those series' keys.
+    def refresh(self, added: DataFrame, label: str, removed: DataFrame | None = None) -> None:
+        """Apply an increment: intake rows that were ``added`` to the input or ``removed`` from it.
 
-        ``events`` is the whole input as it is now; ``changed`` are the rows that were added to it
-        or taken from it. Only the touched series are shuffled and written, and one that has no
-        usable row left disappears. They are rebuilt, not adjusted, so a refresh that is repeated,
-        after a failure or by mistake, gives the same tables.
+        ``label`` names the increment. Under the same label it can be given again, by mistake or to
+        finish it after a failure, and still counts once. It must be finished before the next.
         """
-        keys = self.spec.keys
-        touched = stage(usable_rows(changed, self.spec).select(*keys).distinct())
-        rates = fluid_rates(matching(events, touched, keys), self.spec)
-        self.replace_series(touched, rates, label or f"refresh-{uuid4().hex}")
-        return touched
-
-    def replace_series(self, series: DataFrame, rates: DataFrame, label: str) -> None:
-        """Put ``rates``, and the amounts that follow from them, in place of the given series."""
-        self.rates.replace(series, rates, label)
+        if self.amounts.has(label):
+            return
+        self._log.append(self._counted_changes(added, removed), label)
+        touched = self._log.written_by(label).select(*self._week).distinct()
+        self._weeks.upsert(self._changed_weeks(touched), label)
+        weeks = self._weeks.written_by(label)
+        self.rates.replace(weeks, self._segments(self._instants_in(weeks), weeks), label)
         amounts = amounts_from_rates(self.rates.written_by(label), self.spec)
-        self.amounts.replace(series, amounts, label)
+        self.amounts.replace(weeks, amounts, label)
 
-    def _columns(self, total: str) -> Columns:
-        segment = {name: EVENT_COLUMNS[name] for name in (*self.spec.keys, "starttime", "endtime")}
-        return {**segment, **dict.fromkeys((*self.spec.categories, total), "double")}
+    def touched_by(self, label: str) -> DataFrame:
+        """The keys of the series that an increment had usable rows for."""
+        return self._weeks.written_by(label).select(*self.spec.keys).distinct()
+
+    def _counted_changes(self, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        rows = added.select(*EVENT_COLUMNS, F.lit(1).alias("copies"))
+        if removed is not None:
+            rows = rows.union(removed.select(*EVENT_COLUMNS, F.lit(-1)))
+        changes = signed_changes(rows, self.spec)
+        changes = changes.withColumn("week", week_of(changes, "charttime"))
+        return changes.groupBy(*self._week, *_CHANGE).agg(F.sum("copies").alias("copies"))
+
+    def _instants_in(self, weeks: DataFrame) -> DataFrame:
+        return self._instants(matching(self._log.read(touching=weeks), weeks, self._week))
+
+    def _instants(self, log: DataFrame) -> DataFrame:
+        """Per instant and rate unit that has any change left, the net change of each category."""
+        standing = (
+            log.groupBy(*self._week, *_CHANGE)
+            .agg(F.sum("copies").alias("copies"))
+            .where("copies != 0")
+            .withColumn("change", F.expr("rate * copies"))
+        )
+        instant = [*self._week, "charttime", "rateuom"]
+        return pivot_deltas(standing, instant, "category", self.spec.categories, "change")
+
+    def _week_sums(self, instants: DataFrame) -> DataFrame:
+        sums = for_each("sum({0})", self.spec.categories)
+        return instants.groupBy(*self._week).agg(F.min("charttime").alias("first_time"), *sums)
+
+    def _with_context(self, weeks: DataFrame) -> DataFrame:
+        """Add each week's opening rates and ``next_time``. A series has one row per week."""
+        series = f"PARTITION BY {', '.join(map(quoted, self.spec.keys))} ORDER BY week"
+        earlier = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        openings = {
+            opening: F.expr(f"coalesce(sum({quoted(category)}) OVER ({earlier}), 0)")
+            for category, opening in self._openings.items()
+        }
+        next_time = F.expr(f"lead(first_time) IGNORE NULLS OVER ({series})")
+        return weeks.withColumns({**openings, "next_time": next_time})
+
+    def _changed_weeks(self, touched: DataFrame) -> DataFrame:
+        """The new rows of the ``touched`` weeks, and of those whose context they alter."""
+        own, context = ["first_time", *self.spec.categories], ["next_time", *self._openings.values()]
+        stored = matching(self._weeks.read(touching=touched), touched, self.spec.keys)
+        fresh = self._week_sums(stack(self._instants_in(touched), touched))
+        weeks = (
+            stack(
+                stored.select(*self._week, F.struct(*own, *context).alias("old")),
+                fresh.select(*self._week, F.struct(*own).alias("new")),
+            )
+            .groupBy(*self._week)
+            .agg(*for_each("max({0})", ["old", "new"]))
+            .select("*", *for_each("if(new IS NULL, old.{0}, new.{0})", own))
+        )
+        same_rates = " AND ".join(
+            f"({name} = old.{name} OR abs({name} - old.{name}) < {_ROUNDING})"
+            for name in map(quoted, self._openings.values())
+        )
+        unchanged = f"new IS NULL AND next_time <=> old.next_time AND {same_rates}"
+        return self._with_context(weeks).where(f"NOT ({unchanged})")
+
+    def _segments(self, instants: DataFrame, weeks: DataFrame) -> DataFrame:
+        context = weeks.select(*self._week, "next_time", *self._openings.values())
+        in_week = f"OVER (PARTITION BY {', '.join(map(quoted, self._week))} ORDER BY charttime)"
+        rates = [
+            f"{quoted(opening)} + coalesce(sum({quoted(name)}) {in_week}, 0) AS {quoted(name)}"
+            for name, opening in self._openings.items()
+        ]
+        end = f"if(lead(true) {in_week}, lead(charttime) {in_week}, next_time) AS endtime"
+        return (
+            lookup(instants, context, self._week, null_safe=True)
+            .selectExpr(*map(quoted, self._week), "charttime AS starttime", end, *rates)
+            .transform(total_rate, self.spec.categories)
+        )

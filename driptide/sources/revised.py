@@ -1,18 +1,20 @@
-"""A Parquet table whose rows can be replaced by key without rewriting the rest.
+"""A partitioned Parquet table whose rows can be replaced by key without rewriting the rest.
 
-Each change is one ordinary Parquet write to a new subfolder, called a revision. It counts once
+Each change is one ordinary partitioned write to a new subfolder, called a revision. It counts once
 Spark has left its ``_SUCCESS`` marker there, so readers see all of a change or none of it. A
 change has a label, and a label is applied once: that is what lets a streaming batch be repeated
-after a failure. Files are never altered or removed. One job writes to a table at a time.
+after a failure. Files are never altered or removed. One job changes a table at a time.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.operators.joins import lookup, stack
@@ -20,15 +22,19 @@ from driptide.sources import files
 from driptide.sources.schemas import Columns, ddl, require_columns
 from driptide.sources.tables import from_rows
 
-# The parts of a revision: rows that are added, rows that replace all earlier rows of their key,
-# and keys whose earlier rows are retired.
-_ADDED, _REPLACING, _RETIRED = "added", "replacing", "retired"
+# A change adds to the revisions before it. A snapshot stands for all of them, and a fold does so
+# for the partitions that it holds.
+_CHANGE, _SNAPSHOT, _FOLD = "change", "snapshot", "fold"
+# The roles of a revision's rows: they are added, or replace all earlier rows of their key, or only
+# retire those. A placeholder keeps a folded partition in existence when it has no rows left.
+_ADDED, _REPLACING, _RETIRED, _PLACEHOLDER = "added", "replacing", "retired", "placeholder"
 
 
 class Revision(NamedTuple):
     number: int
-    is_snapshot: bool
+    kind: str
     label: str
+    n_buckets: int
     folder: str
 
 
@@ -36,56 +42,54 @@ class Revision(NamedTuple):
 class RevisedTable:
     """The table in ``folder``. Null keys equal each other, and a key may have many rows.
 
-    Once ``max_revisions`` have piled up, they are folded into a snapshot before the next change,
-    which keeps the cost of reading in check.
+    Rows are partitioned by a hash of ``bucket_by``, by default the keys, and by ``month``, an SQL
+    expression for a whole number. Where there are keys, both must follow from them. The first write
+    fixes the number of buckets, so that a year has as many partitions as the session's shuffles.
+    The ``hidden`` columns are left out of `read`.
     """
 
     spark: SparkSession
     folder: str
     columns: Columns
     keys: Sequence[str] = ()
-    max_revisions: int = 100
-
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later changes don't affect the DataFrame returned."""
-        live = self._live(self.revisions())
-        if not self.keys or len(live) < 2:
-            return self._load(live, _ADDED, _REPLACING).drop("_revision")
-        superseding = self._load(live[1:], _REPLACING, _RETIRED)
-        surviving = lookup(
-            self._load(live[:-1], _ADDED, _REPLACING),
-            superseding.select(*self.keys, F.col("_revision").alias("_superseded_in")),
-            self.keys,
-            "anti",
-            null_safe=True,
-            condition=F.expr("_revision < _superseded_in"),
-        )
-        return surviving.unionByName(self._load(live[-1:], _ADDED, _REPLACING)).drop("_revision")
+    bucket_by: Sequence[str] = ()
+    month: str | None = None
+    hidden: Sequence[str] = ()
+
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The rows as they stand now. Later changes don't affect the DataFrame returned.
+
+        With ``touching``, only the partitions that those rows would fall into are opened.
+        """
+        revisions = self.revisions()
+        live = self._live(revisions)
+        if touching is not None and live:
+            wanted = touching.select(self._partition(revisions[-1].n_buckets)).distinct().collect()
+            live = {partition: live[partition] for (partition,) in wanted if partition in live}
+        return self._current(live).drop(*self.hidden)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one change wrote."""
-        labelled = [revision for revision in self.revisions() if revision.label == label]
-        return self._load(labelled, _ADDED, _REPLACING).drop("_revision")
+        own = [r for r in self.revisions() if r.label == label and r.kind != _FOLD]
+        return self._current(self._live(own))
 
     def revisions(self) -> list[Revision]:
-        """The finished revisions, oldest first."""
+        """The finished revisions, oldest first. A fold follows the last one that it includes."""
         found = []
-        for folder in files.finished_folders(self.spark, self.folder, "*"):
-            number, kind, label, _ = folder.rpartition("/")[2].split(".")
-            found.append(Revision(int(number), kind == "snapshot", label, folder))
-        return found
+        for folder in files.finished_folders(self.spark, self.folder, "[0-9]*"):
+            number, kind, label, n_buckets, _ = folder.rpartition("/")[2].split(".")
+            found.append(Revision(int(number), kind, label, int(n_buckets), folder))
+        return sorted(found, key=lambda revision: (revision.number, revision.kind == _FOLD))
 
     def has(self, label: str) -> bool:
-        return any(revision.label == label for revision in self.revisions())
-
-    def obsolete_folders(self) -> list[str]:
-        """The revisions before the latest snapshot, which a retention job may clear away."""
-        revisions = self.revisions()
-        return [r.folder for r in revisions[: len(revisions) - len(self._live(revisions))]]
+        """Whether that change was applied, even if its folder has since been cleared away."""
+        is_stored = any(revision.label == label for revision in self.revisions())
+        return is_stored or files.exists(self.spark, f"{self.folder}/_applied/{label}")
 
     def rewrite(self, rows: DataFrame, label: str) -> None:
         """Replace all rows."""
-        self._commit({_ADDED: rows}, label, is_snapshot=True)
+        self._remember(self.revisions())
+        self._commit({_ADDED: rows}, label, _SNAPSHOT)
 
     def append(self, rows: DataFrame, label: str) -> None:
         self._commit({_ADDED: rows}, label)
@@ -98,40 +102,108 @@ class RevisedTable:
         """Retire the stored rows whose keys occur in ``retired``, and add ``rows``."""
         self._commit({_ADDED: rows, _RETIRED: retired}, label)
 
-    def _commit(self, parts: dict[str, DataFrame], label: str, is_snapshot: bool = False) -> None:
+    def compact(self, max_revisions: int = 16) -> None:
+        """Fold each partition that is spread over more revisions than that into one.
+
+        No row changes, so this may run while the table is being read or changed.
+        """
+        revisions = self.revisions()
+        live = self._live(revisions)
+        crowded = {number: paths for number, paths in live.items() if len(paths) > max_revisions}
+        if not crowded:
+            return
+        self._remember(revisions)
+        last = revisions[-1]
+        rows = self._current(crowded).withColumns(
+            {"_role": F.lit(_ADDED), "partition": self._partition(last.n_buckets)}
+        )
+        placeholders = [(_PLACEHOLDER, partition) for partition in crowded]
+        rows = stack(rows, from_rows(self.spark, placeholders, "_role string, partition bigint"))
+        self._write(rows, last.number, _FOLD, last.label, last.n_buckets)
+
+    def obsolete_folders(self) -> list[str]:
+        """The revisions that nothing needs any more, which a retention job may clear away."""
+        revisions = self.revisions()
+        paths = [path for paths in self._live(revisions).values() for path in paths]
+        needed = {path.rpartition("/")[0] for path in paths}
+        remembered = max((r.number for r in revisions if r.kind != _CHANGE), default=0)
+        return [r.folder for r in revisions if r.folder not in needed and r.number < remembered]
+
+    def _commit(self, roles: dict[str, DataFrame], label: str, kind: str = _CHANGE) -> None:
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label may hold letters, digits, '_' and '-', not {label!r}")
-        revisions = self.revisions()
-        if any(revision.label == label for revision in revisions):
+        if self.has(label):
             return
-        number = revisions[-1].number + 1 if revisions else 0
-        if not is_snapshot and len(self._live(revisions)) >= self.max_revisions:
-            self.rewrite(self.read(), f"folded-{number}")
-            number += 1
+        if revisions := self.revisions():
+            number, n_buckets = revisions[-1].number + 1, revisions[-1].n_buckets
+        else:
+            per_year = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            number, n_buckets = 0, math.ceil(per_year / (12 if self.month else 1))
 
         tagged = []
-        for part, df in parts.items():
-            names = self.keys if part == _RETIRED else self.columns
+        for role, df in roles.items():
+            names = self.keys if role == _RETIRED else self.columns
             checked = require_columns(df, {name: self.columns[name] for name in names})
-            tagged.append(checked.select(*names, F.lit(part).alias("part")))
-        kind = "snapshot" if is_snapshot else "change"
+            tagged.append(checked.select(*names, F.lit(role).alias("_role")))
+        rows = stack(*tagged).withColumn("partition", self._partition(n_buckets))
+        self._write(rows, number, kind, label, n_buckets)
+
+    def _write(self, rows: DataFrame, number: int, kind: str, label: str, n_buckets: int) -> None:
         (
-            stack(*tagged)
-            .withColumn("_revision", F.lit(number))
+            rows.withColumn("_revision", F.lit(number))
+            .hint("rebalance", "partition")
             .write.options(**files.MARK_SUCCESS)
-            .partitionBy("part")
-            .parquet(f"{self.folder}/{number:09d}.{kind}.{label}.{uuid4().hex[:8]}")
+            .partitionBy("partition")
+            .parquet(f"{self.folder}/{number:09d}.{kind}.{label}.{n_buckets}.{uuid4().hex[:8]}")
         )
 
-    @staticmethod
-    def _live(revisions: list[Revision]) -> list[Revision]:
-        base = max((r.number for r in revisions if r.is_snapshot), default=0)
-        return [r for r in revisions if r.number >= base]
-
-    def _load(self, revisions: list[Revision], *parts: str) -> DataFrame:
-        pattern = "part={" + ",".join(parts) + "}"
-        paths = [path for r in revisions for path in files.find(self.spark, r.folder, pattern)]
-        schema = ddl({**self.columns, "_revision": "int"})
-        if not paths:
-            return from_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _partition(self, n_buckets: int) -> Column:
+        hashed = [F.col(name).cast(self.columns[name]) for name in self.bucket_by or self.keys]
+        month = F.expr(f"coalesce({self.month or 0}, 0L)")
+        return month * n_buckets + F.pmod(F.xxhash64(*hashed), n_buckets)
+
+    def _remember(self, revisions: list[Revision]) -> None:
+        for revision in revisions:
+            files.make_folder(self.spark, f"{self.folder}/_applied/{revision.label}")
+
+    def _live(self, revisions: list[Revision]) -> dict[int, list[str]]:
+        """Per partition, the folders that it is made of, oldest first."""
+        live = defaultdict(list)
+        for revision in revisions:
+            if revision.kind == _SNAPSHOT:
+                live.clear()
+            for path in files.find(self.spark, revision.folder, "partition=*"):
+                paths = live[int(path.rpartition("=")[2])]
+                if revision.kind == _FOLD:
+                    paths.clear()
+                paths.append(path)
+        return dict(live)
+
+    def _current(self, live: Mapping[int, list[str]]) -> DataFrame:
+        """Only rows that have a later revision in their own partition go through a join."""
+
+        def load(which: slice, *roles: str) -> DataFrame:
+            paths = [path for paths in live.values() for path in paths[which]]
+            schema = ddl({**self.columns, "_role": "string", "_revision": "int"})
+            if not paths:
+                return from_rows(self.spark, [], schema)
+            return self.spark.read.schema(schema).parquet(*paths).where(F.col("_role").isin(*roles))
+
+        if not self.keys or all(len(paths) == 1 for paths in live.values()):
+            return load(slice(None), _ADDED, _REPLACING).select(*self.columns)
+        superseding = load(slice(1, None), _REPLACING, _RETIRED).groupBy(*self.keys)
+        surviving = lookup(
+            load(slice(-1), _ADDED, _REPLACING),
+            superseding.agg(F.max("_revision").alias("_superseded_in")),
+            self.keys,
+            "anti",
+            null_safe=True,
+            condition=F.expr("_revision < _superseded_in"),
+        )
+        newest = load(slice(-1, None), _ADDED, _REPLACING)
+        return surviving.unionByName(newest).select(*self.columns)
+
+
+def month_of(time: str) -> str:
+    """A ``month`` for a table whose rows have that time column."""
+    return f"year({time}) * 12L + month({time})"

@@ -1,15 +1,13 @@
 """Streaming jobs that land intake rows and keep the tables derived from them current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from driptide.jobs.refresh import LiveTables
-from driptide.operators.joins import matching
-from driptide.plans.derived import rate_changes, rates_from_changes
-from driptide.sources.revised import RevisedTable
+from driptide.operators.joins import without
+from driptide.sources.revised import RevisedTable, month_of
 from driptide.sources.schemas import EVENT_COLUMNS
 from driptide.spec import STANDARD, IntakeSpec
-from driptide.streaming.job import StreamJob, apply_batches, store_updates
+from driptide.streaming.job import StreamJob, apply_batches
 from driptide.workspace import stage
 
 # Rows that agree in all of these are one record, whenever each was charted.
@@ -19,35 +17,30 @@ RECORD_COLUMNS = ("orderid", *EVENT_COLUMNS)
 def derived_tables(events: DataFrame, folder: str, spec: IntakeSpec = STANDARD) -> StreamJob:
     """Keep the `LiveTables` in ``folder`` equal to a full build over all rows so far.
 
-    A late row can split or change any earlier segment of its series, so each batch rebuilds the
-    series that it touches. They are rebuilt from a log of netted rate changes, in which a busy
-    series takes up one row per instant and not one per dose. The job's result is the rate table.
+    A late row can split or change earlier segments of its series. Each batch rewrites just the
+    weeks in which that happens. The job's result is the rate table.
     """
-    spark, events = events.sparkSession, events.select(*EVENT_COLUMNS)
-    log = RevisedTable(spark, f"{folder}/rate_changes", dict(rate_changes(events, spec).dtypes))
-    tables = LiveTables(spark, folder, spec)
-
-    def refresh(batch: DataFrame, label: str) -> None:
-        log.append(rate_changes(batch, spec), label)
-        touched = stage(log.written_by(label).select(*spec.keys).distinct())
-        changes = matching(log.read(), touched, spec.keys)
-        tables.replace_series(touched, rates_from_changes(changes, spec, "rate_change"), label)
-
-    return apply_batches(events, folder, refresh, tables.rates.read)
+    live = LiveTables(events.sparkSession, folder, spec)
+    return apply_batches(events.select(*EVENT_COLUMNS), folder, live.refresh, live.tables)
 
 
 def drop_resent_rows(events: DataFrame, folder: str) -> StreamJob:
     """Land each record once, however long after the first its copies arrive.
 
-    This is an aggregation because ``dropDuplicates`` would shuffle a flood of copies to one task,
-    where an aggregation combines them first. Spark fixes the current time per batch, so a record is
-    new exactly if it was first and last seen at the same time.
+    The landed table is the job's whole memory. A batch combines its own copies before any shuffle,
+    and looks for the rest only in the partitions where they would have been stored.
     """
-    new_records = (
-        events.withColumn("seen", F.current_timestamp())
-        .groupBy(*RECORD_COLUMNS)
-        .agg(F.expr("min(seen) = max(seen) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
+    events = events.select(*RECORD_COLUMNS)
+    records = RevisedTable(
+        events.sparkSession,
+        f"{folder}/records",
+        dict(events.dtypes),
+        bucket_by=["orderid", "stay_id", "starttime"],
+        month=month_of("starttime"),
     )
-    return store_updates(new_records, folder, "records")
+
+    def land(batch: DataFrame, label: str) -> None:
+        arrived = stage(batch.distinct())
+        records.append(without(arrived, records.read(touching=arrived), RECORD_COLUMNS), label)
+
+    return apply_batches(events, folder, land, [records])

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driptide.sources.revised import RevisedTable
-
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from driptide.workspace import temporary_scratch
 
 # State is never expired, so it belongs on disk. Counting its rows would cost a read per write.
 _STATE_SETTINGS = {
@@ -34,67 +33,70 @@ class StreamJob:
     folder: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    tables: Sequence[RevisedTable] = ()
 
-    def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
+    def start(self, **trigger) -> StreamingQuery:
         """Start in the background, with a trigger such as ``processingTime="5 minutes"``.
 
-        The very first start fixes the job's number of shuffle and state ``partitions`` for good.
-        By default it is the session's.
+        The very first start fixes the job's number of partitions, which is the session's, for good.
         """
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _STARTING, _query_settings(self.spark, partitions):
+        with _STARTING, _state_settings(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def drain(self, partitions: int | None = None) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(partitions, availableNow=True).awaitTermination()
+    def drain(self) -> None:
+        """Process everything that has arrived, stop, and `compact`."""
+        self.start(availableNow=True).awaitTermination()
+        self.compact()
+
+    def compact(self) -> None:
+        """Fold the partitions that many batches have changed. A started job needs this at times."""
+        for table in self.tables:
+            table.compact()
 
 
 def apply_batches(
     stream: DataFrame,
     folder: str,
     apply: Callable[[DataFrame, str], None],
-    result: Callable[[], DataFrame],
+    tables: Sequence[RevisedTable],
     output_mode: str = "append",
 ) -> StreamJob:
-    """A job that calls ``apply`` with each batch and a label for the tables that it changes.
+    """A job that calls ``apply`` with each batch and a label for the ``tables`` that it changes.
 
-    After a failure Spark runs the last batch again. It then has the same label, so the tables
-    that it had already changed ignore it.
+    The first table is its result. After a failure Spark runs the last batch again. It then has the
+    same label, so the tables that it had already changed ignore it.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(
-        lambda batch, number: apply(batch, f"batch-{number}")
-    )
-    return StreamJob(stream.sparkSession, folder, writer, result)
+
+    def run(batch: DataFrame, number: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            apply(batch, f"batch-{number}")
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return StreamJob(stream.sparkSession, folder, writer, tables[0].read, tables)
 
 
 def store_updates(
-    aggregate: DataFrame, folder: str, table: str, keys: Sequence[str] = ()
+    aggregate: DataFrame, folder: str, table: str, keys: Sequence[str], month: str
 ) -> StreamJob:
-    """A job that writes the groups of a streaming aggregate to ``table`` whenever they change.
-
-    They replace the stored rows with the same ``keys``; without keys they are appended.
-    """
-    target = RevisedTable(aggregate.sparkSession, f"{folder}/{table}", dict(aggregate.dtypes), keys)
+    """A job that writes the groups of a streaming aggregate to ``table`` whenever they change."""
+    columns = dict(aggregate.dtypes)
+    target = RevisedTable(aggregate.sparkSession, f"{folder}/{table}", columns, keys, month=month)
 
     def store(changed: DataFrame, label: str) -> None:
         if target.has(label):
             # The state store only moves on if the batch is computed.
             changed.write.format("noop").mode("append").save()
-        elif keys:
-            target.upsert(changed, label)
         else:
-            target.append(changed, label)
+            target.upsert(changed, label)
 
-    return apply_batches(aggregate, folder, store, target.read, "update")
+    return apply_batches(aggregate, folder, store, [target], "update")
 
 
 @contextmanager
-def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Set ``partitions``, and the state settings that the session leaves open, for a moment."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set the state settings that the session leaves open, for a moment."""
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-    if partitions:
-        settings[SHUFFLE_PARTITIONS] = str(partitions)
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

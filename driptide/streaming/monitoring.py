@@ -28,6 +28,7 @@ _BOLUSES = {
     "amount": "double",
 }
 _CHECKS = {"stay_id": "bigint", "hour": "bigint", "charttime": "timestamp_ntz"}
+_MONTH_HOURS = 730
 
 
 def rate_limit_alerts(
@@ -69,7 +70,7 @@ def bolus_sessions(events: DataFrame, folder: str, gap_minutes: int = 3 * HOUR)
 
     def merge(batch: DataFrame, label: str) -> None:
         new = stage(batch)
-        candidates = stack(_of_same_stays(sessions.read(), new), new)
+        candidates = stack(matching(sessions.read(touching=new), new, ["stay_id"]), new)
         merged = merge_intervals(
             candidates.withColumn("open_until", F.col("session_end") + grace),
             ["stay_id"],
@@ -79,7 +80,7 @@ def bolus_sessions(events: DataFrame, folder: str, gap_minutes: int = 3 * HOUR)
         ).withColumn("session_end", F.col("open_until") - grace)
         sessions.upsert(merged, label)
 
-    return apply_batches(singles, folder, merge, sessions.read)
+    return apply_batches(singles, folder, merge, [sessions])
 
 
 def unchecked_boluses(
@@ -91,21 +92,33 @@ def unchecked_boluses(
     outer stream join would need a watermark, and would never decide the last boluses.
     """
     spark = events.sparkSession
-    checks = RevisedTable(spark, f"{folder}/checks", _CHECKS)
-    unchecked = RevisedTable(spark, f"{folder}/unchecked", _BOLUSES, ["stay_id", "starttime"])
+    checks = RevisedTable(
+        spark, f"{folder}/checks", _CHECKS, bucket_by=["stay_id"], month=f"hour DIV {_MONTH_HOURS}"
+    )
+    unchecked = RevisedTable(
+        spark,
+        f"{folder}/unchecked",
+        {**_BOLUSES, "hour": "bigint"},
+        ["stay_id", "hour", "starttime"],
+        checks.bucket_by,
+        checks.month,
+        hidden=["hour"],
+    )
 
     def decide(batch: DataFrame, label: str) -> None:
         checks.append(_hourly_checks(readings(batch, items, MEAN_PRESSURE)), label)
-        new = stage(batch.where("starttime IS NOT NULL").select(*_BOLUSES))
-        cleared = _against_checks(unchecked.read(), checks.written_by(label), "semi")
-        listed = _against_checks(new, _of_same_stays(checks.read(), new), "anti")
+        new_checks = checks.written_by(label)
+        new = stage(_with_hour(batch.where("starttime IS NOT NULL").select(*_BOLUSES)))
+        waiting = _with_hour(unchecked.read(touching=new_checks))
+        cleared = _against_checks(waiting, new_checks, "semi")
+        listed = _against_checks(new, checks.read(touching=new), "anti")
         unchecked.replace(cleared.select(*unchecked.keys).distinct(), listed, label)
 
     both = stack(
         boluses(events).select(*_BOLUSES),
         chart.select("stay_id", "charttime", "itemid", "valuenum"),
     )
-    return apply_batches(both, folder, decide, unchecked.read)
+    return apply_batches(both, folder, decide, [unchecked, checks])
 
 
 def _hourly_checks(pressures: DataFrame) -> DataFrame:
@@ -123,9 +136,8 @@ def _hourly_checks(pressures: DataFrame) -> DataFrame:
 def _against_checks(given: DataFrame, checks: DataFrame, how: str) -> DataFrame:
     start, taken = F.col("starttime"), F.col("charttime")
     in_time = (taken > start) & (taken <= start + minutes(HOUR))
-    by_hour = given.withColumn("hour", period_of(to_minute(start), HOUR))
-    return lookup(by_hour, checks, ["stay_id", "hour"], how, condition=in_time)
+    return lookup(given, checks, ["stay_id", "hour"], how, condition=in_time)
 
 
-def _of_same_stays(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return matching(stored, batch.select("stay_id").distinct(), ["stay_id"])
+def _with_hour(given: DataFrame) -> DataFrame:
+    return given.withColumn("hour", period_of(to_minute("starttime"), HOUR))

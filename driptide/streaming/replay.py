@@ -1,16 +1,14 @@
 """Replaying stored history through a streaming job, to backfill it or to rehearse it."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driptide.functions.clock import to_minute, to_time
-from driptide.operators.joins import estimated_bytes
+from driptide.functions.clock import to_minute
 from driptide.sources import files
-from driptide.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
-from driptide.streaming.job import SHUFFLE_PARTITIONS, StreamJob
+from driptide.sources.tables import read_table, stream_files
+from driptide.streaming.job import StreamJob
 from driptide.workspace import scratch_folder
 
 # The column that says when a row became known.
@@ -20,16 +18,6 @@ _ARRIVAL = {
     "chartevents": "storetime",
     "input_corrections": "changed_at",
 }
-_BYTES_PER_PARTITION = 8 << 20
-
-
-class _Feed(NamedTuple):
-    """A stream of the files in ``folder``, and the deliveries that are still to be put there."""
-
-    stream: DataFrame
-    folder: str
-    pending: list[DataFrame]
-    size: int
 
 
 def replay(
@@ -41,46 +29,31 @@ def replay(
 ) -> DataFrame:
     """Feed whole ``tables`` to a job in several batches, and return its result.
 
-    ``make_job`` is given one stream per table and a new ``folder``. A table with enough files is
-    streamed where it lies. A smaller one is cut into ``deliveries`` in the order it was charted.
-    The job runs as a scheduler would run it: started for each delivery, and stopped when drained.
+    ``make_job`` is given one stream per table and a new ``folder``. Whatever its size and layout,
+    a table is cut into ``deliveries`` in the order it was charted. The job runs as a scheduler would
+    run it: it is started for each delivery, resumes from its checkpoint, and stops when drained.
     """
-    folder = scratch_folder(spark, "replay")
-    feeds = [_feed(spark, data_dir, name, f"{folder}/{name}", deliveries) for name in tables]
-    job = make_job(*(feed.stream for feed in feeds), folder=f"{folder}/job")
-    partitions = _partitions_for(spark, sum(feed.size for feed in feeds))
+    folder, streams = scratch_folder(spark, "replay"), []
+    for name in tables:
+        rows = read_table(spark, data_dir, name)
+        cut = rows.withColumn("delivery", _delivery(rows, _ARRIVAL[name], deliveries))
+        cut.write.parquet(f"{folder}/pending/{name}", partitionBy="delivery")
+        files.make_folder(spark, f"{folder}/{name}")
+        streams.append(stream_files(spark, f"{folder}/{name}/*", dict(rows.dtypes)))
+
+    job = make_job(*streams, folder=f"{folder}/job")
     for delivery in range(deliveries):
-        for feed in feeds:
-            if feed.pending:
-                feed.pending.pop(0).write.parquet(f"{feed.folder}/{delivery}")
-        job.drain(partitions)
+        for name in tables:
+            for pending in files.find(spark, f"{folder}/pending/{name}", f"delivery={delivery}"):
+                files.move(spark, pending, f"{folder}/{name}/{delivery}")
+        job.drain()
     return job.result()
 
 
-def _partitions_for(spark: SparkSession, size: int) -> int:
-    """Every state partition is a store to open and commit, so a short history gets few of them."""
-    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
-    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-
-
-def _feed(spark: SparkSession, data_dir: str, name: str, inbox: str, deliveries: int) -> _Feed:
-    rows, home = read_table(spark, data_dir, name), table_path(data_dir, name)
-    size = estimated_bytes(rows)
-    if files_per_batch := min(len(rows.inputFiles()) // deliveries, FILES_PER_BATCH):
-        return _Feed(stream_table(spark, home, name, files_per_batch), home, [], size)
-    files.make_folder(spark, inbox)
-    pending = _cut(rows, _ARRIVAL[name], deliveries)
-    return _Feed(stream_table(spark, inbox, name), inbox, pending, size)
-
-
-def _cut(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """All rows, in ``count`` equal stretches of arrival time. Rows without that time come last."""
+def _delivery(rows: DataFrame, arrival: str, count: int) -> Column:
+    """Which of ``count`` equal stretches of arrival time a row is in. Without a time, the last."""
     first, last = rows.agg(to_minute(F.min(arrival)), to_minute(F.max(arrival))).first()
-    if first is None:
-        return [rows]
-    parts = []
-    for number in range(1, count):
-        boundary = to_time(F.lit(first + (last - first) * number // count))
-        parts.append(rows.where(F.col(arrival) < boundary))
-        rows = rows.where((F.col(arrival) >= boundary) | F.isnull(arrival))
-    return [*parts, rows]
+    if first == last:
+        return F.lit(count - 1)
+    stretch = F.floor((to_minute(arrival) - first) * count / (last - first))
+    return F.least(stretch, F.lit(count - 1))

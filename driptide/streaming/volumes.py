@@ -9,7 +9,7 @@ from driptide.operators.joins import matching, stack
 from driptide.operators.periods import split_periods
 from driptide.plans.corrections import ROW_KEY, unapplied_changes
 from driptide.plans.records import doses, fluid_balance, volume
-from driptide.sources.revised import RevisedTable
+from driptide.sources.revised import RevisedTable, month_of
 from driptide.streaming.job import StreamJob, apply_batches, store_updates
 from driptide.workspace import stage
 
@@ -26,7 +26,8 @@ def hourly_intake(events: DataFrame, folder: str) -> StreamJob:
         .groupBy("stay_id", to_time("hour", HOUR).alias("hour_start"), "category")
         .agg(F.sum(volume()).alias("total_ml"), F.count("*").alias("n_doses"))
     )
-    return store_updates(hours, folder, "hourly_intake", ["stay_id", "hour_start", "category"])
+    keys = ["stay_id", "hour_start", "category"]
+    return store_updates(hours, folder, "hourly_intake", keys, month_of("hour_start"))
 
 
 def shift_net_volume(
@@ -47,7 +48,8 @@ def shift_net_volume(
         "output_ml",
         "net_ml",
     )
-    return store_updates(shifts, folder, "shift_net_volume", ["stay_id", "shift_start"])
+    keys = ["stay_id", "shift_start"]
+    return store_updates(shifts, folder, "shift_net_volume", keys, month_of("shift_start"))
 
 
 def corrected_totals(events: DataFrame, changes: DataFrame, folder: str) -> StreamJob:
@@ -59,21 +61,24 @@ def corrected_totals(events: DataFrame, changes: DataFrame, folder: str) -> Stre
     spark = events.sparkSession
     ledger = RevisedTable(spark, f"{folder}/ledger", _LEDGER, ROW_KEY)
     totals = RevisedTable(spark, f"{folder}/stay_totals", _TOTALS, ["stay_id"])
-    ledger.rewrite(_entries(events).withColumn("change_id", F.lit(None).cast("bigint")), "initial")
-    totals.rewrite(_per_stay(ledger.written_by("initial")), "initial")
+    if not ledger.revisions():
+        ledger.append(_entries(events).withColumn("change_id", F.expr("bigint(NULL)")), "initial")
+    if not totals.revisions():
+        totals.append(_per_stay(ledger.read()), "initial")
 
     def correct(batch: DataFrame, label: str) -> None:
-        before = ledger.read()
+        batch = stage(batch)
+        before = stage(matching(ledger.read(touching=batch), batch, ROW_KEY))
         edits = stage(unapplied_changes(batch, before))
         taken_back = replace_each(matching(before, edits, ROW_KEY), "-{0}", _SUMS)
         added = _entries(edits.where("NOT is_deleted"))
         moves = stage(_per_stay(stack(taken_back, added)))
-        updated = _per_stay(stack(matching(totals.read(), moves, ["stay_id"]), moves))
+        updated = _per_stay(stack(matching(totals.read(touching=moves), moves, ["stay_id"]), moves))
         # The ledger goes last: until it has changed, a repeated batch finds the same edits.
         totals.replace(moves, updated.where("n_doses > 0"), label)
         ledger.upsert(stack(added, edits.select(*ROW_KEY, "change_id")), label)
 
-    return apply_batches(changes, folder, correct, totals.read)
+    return apply_batches(changes, folder, correct, [totals, ledger])
 
 
 def _entries(rows: DataFrame) -> DataFrame:

@@ -63,7 +63,10 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage, so that several readers don't each repeat it."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    if (made := _scope.get()) is not None:
+        made.append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ class _SharedSwitch:
 
     def __init__(self, key: str) -> None:
         self._key, self._lock = key, Lock()
-        self._holders: dict[SparkSession, tuple[int, str]] = {}
+        self._holders: dict[SparkSession, tuple[int, str | None]] = {}
 
     @contextmanager
     def enabled(self, spark: SparkSession) -> Iterator[None]:
@@ -101,10 +104,14 @@ class _SharedSwitch:
 
     def _change(self, spark: SparkSession, step: int) -> None:
         with self._lock:
-            holders, original = self._holders.pop(spark, (0, spark.conf.get(self._key)))
+            holders, original = self._holders.pop(spark, (0, spark.conf.get(self._key, None)))
             if holders + step:
                 self._holders[spark] = holders + step, original
-            spark.conf.set(self._key, "true" if holders + step else original)
+                spark.conf.set(self._key, "true")
+            elif original is None:
+                spark.conf.unset(self._key)
+            else:
+                spark.conf.set(self._key, original)
 
 
 _shuffle_cleanup = _SharedSwitch("spark.sql.classic.shuffleDependency.fileCleanup.enabled")

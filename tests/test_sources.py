@@ -1,5 +1,6 @@
 """Reading and writing: schemas, catalog tables, export files and revised tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -14,7 +15,8 @@ from driptide.sources.catalog import TableExistsError
 from driptide.sources.exports import parse_export_lines, write_export_folder
 from driptide.sources.revised import RevisedTable
 from driptide.sources.schemas import EVENT_COLUMNS, SchemaError
-from driptide.workspace import checkpoint, scratch_folder, stage, temporary_scratch
+from driptide.sources.tables import read_table
+from driptide.workspace import checkpoint, scratch_folder, settle, stage, temporary_scratch
 from tests.compare import assert_same_rows
 from tests.failures import failing
 from tests.rows import frame, infusion, tuples
@@ -37,6 +39,21 @@ def test_every_schema_problem_is_named(spark, tmp_path):
         read_events(spark, f"{tmp_path}/events")
 
 
+def test_narrow_numbers_are_widened_and_missing_columns_are_never_null(spark, tmp_path):
+    def stored(df, name):
+        df.write.parquet(f"{tmp_path}/{name}/inputevents.parquet")
+        return read_table(spark, f"{tmp_path}/{name}", "inputevents")
+
+    events = frame(spark, [infusion(rate=2.5)])
+    narrow = events.withColumns({"stay_id": F.expr("int(stay_id)"), "rate": F.expr("float(rate)")})
+    assert_same_rows(stored(narrow, "narrow"), events)
+    assert "storetime" not in stored(events.drop("storetime"), "untimed").columns
+    with pytest.raises(SchemaError, match="ordercategorydescription is missing"):
+        stored(events.drop("ordercategorydescription"), "lacking")
+    with pytest.raises(SchemaError, match="rate is string"):
+        stored(events.withColumn("rate", F.expr("string(rate)")), "text")
+
+
 def test_a_table_is_replaced_only_on_request_and_only_by_a_complete_one(spark, namespace):
     name = f"{namespace}.numbers"
     with pytest.raises(PySparkException, match="lost at"):
@@ -73,6 +90,14 @@ def test_only_scratch_made_in_a_scope_is_cleared(spark):
     assert not files.exists(spark, inside) and earlier.count() == 3
 
 
+def test_a_scope_leaves_the_scratch_of_other_threads_alone(spark):
+    settings = spark.conf.getAll
+    with temporary_scratch(spark), ThreadPoolExecutor(2) as pool:
+        elsewhere = list(pool.map(settle, [spark.range(3).repartition(2)] * 2))
+    assert [df.count() for df in elsewhere] == [3, 3]
+    assert spark.conf.getAll == settings
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
@@ -132,28 +157,26 @@ def test_export_fields_are_unquoted_but_otherwise_untouched(spark):
     ]
 
 
-def test_restored_files_keep_their_order_and_only_large_ones_are_split(spark, tmp_path):
+def test_each_file_is_restored_whole_and_in_order(spark, tmp_path):
     large = [{"line_id": -n, "file_name": "large", "raw_line": str(-n)} for n in range(25)]
     small = [
         {"line_id": 10**n, "file_name": "small", "raw_line": line}
         for n, line in enumerate(["a", None, "", "two\nlines", "b"])
     ]
-    lines = frame(spark, large + small, "input_export_lines")
-    write_export_folder(lines, f"{tmp_path}/files", lines_per_part=10)
+    write_export_folder(frame(spark, large + small, "input_export_lines"), f"{tmp_path}/files")
 
-    def parts(name):
-        return [p.read_text() for p in sorted(tmp_path.glob(f"files/file_name={name}/*/*.txt"))]
+    def restored(name):
+        return [path.read_text() for path in tmp_path.glob(f"files/file_name={name}/*.txt")]
 
-    assert parts("small") == ["a\n\nb\n"]
-    assert len(parts("large")) == 3
-    assert "".join(parts("large")).split() == [str(n) for n in range(-24, 1)]
+    assert restored("small") == ["a\n\nb\n"]
+    assert restored("large") == ["".join(f"{n}\n" for n in range(-24, 1))]
 
 
 class TestRevisedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
         columns = {"key": "bigint", "value": "string"}
-        return RevisedTable(spark, f"{tmp_path}/a table", columns, ["key"], max_revisions=3)
+        return RevisedTable(spark, f"{tmp_path}/a table", columns, ["key"])
 
     @pytest.fixture
     def rows(self, spark):
@@ -170,11 +193,27 @@ class TestRevisedTable:
         assert tuples(table.read()) == [(1, "a"), (1, "a"), (3, "f"), (None, "d")]
         assert table.obsolete_folders() == []
 
+        table.compact(max_revisions=0)
         table.upsert(rows("(1, 'g')"), "fourth")
         assert tuples(table.read()) == [(1, "g"), (3, "f"), (None, "d")]
-        assert len(table.obsolete_folders()) == 3
+        assert table.obsolete_folders() == [r.folder for r in table.revisions()[:2]]
         assert tuples(before) == [(1, "a"), (1, "a"), (2, "b"), (None, "c")]
 
+    def test_a_key_is_read_and_folded_without_the_other_partitions(self, spark, table, rows):
+        def partitions(df):
+            return {path.split("/")[-2] for path in df.inputFiles()}
+
+        table.append(spark.range(100).selectExpr("id AS key", "'a' AS value"), "all")
+        table.upsert(rows("(7, 'b')"), "one")
+        touched = table.read(touching=rows("(7, '')"))
+        assert (len(partitions(touched)), len(partitions(table.read()))) == (1, 4)
+        assert tuples(touched.where("key = 7")) == [(7, "b")]
+
+        before = tuples(table.read())
+        table.compact(max_revisions=1)
+        assert len(files.find(spark, table.revisions()[-1].folder, "partition=*")) == 1
+        assert tuples(table.read()) == before
+
     def test_a_label_applies_once(self, table, rows):
         table.append(rows("(1, 'a')"), "batch-0")
         table.append(rows("(1, 'a')"), "batch-0")
@@ -183,8 +222,9 @@ class TestRevisedTable:
     def test_an_unfinished_change_is_invisible_and_can_be_repeated(self, table, rows):
         table.append(rows("(1, 'a')"), "batch-0")
         # What a write leaves behind if it dies just before its marker.
-        unfinished = Path(table.folder, "000000001.change.batch-1.0", "part=replacing")
-        rows("(1, 'half')").withColumn("_revision", F.lit(1)).write.parquet(str(unfinished))
+        unfinished = Path(table.folder, "000000001.change.batch-1.4.0", "partition=0")
+        half = rows("(1, 'half')").selectExpr("*", "'replacing' AS _role", "1 AS _revision")
+        half.write.parquet(str(unfinished))
         assert tuples(table.read()) == [(1, "a")]
         table.upsert(rows("(1, 'b')"), "batch-1")
         assert tuples(table.read()) == [(1, "b")]

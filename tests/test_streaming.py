@@ -1,5 +1,6 @@
 """The streaming jobs under late rows, restarts and crashes in the middle of a batch."""
 
+import shutil
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -8,8 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from driptide import fluid_amounts, fluid_rates
 from driptide.jobs.refresh import LiveTables
+from driptide.sources import files
+from driptide.sources.schemas import SchemaError
 from driptide.sources.tables import read_table, stream_table
-from driptide.streaming import intake, monitoring, queries, volumes
+from driptide.streaming import intake, monitoring, volumes
+from driptide.streaming.replay import replay
+from driptide.workspace import shared_folder
 from tests.compare import assert_same_rows
 from tests.failures import crash_after_writing
 from tests.rows import arrow_table, at, bolus, frame, infusion, tuples
@@ -166,10 +171,62 @@ def test_a_check_counts_whether_it_arrives_before_or_after(spark, tmp_path, even
     assert tuples(job.result(), "starttime") == [(at("12:00"),), (at("20:00"),), (at("20:00"),)]
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path, awkward_dir):
-    rows = read_table(spark, awkward_dir, "inputevents")
-    rows.repartition(4).write.parquet(f"{tmp_path}/inputevents.parquet")
-    settings = spark.conf.getAll
-    landed = queries.stream_drop_resent_rows(spark, str(tmp_path))
+@pytest.mark.parametrize(
+    ("n_files", "partitioning"), [(1, []), (4, []), (2, ["ordercategorydescription"])]
+)
+def test_any_layout_is_replayed_whole_and_resumed(
+    spark, tmp_path, awkward_dir, n_files, partitioning
+):
+    def make_job(stream, folder):
+        jobs.append(intake.drop_resent_rows(stream, folder))
+        return jobs[0]
+
+    rows, jobs, settings = read_table(spark, awkward_dir, "inputevents"), [], spark.conf.getAll
+    rows.repartition(n_files).write.parquet(f"{tmp_path}/inputevents.parquet", None, partitioning)
+    landed = replay(spark, str(tmp_path), ["inputevents"], make_job)
     assert_same_rows(landed, rows.select(*intake.RECORD_COLUMNS).distinct())
+    assert all(jobs[0].tables[0].written_by(f"batch-{number}").count() for number in (0, 1))
     assert spark.conf.getAll == settings
+
+
+def test_a_stream_keeps_partition_columns_and_refuses_missing_ones(spark, tmp_path, folder):
+    rows, column = frame(spark, [bolus("08:00", 500.0)]), "ordercategorydescription"
+    rows.write.parquet(f"{tmp_path}/partitioned", partitionBy=column)
+    job = volumes.hourly_intake(stream_table(spark, f"{tmp_path}/partitioned", "inputevents"), folder)
+    job.drain()
+    assert tuples(job.result(), "total_ml") == [(500,)]
+
+    rows.drop(column).write.parquet(f"{tmp_path}/lacking")
+    with pytest.raises(SchemaError, match=f"{column} is missing"):
+        stream_table(spark, f"{tmp_path}/lacking", "inputevents")
+
+
+def test_corrections_survive_compaction_and_retention(spark, tmp_path, folder):
+    original = frame(spark, [infusion(orderid=n, stay_id=n) for n in (1, 2, 3)])
+    changes = Feed(spark, tmp_path, "input_corrections")
+    job = volumes.corrected_totals(original, changes.stream, folder)
+    for number in (1, 2):
+        changes.deliver(infusion(change_id=number, change_type="delete", orderid=number))
+        job.drain()
+    for table in job.tables:
+        table.compact(max_revisions=0)
+
+    obsolete = [path.rpartition("/")[2] for t in job.tables for path in t.obsolete_folders()]
+    assert sum(".initial." in name for name in obsolete) == 2
+    retained = shutil.copytree(folder, f"{folder}-kept", ignore=shutil.ignore_patterns(*obsolete))
+    restarted = volumes.corrected_totals(original, changes.stream, retained)
+    restarted.drain()
+    assert tuples(restarted.result()) == [(3, 1, 10)]
+    assert all(table.has("batch-0") for table in restarted.tables)
+
+
+def test_batches_leave_no_scratch_behind(spark, events, folder):
+    job, before = monitoring.bolus_sessions(events.stream, folder), scratch_folders(spark)
+    for time in ("08:00", "09:00"):
+        events.deliver(bolus(time, 100.0))
+        job.drain()
+    assert scratch_folders(spark) <= before
+
+
+def scratch_folders(spark):
+    return set(files.find(spark, shared_folder(spark), "*"))
