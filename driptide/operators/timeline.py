@@ -17,6 +17,8 @@ from driptide.operators.scan import next_position, running_sum, scan
 
 # What a running sum can leave behind once the values that went into it have been taken out again.
 _RESIDUE = 1e-9
+# Multiples of this add up exactly until about 1e22, and what is left of a value is too small to harm.
+_COARSE_UNIT = 2.0**20
 
 
 def interval_deltas(
@@ -90,8 +92,8 @@ def sweep(
     Each measure is summed over the intervals that run in the segment, and ``n_running`` counts
     them. Every interval must start before it ends.
     """
-    changes = _net_changes(intervals, keys, measures, start, end)
-    segments = rate_segments(changes, keys, start, [*measures, "n_running"], end)
+    changes, sums = _net_changes(intervals, keys, measures, start, end)
+    segments = rate_segments(changes, keys, start, sums, end)
     return _closed_segments(segments, measures, end)
 
 
@@ -106,7 +108,7 @@ def sweep_weeks(intervals: DataFrame, keys: Sequence[str], measures: Sequence[st
 
 def sweep_bounded(intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """`sweep` with a plain window, for keys that are known to span a limited number of minutes."""
-    changes = _net_changes(intervals, keys, measures, "start_min", "end_min")
+    changes, sums = _net_changes(intervals, keys, measures, "start_min", "end_min")
     key_names = [quoted(key) for key in keys]
     window = f"PARTITION BY {', '.join(key_names)} ORDER BY start_min"
     segments = changes.selectExpr(
@@ -115,23 +117,46 @@ def sweep_bounded(intervals: DataFrame, keys: Sequence[str], measures: Sequence[
         f"lead(start_min) OVER ({window}) AS end_min",
         *(
             f"sum({name}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}"
-            for name in map(quoted, [*measures, "n_running"])
+            for name in map(quoted, sums)
         ),
     )
     return _closed_segments(segments, measures, "end_min")
 
 
+def split_magnitudes(df: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Move the bulk of any huge double to a column of its own, and name all columns to be summed.
+
+    In a single running sum, a mistyped rate of 1e12 would round the others away for good.
+    """
+    types = dict(df.dtypes)
+    bulk = {name: f"{name}_bulk" for name in measures if types[name] == "double"}
+    parts = {}
+    for name, column in bulk.items():
+        value = quoted(name)
+        rounded = f"rint({value} / {_COARSE_UNIT}D) * {_COARSE_UNIT}D"
+        huge = f"if(abs({value}) < {_COARSE_UNIT}D, NULL, {rounded})"
+        parts |= {column: F.expr(huge), name: F.expr(f"{value} - coalesce({huge}, 0)")}
+    return df.withColumns(parts), [*measures, *bulk.values()]
+
+
+def join_magnitudes(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Undo `split_magnitudes`."""
+    bulk = {name: f"{name}_bulk" for name in measures if f"{name}_bulk" in sums.columns}
+    whole = {name: F.expr(f"{quoted(name)} + coalesce({quoted(b)}, 0)") for name, b in bulk.items()}
+    return sums.withColumns(whole).drop(*bulk.values())
+
+
 def _net_changes(
     intervals: DataFrame, keys: Sequence[str], measures: Sequence[str], start: str, end: str
-) -> DataFrame:
-    return (
-        interval_deltas(intervals, start, end, *measures, time=start)
-        .groupBy(*keys, start)
-        .agg(*for_each("sum({0})", measures), F.expr("sum(edge) AS n_running"))
-    )
+) -> tuple[DataFrame, list[str]]:
+    """The changes per key and instant, and the names of their sums."""
+    intervals, sums = split_magnitudes(intervals, measures)
+    changes = interval_deltas(intervals, start, end, *sums, time=start).groupBy(*keys, start)
+    netted = changes.agg(*for_each("sum({0})", sums), F.expr("sum(edge) AS n_running"))
+    return netted, [*sums, "n_running"]
 
 
 def _closed_segments(segments: DataFrame, measures: Sequence[str], end: str) -> DataFrame:
     """Drop each key's open last row, and make a measure exactly 0 where nothing adds to it."""
     settled = f"if(n_running > 0 AND abs({{0}}) > {_RESIDUE}, {{0}}, 0)"
-    return replace_each(segments.where(F.isnotnull(end)), settled, measures)
+    return replace_each(join_magnitudes(segments.where(F.isnotnull(end)), measures), settled, measures)

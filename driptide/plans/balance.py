@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driptide.functions.clock import DAY, HOUR, to_date, to_time
-from driptide.functions.numeric import TOLERANCE, is_positive
+from driptide.functions.clock import DAY, HOUR, to_date, to_minute, to_time
+from driptide.functions.numeric import TOLERANCE, is_finite, is_positive
+from driptide.functions.units import ml_per_unit
 from driptide.operators.episodes import merge_intervals
 from driptide.operators.joins import lookup
 from driptide.operators.periods import time_bounds
 from driptide.operators.scan import previous, scan
-from driptide.plans.records import URINE, fluid_balance, of_item_group, outputs
+from driptide.plans.records import URINE, fluid_balance, of_item_group
 
 # A gain of one percent of body weight, in ml per kg.
 _ML_PER_KG_PERCENT = 10
+# An adult's weight outside these bounds was mistyped.
+_PLAUSIBLE_KG = (20, 300)
 
 
 def daily_net_volume(events: DataFrame, output_events: DataFrame) -> DataFrame:
@@ -83,18 +86,24 @@ def low_urine_episodes(
     """Oliguria, the usual trigger for more fluid: unbroken runs of too little urine for the weight.
 
     A measurement covers the time since the one before. If that is over ``longest_collection``
-    minutes, nobody was measuring, and the time counts as unknown instead of as low.
+    minutes, nobody was measuring, and the time counts as unknown instead of as low. So does the time
+    of a measurement with a missing or negative volume, or in a unit that isn't ml or litres. Stays
+    without a plausible weight are left out.
     """
-    measured = outputs(output_events).select("stay_id", "itemid", "minute", "volume")
+    ml = F.col("volume") * ml_per_unit("volumeuom")
+    charted = output_events.where("stay_id IS NOT NULL AND charttime IS NOT NULL").select(
+        "stay_id", "itemid", "charttime", F.when(is_finite(ml) & (ml >= 0), ml).alias("ml")
+    )
     measured = (
-        of_item_group(measured, items, URINE)
-        .groupBy("stay_id", F.col("minute").alias("end_min"))
-        .agg(F.sum("volume").alias("urine_ml"))
+        of_item_group(charted, items, URINE)
+        .groupBy("stay_id", to_minute("charttime").alias("end_min"))
+        .agg(F.expr("if(count(ml) = count(*), sum(ml), NULL) AS urine_ml"))
     )
     collections = scan(measured, ["stay_id"], "end_min", {"start_min": previous("end_min")})
     length = F.expr("end_min - start_min")
     flow = F.expr("urine_ml / weight_kg") * HOUR / length
-    low = lookup(collections, _weighed(stays), "stay_id").where(
+    weighed = _weighed(stays).where(F.col("weight_kg").between(*_PLAUSIBLE_KG))
+    low = lookup(collections, weighed, "stay_id").where(
         (length <= longest_collection) & (flow < ml_per_kg_hour - TOLERANCE)
     )
     return (

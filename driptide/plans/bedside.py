@@ -103,8 +103,8 @@ def bolus_pressure_response(
         .agg(F.avg("valuenum").alias("pressure"))
         .withColumn("time", F.col("charttime"))
     )
-    # A bolus looks back from its start, and ahead from the last instant before its hour has run.
-    hour_end = F.expr("starttime + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND")
+    # A bolus looks back from its start, and ahead from the end of its hour.
+    hour_end = F.col("starttime") + minutes(HOUR)
     viewpoints = (
         boluses(events)
         .groupBy("stay_id", "starttime")
@@ -119,7 +119,10 @@ def bolus_pressure_response(
     }
     start = F.col("starttime")
     is_before = (F.col("time") == start) & (F.col("last_time") >= start - minutes(2 * HOUR))
-    is_after = (F.col("time") > start) & (F.col("next_time") <= start + minutes(3 * HOUR))
+    # `latest` always includes a reading of the same instant; `following` may or may not.
+    after = F.when(F.col("last_time") == hour_end, F.col("last_pressure")).when(
+        F.col("next_time") <= start + minutes(3 * HOUR), F.col("next_pressure")
+    )
     return (
         scan(stack(pressures, viewpoints), ["stay_id"], "time", nearest)
         .where("starttime IS NOT NULL")
@@ -127,7 +130,7 @@ def bolus_pressure_response(
         .agg(
             F.max("bolus_ml").alias("bolus_ml"),
             F.max(F.when(is_before, F.col("last_pressure"))).alias("pressure_before"),
-            F.max(F.when(is_after, F.col("next_pressure"))).alias("pressure_after"),
+            F.max(F.when(F.col("time") == hour_end, after)).alias("pressure_after"),
         )
         .withColumn(
             "responded", F.col("pressure_after") >= F.col("pressure_before") * rise - TOLERANCE

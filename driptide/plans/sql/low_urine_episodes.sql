@@ -1,8 +1,15 @@
-WITH collections AS (
-    SELECT stay_id, weight_kg, moment AS ends, sum(volume) AS ml,
+WITH charted AS (
+    SELECT stay_id, date_trunc('minute', charttime) AS moment,
+           volume * CASE lower(trim(volumeuom)) WHEN 'ml' THEN 1 WHEN 'l' THEN 1000 END AS converted
+    FROM outputevents JOIN d_items USING (itemid)
+    WHERE item_group = 'Urine' AND charttime IS NOT NULL
+), collections AS (
+    SELECT stay_id, weight_kg, moment AS ends,
+           if(bool_and(coalesce(isfinite(converted) AND converted >= 0, false)), sum(converted), NULL)
+               AS ml,
            lag(moment) OVER (PARTITION BY stay_id ORDER BY moment) AS begins
-    FROM $outputs JOIN d_items USING (itemid) JOIN icustays USING (stay_id)
-    WHERE item_group = 'Urine' AND isfinite(weight_kg) AND weight_kg > 0
+    FROM charted JOIN icustays USING (stay_id)
+    WHERE weight_kg BETWEEN 20 AND 300
     GROUP BY stay_id, weight_kg, moment
 ), checked AS (
     SELECT *, date_diff('minute', begins, ends) AS length,

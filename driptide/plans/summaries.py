@@ -98,7 +98,7 @@ def approx_heavy_stays(events: DataFrame, min_share: float = 0.002) -> DataFrame
     suspects = frequent_keys(rows, "stay_id", min_share / 2)
     suspect = F.when(is_among("stay_id", suspects), F.col("stay_id"))
     counts = rows.groupBy(suspect.alias("stay_id")).agg(F.count("*").alias("approx_rows"))
-    return counts.withColumn("total_rows", rows.agg(F.count("*")).scalar()).where(
+    return counts.withColumn("total_rows", F.expr("sum(approx_rows) OVER ()")).where(
         F.isnotnull("stay_id") & (F.expr("approx_rows / total_rows") >= min_share)
     )
 

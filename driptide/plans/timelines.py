@@ -11,9 +11,9 @@ from driptide.functions.numeric import TOLERANCE, is_finite
 from driptide.functions.units import ml_per_hour, ml_per_unit
 from driptide.operators.joins import lookup, stack
 from driptide.operators.measures import total_rate, zero_fill
-from driptide.operators.periods import outer_span, time_bounds
-from driptide.operators.scan import following, latest, next_position, running_sum, scan
-from driptide.operators.timeline import interval_deltas, sweep
+from driptide.operators.periods import time_bounds
+from driptide.operators.scan import following, latest, next_position, overall, running_sum, scan
+from driptide.operators.timeline import interval_deltas, join_magnitudes, split_magnitudes, sweep
 from driptide.plans.records import DRUG_UNITS, UNKNOWN, category_columns, doses, outputs
 from driptide.spec import CATEGORIES, STANDARD
 
@@ -21,22 +21,23 @@ from driptide.spec import CATEGORIES, STANDARD
 def compact_rate_segments(events: DataFrame) -> DataFrame:
     """The shortest gapless timeline per stay: a new row only where some category's rate changes."""
     given = doses(events).select("stay_id", "start_min", "end_min", "category", "rate")
+    signed = interval_deltas(given, "start_min", "end_min", "rate", time="minute")
+    signed, sums = split_magnitudes(category_columns(signed), CATEGORIES)
+    netted = signed.groupBy("stay_id", "minute").agg(*for_each("sum({0})", sums))
+    largest_change = F.greatest(*(F.expr(f"abs({c} + coalesce({c}_bulk, 0))") for c in CATEGORIES))
+    changes = netted.withColumn("changed_at", F.when(largest_change >= TOLERANCE, F.col("minute")))
+    in_force = {
+        "next_change": following("changed_at"),
+        "first": overall("min", "minute"),
+        "last": overall("max", "minute"),
+        **{name: running_sum(name) for name in sums},
+    }
     # A stay's first and last bound stay even if no rate changes there.
-    span = outer_span(given, ["stay_id"]).withColumn("is_outer", F.lit(True))
-    signed = interval_deltas(stack(given, span), "start_min", "end_min", "rate", time="minute")
-    largest_change = F.greatest(*map(F.abs, CATEGORIES))
-    changes = (
-        category_columns(signed)
-        .groupBy("stay_id", "minute")
-        .agg(*for_each("sum({0})", CATEGORIES), F.max("is_outer").alias("is_outer"))
-        .withColumn(
-            "start_min", F.when(F.col("is_outer") | (largest_change >= TOLERANCE), F.col("minute"))
-        )
-    )
-    in_force = {"end_min": following("start_min"), **{c: running_sum(c) for c in CATEGORIES}}
     return (
         scan(changes, ["stay_id"], "minute", in_force)
-        .where("start_min IS NOT NULL AND end_min IS NOT NULL")
+        .where("minute IN (first, changed_at) AND minute < last")
+        .withColumns({"start_min": F.col("minute"), "end_min": F.coalesce("next_change", "last")})
+        .transform(join_magnitudes, CATEGORIES)
         .select("stay_id", *time_bounds(), *CATEGORIES)
         .transform(zero_fill, CATEGORIES)
         .transform(total_rate, CATEGORIES)
