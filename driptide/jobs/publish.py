@@ -28,9 +28,11 @@ def republish_month(segments: DataFrame, folder: str, month: date) -> None:
     """Replace one month's folder by that month's ``segments``, even if there are none any more.
 
     The new edition is written in full before it is swapped in. The old one is kept under
-    ``_editions``, which readers of ``folder`` skip, so that a bad publication can be undone.
+    ``_editions``, which readers of ``folder`` skip, so that a bad publication can be undone. A swap
+    that was cut short is finished by the next publication or `read_published`.
     """
     spark, first_day = segments.sparkSession, month.replace(day=1)
+    finish_swaps(spark, folder)
     begins = f"TIMESTAMP_NTZ '{first_day:%Y-%m-%d}'"
     rows = segments.where(f"starttime >= {begins} AND starttime < {begins} + INTERVAL 1 MONTH")
     published = f"{folder}/{MONTH}={first_day:%Y-%m-%d}"
@@ -38,11 +40,21 @@ def republish_month(segments: DataFrame, folder: str, month: date) -> None:
     rows.hint("rebalance").write.parquet(f"{edition}/next")
     if files.exists(spark, published):
         files.move(spark, published, f"{edition}/previous")
-    files.move(spark, f"{edition}/next", published)
+    _move_in(spark, f"{edition}/next", published)
+
+
+def finish_swaps(spark: SparkSession, folder: str) -> None:
+    """Put in place every new edition whose old one has already been moved out of the way."""
+    for pending in files.find(spark, folder, "_editions/*/next"):
+        edition = pending.removesuffix("/next")
+        year, month, _ = edition.rpartition("/")[2].split("-")
+        if files.exists(spark, f"{edition}/previous"):
+            _move_in(spark, pending, f"{folder}/{MONTH}={year}-{month}-01")
 
 
 def read_published(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The published rows, with their ``month_start``."""
+    finish_swaps(spark, folder)
     return spark.read.schema(f"{schema.toDDL()}, {MONTH} date").parquet(folder)
 
 
@@ -53,3 +65,12 @@ def monthly_summary(published: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*SERIES)).alias("n_series"),
         F.sum("total_amount").alias("total_ml"),
     )
+
+
+def _move_in(spark: SparkSession, pending: str, published: str) -> None:
+    """A reader and the publisher may both try this, and it is enough that one succeeds."""
+    try:
+        files.move(spark, pending, published)
+    except OSError:
+        if files.exists(spark, pending):
+            raise
