@@ -6,6 +6,7 @@ from driptide.plans import (
     audits,
     balance,
     bedside,
+    cohorts,
     corrections,
     derived,
     orders,
@@ -187,6 +188,20 @@ def low_urine_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.low_urine_episodes(*tables)
 
 
+def hourly_stay_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every stay's balance, readings, vasopressor use and care unit, hour by hour."""
+    names = "inputevents", "outputevents", "chartevents", "icustays", "transfers", "d_items"
+    table = f"{scratch_namespace(spark)}.hourly_stay_panel"
+    write_table(cohorts.hourly_stay_panel(*read_tables(spark, data_dir, *names)), table)
+    return spark.read.table(table)
+
+
+def survival_by_net_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curves of death and discharge after a positive or negative two-day fluid balance."""
+    tables = read_tables(spark, data_dir, "inputevents", "outputevents", "icustays", "admissions")
+    return cohorts.survival_by_net_balance(*tables)
+
+
 def rate_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates in force at every bedside reading."""
     tables = read_tables(spark, data_dir, "inputevents", "chartevents")
