@@ -7,10 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from driptide.definitions import definition, definition_of
 from driptide.jobs import build
 from driptide.jobs import queries as job_queries
 from driptide.jobs.imports import build_from_export_files
+from driptide.jobs.script import build_script
 from driptide.models import queries as model_queries
+from driptide.operators.joins import stack
 from driptide.plans import queries as plan_queries
 from driptide.plans import stages
 from driptide.session import get_session
@@ -50,13 +53,16 @@ def _parser() -> ArgumentParser:
         return subparser
 
     building = add_command("build", _build)
-    building.add_argument("source", help="intake rows: a catalog table, or a path with a slash")
+    source_help = "intake rows: a catalog table, or a path with a slash"
+    building.add_argument("sources", nargs="+", metavar="source", help=source_help)
+    scripting = add_command("script", _script)
+    scripting.add_argument("source", help=source_help)
     importing = add_command("import", _import)
     importing.add_argument("source", help="a folder of comma-separated files")
     previewing = add_command("preview", _preview)
     previewing.add_argument("--table", choices=[build.RATES, build.AMOUNTS], default=build.AMOUNTS)
     previewing.add_argument("--rows", type=int, default=1000)
-    for subparser in (building, importing, previewing):
+    for subparser in (building, scripting, importing, previewing):
         subparser.add_argument("namespace", help="the namespace of the derived tables")
         subparser.add_argument("--location", help="its folder, if the catalog doesn't know it yet")
     or_resume = building.add_mutually_exclusive_group()
@@ -69,14 +75,16 @@ def _parser() -> ArgumentParser:
     running.add_argument("data_dir", help="a folder with one <table>.parquet per input table")
     running.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
 
+    stated = [name for name, query in named_queries().items() if definition_of(query)]
+    add_command("sql", _sql).add_argument("query", choices=stated, metavar="query")
     add_command("list", _list)
     return parser
 
 
 def _build(options: Namespace) -> None:
-    """Build fluid_rates and fluid_amounts from a table of intake rows."""
+    """Build fluid_rates and fluid_amounts from one or more tables of intake rows."""
     spark = _open_namespace(options)
-    events = read_events(spark, options.source)
+    events = stack(*(read_events(spark, source) for source in options.sources))
     if options.resume:
         for table, outcome in build.resume_derived_build(events, options.namespace).items():
             print(f"{table}: {outcome}")
@@ -85,6 +93,16 @@ def _build(options: Namespace) -> None:
     build.build_summary(spark, options.namespace).show(truncate=False)
 
 
+def _script(options: Namespace) -> None:
+    """Print a Spark SQL script that builds fluid_rates and fluid_amounts without this library."""
+    print(build_script(options.source, options.namespace, options.location), end="")
+
+
+def _sql(options: Namespace) -> None:
+    """Print a query's whole statement for DuckDB, over tables under their usual names."""
+    print(definition(options.query), end="")
+
+
 def _import(options: Namespace) -> None:
     """Build fluid_rates and fluid_amounts from a folder of export files."""
     spark = _open_namespace(options)

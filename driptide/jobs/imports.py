@@ -1,11 +1,15 @@
-"""Loading comma-separated exports, for sites that have files and no warehouse table."""
+"""Building from exports and extracts, for sites that have files and no warehouse table."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driptide.jobs.build import AMOUNTS, RATES, build_derived_tables
+from driptide.operators.joins import stack
 from driptide.sources import catalog
 from driptide.sources.exports import parse_export_lines, read_export_folder
 from driptide.sources.schemas import EVENT_COLUMNS
+from driptide.sources.tables import read_events
 from driptide.spec import STANDARD, IntakeSpec
 from driptide.workspace import checkpoint
 
@@ -40,3 +44,19 @@ def build_from_export_files(
     catalog.require_writable(spark, [f"{namespace}.{RATES}", f"{namespace}.{AMOUNTS}"], mode)
     load_export_lines(read_export_folder(spark, folder), namespace, mode)
     build_derived_tables(spark.read.table(f"{namespace}.{ACCEPTED_LINES}"), namespace, spec, mode)
+
+
+def build_from_extracts(
+    spark: SparkSession,
+    sources: Sequence[str],
+    namespace: str,
+    spec: IntakeSpec = STANDARD,
+    mode: str = "error",
+) -> None:
+    """Build both derived tables from several tables or paths, across which a series may spread.
+
+    They may differ in column order, numeric widths and extra columns. All are checked before
+    anything is written.
+    """
+    events = stack(*(read_events(spark, source) for source in sources))
+    build_derived_tables(events, namespace, spec, mode)

@@ -9,24 +9,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driptide.jobs import build, imports, publish, quarantine
+from driptide.jobs import build, imports, publish, quarantine, script
 from driptide.jobs.merge import CorrectedIntake
 from driptide.jobs.refresh import LiveTables
 from driptide.operators.joins import lookup, stack
 from driptide.operators.prepare import recode_categories
 from driptide.plans import derived
-from driptide.plans.stages import charted_rows
-from driptide.sources.catalog import preview_table, scratch_namespace, write_table
+from driptide.plans.stages import read_events
+from driptide.sources import catalog
+from driptide.sources.catalog import scratch_namespace
 from driptide.sources.exports import is_skipped, write_export_folder
 from driptide.sources.schemas import EVENT_COLUMNS
-from driptide.sources.tables import read_table
+from driptide.sources.tables import read_table, table_path
 from driptide.spec import SERIES
 from driptide.workspace import checkpoint, scratch_folder
 
 
 def fluid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rate table, and read it back."""
-    return spark.read.table(_store(derived.fluid_rates(charted_rows(spark, data_dir)), build.RATES))
+    return spark.read.table(_store(derived.fluid_rates(read_events(spark, data_dir)), build.RATES))
 
 
 def fluid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,30 +37,45 @@ def fluid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_fluid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the amount table, and take a first look at any thousand of its rows."""
-    return preview_table(spark, _store_amounts(spark, data_dir))
+    return catalog.preview_table(spark, _store_amounts(spark, data_dir))
 
 
-def first_rate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rate table, and show its first thousand rows by series and time."""
-    table = _store(derived.fluid_rates(charted_rows(spark, data_dir)), build.RATES)
-    return preview_table(spark, table, order_by=[*SERIES, "starttime", "endtime"])
+    table = _store(derived.fluid_rates(read_events(spark, data_dir)), build.RATES)
+    return catalog.preview_table(spark, table, order_by=[*SERIES, "starttime", "endtime"])
 
 
-def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the twelve intake columns into a catalog table, and read it back."""
-    return spark.read.table(_store(charted_rows(spark, data_dir), "inputevents"))
+    return spark.read.table(_store(read_events(spark, data_dir), "inputevents"))
 
 
 def build_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both derived tables, and summarise each."""
     namespace = scratch_namespace(spark)
-    build.build_derived_tables(charted_rows(spark, data_dir), namespace)
+    build.build_derived_tables(read_events(spark, data_dir), namespace)
     return build.build_summary(spark, namespace)
 
 
+def build_from_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both derived tables by plain SQL statements, and return the rows of both."""
+    source, namespace = table_path(data_dir, "inputevents"), catalog.unused_namespace()
+    for statement in script.build_statements(source, namespace, scratch_folder(spark, "namespace")):
+        spark.sql(statement)
+    return stack(
+        *(
+            spark.read.table(f"{namespace}.{table}")
+            .withColumnRenamed(total, "total")
+            .select(F.lit(table).alias("table_name"), "*")
+            for table, total in build.TOTALS.items()
+        )
+    )
+
+
 def resume_derived_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a build after its first table and start it again; report what the restart did."""
-    events, namespace = charted_rows(spark, data_dir), scratch_namespace(spark)
+    events, namespace = read_events(spark, data_dir), scratch_namespace(spark)
     build.store_rates(events, namespace)
     outcomes = build.resume_derived_build(events, namespace)
     summary = build.build_summary(spark, namespace)
@@ -91,7 +107,7 @@ def build_from_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the rate table from sound rows alone, and return the rows that were set aside."""
     namespace = scratch_namespace(spark)
-    quarantine.build_screened_rates(charted_rows(spark, data_dir), namespace)
+    quarantine.build_screened_rates(read_events(spark, data_dir), namespace)
     return spark.read.table(f"{namespace}.{quarantine.QUARANTINED_ROWS}")
 
 
@@ -106,8 +122,8 @@ def refresh_late_rows(
     was_charted = F.expr(f"storetime < TIMESTAMP_NTZ '{built_on}'")
     tables = LiveTables(spark, scratch_folder(spark, "refresh"))
     tables.build(events.where(was_charted))
-    touched = tables.refresh(events, changed=events.where(~was_charted | F.isnull("storetime")))
-    touched = touched.withColumn("rebuilt", F.lit(True))
+    tables.refresh(events.where(~was_charted | F.isnull("storetime")), "late-rows")
+    touched = tables.touched_by("late-rows").withColumn("rebuilt", F.lit(True))
     marked = lookup(tables.amounts.read(), touched, SERIES, "left", null_safe=True)
     return marked.fillna({"rebuilt": False})
 
@@ -124,7 +140,7 @@ def publish_amounts_by_month(
     spark: SparkSession, data_dir: str, republished: date = date(2024, 6, 1)
 ) -> DataFrame:
     """Publish the amounts by month, publish one month again, and summarise the folders."""
-    amounts = checkpoint(derived.fluid_amounts(charted_rows(spark, data_dir)))
+    amounts = checkpoint(derived.fluid_amounts(read_events(spark, data_dir)))
     folder = scratch_folder(spark, "published")
     publish.publish_by_month(amounts, folder)
     publish.republish_month(amounts, folder, republished)
@@ -132,10 +148,10 @@ def publish_amounts_by_month(
 
 
 def _store_amounts(spark: SparkSession, data_dir: str) -> str:
-    return _store(derived.fluid_amounts(charted_rows(spark, data_dir)), build.AMOUNTS)
+    return _store(derived.fluid_amounts(read_events(spark, data_dir)), build.AMOUNTS)
 
 
 def _store(df: DataFrame, name: str) -> str:
     table = f"{scratch_namespace(df.sparkSession)}.{name}"
-    write_table(df, table)
+    catalog.write_table(df, table)
     return table

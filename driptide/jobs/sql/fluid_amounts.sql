@@ -1 +1 @@
-SELECT * FROM $totalled_amounts
+SELECT * FROM $total_amount

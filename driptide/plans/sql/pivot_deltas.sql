@@ -8,5 +8,5 @@ SELECT subject_id, hadm_id, stay_id, charttime, rateuom,
        sum(rate) FILTER (category = 'oral_gastric_intake') AS oral_gastric_intake,
        sum(rate) FILTER (category = 'parenteral_nutrition') AS parenteral_nutrition,
        sum(rate) FILTER (category = 'supplements') AS supplements
-FROM $signed_changes
+FROM $interval_deltas
 GROUP BY ALL

@@ -1 +1 @@
-SELECT * RENAME (rate AS rate_change) FROM $net_changes
+SELECT * RENAME (rate AS rate_change) FROM $net_deltas

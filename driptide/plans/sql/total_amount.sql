@@ -1,3 +1,3 @@
 SELECT *, blood_products + bolus + colloids + crystalloids + drips + enteral_nutrition
            + oral_gastric_intake + parenteral_nutrition + supplements AS total_amount
-FROM $segment_amounts
+FROM $integrate_rates

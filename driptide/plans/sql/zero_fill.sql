@@ -1,3 +1,3 @@
 SELECT subject_id, hadm_id, stay_id, charttime, rateuom,
        coalesce(COLUMNS(* EXCLUDE (subject_id, hadm_id, stay_id, charttime, rateuom)), 0)
-FROM $accumulated_rates
+FROM $running_rates

@@ -7,95 +7,95 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driptide.operators import measures, prepare, timeline
 from driptide.plans import derived
-from driptide.sources.tables import read_events, table_path
+from driptide.sources import tables
 from driptide.spec import CATEGORIES, SERIES, STANDARD
 
 _SEGMENT = (*SERIES, "starttime", "endtime")
 
 
-def charted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve input columns, checked against their declared types."""
-    return read_events(spark, table_path(data_dir, "inputevents"))
+    return tables.read_events(spark, tables.table_path(data_dir, "inputevents"))
 
 
-def rows_in_ml(spark: SparkSession, data_dir: str) -> DataFrame:
+def keep_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose amount is in ml."""
-    return prepare.keep_unit(charted_rows(spark, data_dir), "amountuom", STANDARD.amount_unit)
+    return prepare.keep_unit(read_events(spark, data_dir), "amountuom", STANDARD.amount_unit)
 
 
-def rows_given_in_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclude_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of those, the rows with a category other than pre-admission."""
-    rows = rows_in_ml(spark, data_dir)
+    rows = keep_unit(spark, data_dir)
     return prepare.exclude_category(rows, "ordercategoryname", STANDARD.excluded_label)
 
 
-def spread_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_point_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows with each bolus spread over an hour."""
-    return derived.spread_boluses(rows_given_in_unit(spark, data_dir))
+    return derived.spread_boluses(exclude_category(spark, data_dir))
 
 
-def rated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of those, the rows that have a rate."""
-    return prepare.drop_missing_rate(spread_rows(spark, data_dir))
+    return prepare.drop_missing_rate(spread_point_doses(spark, data_dir))
 
 
-def categorised_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def recode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows with the output column that their label feeds."""
-    return derived.with_category(rated_rows(spark, data_dir))
+    return derived.with_category(drop_missing_rate(spark, data_dir))
 
 
-def signed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def interval_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rise in rate at each row's start, and a fall at its end."""
-    rows = categorised_rows(spark, data_dir)
+    rows = recode_categories(spark, data_dir)
     return timeline.interval_deltas(rows, "starttime", "endtime", "rate").select(
         *SERIES, "charttime", "rate", "rateuom", "itemid", "category", "edge"
     )
 
 
-def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those changes summed per series, instant, category and rate unit."""
     group = [*SERIES, "charttime", "category", "rateuom"]
-    return timeline.net_deltas(signed_changes(spark, data_dir), group, "rate")
+    return timeline.net_deltas(interval_deltas(spark, data_dir), group, "rate")
 
 
-def wide_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same sums with one column per category."""
-    changes, group = signed_changes(spark, data_dir), [*SERIES, "charttime", "rateuom"]
+    changes, group = interval_deltas(spark, data_dir), [*SERIES, "charttime", "rateuom"]
     return timeline.pivot_deltas(changes, group, "category", CATEGORIES, "rate")
 
 
-def bounded_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments between each series' changes."""
-    starts = wide_changes(spark, data_dir).selectExpr(*SERIES, "charttime AS starttime")
+    starts = pivot_deltas(spark, data_dir).selectExpr(*SERIES, "charttime AS starttime")
     return timeline.segment_bounds(starts, SERIES, "starttime")
 
 
-def accumulated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's rate after each change; null until the category first occurs."""
-    return timeline.running_rates(wide_changes(spark, data_dir), SERIES, "charttime", CATEGORIES)
+    return timeline.running_rates(pivot_deltas(spark, data_dir), SERIES, "charttime", CATEGORIES)
 
 
-def filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rates with 0 for a category that hasn't occurred yet."""
-    return measures.zero_fill(accumulated_rates(spark, data_dir), CATEGORIES)
+    return measures.zero_fill(running_rates(spark, data_dir), CATEGORIES)
 
 
-def totalled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rates with their sum."""
-    return measures.total_rate(filled_rates(spark, data_dir), CATEGORIES)
+    return measures.total_rate(zero_fill(spark, data_dir), CATEGORIES)
 
 
-def timed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table with each segment's length in hours."""
-    return measures.segment_hours(derived.fluid_rates(charted_rows(spark, data_dir)))
+    return measures.segment_hours(derived.fluid_rates(read_events(spark, data_dir)))
 
 
-def segment_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def integrate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ml of each category in each segment."""
-    amounts = measures.integrate_rates(timed_segments(spark, data_dir), CATEGORIES)
+    amounts = measures.integrate_rates(segment_hours(spark, data_dir), CATEGORIES)
     return amounts.select(*_SEGMENT, *CATEGORIES)
 
 
-def totalled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same amounts with their sum."""
-    return measures.total_amount(segment_amounts(spark, data_dir), CATEGORIES)
+    return measures.total_amount(integrate_rates(spark, data_dir), CATEGORIES)

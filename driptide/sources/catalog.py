@@ -26,12 +26,16 @@ class TableExistsError(RuntimeError):
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace unless it exists. Without ``location`` it lies in the warehouse."""
     place = f"LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} {place}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(namespace)} {place}")
+
+
+def unused_namespace() -> str:
+    return f"driptide_{uuid4().hex}"
 
 
 def scratch_namespace(spark: SparkSession) -> str:
     """Create a namespace with a new name in the shared folder, and return the name."""
-    namespace = f"driptide_{uuid4().hex}"
+    namespace = unused_namespace()
     create_namespace(spark, namespace, scratch_folder(spark, "namespace"))
     return namespace
 
@@ -107,10 +111,11 @@ def _edition(folder: str) -> int:
 
 def _point(spark: SparkSession, target: str, folder: str) -> None:
     if spark.catalog.tableExists(target):
-        spark.sql(f"ALTER TABLE {_identifier(target)} SET LOCATION {literal(folder)}")
+        spark.sql(f"ALTER TABLE {identifier(target)} SET LOCATION {literal(folder)}")
     else:
         spark.catalog.createTable(target, folder, "parquet")
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """A name with dots as an SQL identifier."""
     return ".".join(map(quoted, name.split(".")))

@@ -1,5 +1,7 @@
 """Looking at the plan that Spark really ran."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -7,3 +9,12 @@ def final_plan(df: DataFrame) -> str:
     """Run ``df``, and return its physical plan after all adaptive changes."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(df: DataFrame) -> float:
+    """About how many rows went through the shuffles of ``df``, which must have been collected."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)
+    assert counts
+    return sum(map(float, counts))

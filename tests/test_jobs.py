@@ -1,6 +1,7 @@
 """The storing jobs: what they leave behind, and what happens when they stop or run again."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from driptide.jobs.refresh import LiveTables
 from driptide.sources.catalog import TableExistsError, write_table
 from driptide.sources.schemas import EVENT_COLUMNS, SchemaError
 from driptide.sources.tables import read_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.failures import Crash, crash_before_writing, failing
 from tests.rows import at, frame, infusion, tuples
 
@@ -96,13 +97,46 @@ def test_refresh_rewrites_only_touched_series_and_can_be_repeated(spark, tmp_pat
     late.append(infusion(stay_id=3, amountuom="mg"))
     tables, events = LiveTables(spark, str(tmp_path)), frame(spark, early + late)
     tables.build(frame(spark, early))
-    for label in ("increment", "same-again"):
-        tables.refresh(events, frame(spark, late), label)
-        assert set(tuples(tables.amounts.written_by(label), "stay_id")) == {(4,), (None,)}
+    for _ in range(2):
+        tables.refresh(frame(spark, late), "late")
+    assert set(tuples(tables.amounts.written_by("late"), "stay_id")) == {(4,), (None,)}
     assert_same_rows(tables.rates.read(), fluid_rates(events))
     assert_same_rows(tables.amounts.read(), fluid_amounts(events))
 
 
+def test_refresh_rewrites_only_the_weeks_that_change(spark, tmp_path):
+    def on_days(first, last):
+        return infusion(first and at("08:00", first), last and at("10:00", last), 0.1)
+
+    rows, tables = [on_days(day, day) for day in range(2, 99, 14)], LiveTables(spark, str(tmp_path))
+    tables.build(frame(spark, rows))
+    # Within a week; in a new week, which ends the segment before; over five weeks; without a start.
+    for label, days, n_weeks in (("a", (87, 87), 1), ("b", (9, 9), 2), ("c", (30, 58), 3), ("d", (None, 2), 2)):
+        rows.append(on_days(*days))
+        tables.refresh(frame(spark, rows[-1:]), label)
+        assert len(set(tuples(tables.rates.written_by(label), "week"))) == n_weeks
+    assert_same_rows(tables.rates.read(), fluid_rates(frame(spark, rows)))
+    assert_same_rows(tables.amounts.read(), fluid_amounts(frame(spark, rows)))
+
+
+def test_extracts_of_any_width_build_together_but_a_bad_one_stops_everything(
+    spark, namespace, tmp_path
+):
+    events = frame(spark, [infusion()])
+    extracts = {
+        "wide": events,
+        "narrow": events.select(*reversed(EVENT_COLUMNS)).withColumn("stay_id", F.lit(100)),
+        "zoned": events.withColumn("endtime", F.to_timestamp("endtime")),
+    }
+    paths = [f"{tmp_path}/{name}" for name in extracts]
+    for path, extract in zip(paths, extracts.values()):
+        extract.write.parquet(path)
+    with pytest.raises(SchemaError, match="endtime is timestamp,"):
+        imports.build_from_extracts(spark, paths, namespace)
+    imports.build_from_extracts(spark, paths[:2], namespace)
+    assert_same_rows(spark.read.table(f"{namespace}.fluid_rates"), fluid_rates(events.union(events)))
+
+
 def test_merge_keeps_derived_tables_in_step_through_a_crash_and_old_news(
     spark, tmp_path, awkward_dir
 ):
@@ -151,6 +185,9 @@ def test_republishing_a_month_leaves_the_others_alone(spark, tmp_path):
 
     publish.republish_month(amounts(99.0, [1, 32, 61]), str(folder), february)
     assert summary() == [(january, 10), (february, 99), (march, 10), (None, None)]
+    with patch.object(publish, "_move_in", side_effect=Crash), pytest.raises(Crash):
+        publish.republish_month(amounts(50.0, [32]), str(folder), february)
+    assert summary() == [(january, 10), (february, 50), (march, 10), (None, None)]
     publish.republish_month(first_edition.where(F.lit(False)), str(folder), february)
     assert summary() == [(january, 10), (march, 10), (None, None)]
     assert other_files() == untouched
@@ -169,5 +206,12 @@ def test_command_line(spark, small_dir, tmp_path, capsys):
     assert "total_amount" in capsys.readouterr().out
     main(["run", "exclusion_funnel", small_dir, "--output", f"{tmp_path}/funnel"])
     assert "row_share" in spark.read.parquet(f"{tmp_path}/funnel").columns
+    main(["script", building[1], "from_a_script"])
+    for statement in capsys.readouterr().out.split(";")[:-1]:
+        spark.sql(statement)
+    assert_same_rows(*(spark.read.table(f"from_{way}.fluid_amounts") for way in ("a_script", "the_shell")))
+    main(["sql", "fluid_rates"])
+    stated = run_sql(capsys.readouterr().out, small_dir)
+    assert_same_rows(spark.read.table("from_the_shell.fluid_rates"), stated)
     main(["list"])
-    assert "hourly_intake" in capsys.readouterr().out
+    assert {"hourly_intake", "keep_unit"} < set(capsys.readouterr().out.split())
