@@ -29,11 +29,14 @@ from driptide.llm.words import SPANS, Words
 from driptide.operators.joins import lookup
 from driptide.workspace import settle
 
-# A place is a word's number, under a tag of the text that tells rows with the same id apart.
-_NUMBER_BITS, _TAG_BITS = 32, 16
+# A document is its id and some bits of its text's hash, which tell rows with one id apart.
+_DOC = "struct(bigint(doc_id) AS id, pmod(xxhash64(text), 65536) AS version)"
+_DOC_TYPE = "struct<id: bigint, version: bigint>"
+# In packed records, a place is a word's number with the version above it.
+_NUMBER_BITS = 32
 # Unitigs also end after this many edges of their source, which bounds the rows of the join.
 _TILE = 256
-_WALKS = "doc_id bigint, start bigint, source_id bigint, source_start bigint, n_edges bigint"
+_WALKS = f"doc {_DOC_TYPE}, start bigint, source {_DOC_TYPE}, source_start bigint, n_edges bigint"
 
 
 def remove_repeated_spans(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -48,14 +51,13 @@ def remove_repeated_spans(docs: DataFrame, width: int = 13) -> DataFrame:
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    doc_id = F.col("doc_id").cast("bigint")
-    texts = docs.select(doc_id.alias("doc_id"), "text").dropna()
+    texts = docs.dropna(subset=["doc_id", "text"]).selectExpr(f"{_DOC} AS doc", "text")
     walks = settle(_shared_walks(texts, width))
     copies = _walks_as_unitigs(walks, settle(_read_at_source(_unitigs(walks), texts, width)))
 
     name = unused_name(docs, "copies")
     return add_columns(
-        attach(docs, doc_id, settle(copies.toDF("key", name))),
+        attach(docs, F.expr(_DOC), settle(copies.toDF("key", name))),
         ["text", name],
         partial(_cut_verified, width=width),
         f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}",
@@ -67,29 +69,30 @@ def _shared_walks(texts: DataFrame, width: int) -> DataFrame:
     """The longest stretches of repeated edges that follow one source within one of its tiles."""
     n_buckets = packed.bucket_count(texts)
     deal = partial(_deal_edges, width=width, n_buckets=n_buckets)
-    edges = map_portions(texts, deal, packed.PACKS, packed.BLOCK_BYTES)
+    # A retried task must cut the same blocks, in whatever order its rows arrive.
+    edges = map_portions(texts.sortWithinPartitions("doc"), deal, packed.PACKS, packed.BLOCK_BYTES)
     repeated = packed.gather(edges, partial(_name_repeated, n_buckets=n_buckets), packed.PACKS)
     return packed.gather(repeated, _chain_edges, _WALKS)
 
 
 def _unitigs(walks: DataFrame) -> DataFrame:
     """The edges ``start`` to ``end`` of a source that lie between two branches and are walked."""
-    along = Window.partitionBy("source_id").orderBy("start")
+    along = Window.partitionBy("source").orderBy("start")
     return (
         walks.selectExpr(
-            "source_id", "stack(2, source_start, 1, source_start + n_edges, -1) AS (start, joining)"
+            "source", "stack(2, source_start, 1, source_start + n_edges, -1) AS (start, joining)"
         )
-        .groupBy("source_id", "start")
+        .groupBy("source", "start")
         .agg(F.sum("joining").alias("joining"))
         .withColumns({"end": F.lead("start").over(along), "n_walks": F.sum("joining").over(along)})
         .where("n_walks > 0")
-        .select("source_id", "start", "end")
+        .select("source", "start", "end")
     )
 
 
 def _read_at_source(unitigs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Per source and tile, its ``unitigs`` with the digests of their words."""
-    wanted = unitigs.groupBy(F.col("source_id").alias("doc_id")).agg(
+    wanted = unitigs.groupBy(F.col("source").alias("doc")).agg(
         F.collect_list(F.struct("start", "end")).alias("unitigs")
     )
 
@@ -98,10 +101,11 @@ def _read_at_source(unitigs: DataFrame, texts: DataFrame, width: int) -> DataFra
         rows, found, starts, ends = _locate(words, paths, width)
         yield ids.take(rows), *found.flatten(), _digests(words, starts, ends)
 
-    sources = lookup(texts, settle(wanted), "doc_id")
+    sources = lookup(texts, settle(wanted), "doc")
+    schema = f"source {_DOC_TYPE}, start bigint, end bigint, digest string"
     return (
-        map_portions(sources, digest, "source_id bigint, start bigint, end bigint, digest string")
-        .groupBy("source_id", F.expr(f"start DIV {_TILE} AS tile"))
+        map_portions(sources, digest, schema)
+        .groupBy("source", F.expr(f"start DIV {_TILE} AS tile"))
         .agg(F.collect_set(F.struct("start", "end", "digest")).alias("unitigs"))
     )
 
@@ -115,20 +119,23 @@ def _walks_as_unitigs(walks: DataFrame, tiles: DataFrame) -> DataFrame:
             u.end - source_start + start AS end,
             u.digest AS digest))"""
     tiled = walks.withColumn("tile", F.expr(f"source_start DIV {_TILE}"))
-    joined = lookup(tiled, tiles, ["source_id", "tile"])
-    return joined.groupBy("doc_id").agg(F.flatten(F.collect_list(F.expr(crossed))))
+    joined = lookup(tiled, tiles, ["source", "tile"])
+    return joined.groupBy("doc").agg(F.flatten(F.collect_list(F.expr(crossed))))
 
 
-def _deal_edges(ids: pa.Array, texts: pa.Array, width: int, n_buckets: int) -> Iterator[Columns]:
+def _deal_edges(keys: pa.Array, texts: pa.Array, width: int, n_buckets: int) -> Iterator[Columns]:
     """Send each edge to its bucket from the block's earliest document only.
 
     The block's later occurrences go, with a copy of that earliest one, to a bucket chosen by the
     block. So a passage that is everywhere still spreads over all buckets.
     """
-    words = Words(texts)
+    ids, versions = (field.to_numpy() for field in keys.flatten())
+    distinct = arrays.runs(ids, texts.dictionary_encode().indices.to_numpy())[:-1]
+    words = Words(texts.take(distinct))
     starts = words.window_starts(width)
     rows = words.owners[starts]
-    docs, places = ids.to_numpy()[rows], starts + _place_shifts(words)[rows]
+    shifts = (versions[distinct] << _NUMBER_BITS) - words.offsets[:-1]
+    docs, places = ids[distinct][rows], starts + shifts[rows]
     # The bucket is a second fingerprint, so these 56 bits only tell one bucket's edges apart.
     edges = words.window_hashes(starts, width) >> np.uint64(8)
     homes = words.window_hashes(starts, width, variant=1)
@@ -160,7 +167,12 @@ def _chain_edges(*edges: np.ndarray) -> Columns:
     steps = np.arange(len(docs))
     bounds = arrays.runs(docs, sources, places - steps, origins - steps, origins // _TILE)
     heads = bounds[:-1]
-    return docs[heads], places[heads], sources[heads], origins[heads], np.diff(bounds)
+
+    def coordinates(ids: np.ndarray, packed_places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        versions, numbers = np.divmod(packed_places[heads], 1 << _NUMBER_BITS)
+        return pa.StructArray.from_arrays([ids[heads], versions], ["id", "version"]), numbers
+
+    return *coordinates(docs, places), *coordinates(sources, origins), np.diff(bounds)
 
 
 def _earliest(edges: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -173,22 +185,14 @@ def _earliest(edges: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.nda
     return earliest
 
 
-def _place_shifts(words: Words) -> np.ndarray:
-    """Per text, what turns the index of one of its words into a place."""
-    ordered = arrays.mix(words.hashes + arrays.ranges(0, words.counts).view(np.uint64))
-    tags = arrays.row_sums(ordered, words.offsets, np.uint64) >> np.uint64(64 - _TAG_BITS)
-    return (tags.astype(np.int64) << _NUMBER_BITS) - words.offsets[:-1]
-
-
 def _locate(
     words: Words, paths: pa.ListArray, width: int
 ) -> tuple[np.ndarray, pa.StructArray, np.ndarray, np.ndarray]:
     """The row, the path and the span of words, for each path that lies within its row's text."""
     rows, flat = pc.list_parent_indices(paths).to_numpy(), paths.flatten()
-    shifts = _place_shifts(words)[rows]
-    starts = flat.field("start").to_numpy() - shifts
-    ends = flat.field("end").to_numpy() - shifts + width - 1
-    inside = (starts >= words.offsets[rows]) & (ends <= words.offsets[rows + 1])
+    starts = words.offsets[rows] + flat.field("start").to_numpy()
+    ends = words.offsets[rows] + flat.field("end").to_numpy() + width - 1
+    inside = ends <= words.offsets[rows + 1]
     return rows[inside], flat.filter(inside), starts[inside], ends[inside]
 
 

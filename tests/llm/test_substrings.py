@@ -67,7 +67,7 @@ def test_a_branching_graph_with_odd_rows_equals_brute_force(spark, configured, m
 
 
 def test_unitigs_end_wherever_a_walk_joins_or_leaves(spark):
-    schema = "source_id bigint, source_start bigint, n_edges bigint"
+    schema = "source bigint, source_start bigint, n_edges bigint"
     walks = from_rows(spark, [(1, 0, 10), (1, 0, 10), (1, 4, 10), (1, 20, 1)], schema)
     assert sorted(_unitigs(walks).collect()) == [(1, 0, 4), (1, 4, 10), (1, 10, 14), (1, 20, 21)]
 
