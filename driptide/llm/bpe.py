@@ -57,7 +57,9 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     A null list decodes to the empty text. Null and unknown ids are skipped.
     """
     decoder = shared_decoder(encoded.sparkSession, tokenizer)
-    return add_columns(encoded, ["token_ids"], lambda ids: [decoder().decode(ids)], "decoded string")
+    return add_columns(
+        encoded, ["token_ids"], lambda ids: [decoder().decode(ids)], "decoded string"
+    )
 
 
 def shared_decoder(spark: SparkSession, tokenizer: str) -> Callable[[], "Decoder"]:
@@ -163,10 +165,11 @@ class Decoder:
         if self._gives_bytes and settings["decoder"]["type"] != "ByteLevel":
             raise ValueError("only byte-level decoders are supported")
         to_bytes = {ord(character): byte for byte, character in enumerate(printable_bytes())}
-        texts = {
-            number: name.translate(to_bytes).encode("latin-1") if self._gives_bytes else name.encode()
-            for name, number in settings["model"]["vocab"].items()
-        }
+
+        def spell(name: str) -> bytes:
+            return name.translate(to_bytes).encode("latin1") if self._gives_bytes else name.encode()
+
+        texts = {number: spell(name) for name, number in settings["model"]["vocab"].items()}
         texts |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._table = pa.array(map(texts.get, range(max(texts) + 1)), pa.binary())
 
@@ -179,7 +182,7 @@ class Decoder:
         separator = b"" if self._gives_bytes else b" "
         joined = pc.binary_join(arrays.as_lists(offsets, tokens.drop_null()), separator)
         if self._gives_bytes:
-            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], "string")
+            joined = pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
         return joined.cast(pa.string())
 
 

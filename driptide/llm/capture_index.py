@@ -73,11 +73,9 @@ def merge_runs(runs: DataFrame, lines_per_part: int = 250_000) -> DataFrame:
         map_portions(runs.select("lines"), cut, "part int, lines array<string>")
         .groupBy("part")
         .applyInArrow(merge, _MERGED)
-        .selectExpr("*", "split(line, ' ', 3) AS fields")
-        .selectExpr("*", f"from_json(fields[2], '{_DETAILS}') AS details")
-        .selectExpr(
-            "part", "position", "line", "fields[0] AS url_key", "fields[1] AS timestamp", "details.*"
-        )
+        .selectExpr("*", "split(line, ' ', 3) AS words")
+        .selectExpr("*", f"from_json(words[2], '{_DETAILS}') AS details")
+        .selectExpr(*fields.names, "words[0] AS url_key", "words[1] AS timestamp", "details.*")
     )
 
 

@@ -28,7 +28,8 @@ Turn = tuple[str, str]
 _TREES = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
-        start: int, end: int, ancestors: array<struct<start: int, end: int>>, n_conversations: int>>,
+        start: int, end: int, ancestors: array<struct<start: int, end: int>>,
+        n_conversations: int>>,
     conversations array<struct<conv_id: bigint, last_node: int>>"""
 _READ_BACK = """
     conv_id bigint, formatted string, turns array<struct<role: string, text: string>>,
@@ -85,8 +86,8 @@ def prefix_trees(
     """One row per tree, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``token_ids``, ``position_ids`` and ``loss_mask`` run in parallel. Each of the ``nodes`` is a
-    turn: its tokens from ``start`` to ``end``, the intervals of its ``ancestors``, and the number of
-    conversations that have it, which is its weight in the loss. ``conversations`` names the last
+    turn: its tokens from ``start`` to ``end``, the intervals of its ``ancestors``, and the number
+    of conversations that have it, which is its weight in the loss. ``conversations`` names the last
     node of each. The tokenizer must be byte-level; the markers get the three ids after its own.
 
     A conversation that would take a tree past either limit starts another. It is never cut, even if

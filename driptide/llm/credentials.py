@@ -210,7 +210,8 @@ def _excerpts(text: Column, spans: Column) -> Column:
 
     def cut(wide: Column, span: Column) -> Column:
         size = F.coalesce(4 * (span[1] - span[0]), F.length(wide))
-        return F.decode(F.concat(byte_order_mark, F.substring(wide, 4 * span[0] + 1, size)), "UTF-32")
+        excerpt = F.substring(wide, 4 * span[0] + 1, size)
+        return F.decode(F.concat(byte_order_mark, excerpt), "UTF-32")
 
     encoded_once = F.array(F.encode(F.make_valid_utf8(text), "UTF-32"))
     return F.transform(encoded_once, lambda wide: F.transform(spans, lambda s: cut(wide, s)))[0]

@@ -198,7 +198,8 @@ class _PrefixIndex:
     def _prefixes(self, some: slice, frequency: np.ndarray) -> np.ndarray:
         """The window and the place in it, for one more rare shingle than each window may lack."""
         sizes = self._sizes[some]
-        windows, places = np.repeat(np.arange(some.start, some.stop), sizes), arrays.ranges(0, sizes)
+        windows = np.repeat(np.arange(some.start, some.stop), sizes)
+        places = arrays.ranges(0, sizes)
         counts = frequency[self._shingles.at[self._starts[windows] + places]]
         by_rarity = np.lexsort((counts, windows))
         prefix = by_rarity[places <= self._sizes[windows] - self._needed[windows]]

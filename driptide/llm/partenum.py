@@ -61,7 +61,8 @@ class PartEnum:
         partitions = arrays.offsets_of(n_partitions)
 
         n_cells = np.repeat(n_partitions * self.cells, sizes).astype(np.uint64)
-        cell = (elements % n_cells).astype(np.int64) + np.repeat(partitions[:-1], sizes) * self.cells
+        first_cells = np.repeat(partitions[:-1] * self.cells, sizes)
+        cell = first_cells + (elements % n_cells).astype(np.int64)
         contents = np.zeros(partitions[-1] * self.cells, np.uint64)
         np.add.at(contents, cell, arrays.mix(elements))
         contents = contents.reshape(-1, self.cells)

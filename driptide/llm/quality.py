@@ -91,7 +91,7 @@ def learn_rules(
 def judge(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     """Add ``base_failed``, the first learned ``rule`` that rejects a document, and ``kept``.
 
-    The fixed rules fail a document that is too short, as null and empty ones are, or too repetitive.
+    The fixed rules fail a text that is too short, as null and empty ones are, or too repetitive.
     """
     is_short = f"n_words < {MIN_WORDS}"
     is_repetitive = f"100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"

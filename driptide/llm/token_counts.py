@@ -97,7 +97,7 @@ class TokenCounter:
         return kinds
 
     def _classify(self, points: np.ndarray) -> np.ndarray:
-        """Unicode versions differ in their letters, so the library is asked about new characters."""
+        """Unicode versions differ in their letters, so the library classifies each character."""
         kinds = self._classes.take(points)
         new = np.unique(points[kinds == _UNCLASSIFIED])
         if not len(new):

@@ -185,7 +185,8 @@ class Counter:
         byte = key & 0xFF
         if byte == PAD:
             return self._BIAS
-        numbers = iter(array("i", self._states[0 if key & BEGINS_WORD else key >> self._SYMBOL_BITS]))
+        state = 0 if key & BEGINS_WORD else key >> self._SYMBOL_BITS
+        numbers = iter(array("i", self._states[state]))
         still_open, last, count = [], NO_TOKEN, 0
         for node, before, surplus in zip(numbers, numbers, numbers):
             if child := self._children.get(node << 8 | byte):

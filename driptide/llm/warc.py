@@ -152,11 +152,13 @@ def _format_record(digest: str, payload: bytes, original: dict | None, **page) -
             "Refers-To-Page-ID": original["page_id"],
         }
     headers |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    head = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
-    return _BLANK_LINE.join(["\r\n".join(head).encode(), block, b""])
+    lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
+    return _BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
 
 
-def _record_id(digest: str, page_id: int | None, url: str | None, captured_at: datetime | None) -> str:
+def _record_id(
+    digest: str, page_id: int | None, url: str | None, captured_at: datetime | None
+) -> str:
     """An id that a revisit can work out without seeing the record."""
     return f"<{uuid5(NAMESPACE_URL, f'{page_id} {digest} {captured_at} {url}').urn}>"
 

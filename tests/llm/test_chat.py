@@ -57,7 +57,7 @@ def test_shared_turns_are_emitted_once_with_the_positions_of_each_conversation(s
 
 def test_a_hot_opening_is_split_into_trees_that_still_hold_every_conversation(spark):
     rng = random.Random(1)
-    rows = [r for n in range(400) for r in dialogue(n, "hi", *rng.choices("ab", k=rng.randrange(7)))]
+    rows = [row for n in range(400) for row in dialogue(n, "hi", *rng.choices("ab", k=n % 7))]
     trees = stage(
         prefix_trees(table(spark, rows), BYTE_TOKENIZER, max_tokens=100, max_conversations=30)
     )

@@ -14,8 +14,12 @@ ACCESS, OPAQUE, HEX = "AKIA" + "TEST1234" * 2, "Fake0" * 8, "0123456789abcdef" *
 
 
 def strong_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    kinds = [
+        ("assign", f"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, least in kinds
@@ -108,4 +112,5 @@ def test_the_report_equals_brute_force(spark, medium_dir):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest()))
     assert any(row[1] for row in expected)
-    assert unordered(queries.credential_scan(spark, medium_dir).drop("spans")) == unordered(expected)
+    report = queries.credential_scan(spark, medium_dir)
+    assert unordered(report.drop("spans")) == unordered(expected)

@@ -68,7 +68,8 @@ def test_odd_rows_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
     items += [(None, prose(1, 12)), (70, "w0 " * 40), items[5], *enumerate(ODD_TEXTS, 80)]
     rows = [(n, prose(-n - 99, n, vocabulary=3)) for n in range(120)] + [*enumerate(ODD_TEXTS)]
     rows += [(None, prose(1, 11))] * 2 + [(7, "w0 " * 20_000), (8, prose(2, 60_000) + " w1 w1")]
-    result = mark_contamination(documents(spark, rows), benchmark(spark, items), Matching(), block_bytes)
+    tables = documents(spark, rows), benchmark(spark, items)
+    result = mark_contamination(*tables, block_bytes=block_bytes)
     assert unordered(result.drop("text", "hit_spans")) == unordered(brute_force(rows, items))
 
 

@@ -25,7 +25,8 @@ def data_folder(spark, folder, rows, labels, items):
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
-    clean = [(n, prose(n, 200)) for n in range(30)] + [(None, prose(50, 60)), (0, prose(51, 50_000))]
+    clean = [(n, prose(n, 200)) for n in range(30)]
+    clean += [(None, prose(50, 60)), (0, prose(51, 50_000))]
     junk = [(n, prose(n, 200).replace(" ", "$$ ")) for n in range(100, 130)]
     copies = [clean[1], (200, clean[2][1]), (201, edited(clean[3][1], 1, 2)), (None, clean[4][1])]
     leak = (300, f"{prose(60, 80)} {prose(61, 12).upper()}.")

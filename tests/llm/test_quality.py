@@ -40,9 +40,11 @@ def test_statistics_of_odd_rows_equal_brute_force(spark):
     texts = [*ODD_TEXTS, "a\n\na\n \n \na \na\r\na", prose(1, 49), prose(1, 50), half, half[7:]]
     texts += [prose(n, n, vocabulary=5).replace("w0 ", "\n") for n in range(80)]
     rows = [*enumerate(texts), (None, half), (None, half), (1, prose(3, 200_000, 150))]
-    docs = documents(spark, rows).withColumns({n: F.lit("old") for n in ("n_words", "kept", "rule")})
+    clashing = {name: F.lit("old") for name in ("n_words", "kept", "rule")}
+    docs = documents(spark, rows).withColumns(clashing)
     result = quality.judge(quality.text_statistics(docs), DecisionList())
-    assert unordered(result.select(*BASE, "base_failed")) == unordered(brute_force(*r) for r in rows)
+    expected = [brute_force(*row) for row in rows]
+    assert unordered(result.select(*BASE, "base_failed")) == unordered(expected)
 
 
 def test_planted_rules_are_recovered_from_noisy_labels():
@@ -72,7 +74,9 @@ def test_learned_rules_beat_the_fixed_ones_on_held_out_labels(spark, large_dir):
     accuracy, baseline, good_kept = (
         held_out.where("NOT base_failed")
         .selectExpr(
-            "avg(int(kept = (quality = 1)))", "avg(quality)", "avg(if(quality = 1, int(kept), NULL))"
+            "avg(int(kept = (quality = 1)))",
+            "avg(quality)",
+            "avg(if(quality = 1, int(kept), NULL))",
         )
         .first()
     )

@@ -10,8 +10,8 @@ from tests.llm.texts import ODD_TEXTS, documents, stored, unordered
 
 
 def moves(spark, before, after, n_keys=40_000):
-    key = F.col("id")
-    return Counter(spark.range(n_keys).select(shard_of(key, before), shard_of(key, after)).collect())
+    shards = [shard_of(F.col("id"), layout) for layout in (before, after)]
+    return Counter(spark.range(n_keys).select(*shards).collect())
 
 
 def assert_gapless(rows):

@@ -40,7 +40,7 @@ def expected_text(name, ids):
 
 
 def hard_texts():
-    """The odd texts, long random words, and characters from all over Unicode in several contexts."""
+    """The odd texts, long random words, and characters from all over Unicode, in context."""
     rng = random.Random(1)
     points = [*range(0x400), *range(0x400, 0xD800, 11), *range(0xE000, 0x34000, 37)]
     return [
@@ -112,7 +112,8 @@ def test_odd_rows_make_the_round_trip_with_their_other_columns(spark):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    rows = from_rows(spark, [(None,), ([],), ([320, None, -4, 10**6, 321],)], "token_ids array<int>")
+    lists = [(None,), ([],), ([320, None, -4, 10**6, 321],)]
+    rows = from_rows(spark, lists, "token_ids array<int>")
     decoded = bpe.decode(rows, WORD_TOKENIZER).select("decoded")
     assert unordered(decoded) == [("",), ("",), ("a</w> b</w>",)]
 

@@ -26,8 +26,9 @@ def pages(spark, rows):
 def brute_force(rows):
     for page_id, _, html, *_ in rows:
         payload = (html or "").encode()
-        largest = max((row[0] for row in rows if row[2] == html and row[0] is not None), default=None)
-        kind = ("revisit", largest) if len(payload) >= 1000 and largest != page_id else ("response", None)
+        ids = [row[0] for row in rows if row[2] == html and row[0] is not None]
+        revisits = len(payload) >= 1000 and ids and max(ids) != page_id
+        kind = ("revisit", max(ids)) if revisits else ("response", None)
         yield page_id, len(payload), sha1(payload).hexdigest(), *kind
 
 
@@ -55,7 +56,7 @@ def test_the_loser_tree_sorts(runs):
 
 
 def test_one_url_with_most_captures_spreads_over_ordered_parts(spark):
-    urls = ["http://hot.example.org/" if n % 4 else f"http://h{n}.example.org/" for n in range(3000)]
+    urls = [f"http://{'hot' if n % 4 else n}.example.org/" for n in range(3000)]
     lines = [index_line(url, f"{n * 7919 % 3001:014d}", page_id=n) for n, url in enumerate(urls)]
     runs = from_rows(spark, [(sorted(lines[n::7]),) for n in range(7)], "lines array<string>")
     merged = sorted(merge_runs(runs, lines_per_part=300).collect())
@@ -86,7 +87,8 @@ def test_odd_pages_make_the_round_trip(spark, configured, tmp_path):
 
     paths = list((tmp_path / "an archive" / "archives").glob("*.warc.gz"))
     contents = b"".join(gzip.decompress(path.read_bytes()) for path in paths)
-    ids, referred = (re.findall(rb"WARC-%s: (\S+)" % n, contents) for n in (b"Record-ID", b"Refers-To"))
+    ids = re.findall(rb"WARC-Record-ID: (\S+)", contents)
+    referred = re.findall(rb"WARC-Refers-To: (\S+)", contents)
     assert len(paths) > 3 and len(ids) == len(rows) and set(referred) < set(ids)
     with pytest.raises(FileExistsError):
         warc.write_archives(given_pages, folder)

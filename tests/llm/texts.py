@@ -17,7 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "a",
     "It's  we'll 'LL  'd'd''s !'s \n're\t'v 've'",
-    "x\x00y \x00 \x1c\x1d\x1e\x1f \x85 \xa0 \xa0z \N{EM SPACE}\N{ZERO WIDTH SPACE}q\N{LINE SEPARATOR}",
+    "x\x00y \x00 \x1c\x1d\x1e\x1f \x85 \xa0 \xa0z",
+    " \N{EM SPACE}\N{ZERO WIDTH SPACE}q\N{LINE SEPARATOR}",
     "\N{ZERO WIDTH NO-BREAK SPACE}ΟΔΟΣ Σ İstanbul Straße ǅ e\N{COMBINING ACUTE ACCENT} Å ½ ٣ Ⅷ",
     "日本語のテキスト 😀👩‍👩‍👧 한국어 1234567890 3.14",
     "<|endoftext|>a <|startoftext|> b<|endoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext| ",
