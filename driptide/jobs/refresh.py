@@ -121,7 +121,8 @@ class LiveTables:
 
     def _changed_weeks(self, touched: DataFrame) -> DataFrame:
         """The new rows of the ``touched`` weeks, and of those whose context they alter."""
-        own, context = ["first_time", *self.spec.categories], ["next_time", *self._openings.values()]
+        own = ["first_time", *self.spec.categories]
+        context = ["next_time", *self._openings.values()]
         stored = matching(self._weeks.read(touching=touched), touched, self.spec.keys)
         fresh = self._week_sums(stack(self._instants_in(touched), touched))
         weeks = (

@@ -39,8 +39,9 @@ def _rates(source: str, spec: IntakeSpec) -> str:
         f"\n             WHEN {literal(label)} THEN {literal(category)}"
         for label, category in spec.category_by_label.items()
     )
-    default = literal(spec.default_category)
-    category = f"CASE ordercategoryname{labels}\n             ELSE {default} END" if labels else default
+    category = literal(spec.default_category)
+    if labels:
+        category = f"CASE ordercategoryname{labels}\n             ELSE {category} END"
     return f"""\
 WITH administrations AS (
     SELECT {widened},

@@ -33,7 +33,8 @@ def frequent_sets(
     ``baskets`` has an array ``items`` of distinct bigints, and is read twice.
     """
     n_blocks = baskets.count() // baskets_per_task + 1
-    dealt = stage(baskets.select("items", (F.monotonically_increasing_id() % n_blocks).alias("block")))
+    block = F.monotonically_increasing_id() % n_blocks
+    dealt = stage(baskets.select("items", block.alias("block")))
     schema = "block bigint, item bigint, freq bigint, bits binary"
     vectors = stage(dealt.groupBy("block").applyInArrow(_bit_vectors, schema))
 

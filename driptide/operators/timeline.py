@@ -17,7 +17,7 @@ from driptide.operators.scan import next_position, running_sum, scan
 
 # What a running sum can leave behind once the values that went into it have been taken out again.
 _RESIDUE = 1e-9
-# Multiples of this add up exactly until about 1e22, and what is left of a value is too small to harm.
+# Multiples of this add up exactly until about 1e22, and the rest of a value is too small to harm.
 _COARSE_UNIT = 2.0**20
 
 
@@ -159,4 +159,5 @@ def _net_changes(
 def _closed_segments(segments: DataFrame, measures: Sequence[str], end: str) -> DataFrame:
     """Drop each key's open last row, and make a measure exactly 0 where nothing adds to it."""
     settled = f"if(n_running > 0 AND abs({{0}}) > {_RESIDUE}, {{0}}, 0)"
-    return replace_each(join_magnitudes(segments.where(F.isnotnull(end)), measures), settled, measures)
+    closed = join_magnitudes(segments.where(F.isnotnull(end)), measures)
+    return replace_each(closed, settled, measures)

@@ -86,9 +86,9 @@ def low_urine_episodes(
     """Oliguria, the usual trigger for more fluid: unbroken runs of too little urine for the weight.
 
     A measurement covers the time since the one before. If that is over ``longest_collection``
-    minutes, nobody was measuring, and the time counts as unknown instead of as low. So does the time
-    of a measurement with a missing or negative volume, or in a unit that isn't ml or litres. Stays
-    without a plausible weight are left out.
+    minutes, nobody was measuring, and the time counts as unknown instead of as low. So does the
+    time of a measurement with a missing or negative volume, or in a unit that isn't ml or litres.
+    Stays without a plausible weight are left out.
     """
     ml = F.col("volume") * ml_per_unit("volumeuom")
     charted = output_events.where("stay_id IS NOT NULL AND charttime IS NOT NULL").select(

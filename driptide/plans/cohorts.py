@@ -43,8 +43,8 @@ def hourly_stay_panel(
     It has the hour's intake and output, the balance so far, the unit at the hour's start, whether a
     vasopressor ran in it, and the latest readings of the ``reading_lifetime`` before its end.
 
-    Each source is first reduced to the hours in which it has news. They meet in one aggregation, and
-    a window that the calendar bounds carries the news forward. Nothing is range-joined.
+    Each source is first reduced to the hours in which it has news. They meet in one aggregation,
+    and a window that the calendar bounds carries the news forward. Nothing is range-joined.
     """
     stays = arrivals(stays).select(
         "stay_id", "arrival", (to_minute("outtime") - F.col("arrival")).alias("length")
@@ -74,7 +74,9 @@ def hourly_stay_panel(
         given.select("stay_id", "hour", "end_min", volume().alias("intake_ml")),
         lost.select("stay_id", hour.alias("hour"), F.col("volume").alias("output_ml")),
         pressors.selectExpr("stay_id", "hour", "true AS on_vasopressor"),
-        since_arrival(measured).select("stay_id", F.greatest(hour, F.lit(0)).alias("hour"), *by_kind),
+        since_arrival(measured).select(
+            "stay_id", F.greatest(hour, F.lit(0)).alias("hour"), *by_kind
+        ),
         since_arrival(moves).selectExpr(
             "stay_id",
             f"greatest(ceil((minute - arrival) / {HOUR}), 0) AS hour",
@@ -109,7 +111,8 @@ def _hour_by_hour(news: DataFrame, reading_lifetime: int) -> DataFrame:
                 "end_min": F.max("end_min").over(whole),
             }
         )
-        .withColumn("until", F.expr(f"least(next_hour, ceil(coalesce(length, end_min, 0) / {HOUR}))"))
+        .withColumn("n_hours", F.expr(f"ceil(coalesce(length, end_min, 0) / {HOUR})"))
+        .withColumn("until", F.least("next_hour", "n_hours"))
         .where("hour < until")
         .withColumn("quiet", F.expr("explode(sequence(0L, until - hour - 1))"))
         .select(

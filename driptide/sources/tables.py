@@ -67,7 +67,7 @@ def stream_table(
 def stream_files(
     spark: SparkSession, path: str, columns: Columns, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive under a path or pattern, which are known to have ``columns``."""
+    """The Parquet files that arrive under a path or pattern, known to have ``columns``."""
     reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).select(*columns)
 
@@ -80,7 +80,7 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFr
 
 
 def _checked_columns(stored: DataFrame, table: str) -> Columns:
-    """A missing optional column is left out, so a query that needs it fails instead of seeing null."""
+    """A missing optional column is left out, so a query that needs it fails and sees no nulls."""
     absent = OPTIONAL_COLUMNS.get(table, set()) - set(stored.columns)
     columns = {name: kind for name, kind in TABLES[table].items() if name not in absent}
     require_columns(stored, columns)

@@ -30,8 +30,8 @@ def replay(
     """Feed whole ``tables`` to a job in several batches, and return its result.
 
     ``make_job`` is given one stream per table and a new ``folder``. Whatever its size and layout,
-    a table is cut into ``deliveries`` in the order it was charted. The job runs as a scheduler would
-    run it: it is started for each delivery, resumes from its checkpoint, and stops when drained.
+    a table is cut into ``deliveries`` in the order it was charted. The job runs as a scheduler
+    would run it: it starts for each delivery, resumes from its checkpoint, and stops when drained.
     """
     folder, streams = scratch_folder(spark, "replay"), []
     for name in tables:

@@ -14,7 +14,7 @@ from tests.rows import CRYSTALLOIDS, at, bolus, infusion, tuples, write_tables
 
 URINE, PRESSURE, LACTATE, PRESSOR = 40, 50, 60, 70
 ITEMS = [
-    {"itemid": 1, "item_label": "Saline", "ingredients": [{"ingredient": "salt", "per_ml": 0.5}] * 2},
+    {"itemid": 1, "ingredients": [{"ingredient": "salt", "per_ml": 0.5}] * 2},
     {"itemid": URINE, "item_group": "Urine"},
     {"itemid": PRESSURE, "item_group": "Mean pressure"},
     {"itemid": LACTATE, "item_group": "Lactate"},
@@ -35,7 +35,8 @@ def case(columns, expected, inputevents=(), **tables) -> Case:
 
 def stay(stay_id=100, intime="08:00", outtime=None, weight_kg=80.0, **others) -> dict:
     times = {"intime": at(intime), "outtime": at(outtime) if isinstance(outtime, str) else outtime}
-    return {"subject_id": 1, "hadm_id": 10, "stay_id": stay_id, "weight_kg": weight_kg} | times | others
+    ids = {"subject_id": 1, "hadm_id": 10, "stay_id": stay_id}
+    return {**ids, **times, "weight_kg": weight_kg, **others}
 
 
 def output(time, volume, unit="ml", stay_id=100) -> dict:
@@ -73,8 +74,14 @@ PRESSURES = [
     for time, value in taken.items()
 ]
 RESPONSES = [(1, 50, 90, True), (2, None, 62, None), (3, 50, 55, True), (4, None, None, None)]
-HUGE_RATE = [infusion("08:00", "09:00", 1e12), infusion("08:30", "10:00", 0.1), infusion("11:00", "12:00", 5.0)]
-AFTER_HUGE_RATE = [(at("08:00"), 1e12), (at("08:30"), 1e12 + 0.1), (at("09:00"), 0.1), (at("10:00"), 0), (at("11:00"), 5)]
+HUGE_RATE = [
+    infusion("08:00", "09:00", 1e12),
+    infusion("08:30", "10:00", 0.1),
+    infusion("11:00", "12:00", 5.0),
+]
+AFTER_HUGE_RATE = list(
+    zip(map(at, ["08:00", "08:30", "09:00", "10:00", "11:00"]), [1e12, 1e12 + 0.1, 0.1, 0, 5])
+)
 
 CASES = {
     "low_urine_episodes": case(
@@ -98,7 +105,11 @@ CASES = {
     },
     "compact_rate_segments": case(
         "starttime endtime drips",
-        [(at("07:00"), at("08:00"), 0), (at("08:00"), at("10:00"), 10), (at("10:00"), at("12:00"), 0)],
+        [
+            (at("07:00"), at("08:00"), 0),
+            (at("08:00"), at("10:00"), 10),
+            (at("10:00"), at("12:00"), 0),
+        ],
         [infusion("07:00", "12:00", 0.0), infusion(), infusion("09:00", "10:00")],
     ),
     "compact_rate_segments, huge rate": case("starttime drips", AFTER_HUGE_RATE, HUGE_RATE),
@@ -115,7 +126,10 @@ CASES = {
     "drug_rate_timeline": case(
         "starttime endtime rate n_running",
         [(at("08:00"), at("08:00:30"), 20, 2), (at("09:00"), at("10:00"), 10, 1)],
-        [infusion(*times, amountuom="mg") for times in [("08:00", "08:00:30")] * 2 + [("09:00", "10:00")]],
+        [
+            infusion(*times, amountuom="mg")
+            for times in [("08:00", "08:00:30")] * 2 + [("09:00", "10:00")]
+        ],
     ),
     "care_unit_rate_timeline": case(
         "careunit total_rate n_doses n_stays",
@@ -154,7 +168,10 @@ CASES = {
     "time_to_resuscitation_volume": case(
         "stay_id minutes_to_target",
         [(1, None), (100, 120)],
-        [infusion("07:00", "10:00", 1200.0, ordercategoryname=CRYSTALLOIDS), infusion(rate=9e3, stay_id=1)],
+        [
+            infusion("07:00", "10:00", 1200.0, ordercategoryname=CRYSTALLOIDS),
+            infusion(rate=9000.0, stay_id=1),
+        ],
         icustays=[stay(1), stay()],
     ),
     "stay_intake_totals": case(
@@ -231,7 +248,10 @@ CASES = {
         "lactate ml_6h ml_24h previous_lactate ml_since_previous",
         [(2, 0, 0, None, None), (4, 5, 10, 2, 10)],
         [infusion()],
-        chartevents=list(map(reading, ["08:00", "08:00:59", "14:30"], [1.0, 3.0, 4.0], [LACTATE] * 3)),
+        chartevents=[
+            reading(time, value, LACTATE)
+            for time, value in {"08:00": 1.0, "08:00:59": 3.0, "14:30": 4.0}.items()
+        ],
     ),
     "intake_by_care_unit": case(
         "careunit total_ml",
@@ -242,7 +262,10 @@ CASES = {
     "intake_around_vasopressor_start": case(
         "hour_offset median_ml",
         [(hour, 2.5 if hour in (-1, 0) else 0) for hour in range(-12, 24)],
-        [infusion(), *(infusion("08:30", itemid=PRESSOR, amountuom="mg", stay_id=n) for n in (1, 100))],
+        [
+            infusion(),
+            *(infusion("08:30", itemid=PRESSOR, amountuom="mg", stay_id=n) for n in (1, 100)),
+        ],
     ),
     "top_items_by_volume": case(
         "volume_rank itemid",
@@ -282,7 +305,7 @@ CASES = {
     "infusion_chains": case(
         "orderid chain_id n_orders",
         [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)],
-        [infusion(orderid=n, prev_orderid=before) for n, before in {1: 2, 2: 1, 3: 9, 4: 9}.items()],
+        [infusion(orderid=n, prev_orderid=before) for n, before in enumerate([2, 1, 9, 9], 1)],
     ),
     "hourly_stay_panel": case(
         "hour_start careunit cumulative_net_ml mean_pressure lactate on_vasopressor",
@@ -334,7 +357,8 @@ def results(spark, request, tmp_path_factory):
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {p["name"]: pool.submit(run, p["name"], tmp_path_factory.mktemp("case")) for p in selected}
+    names = [parameters["name"] for parameters in selected]
+    yield {name: pool.submit(run, name, tmp_path_factory.mktemp("case")) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -110,8 +110,12 @@ def test_refresh_rewrites_only_the_weeks_that_change(spark, tmp_path):
 
     rows, tables = [on_days(day, day) for day in range(2, 99, 14)], LiveTables(spark, str(tmp_path))
     tables.build(frame(spark, rows))
-    # Within a week; in a new week, which ends the segment before; over five weeks; without a start.
-    for label, days, n_weeks in (("a", (87, 87), 1), ("b", (9, 9), 2), ("c", (30, 58), 3), ("d", (None, 2), 2)):
+    for label, days, n_weeks in (
+        ("within-a-week", (87, 87), 1),
+        ("in-a-new-week-that-ends-the-one-before", (9, 9), 2),
+        ("across-three-weeks-with-changes", (30, 58), 3),
+        ("without-a-start", (None, 2), 2),
+    ):
         rows.append(on_days(*days))
         tables.refresh(frame(spark, rows[-1:]), label)
         assert len(set(tuples(tables.rates.written_by(label), "week"))) == n_weeks
@@ -134,7 +138,8 @@ def test_extracts_of_any_width_build_together_but_a_bad_one_stops_everything(
     with pytest.raises(SchemaError, match="endtime is timestamp,"):
         imports.build_from_extracts(spark, paths, namespace)
     imports.build_from_extracts(spark, paths[:2], namespace)
-    assert_same_rows(spark.read.table(f"{namespace}.fluid_rates"), fluid_rates(events.union(events)))
+    stored = spark.read.table(f"{namespace}.fluid_rates")
+    assert_same_rows(stored, fluid_rates(events.union(events)))
 
 
 def test_merge_keeps_derived_tables_in_step_through_a_crash_and_old_news(
@@ -209,7 +214,8 @@ def test_command_line(spark, small_dir, tmp_path, capsys):
     main(["script", building[1], "from_a_script"])
     for statement in capsys.readouterr().out.split(";")[:-1]:
         spark.sql(statement)
-    assert_same_rows(*(spark.read.table(f"from_{way}.fluid_amounts") for way in ("a_script", "the_shell")))
+    scripted = spark.read.table("from_a_script.fluid_amounts")
+    assert_same_rows(scripted, spark.read.table("from_the_shell.fluid_amounts"))
     main(["sql", "fluid_rates"])
     stated = run_sql(capsys.readouterr().out, small_dir)
     assert_same_rows(spark.read.table("from_the_shell.fluid_rates"), stated)

@@ -192,7 +192,8 @@ def test_any_layout_is_replayed_whole_and_resumed(
 def test_a_stream_keeps_partition_columns_and_refuses_missing_ones(spark, tmp_path, folder):
     rows, column = frame(spark, [bolus("08:00", 500.0)]), "ordercategorydescription"
     rows.write.parquet(f"{tmp_path}/partitioned", partitionBy=column)
-    job = volumes.hourly_intake(stream_table(spark, f"{tmp_path}/partitioned", "inputevents"), folder)
+    stream = stream_table(spark, f"{tmp_path}/partitioned", "inputevents")
+    job = volumes.hourly_intake(stream, folder)
     job.drain()
     assert tuples(job.result(), "total_ml") == [(500,)]
 
