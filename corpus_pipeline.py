@@ -5,12 +5,15 @@ read again, so a lost executor repeats one stage at most. The data folder also h
 that quality rules are learned from, and the ``benchmark`` that must not leak into training.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.llm import bpe, credentials, decontamination, jaccard, quality
 from driptide.llm.documents import read
-from driptide.workspace import settle
+from driptide.session import get_session
+from driptide.workspace import settle, temporary_scratch
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = settle(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with one <table>.parquet per input table")
+    parser.add_argument("output", help="a new Parquet folder")
+    options, spark = parser.parse_args(), get_session()
+    with temporary_scratch(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
