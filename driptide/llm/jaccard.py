@@ -30,6 +30,7 @@ from driptide.operators.components import connected_components
 from driptide.operators.joins import lookup
 from driptide.workspace import settle
 
+_ID = "coalesce(key.id, 0) AS id"
 _SKETCH = [f"parity_{number}" for number in range(8)]
 # The members of one signature that meet in one task.
 _TILE = 128
@@ -59,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     heads = settle(_components(docs, width, threshold).where("key = head").select("key"))
     distinct = docs.select(row_key().alias("key"), *numbered(docs)).dropDuplicates(["key"])
-    return distinct.join(heads, "key", "semi").drop("key").toDF(*docs.columns)
+    return distinct.join(heads.hint("merge"), "key", "semi").drop("key").toDF(*docs.columns)
 
 
 def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -74,14 +75,7 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         "key struct<id: bigint, text: bigint>, n_shingles bigint, high bigint, low bigint",
     )
     rows = settle(described.groupBy(*described.columns).agg(F.count("*").alias("n_rows")))
-    sets = settle(
-        rows.where("n_shingles > 0")
-        .groupBy("high", "low", "n_shingles")
-        .agg(_first("key").alias("key"), F.sum("n_rows").alias("n_rows"))
-        .join(_unshared_counts(texts, width), "high", "left")
-        .fillna(0, "n_unshared")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    sets = settle(_distinct_sets(rows.where("n_shingles > 0"), _rarest_shingles(texts, width)))
 
     hopeful = sets.where(_reaches("n_shingles - n_unshared", "n_shingles", scheme))
     labels = _connect(_with_shingles(hopeful, texts, width), scheme)
@@ -113,36 +107,68 @@ def _labelled(df: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _unshared_counts(texts: DataFrame, width: int) -> DataFrame:
-    """Per set, at least how many of its shingles no other set has."""
+def _distinct_sets(rows: DataFrame, rarest: DataFrame) -> DataFrame:
+    """A ``node`` per set, with its first ``key`` and at least how many shingles only it has.
+
+    A shingle is unshared if it is in as many rows as its set. Ids that stand for several texts
+    can't tell whose shingle it is, and add nothing.
+    """
+    digest = ["high", "low", "n_shingles"]
+    credits = (
+        rows.groupBy(F.expr(_ID))
+        .agg(F.count("*").alias("n_texts"), *(F.max(name).alias(name) for name in digest))
+        .where("n_texts = 1")
+        .join(rarest, "id")
+        .groupBy(*digest, "n_rows")
+        .agg(F.sum("n_credited").alias("n_unshared"))
+    )
+    return (
+        rows.groupBy(*digest)
+        .agg(_first("key").alias("key"), F.sum("n_rows").alias("n_rows"))
+        .join(credits, [*digest, "n_rows"], "left")
+        .fillna(0, "n_unshared")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _rarest_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Count the rows of every shingle, and credit it to the smallest ``id`` among them.
+
+    Per id, ``n_rows`` is the lowest such count, and ``n_credited`` how many shingles have it.
+    """
     n_buckets = packed.bucket_count(texts)
 
-    def deal(block: pa.Array) -> Iterator[Columns]:
+    def deal(ids: pa.Array, block: pa.Array) -> Iterator[Columns]:
         shingles, offsets = _shingle_sets(block, width)
-        holders = np.repeat(_set_digests(shingles, offsets)[0], np.diff(offsets))
-        shingles, holders = _sole_holders(shingles, holders)
+        holders = np.repeat(ids.to_numpy(), np.diff(offsets))
+        shingles, *rest = _totals(shingles, holders, np.ones_like(holders))
         # Shingles that collide in these 32 bits pass for shared, which only keeps more sets in.
-        yield packed.scatter(shingles, n_buckets, shingles >> np.uint64(32), holders)
+        yield packed.scatter(shingles, n_buckets, shingles >> np.uint64(32), *rest)
+
+    def count(*records: np.ndarray) -> Columns:
+        _, holders, totals = _totals(*records)
+        return packed.scatter(arrays.mix(holders >> 8), n_buckets, holders, totals)
 
-    def count(shingles: np.ndarray, holders: np.ndarray) -> Columns:
-        _, holders = _sole_holders(shingles, holders)
-        return np.unique(holders[holders != 0], return_counts=True)
+    def keep_rarest(holders: np.ndarray, totals: np.ndarray) -> Columns:
+        order = np.argsort(holders)
+        bounds, totals = arrays.runs(holders[order]), totals[order]
+        lowest = np.minimum.reduceat(totals, bounds[:-1])
+        n_lowest = arrays.row_sums(totals == np.repeat(lowest, np.diff(bounds)), bounds)
+        return holders[order[bounds[:-1]]], lowest, n_lowest
 
-    packs = map_portions(texts.select("text"), deal, packed.PACKS, packed.BLOCK_BYTES)
-    counts = packed.gather(packs, count, "high bigint, n_unshared bigint")
-    return counts.groupBy("high").agg(F.sum("n_unshared").alias("n_unshared"))
+    packs = map_portions(texts.selectExpr(_ID, "text"), deal, packed.PACKS, packed.BLOCK_BYTES)
+    credited = packed.gather(packs, count, packed.PACKS)
+    return packed.gather(credited, keep_rarest, "id bigint, n_rows bigint, n_credited bigint")
 
 
-def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle once, in the given order, with the one set that holds it, or else 0."""
+def _totals(shingles: np.ndarray, holders: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Each shingle once, in the given order, with its smallest holder and the sum of its counts."""
     order = np.argsort(shingles)
-    bounds = arrays.runs(shingles[order])
-    firsts = order[bounds[:-1]]
-    others = arrays.row_sums(holders[order] != np.repeat(holders[firsts], np.diff(bounds)), bounds)
-    holders = holders.copy()
-    holders[firsts[others > 0]] = 0
-    firsts.sort()
-    return shingles[firsts], holders[firsts]
+    heads = arrays.runs(shingles[order])[:-1]
+    smallest, totals = np.zeros((2, len(shingles)), np.int64)
+    smallest[order[heads]] = np.minimum.reduceat(holders[order], heads)
+    totals[order[heads]] = np.add.reduceat(counts[order], heads)
+    return [column[totals > 0] for column in (shingles, smallest, totals)]
 
 
 def _with_shingles(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -157,8 +183,9 @@ def _with_shingles(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         lists = arrays.as_lists(offsets, shingles.view(np.int64))
         yield nodes, unshared, np.diff(offsets), lists, *sketch
 
-    wanted = settle(sets.select("key", "node", "n_unshared"))
-    chosen = lookup(texts, wanted, "key").select("node", "n_unshared", "text").distinct()
+    # The wanted keys grow with the corpus, so they are never broadcast.
+    wanted = sets.select("key", "node", "n_unshared").hint("merge")
+    chosen = wanted.join(texts.dropDuplicates(["key"]), "key").drop("key")
     schema = "node bigint, n_unshared bigint, size bigint, shingles array<bigint>"
     return settle(map_portions(chosen, expand, schema + "".join(f", {n} bigint" for n in _SKETCH)))
 
