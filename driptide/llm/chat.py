@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from driptide.llm.tasks import Columns, arrow_schema, map_portions, per_worker, to_batch
+from driptide.llm.tasks import (
+    Columns,
+    arrow_schema,
+    map_batches,
+    map_portions,
+    per_worker,
+    to_batch,
+)
 from driptide.llm.vocabulary import read_tokenizer
 
 Turn = tuple[str, str]
@@ -113,13 +120,13 @@ def prefix_trees(
         while some := _take(trees, n_tokens=100_000):
             yield to_batch(list(zip(*(tree.row() for tree in some))), fields)
 
-    return (
+    ordered = (
         turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id"))
         .agg(F.expr(in_order).alias("turns"))
         .repartitionByRange(*depth_first)
         .sortWithinPartitions(*depth_first)
-        .mapInArrow(grow, _TREES)
     )
+    return map_batches(ordered, grow, _TREES)
 
 
 def read_conversations(

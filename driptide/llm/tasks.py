@@ -17,6 +17,18 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 # Working arrays are some twenty times the size of the text that they describe.
 PORTION_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+
+
+def map_batches(df: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` in small batches, unless the session has a size of its own for them.
+
+    Each running task holds several copies of a batch outside the heap, which at Spark's default is
+    hundreds of megabytes. The setting is read when the plan runs, so it has to stay in the session.
+    """
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return df.mapInArrow(run, schema)
 
 
 def map_portions(
@@ -33,7 +45,7 @@ def map_portions(
             for columns in compute(*portion.columns):
                 yield to_batch(columns, fields)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def add_columns(
@@ -63,7 +75,7 @@ def add_columns(
             yield pa.record_batch(columns, numbers[: len(columns)])
 
     numbered = StructType([StructField(n, field.dataType) for n, field in zip(numbers, result)])
-    mapped = df.toDF(*numbers[: len(names)]).mapInArrow(run, numbered)
+    mapped = map_batches(df.toDF(*numbers[: len(names)]), run, numbered)
     return mapped.toDF(*(field.name for field in result))
 
 

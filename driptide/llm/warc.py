@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from driptide.functions.columns import quoted
 from driptide.llm.capture_index import index_line, merge_runs
-from driptide.llm.tasks import PORTION_BYTES, Columns, map_portions, portions
+from driptide.llm.tasks import PORTION_BYTES, Columns, map_batches, map_portions, portions
 from driptide.operators.joins import lookup
 from driptide.sources import files
 from driptide.workspace import settle
@@ -83,7 +83,7 @@ def write_archives(
     )
     decided = lookup(captures, settle(originals), "content", "left").drop("content")
     write = partial(_write_files, folder=archives, archive_bytes=archive_bytes)
-    runs = settle(decided.mapInArrow(write, "lines array<string>"))
+    runs = settle(map_batches(decided, write, "lines array<string>"))
     merge_runs(runs).write.parquet(f"{folder}/index")
 
 
