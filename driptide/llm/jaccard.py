@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets become one set, so copies cost nothing from here on.
 2. A set with too many shingles that no other set has can't be similar to any. It is set aside.
-3. The others get `PartEnum` signatures. Only sets that share a signature can be similar.
+3. The others get `PartEnum` signatures. Only sets that share a signature can be similar. Each
+   does without its most common ones, which are the empty ones and those made of boilerplate.
 4. Each set is compared with the most typical set of each of its signatures. That connects a family
    of near copies, however large, with a few comparisons per member.
 5. Where a signature still spans several components, its members outside the main one are held
@@ -18,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driptide.llm import arrays, packed
@@ -190,21 +191,16 @@ def _with_shingles(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return settle(map_portions(chosen, expand, schema + "".join(f", {n} bigint" for n in _SKETCH)))
 
 
-def _connect(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The ``component`` of every ``node`` that has a link."""
+def _shared_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Each ``node`` with every ``signature`` it needs, that one's ``centre`` and ``n_members``."""
 
     def sign(nodes: pa.Array, unshared: pa.Array, lists: pa.ListArray) -> Iterator[Columns]:
         offsets = arrays.offsets_of(lists.value_lengths().to_numpy())
-        rows, values = scheme.signatures(lists.flatten().to_numpy().view(np.uint64), offsets)
-        yield values.view(np.int64), nodes.take(rows), unshared.take(rows)
-
-    signed = settle(
-        map_portions(
-            sets.select("node", "n_unshared", "shingles"),
-            sign,
-            "signature bigint, node bigint, n_unshared bigint",
-        )
-    )
+        rows, values, *rest = scheme.signatures(lists.flatten().to_numpy().view(np.uint64), offsets)
+        yield nodes.take(rows), unshared.take(rows), values.view(np.int64), *rest
+
+    schema = "node bigint, n_unshared bigint, signature bigint, band bigint, n_spare bigint"
+    signed = settle(map_portions(sets.select("node", "n_unshared", "shingles"), sign, schema))
     # The set with the least text of its own is the nearest to what all were copied from.
     typicality = "shiftleft(n_unshared, 32) + hash(node)"
     centres = (
@@ -212,7 +208,18 @@ def _connect(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         .agg(F.expr(f"min_by(node, {typicality}) AS centre"), F.count("*").alias("n_members"))
         .where("n_members > 1")
     )
-    members = settle(lookup(signed.drop("n_unshared"), settle(centres), "signature"))
+    most_common_first = Window.partitionBy("node", "band").orderBy(F.desc("n_members"), "signature")
+    return (
+        lookup(signed.drop("n_unshared"), settle(centres), "signature")
+        .withColumn("rank", F.row_number().over(most_common_first))
+        .where("rank > n_spare")
+        .select("node", "signature", "centre", "n_members")
+    )
+
+
+def _connect(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The ``component`` of every ``node`` that has a link."""
+    members = settle(_shared_signatures(sets, scheme))
     stars = members.where("node != centre").selectExpr("node AS a", "centre AS b")
     links = _verified(stars, sets, scheme)
     labels = connected_components(links)

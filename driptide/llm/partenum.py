@@ -1,37 +1,49 @@
-"""PartEnum signatures (Arasu, Ganti and Kaushik, VLDB 2006): similar sets always share one.
+"""PartEnum signatures (Arasu, Ganti and Kaushik, VLDB 2006): similar sets always share some.
 
-Two sets of at most ``n`` elements with a Jaccard similarity of ``t`` or more differ in at most
-``k = 2n(1 - t)/(1 + t)`` elements. Hash the domain into more than ``k / (errors + 1)`` partitions,
-and in one of them the sets differ in at most ``errors`` elements. Split each partition into
-``cells``, and they agree entirely on all but ``errors`` cells of it. So a signature is a set's
+Sets of ``a`` and ``b`` elements with a Jaccard similarity of ``t`` or more differ in at most
+``k = (a + b)(1 - t)/(1 + t)`` elements. Hash the domain into partitions, and all but
+``k / (errors + 1)`` of those hold at most ``errors`` differences. Split such a partition into
+``cells``, and the sets agree entirely on all but ``errors`` of them. So a signature is a set's
 content in one such subset of the cells of one partition, and all subsets are enumerated.
+
+With more partitions than it takes, similar sets share several signatures. Each can then do without
+that many less one, provided that all sets choose by the same order which to do without.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
 from driptide.llm import arrays
 
 
+class Signatures(NamedTuple):
+    """Per signature: its set, value and size band, and how many of that band the set can spare."""
+
+    sets: np.ndarray
+    values: np.ndarray
+    bands: np.ndarray
+    n_spare: np.ndarray
+
+
 @dataclass(frozen=True)
 class PartEnum:
-    """More ``cells`` or ``errors`` give more signatures per set, and more selective ones."""
+    """More ``cells``, ``errors`` or ``surplus`` partitions mean more signatures and fewer pairs."""
 
     threshold: Fraction
     cells: int = 3
     errors: int = 1
+    surplus: float = 0.25
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or not 0 <= self.errors < self.cells:
-            raise ValueError("the threshold must lie in (0, 1], and errors in [0, cells)")
+        if not 0 < self.threshold <= 1 or not 0 <= self.errors < self.cells or self.surplus < 0:
+            raise ValueError("need 0 < threshold <= 1, 0 <= errors < cells and 0 <= surplus")
 
-    def signatures(
-        self, elements: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The set and the value of each signature, for non-empty sets of unsigned 64-bit hashes.
+    def signatures(self, elements: np.ndarray, offsets: np.ndarray) -> Signatures:
+        """The signatures of non-empty sets of unsigned 64-bit hashes.
 
         Sizes fall into bands, and a pair meets in the band of its larger set. So a set is signed
         for its own band, and for the next if a set of that band could be similar to it.
@@ -42,9 +54,13 @@ class PartEnum:
         own, highest = (limits[np.searchsorted(limits, n)] for n in (sizes, largest_partners))
         twice = np.flatnonzero(highest > own)
         sets = np.concatenate([np.arange(len(sizes)), twice])
+        bands = np.concatenate([own, highest[twice]])
+
+        n_partitions = np.ceil((self._spoilable(2 * bands) + 1) * (1 + self.surplus)).astype(int)
+        spoilable = self._spoilable(sizes[sets] + np.minimum(largest_partners[sets], bands))
         members = elements[arrays.ranges(offsets[sets], sizes[sets])]
-        rows, values = self._sign(members, sizes[sets], np.concatenate([own, highest[twice]]))
-        return sets[rows], values
+        rows, values = self._sign(members, sizes[sets], bands, n_partitions)
+        return Signatures(sets[rows], values, bands[rows], (n_partitions - spoilable - 1)[rows])
 
     def _band_limits(self, largest: int) -> np.ndarray:
         """The largest size of each band. Similar sets are at most one band apart."""
@@ -53,13 +69,15 @@ class PartEnum:
             limits.append(int((limits[-1] + 1) / self.threshold))
         return np.array(limits)
 
+    def _spoilable(self, both_sizes: np.ndarray) -> np.ndarray:
+        """In how many partitions two similar sets of this total size can fail to agree."""
+        differing = (1 - self.threshold) / (1 + self.threshold)
+        return both_sizes * differing.numerator // differing.denominator // (self.errors + 1)
+
     def _sign(
-        self, elements: np.ndarray, sizes: np.ndarray, limits: np.ndarray
+        self, elements: np.ndarray, sizes: np.ndarray, bands: np.ndarray, n_partitions: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        slack = 2 * (1 - self.threshold) / (1 + self.threshold)
-        n_partitions = limits * slack.numerator // slack.denominator // (self.errors + 1) + 1
         partitions = arrays.offsets_of(n_partitions)
-
         n_cells = np.repeat(n_partitions * self.cells, sizes).astype(np.uint64)
         first_cells = np.repeat(partitions[:-1] * self.cells, sizes)
         cell = first_cells + (elements % n_cells).astype(np.int64)
@@ -68,7 +86,7 @@ class PartEnum:
         contents = contents.reshape(-1, self.cells)
 
         rows = arrays.owners(partitions)
-        label = arrays.mix(limits[rows]) + arrays.ranges(0, n_partitions).astype(np.uint64)
+        label = arrays.mix(bands[rows]) + arrays.ranges(0, n_partitions).astype(np.uint64)
         values = []
         for subset in combinations(range(self.cells), self.cells - self.errors):
             label = arrays.mix(label)

@@ -48,15 +48,17 @@ def brute_force(rows, width, percent):
     n_common=st.integers(1, 400),
     data=st.data(),
 )
-def test_sets_at_the_threshold_share_a_signature(percent, shape, n_common, data):
+def test_sets_at_the_threshold_share_more_than_they_can_spare(percent, shape, n_common, data):
     n_union = n_common * 100 // percent
     own = data.draw(st.integers(0, n_union - n_common))
     elements = arrays.mix(np.arange(n_union) + data.draw(st.integers(0, 2**40)))
     first, second = elements[: own + n_common], elements[own:]
-    sets, values = PartEnum(Fraction(percent, 100), *shape).signatures(
+    sets, values, bands, n_spare = PartEnum(Fraction(percent, 100), *shape).signatures(
         np.concatenate([first, second]), np.cumsum([0, len(first), len(second)])
     )
-    assert set(values[sets == 0]) & set(values[sets == 1])
+    meeting = bands == max(bands[sets == 0].min(), bands[sets == 1].min())
+    shared = set(values[meeting & (sets == 0)]) & set(values[meeting & (sets == 1)])
+    assert len(shared) > n_spare[meeting].max()
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (1, 80)])
