@@ -37,8 +37,8 @@ _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _GZIP, _GZIP_LEVEL = 16 + zlib.MAX_WBITS, 3
 # A file's index run is sorted in memory, which is why its records are limited as well as its size.
 _RECORDS_PER_ARCHIVE = 100_000
-# The stretch of an archive that is read as one unit of work.
-_READ_BYTES = 2 << 20
+# A task reads stretches of archives of the first size, up to about the second.
+_READ_BYTES, _TASK_BYTES = 2 << 20, 64 << 20
 _RECORDS = """
     page_id bigint, url string, captured_at timestamp_ntz, record_type string, refers_to bigint,
     payload_bytes bigint, payload_digest string, payload binary"""
@@ -100,9 +100,12 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     record's ``url``, the characters that a URI can't have are percent-encoded.
     """
     archives = files.qualified(captures.sparkSession, f"{folder}/archives")
+    # Left to itself, Spark would size the tasks by the index rows, not by the records behind them.
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(size // _TASK_BYTES, captures.sparkSession.sparkContext.defaultParallelism)
     places = (
         captures.select("archive", "offset", "length")
-        .repartition("archive", F.expr(f"offset DIV {_READ_BYTES}"))
+        .repartition(n_tasks, "archive", F.expr(f"offset DIV {_READ_BYTES}"))
         .sortWithinPartitions("archive", "offset")
     )
     return map_portions(places, partial(_read_places, folder=archives), _RECORDS)
