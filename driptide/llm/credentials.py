@@ -7,6 +7,8 @@ part near them in the same scope. Only the candidates' positions are shuffled fo
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -112,13 +114,18 @@ def redact_credentials(
     """``docs`` with ``placeholder`` in the place of everything that `find_credentials` finds.
 
     Findings that overlap or touch share one placeholder. Other texts, null too, are unchanged.
+    Only documents with a secret or a strong part can have findings, so only those are shuffled.
     """
+    decisive = [d.pattern for d in detectors if d.part == SECRET or not d.is_weak]
+    is_suspect = reduce(or_, map(F.col("text").rlike, decisive), F.lit(False)).eqNullSafe(True)
+    suspects = settle(docs.where(is_suspect))
+
     in_order = Window.partitionBy("key").orderBy("start", "detector")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gap = "CASE WHEN start > coalesce(reached, -1) THEN array(coalesce(reached, 0), start) END"
     name = unused_name(docs, "gaps")
     gaps = (
-        _findings(docs, detectors, reach)
+        _findings(suspects, detectors, reach)
         .withColumn("reached", reached)
         .groupBy("key")
         .agg(F.expr(f"array_append(sort_array(collect_list({gap})), array(max(end), NULL))"))
@@ -126,9 +133,10 @@ def redact_credentials(
     )
     rewritten = F.array_join(_excerpts(F.col("text"), F.col(name)), placeholder)
     return (
-        attach(docs, row_key(), settle(gaps))
+        attach(suspects, row_key(), settle(gaps))
         .withColumn("text", F.when(F.isnull(name), F.col("text")).otherwise(rewritten))
         .drop(name)
+        .union(docs.where(~is_suspect))
     )
 
 
