@@ -24,6 +24,7 @@ class Detector(NamedTuple):
     """A Java pattern whose first group ends the match and holds a ``part`` of a credential.
 
     Matches are leftmost and don't overlap. Those with a group under ``min_length`` are dropped.
+    A ``cue`` is a pattern that is quicker to look for, and occurs in every text with a match.
     """
 
     kind: str
@@ -31,16 +32,20 @@ class Detector(NamedTuple):
     pattern: str
     min_length: int = 1
     is_weak: bool = False
+    cue: str | None = None
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
 _BASE64 = "[A-Za-z0-9+/]"
 _NAME_START = "(?<![A-Za-z0-9])"
+_SECRET_NAMES, _PASSCODE_NAMES = "password|passwd|secret|token|api_?key", "pass|pwd|pin|auth|key"
+# Trying each name at each character is slow, so this looks back from the signs instead.
+_NAMED = f"""[:=](?<=(?i:{_SECRET_NAMES}|{_PASSCODE_NAMES}|["' ]).)"""
 
 STRONG = (
-    Detector("assign", SECRET, f"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}", 6),
-    Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})"),
+    Detector("assign", SECRET, f"(?i:{_SECRET_NAMES}){_ASSIGNED}{_VALUE}", 6, cue=_NAMED),
+    Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})", cue="AKIA"),
     Detector("hex", SECRET, "([0-9a-f]{24,})"),
 )
 WEAK = (
@@ -55,9 +60,10 @@ WEAK = (
     Detector(
         "passcode",
         SECRET,
-        f"""{_NAME_START}(?i:pass|pwd|pin|auth|key){_ASSIGNED}([^\\s"',;]+)""",
+        f"""{_NAME_START}(?i:{_PASSCODE_NAMES}){_ASSIGNED}([^\\s"',;]+)""",
         min_length=4,
         is_weak=True,
+        cue=_NAMED,
     ),
     Detector(
         "opaque",
@@ -65,6 +71,7 @@ WEAK = (
         f"(?<!{_BASE64})(?={_BASE64}{{32}})"
         f"(?={_BASE64}*[0-9])(?={_BASE64}*[a-z])(?={_BASE64}*[A-Z])({_BASE64}+={{0,2}})",
         is_weak=True,
+        cue="[+-z]{32}",
     ),
     Detector(
         "endpoint",
@@ -114,10 +121,9 @@ def redact_credentials(
     """``docs`` with ``placeholder`` in the place of everything that `find_credentials` finds.
 
     Findings that overlap or touch share one placeholder. Other texts, null too, are unchanged.
-    Only documents with a secret or a strong part can have findings, so only those are shuffled.
+    Only the documents that may have findings are shuffled.
     """
-    decisive = [d.pattern for d in detectors if d.part == SECRET or not d.is_weak]
-    is_suspect = reduce(or_, map(F.col("text").rlike, decisive), F.lit(False)).eqNullSafe(True)
+    is_suspect = _may_have_findings(detectors)
     suspects = settle(docs.where(is_suspect))
 
     in_order = Window.partitionBy("key").orderBy("start", "detector")
@@ -140,11 +146,17 @@ def redact_credentials(
     )
 
 
+def _may_have_findings(detectors: Sequence[Detector]) -> Column:
+    """Nothing is reported in a text without a secret or a strong part."""
+    cues = dict.fromkeys(d.cue or d.pattern for d in detectors if d.part == SECRET or not d.is_weak)
+    return reduce(or_, map(F.col("text").rlike, cues), F.lit(False)).eqNullSafe(True)
+
+
 def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
     """One row per reported part, under its document's ``key``."""
     if reach < 1:
         raise ValueError("reach must be at least 1")
-    parts = settle(_candidates(docs, detectors))
+    parts = settle(_candidates(docs.where(_may_have_findings(detectors)), detectors))
 
     def binned(margin: int) -> DataFrame:
         # One detector's matches don't overlap, so a bin holds few parts in even the longest scope.
