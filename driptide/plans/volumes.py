@@ -29,11 +29,17 @@ RESUSCITATION_FLUIDS = ("crystalloids", "bolus", "colloids")
 def hourly_intake(events: DataFrame) -> DataFrame:
     """The ml of each category per stay and clock hour, with the idle hours between doses."""
     given = doses(events).select("stay_id", "start_min", "end_min", "category", "rate")
-    # A dose of nothing over the whole stay supplies the idle hours, a week of them at a time.
-    idle = split_periods(outer_span(given, ["stay_id"]), WEEK, "week").drop("week")
-    pieces = split_periods(stack(given, idle), HOUR, "hour")
-    return category_volumes(pieces, ["stay_id", "hour"]).select(
-        "stay_id", to_time("hour", HOUR).alias("hour_start"), *CATEGORIES, "total_ml"
+    # The calendar bounds this window. Each hour then brings along the idle ones that follow it.
+    next_hour = F.lead("hour").over(Window.partitionBy("stay_id").orderBy("hour"))
+    return (
+        category_volumes(split_periods(given, HOUR, "hour"), ["stay_id", "hour"])
+        .withColumn("n_idle", F.coalesce(next_hour - F.col("hour") - 1, F.lit(0)))
+        .withColumn("later", F.expr("explode(sequence(0L, n_idle))"))
+        .select(
+            "stay_id",
+            to_time(F.expr("hour + later"), HOUR).alias("hour_start"),
+            *for_each("if(later = 0, {0}, 0)", [*CATEGORIES, "total_ml"]),
+        )
     )
 
 
