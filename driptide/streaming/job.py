@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from driptide.sources.revised import RevisedTable
 from driptide.workspace import temporary_scratch
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State is never expired, so it belongs on disk. Counting its rows would cost a read per write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,18 +37,19 @@ class StreamJob:
     result: Callable[[], DataFrame]
     tables: Sequence[RevisedTable] = ()
 
-    def start(self, **trigger) -> StreamingQuery:
+    def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start in the background, with a trigger such as ``processingTime="5 minutes"``.
 
-        The very first start fixes the job's number of partitions, which is the session's, for good.
+        The very first start fixes the job's number of shuffle, state and table ``partitions`` for
+        good. By default it is the session's.
         """
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _STARTING, _state_settings(self.spark):
+        with _STARTING, _query_settings(self.spark, partitions):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def drain(self) -> None:
+    def drain(self, partitions: int | None = None) -> None:
         """Process everything that has arrived, stop, and `compact`."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(partitions, availableNow=True).awaitTermination()
         self.compact()
 
     def compact(self) -> None:
@@ -94,9 +97,11 @@ def store_updates(
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Set the state settings that the session leaves open, for a moment."""
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set ``partitions``, and the state settings that the session leaves open, for a moment."""
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    if partitions:
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.functions.clock import to_minute
+from driptide.operators.joins import estimated_bytes
 from driptide.sources import files
 from driptide.sources.tables import read_table, stream_files
-from driptide.streaming.job import StreamJob
+from driptide.streaming.job import SHUFFLE_PARTITIONS, StreamJob
 from driptide.workspace import scratch_folder
 
 # The column that says when a row became known.
@@ -18,6 +19,7 @@ _ARRIVAL = {
     "chartevents": "storetime",
     "input_corrections": "changed_at",
 }
+_BYTES_PER_PARTITION = 8 << 20
 
 
 def replay(
@@ -33,9 +35,10 @@ def replay(
     a table is cut into ``deliveries`` in the order it was charted. The job runs as a scheduler
     would run it: it starts for each delivery, resumes from its checkpoint, and stops when drained.
     """
-    folder, streams = scratch_folder(spark, "replay"), []
+    folder, streams, size = scratch_folder(spark, "replay"), [], 0
     for name in tables:
         rows = read_table(spark, data_dir, name)
+        size += estimated_bytes(rows)
         cut = rows.withColumn("delivery", _delivery(rows, _ARRIVAL[name], deliveries))
         cut.write.parquet(f"{folder}/pending/{name}", partitionBy="delivery")
         files.make_folder(spark, f"{folder}/{name}")
@@ -46,10 +49,16 @@ def replay(
         for name in tables:
             for pending in files.find(spark, f"{folder}/pending/{name}", f"delivery={delivery}"):
                 files.move(spark, pending, f"{folder}/{name}/{delivery}")
-        job.drain()
+        job.drain(_partitions_for(spark, size))
     return job.result()
 
 
+def _partitions_for(spark: SparkSession, size: int) -> int:
+    """Every state partition is a store to open and commit, so a short history gets few of them."""
+    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def _delivery(rows: DataFrame, arrival: str, count: int) -> Column:
     """Which of ``count`` equal stretches of arrival time a row is in. Without a time, the last."""
     first, last = rows.agg(to_minute(F.min(arrival)), to_minute(F.max(arrival))).first()
