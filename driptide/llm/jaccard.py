@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driptide.llm import arrays, packed
+from driptide.llm import arrays
 from driptide.llm.documents import attach, numbered, row_key
+from driptide.llm.packed import PACKS, Buckets, deal
 from driptide.llm.partenum import PartEnum
 from driptide.llm.tasks import Columns, map_portions
 from driptide.llm.words import LOWER_CASE, Words
@@ -137,18 +138,18 @@ def _rarest_shingles(texts: DataFrame, width: int) -> DataFrame:
 
     Per id, ``n_rows`` is the lowest such count, and ``n_credited`` how many shingles have it.
     """
-    n_buckets = packed.bucket_count(texts)
+    buckets = Buckets.for_texts(texts)
 
-    def deal(ids: pa.Array, block: pa.Array) -> Iterator[Columns]:
+    def count_in_block(ids: pa.Array, block: pa.Array) -> Iterator[Columns]:
         shingles, offsets = _shingle_sets(block, width)
         holders = np.repeat(ids.to_numpy(), np.diff(offsets))
         shingles, *rest = _totals(shingles, holders, np.ones_like(holders))
         # Shingles that collide in these 32 bits pass for shared, which only keeps more sets in.
-        yield packed.scatter(shingles, n_buckets, shingles >> np.uint64(32), *rest)
+        yield buckets.scatter(shingles, shingles >> np.uint64(32), *rest)
 
     def count(*records: np.ndarray) -> Columns:
         _, holders, totals = _totals(*records)
-        return packed.scatter(arrays.mix(holders >> 8), n_buckets, holders, totals)
+        return buckets.scatter(arrays.mix(holders >> 8), holders, totals)
 
     def keep_rarest(holders: np.ndarray, totals: np.ndarray) -> Columns:
         order = np.argsort(holders)
@@ -157,9 +158,8 @@ def _rarest_shingles(texts: DataFrame, width: int) -> DataFrame:
         n_lowest = arrays.row_sums(totals == np.repeat(lowest, np.diff(bounds)), bounds)
         return holders[order[bounds[:-1]]], lowest, n_lowest
 
-    packs = map_portions(texts.selectExpr(_ID, "text"), deal, packed.PACKS, packed.BLOCK_BYTES)
-    credited = packed.gather(packs, count, packed.PACKS)
-    return packed.gather(credited, keep_rarest, "id bigint, n_rows bigint, n_credited bigint")
+    credited = buckets.gather(deal(texts.selectExpr(_ID, "text"), count_in_block), count, PACKS)
+    return buckets.gather(credited, keep_rarest, "id bigint, n_rows bigint, n_credited bigint")
 
 
 def _totals(shingles: np.ndarray, holders: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:

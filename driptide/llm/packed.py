@@ -2,9 +2,16 @@
 
 As Spark rows, such records would take several times the space of the text. So each task packs
 those that go to the same bucket into one compressed value, and Spark shuffles the packs.
+
+Buckets are of bounded size, so a large corpus has more of them than a block has records to pack.
+Records then travel in several hops, each of which settles one digit of their bucket's number. One
+hop does for 6 GB of text, two for 6 TB, and three for 6 PB.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,39 +19,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driptide.llm import arrays
-from driptide.llm.tasks import Columns, arrow_schema, to_batch
+from driptide.llm.tasks import Columns, arrow_schema, map_portions, to_batch
 
 PACKS = "bucket bigint, n_records int, n_columns int, pack binary"
 # The text whose records are packed together, and about as much as feeds one bucket.
 BLOCK_BYTES = 6 << 20
-
-
-def bucket_count(docs: DataFrame) -> int:
-    """So many buckets that each gets the records of `BLOCK_BYTES` of text."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return size // BLOCK_BYTES + 1
-
-
-def scatter(keys: np.ndarray, n_buckets: int, *columns: np.ndarray) -> Columns:
-    """`PACKS` of 64-bit ``columns``, dealt to buckets by the evenly spread, unsigned ``keys``."""
-    buckets = (keys % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    bounds = arrays.runs(buckets[order])
-    packs = [
-        _pack([column[order[start:end]] for column in columns])
-        for start, end in zip(bounds, bounds[1:])
-    ]
-    return buckets[order[bounds[:-1]]], np.diff(bounds), [len(columns)] * len(packs), packs
-
-
-def gather(packs: DataFrame, reduce: Callable[..., Columns], schema: str) -> DataFrame:
-    """The rows that ``reduce`` returns, as columns, when given all records of each bucket."""
+# Into how many packs a block is split at most.
+FAN_OUT = 1024
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """There are ``radix ** n_hops`` of them."""
+
+    radix: int
+    n_hops: int
+
+    @classmethod
+    def for_texts(cls, docs: DataFrame) -> "Buckets":
+        """So many that each gets the records of `BLOCK_BYTES` of ``text``."""
+        count = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+        n_hops = max(math.ceil(math.log(count, FAN_OUT)), 1)
+        return cls(math.ceil(count ** (1 / n_hops)), n_hops)
+
+    def scatter(self, keys: np.ndarray, *columns: np.ndarray) -> Columns:
+        """`PACKS` of 64-bit ``columns``, addressed by the evenly spread, unsigned ``keys``."""
+        count = self.radix**self.n_hops
+        return self._hop(0, int(arrays.mix(keys).sum()) % count, keys % np.uint64(count), *columns)
+
+    def gather(self, packs: DataFrame, reduce: Callable[..., Columns], schema: str) -> DataFrame:
+        """The rows that ``reduce`` returns, as columns, when given all records of each bucket."""
+        for hop in range(1, self.n_hops):
+            packs = _per_bucket(packs, partial(self._hop, hop), PACKS)
+        return _per_bucket(packs, lambda _, *columns: reduce(*columns), schema)
+
+    def _hop(self, hop: int, bucket: int, route: np.ndarray, *columns: np.ndarray) -> Columns:
+        """Send records on from ``bucket``. Their ``route`` holds the digits still to be settled."""
+        rest, digits = np.divmod(route, self.radix)
+        if hop + 1 < self.n_hops:
+            columns = rest, *columns
+        order = np.argsort(digits.astype(np.uint16), kind="stable")
+        bounds = arrays.runs(digits[order])
+        packs = [
+            _pack([column[order[start:end]] for column in columns])
+            for start, end in zip(bounds, bounds[1:])
+        ]
+        place = self.radix**hop
+        steps = digits[order[bounds[:-1]]].astype(np.int64) - bucket // place % self.radix
+        return bucket + steps * place, np.diff(bounds), [len(columns)] * len(packs), packs
+
+
+def deal(texts: DataFrame, scatter_block: Callable[..., Iterable[Columns]]) -> DataFrame:
+    """The `PACKS` that a function yields for each block of rows.
+
+    The rows are sorted first, so that a retried task cuts the same blocks however they arrive.
+    """
+    ordered = texts.sortWithinPartitions(texts.columns)
+    return map_portions(ordered, scatter_block, PACKS, BLOCK_BYTES)
+
+
+def _per_bucket(packs: DataFrame, compute: Callable[..., Columns], schema: str) -> DataFrame:
     fields = arrow_schema(schema)
 
-    def run(bucket: pa.Table) -> pa.Table:
+    def run(key: tuple, bucket: pa.Table) -> pa.Table:
         rows = bucket.drop_columns("bucket").to_pylist()
         columns = np.concatenate([_unpack(**row) for row in rows], axis=1)
-        return pa.Table.from_batches([to_batch(reduce(*columns), fields)])
+        return pa.Table.from_batches([to_batch(compute(key[0].as_py(), *columns), fields)])
 
     return packs.groupBy("bucket").applyInArrow(run, schema)
 

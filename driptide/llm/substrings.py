@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driptide.llm import arrays, packed
+from driptide.llm import arrays
 from driptide.llm.documents import attach, unused_name
+from driptide.llm.packed import PACKS, Buckets, deal
 from driptide.llm.tasks import Columns, add_columns, map_portions
 from driptide.llm.words import SPANS, Words
 from driptide.operators.joins import lookup
@@ -67,12 +68,10 @@ def remove_repeated_spans(docs: DataFrame, width: int = 13) -> DataFrame:
 
 def _shared_walks(texts: DataFrame, width: int) -> DataFrame:
     """The longest stretches of repeated edges that follow one source within one of its tiles."""
-    n_buckets = packed.bucket_count(texts)
-    deal = partial(_deal_edges, width=width, n_buckets=n_buckets)
-    # A retried task must cut the same blocks, in whatever order its rows arrive.
-    edges = map_portions(texts.sortWithinPartitions("doc"), deal, packed.PACKS, packed.BLOCK_BYTES)
-    repeated = packed.gather(edges, partial(_name_repeated, n_buckets=n_buckets), packed.PACKS)
-    return packed.gather(repeated, _chain_edges, _WALKS)
+    buckets = Buckets.for_texts(texts)
+    edges = deal(texts, partial(_deal_edges, width=width, buckets=buckets))
+    repeated = buckets.gather(edges, partial(_name_repeated, buckets=buckets), PACKS)
+    return buckets.gather(repeated, _chain_edges, _WALKS)
 
 
 def _unitigs(walks: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def _walks_as_unitigs(walks: DataFrame, tiles: DataFrame) -> DataFrame:
     return joined.groupBy("doc").agg(F.flatten(F.collect_list(F.expr(crossed))))
 
 
-def _deal_edges(keys: pa.Array, texts: pa.Array, width: int, n_buckets: int) -> Iterator[Columns]:
+def _deal_edges(keys: pa.Array, texts: pa.Array, width: int, buckets: Buckets) -> Iterator[Columns]:
     """Send each edge to its bucket from the block's earliest document only.
 
     The block's later occurrences go, with a copy of that earliest one, to a bucket chosen by the
@@ -143,21 +142,21 @@ def _deal_edges(keys: pa.Array, texts: pa.Array, width: int, n_buckets: int) ->
 
     earliest = _earliest(edges, docs, places)
     later = docs[earliest] < docs
-    yield packed.scatter(homes[~later], n_buckets, edges[~later], docs[~later], places[~later])
+    yield buckets.scatter(homes[~later], edges[~later], docs[~later], places[~later])
     later[earliest[later]] = True
     salt = np.full(later.sum(), homes.sum())
-    yield packed.scatter(salt, n_buckets, edges[later], docs[later], places[later])
+    yield buckets.scatter(salt, edges[later], docs[later], places[later])
 
 
 def _name_repeated(
-    edges: np.ndarray, docs: np.ndarray, places: np.ndarray, n_buckets: int
+    edges: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: Buckets
 ) -> Columns:
     """Send each repeated edge, with its source coordinates, to its document's bucket."""
     earliest = _earliest(edges, docs, places)
     copy = np.flatnonzero(docs[earliest] < docs)
     source = earliest[copy]
     homes = arrays.mix(arrays.mix(docs[copy]) ^ arrays.mix(places[copy] >> _NUMBER_BITS))
-    return packed.scatter(homes, n_buckets, docs[copy], places[copy], docs[source], places[source])
+    return buckets.scatter(homes, docs[copy], places[copy], docs[source], places[source])
 
 
 def _chain_edges(*edges: np.ndarray) -> Columns:
