@@ -10,16 +10,20 @@ every conversation exactly as if it stood alone.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import tiktoken
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
+from driptide.llm import arrays
+from driptide.llm.bpe import Decoder
 from driptide.llm.tasks import (
     Columns,
     arrow_schema,
@@ -28,8 +32,9 @@ from driptide.llm.tasks import (
     per_worker,
     to_batch,
 )
-from driptide.llm.vocabulary import read_tokenizer
+from driptide.llm.vocabulary import Vocabulary, read_tokenizer
 
+T = TypeVar("T")
 Turn = tuple[str, str]
 
 _TREES = """
@@ -41,6 +46,12 @@ _TREES = """
 _READ_BACK = """
     conv_id bigint, formatted string, turns array<struct<role: string, text: string>>,
     loss_text string"""
+# Trees are written, and conversations decoded, about so many tokens at a time.
+_TOKENS_AT_ONCE = 100_000
+# How byte-level tokenizers split a text into words.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Merging by ranks is quadratic in the length of a word, so it gets no longer texts than this.
+_RANKED_CHARS = 16_000
 
 
 @dataclass(frozen=True)
@@ -104,7 +115,7 @@ def prefix_trees(
     repeated turns. A null role or text is empty, and rows with a null id form one conversation.
     Other columns are ignored, and an empty table gives no tree.
     """
-    codec = _shared_codec(turns, tokenizer, template)
+    encoder = _shared_encoder(turns.sparkSession, tokenizer, template)
     turn = "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     in_order = f"transform(sort_array(collect_list({turn})), t -> struct(t.role, t.text))"
     depth_first = F.expr("transform(turns, t -> xxhash64(t.role, t.text))"), F.col("conv_id")
@@ -116,8 +127,8 @@ def prefix_trees(
             for batch in batches
             for conv_id, said in zip(*batch.columns)
         )
-        trees = _grow_trees(conversations, codec(), max_tokens, max_conversations)
-        while some := _take(trees, n_tokens=100_000):
+        trees = _grow_trees(conversations, encoder(), max_tokens, max_conversations)
+        for some in _in_portions(trees, lambda tree: tree.n_tokens + len(tree.members)):
             yield to_batch(list(zip(*(tree.row() for tree in some))), fields)
 
     ordered = (
@@ -137,57 +148,68 @@ def read_conversations(
     The columns are ``conv_id``, the ``formatted`` text, its parsed ``turns``, and the unescaped
     ``loss_text`` under the mask.
     """
-    codec = _shared_codec(trees, tokenizer, template)
+    spark = trees.sparkSession
+    decoder = per_worker(spark, Decoder, _with_markers(spark, tokenizer, template).to_str())
+
+    def decode(rows: Sequence[np.ndarray]) -> list[str]:
+        offsets = arrays.offsets_of(np.array(list(map(len, rows))))
+        return decoder().decode(arrays.as_lists(offsets, np.concatenate(rows))).to_pylist()
 
     def read(*columns: pa.Array) -> Iterator[Columns]:
-        rows = []
-        for ids, mask, nodes, members in zip(*columns):
-            ids, mask = np.asarray(ids.values), np.asarray(mask.values)
-            for member in members.as_py():
-                last = nodes[member["last_node"]].as_py()
-                spans = [*last["ancestors"], last]
-                seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
-                formatted = codec().decode(ids[seen])
-                learned = template.unescape(codec().decode(ids[seen[mask[seen]]]))
-                rows.append((member["conv_id"], formatted, template.parse(formatted), learned))
-                if len(rows) == 256:
-                    yield list(zip(*rows))
-                    rows = []
-        if rows:
-            yield list(zip(*rows))
+        for some in _in_portions(_attended(*columns), lambda row: len(row[1])):
+            conv_ids, seen, learned = zip(*some)
+            formatted = decode(seen)
+            turns = list(map(template.parse, formatted))
+            yield conv_ids, formatted, turns, list(map(template.unescape, decode(learned)))
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
     return map_portions(needed, read, _READ_BACK)
 
 
-class _Codec:
-    """Turns to tokens and back. Only a marker ever becomes a special token."""
+def _attended(*trees: pa.Array) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
+    """Each conversation's id, the tokens that its end attends to, and those under the loss mask."""
+    for ids, mask, nodes, members in zip(*trees):
+        ids, mask = np.asarray(ids.values), np.asarray(mask.values)
+        for member in members.as_py():
+            last = nodes[member["last_node"]].as_py()
+            spans = [*last["ancestors"], last]
+            seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
+            yield member["conv_id"], ids[seen], ids[seen[mask[seen]]]
 
-    def __init__(self, tokenizer_json: str, template: ChatTemplate) -> None:
-        self._template, self._tokenizer = template, Tokenizer.from_str(tokenizer_json)
-        if self._tokenizer.normalizer is not None or self._tokenizer.decoder is None:
-            raise ValueError("the tokenizer must give texts back unchanged")
-        self._tokenizer.add_special_tokens(list(template.markers))
-        self._tokenizer.encode_special_tokens = True
 
-    @cached_property
-    def _markers(self) -> list[int]:
-        return [self._tokenizer.token_to_id(marker) for marker in self._template.markers]
+class _TurnEncoder:
+    """Encodes turns, by the `_merge_order` if there is one. Only markers become special tokens."""
+
+    def __init__(
+        self, tokenizer_json: str, markers: list[int], ids: dict[bytes, int], template: ChatTemplate
+    ) -> None:
+        self._json, self._markers, self._template = tokenizer_json, markers, template
+        self._ranks = {spelling: rank for rank, spelling in enumerate(ids)}
+        self._id_of_rank = np.array(list(ids.values()), np.int32)
 
     def encode(self, turn: Turn) -> tuple[np.ndarray, np.ndarray]:
         """The turn's ids and its loss mask."""
-        role, text = (
-            self._tokenizer.encode(self._template.escape(part), add_special_tokens=False).ids
-            for part in turn
-        )
+        role, text = (self._encode_text(self._template.escape(part)) for part in turn)
         opening, divider, closing = self._markers
-        ids = np.array([opening, *role, divider, *text, closing], np.int32)
+        ids = np.concatenate([[opening], role, [divider], text, [closing]], dtype=np.int32)
         mask = np.zeros(len(ids), bool)
         mask[len(role) + 2 : -1] = turn[0] in self._template.trained_roles
         return ids, mask
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    def _encode_text(self, text: str) -> np.ndarray:
+        if self._ranks and len(text) <= _RANKED_CHARS:
+            return self._id_of_rank[self._by_ranks.encode_to_numpy(text, disallowed_special=())]
+        return np.array(self._by_merges.encode(text, add_special_tokens=False).ids, np.int32)
+
+    @cached_property
+    def _by_ranks(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=_WORDS, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _by_merges(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
 
 @dataclass
@@ -253,14 +275,14 @@ class _Tree:
 
 def _grow_trees(
     conversations: Iterable[tuple[int | None, list[Turn]]],
-    codec: _Codec,
+    encoder: _TurnEncoder,
     max_tokens: int,
     max_conversations: int,
 ) -> Iterator[_Tree]:
     tree = _Tree()
     for conv_id, turns in conversations:
         shared = [(node.ids, node.mask) for node in tree.shared_with(turns)]
-        new = [codec.encode(turn) for turn in turns[len(shared) :]]
+        new = [encoder.encode(turn) for turn in turns[len(shared) :]]
         overflows = new and tree.n_tokens + sum(len(ids) for ids, _ in new) > max_tokens
         if tree.members and (not shared or overflows or len(tree.members) >= max_conversations):
             yield tree
@@ -270,15 +292,50 @@ def _grow_trees(
         yield tree
 
 
-def _take(trees: Iterator[_Tree], n_tokens: int) -> list[_Tree]:
-    """The next trees, up to the one with which they reach ``n_tokens``."""
-    taken = []
-    while n_tokens > 0 and (tree := next(trees, None)):
-        taken.append(tree)
-        n_tokens -= tree.n_tokens + len(tree.members)
-    return taken
+def _in_portions(items: Iterable[T], n_tokens: Callable[[T], int]) -> Iterator[list[T]]:
+    """Lists of the items, each up to the one with which it reaches `_TOKENS_AT_ONCE`."""
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += n_tokens(item)
+        if size >= _TOKENS_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _shared_encoder(
+    spark: SparkSession, path: str, template: ChatTemplate
+) -> Callable[[], _TurnEncoder]:
+    tokenizer = _with_markers(spark, path, template)
+    markers = list(map(tokenizer.token_to_id, template.markers))
+    build = partial(_TurnEncoder, template=template)
+    return per_worker(spark, build, tokenizer.to_str(), markers, _merge_order(tokenizer))
+
 
+def _with_markers(spark: SparkSession, path: str, template: ChatTemplate) -> Tokenizer:
+    """The tokenizer with an id for each marker, and without any truncation or padding."""
+    tokenizer = Tokenizer.from_str(read_tokenizer(spark, path))
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.decoder, decoders.ByteLevel):
+        raise ValueError("the tokenizer must be byte-level and give texts back unchanged")
+    tokenizer.add_special_tokens(list(template.markers))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
-def _shared_codec(df: DataFrame, tokenizer: str, template: ChatTemplate):
-    spark = df.sparkSession
-    return per_worker(spark, partial(_Codec, template=template), read_tokenizer(spark, tokenizer))
+
+def _merge_order(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The id of each token that merges can produce, in their order; empty if more rules apply.
+
+    Ranking those tokens gives the same encoding as ranking the merges, several times faster.
+    """
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_usual = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+    if not is_usual or splitter.add_prefix_space or not all(token.special for token in added):
+        return {}
+    try:
+        vocabulary = Vocabulary(tokenizer.to_str())
+    except ValueError:
+        return {}
+    return dict(zip((text.encode("latin-1") for text in vocabulary.spellings), vocabulary.ids))

@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from driptide.llm import queries
 from driptide.llm.chat import ChatTemplate, prefix_trees, read_conversations
+from driptide.llm.vocabulary import read_tokenizer
 from driptide.sources.tables import from_rows
 from driptide.workspace import stage
 from tests.llm.texts import BYTE_TOKENIZER, ODD_TEXTS, stored, unordered
@@ -87,5 +89,26 @@ def test_stored_and_odd_conversations_read_back_exactly(spark, small_dir):
     assert unordered(queries.chat_round_trip(turns)) == unordered(expected)
 
 
+@pytest.mark.parametrize("phrases", [[], ["a a"]])
+def test_tokens_are_those_of_each_whole_text(spark, tmp_path, phrases):
+    library = Tokenizer.from_str(read_tokenizer(spark, BYTE_TOKENIZER))
+    library.add_tokens(phrases)
+    library.encode_special_tokens = True
+    rng, pieces = random.Random(1), [*"aa1.   \n\t\x1c\x85\xa0é", "'s", "\N{EM SPACE}"]
+    texts = [*ODD_TEXTS[1:], *("".join(rng.choices(pieces, k=30)) for _ in range(500))]
+    texts.append("".join(texts))
+    expected = [library.encode(TEMPLATE.escape(text)).ids for text in texts]
+    library.enable_truncation(3)
+    library.save(path := str(tmp_path / "tokenizer.json"))
+
+    rows = [(1, number, "assistant", text) for number, text in enumerate(texts)]
+    (tree,) = prefix_trees(table(spark, rows), path).collect()
+    learned = [
+        [tree.token_ids[place] for place in range(node.start, node.end) if tree.loss_mask[place]]
+        for node in tree.nodes
+    ]
+    assert learned == expected
+
+
 def test_an_empty_table_gives_no_tree(spark):
     assert queries.chat_round_trip(table(spark, [])).collect() == []
