@@ -5,12 +5,13 @@ Broadcasting is off, so that every join takes the way that it takes on large tab
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import product
 from typing import NamedTuple
 
 import pytest
 
 from driptide.plans import queries
-from tests.rows import CRYSTALLOIDS, at, bolus, infusion, tuples, write_tables
+from tests.rows import CRYSTALLOIDS, DRIPS, IV_BOLUS, at, bolus, infusion, tuples, write_tables
 
 URINE, PRESSURE, LACTATE, PRESSOR = 40, 50, 60, 70
 ITEMS = [
@@ -52,6 +53,10 @@ def transfer(transfer_id, time, careunit) -> dict:
     return {"transfer_id": transfer_id, "stay_id": 100, "intime": at(time), "careunit": careunit}
 
 
+def change(change_id, change_type, orderid, **row) -> dict:
+    return infusion(change_id=change_id, change_type=change_type, orderid=orderid, **row)
+
+
 # Per stay, its weight and the second of three urine measurements, which are three hours apart.
 URINE_BY_STAY = {
     1: (80.0, 20.0, "ml"),
@@ -307,6 +312,115 @@ CASES = {
         [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)],
         [infusion(orderid=n, prev_orderid=before) for n, before in enumerate([2, 1, 9, 9], 1)],
     ),
+    "exclusion_funnel": case(
+        "outcome amountuom n_rows n_stays amount_sum row_share",
+        [
+            ("bolus_without_amount", "ml", 1, 1, None, 0.1),
+            ("no_category", "ml", 1, 1, 10, 0.1),
+            ("no_rate", "ml", 1, 1, 10, 0.1),
+            ("other_unit", "mL", 1, 1, 10, 0.1),
+            ("other_unit", None, 1, 1, 10, 0.1),
+            ("pre_admission", "ml", 1, 1, 5, 0.1),
+            ("used_bolus", "ml", 1, 1, 5, 0.1),
+            ("used_infusion", "ml", 3, 1, 20, 0.3),
+        ],
+        [
+            bolus("08:00", None),
+            infusion(ordercategoryname=None, rate=None),
+            infusion(rate=None, ordercategorydescription=None),
+            infusion(amountuom="mL", ordercategoryname=None),
+            infusion(amountuom=None),
+            bolus("08:00", 5.0, ordercategoryname="16-Pre Admission/Non-ICU"),
+            bolus("08:00", 5.0),
+            *[infusion()] * 2,
+            infusion(stay_id=None, amount=float("inf")),
+        ],
+    ),
+    "label_and_unit_audit": case(
+        "ordercategoryname rateuom category meant_category unit_is_hourly n_rows category_share",
+        [
+            ("01 DRIPS ", "mL/hour", "enteral_nutrition", "drips", True, 1, 0.5),
+            (DRIPS, "ML/HOUR", "drips", "drips", True, 3, 0.75),
+            (DRIPS, None, "drips", "drips", False, 1, 0.25),
+            (IV_BOLUS, "mL/hour", "bolus", "bolus", True, 1, 1),
+            ("Drips", "mL/min", "enteral_nutrition", None, False, 1, 0.5),
+        ],
+        [
+            infusion(ordercategoryname="01 DRIPS "),
+            *[infusion(rateuom="ML/HOUR")] * 3,
+            infusion(rateuom=None),
+            infusion(rate=None),
+            bolus("08:00", 5.0),
+            infusion(ordercategoryname="Drips", rateuom="mL/min"),
+        ],
+    ),
+    "derived_table_checks": case(
+        "stay_id n_rows n_open n_null_start n_zero_length n_negative n_idle is_sound",
+        [
+            (1, 4, 1, 0, 0, 0, 1, True),
+            (2, 2, 1, 0, 0, 1, 0, False),
+            (3, 2, 1, 1, 0, 0, 0, False),
+            (4, 4, 1, 0, 2, 0, 0, False),
+        ],
+        [
+            infusion(stay_id=1),
+            infusion("10:00", "11:00", stay_id=1),
+            infusion("09:00", "08:00", stay_id=2),
+            infusion(None, stay_id=3),
+            infusion(stay_id=4),
+            infusion(stay_id=4, rateuom="mL/min"),
+        ],
+    ),
+    "intake_rollup": case(
+        "careunit admission_type category total_ml n_doses n_stays ml_per_stay",
+        [
+            (careunit, admission_type, *totals)
+            for careunit, admission_type, totals in product(
+                ["unknown", None],
+                ["unknown", None],
+                [("bolus", 50, 1, 1, 50), ("drips", 30, 3, 2, 15), (None, 80, 4, 2, 40)],
+            )
+        ],
+        [infusion(), infusion(), bolus("08:00", 50.0), infusion(stay_id=1), infusion(stay_id=None)],
+        icustays=[stay()],
+        admissions=[{"hadm_id": 11, "admission_type": "Urgent"}],
+    ),
+    "mortality_by_intake_quartile": case(
+        "admission_type quartile n_stays n_deaths death_share mean_ml",
+        [
+            ("Urgent", 4, 1, 0, 0, 0),
+            (None, 1, 1, 0, 0, 0),
+            (None, 2, 1, 1, 1, 10.0000005),
+            (None, 3, 1, 0, 0, 10),
+            (None, 4, 2, 1, 0.5, 30),
+        ],
+        [
+            infusion(stay_id=stay_id, rate=rate)
+            for stay_id, rate in {1: 10.0000005, 2: 10.0, 3: 20.0, 4: 40.0, 5: 1.0, 7: 99.0}.items()
+        ],
+        icustays=[*(stay(n, hadm_id=n) for n in range(7)), stay(7, hadm_id=6)],
+        admissions=[
+            *(
+                {"hadm_id": n, "hospital_expire_flag": died}
+                for n, died in enumerate([0, 1, 0, 0, 1, None])
+            ),
+            {"hadm_id": 6, "hospital_expire_flag": 0, "admission_type": "Urgent"},
+        ],
+    ),
+    "correction_impact": case(
+        "stay_id chart_date before_ml after_ml",
+        [(1, FIRST, 20, 0), (2, FIRST, 10, 0), (9, FIRST, 0, 5), (9, SECOND, 0, 10)],
+        [infusion(orderid=n, stay_id=n) for n in (1, 1, 2, 3, 4)],
+        input_corrections=[
+            change(1, "upsert", 1, stay_id=1),
+            change(2, "delete", 1),
+            change(3, "review", 1, stay_id=1),
+            *[change(4, "upsert", 2, stay_id=9, start="23:30", end=at("01:00", 2))] * 2,
+            change(5, "upsert", 3, stay_id=3, rate=10.0009),
+            change(6, "delete", 4, itemid=2),
+            change(7, "upsert", None, stay_id=4),
+        ],
+    ),
     "hourly_stay_panel": case(
         "hour_start careunit cumulative_net_ml mean_pressure lactate on_vasopressor",
         [
