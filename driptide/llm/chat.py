@@ -2,7 +2,8 @@
 
 Sorting conversations by the fingerprints of their turns is a depth-first order of their prefix
 tree. Spark deals that order out in ranges, which splits even an opening that most of them share.
-Each task then walks its range with a stack, and closes a tree whenever it is full.
+Each task then walks its range with a stack, and closes a tree whenever it is full. A
+conversation whose opening no other has is a tree by itself, and is spared that second shuffle.
 
 A tree's tokens are its turns in depth-first order. A token may attend to the earlier tokens of its
 own turn and to that turn's ``ancestors``, and its position id counts just those. So a model sees
@@ -18,7 +19,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
@@ -33,6 +34,8 @@ from driptide.llm.tasks import (
     to_batch,
 )
 from driptide.llm.vocabulary import Vocabulary, read_tokenizer
+from driptide.operators.joins import lookup
+from driptide.workspace import stage
 
 T = TypeVar("T")
 Turn = tuple[str, str]
@@ -131,13 +134,14 @@ def prefix_trees(
         for some in _in_portions(trees, lambda tree: tree.n_tokens + len(tree.members)):
             yield to_batch(list(zip(*(tree.row() for tree in some))), fields)
 
-    ordered = (
-        turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id"))
-        .agg(F.expr(in_order).alias("turns"))
-        .repartitionByRange(*depth_first)
-        .sortWithinPartitions(*depth_first)
+    # Unlike an id, the key is never null, so the joins can use the grouping's own partitions.
+    keyed = turns.selectExpr("struct(bigint(conv_id) AS conv_id) AS key", "turn", "role", "text")
+    whole, sharing = keyed.groupBy("key").agg(F.expr(in_order).alias("turns")), _sharing(keyed)
+    branching, lone = (
+        whole.join(sharing, "key", how).select("key.conv_id", "turns") for how in ("semi", "anti")
     )
-    return map_batches(ordered, grow, _TREES)
+    ordered = branching.repartitionByRange(*depth_first).sortWithinPartitions(*depth_first)
+    return map_batches(ordered, grow, _TREES).union(map_batches(lone, grow, _TREES))
 
 
 def read_conversations(
@@ -166,6 +170,19 @@ def read_conversations(
     return map_portions(needed, read, _READ_BACK)
 
 
+def _sharing(turns: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation that may open like another, found by fingerprints alone."""
+    from_the_first = Window.partitionBy("key").orderBy(F.asc_nulls_last("turn"))
+    openings = stage(
+        turns.selectExpr("key", "turn", "xxhash64(ifnull(role, ''), ifnull(text, '')) AS opening")
+        .withColumn("rank", F.rank().over(from_the_first))
+        .where("rank = 1")
+        .select("key", "opening")
+    )
+    shared = stage(openings.groupBy("opening").count().where("count > 1").select("opening"))
+    return stage(lookup(openings, shared, "opening", "semi").select("key"))
+
+
 def _attended(*trees: pa.Array) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
     """Each conversation's id, the tokens that its end attends to, and those under the loss mask."""
     for ids, mask, nodes, members in zip(*trees):

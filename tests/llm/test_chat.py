@@ -57,6 +57,17 @@ def test_shared_turns_are_emitted_once_with_the_positions_of_each_conversation(s
     assert dict(tree.conversations)[3] == 0
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_conversations_share_a_tree_exactly_if_they_open_alike(spark, configured, broadcast_limit):
+    rows = dialogue(1, "hi", "yes") + dialogue(None, "hi") + dialogue(2, "yes", "hi")
+    rows += [(3, 7, "user", "hi"), (3, 7, "user", "tied"), (3, None, "user", "a")]
+    rows += [(4, None, None, ""), (5, 0, "", None), (6, 0, "user", "tied")]
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        trees = prefix_trees(table(spark, rows), BYTE_TOKENIZER).collect()
+    groups = [set(dict(tree.conversations)) for tree in trees]
+    assert sorted(groups, key=lambda ids: min(ids - {None})) == [{1, 3, None}, {2}, {4, 5}, {6}]
+
+
 def test_a_hot_opening_is_split_into_trees_that_still_hold_every_conversation(spark):
     rng = random.Random(1)
     rows = [row for n in range(400) for row in dialogue(n, "hi", *rng.choices("ab", k=n % 7))]
