@@ -30,7 +30,7 @@ _CONTEXT_LENGTH = 1024
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """What each conversation reads as once it has been merged into a prefix tree."""
-    trees = stage(chat.prefix_trees(turns, BYTE_TOKENIZER))
+    trees = chat.prefix_trees(turns, BYTE_TOKENIZER)
     transcript = r"concat_ws('', transform(turns, t -> concat(t.role, '\n', t.text, '\n')))"
     return chat.read_conversations(trees, BYTE_TOKENIZER).selectExpr(
         "conv_id",
