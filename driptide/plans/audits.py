@@ -11,8 +11,8 @@ from driptide.functions.numeric import TOLERANCE, is_finite, is_positive
 from driptide.operators.clipping import sigma_clip
 from driptide.operators.joins import lookup, stack
 from driptide.operators.prepare import recode_categories
-from driptide.operators.scan import following, next_position, running_sum, scan
-from driptide.operators.timeline import interval_deltas, net_deltas
+from driptide.operators.scan import following, next_position, overall, running_sum, scan
+from driptide.operators.timeline import interval_deltas
 from driptide.plans.derived import fluid_rows, usable_rows
 from driptide.plans.records import daily_pieces, doses, volume
 from driptide.spec import CATEGORIES, CATEGORY_BY_LABEL, SERIES, STANDARD
@@ -94,20 +94,28 @@ def volume_reconciliation(
 
 def double_charting_audit(events: DataFrame) -> DataFrame:
     """The stays and items with doses that run at the same time, and the ml that copies add."""
-    keys = ["stay_id", "itemid"]
-    given = doses(events.where("itemid IS NOT NULL"))
-    copies = (
-        given.groupBy(*keys, "start_min", "end_min", "rate")
-        .agg(F.expr("count(*) - 1 AS n_copies"))
-        .where("n_copies > 0")
-        .select(*keys, "n_copies", (F.col("n_copies") * volume()).alias("copied_ml"))
-    )
-    signed = interval_deltas(given, "start_min", "end_min", time="start_min")
-    bounds = net_deltas(signed, [*keys, "start_min"])
+    keys, copies = ["stay_id", "itemid"], ["n_copies", "copied_ml"]
+    alike = (
+        doses(events.where("itemid IS NOT NULL"))
+        .groupBy(*keys, "start_min", "end_min", "rate")
+        .agg(F.count("*").alias("n"))
+        .withColumn("copied_ml", F.when(F.col("n") > 1, (F.col("n") - 1) * volume()))
+    )
+    bounds = (
+        interval_deltas(alike, "start_min", "end_min", time="start_min")
+        .groupBy(*keys, "start_min")
+        .agg(
+            F.expr("sum(if(edge = 1, n, 0)) AS n_starts"),
+            F.expr("sum(if(edge = -1, n, 0)) AS n_ends"),
+            F.expr("sum(if(edge = 1, n - 1, 0)) AS n_copies"),
+            F.expr("sum(if(edge = 1, copied_ml, 0)) AS copied_ml"),
+        )
+    )
     ahead = {
         "n_running": running_sum("n_running"),
         "end_min": next_position("start_min"),
         "n_ends": following("n_ends"),
+        **{name: overall("sum", name) for name in copies},
     }
     segments = scan(
         bounds.withColumn("n_running", F.expr("n_starts - n_ends")), keys, "start_min", ahead
@@ -115,13 +123,12 @@ def double_charting_audit(events: DataFrame) -> DataFrame:
     # A dose overlaps no other exactly if it makes up a whole segment all by itself.
     n_alone = "count_if(n_running = 1 AND n_starts = 1 AND n_ends = 1)"
     return (
-        stack(segments, copies)
-        .groupBy(*keys)
+        segments.groupBy(*keys)
         .agg(
             F.sum("n_starts").alias("n_doses"),
             F.expr(f"sum(n_starts) - {n_alone} AS n_overlapping"),
             F.expr("sum(if(n_running > 1, end_min - start_min, 0)) AS overlap_minutes"),
-            *for_each("coalesce(sum({0}), 0)", ["n_copies", "copied_ml"]),
+            *for_each("max({0})", copies),
         )
         .where("overlap_minutes > 0")
     )
