@@ -6,8 +6,9 @@ ordered by how rare they are in the whole corpus, and only that prefix is joined
 A match fixes where the window would lie. It is dropped if the document has no room for the window
 there, and otherwise verified word by word.
 
-The corpus is never shuffled. The benchmark is broadcast in blocks of bounded size, and each block
-takes two scans: one to count its shingles, and one to join them.
+The benchmark is broadcast in blocks of bounded size, and each block takes two scans: one to count
+its shingles, and one to join them. Only the hits are stored between blocks. The corpus is shuffled
+once if those are too many to broadcast, and otherwise never.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,19 +19,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driptide.llm import arrays
-from driptide.llm.documents import filter_by_text
+from driptide.llm.documents import attach, filter_by_text
 from driptide.llm.tasks import Columns, add_columns, map_portions, per_worker
 from driptide.llm.words import ALPHANUMERIC, SPANS, Words
+from driptide.operators.joins import stack
 from driptide.workspace import stage
 
+_BLOCK_BYTES = 4 << 20
 # How many words of candidate windows are compared at a time.
 _WORDS_AT_ONCE = 1 << 20
 # Items are hashed to this many groups, whose sizes alone are added up in one place.
 _ITEM_GROUPS = 256
+_HITS = {"hit_spans": SPANS, "item_ids": "array<string>"}
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ def mark_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = 4 << 20,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """Add what each document has of the ``benchmark``, a table of ``item_id`` and ``text``.
 
@@ -66,28 +70,57 @@ def mark_contamination(
     A null text has no words, and an item without words occurs nowhere. Rows with the same item id
     are one item. An item with a null id hits words but isn't listed. Document ids aren't used.
     """
-    spark = docs.sparkSession
-    marked = docs.withColumns(
-        {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        frequencies = _corpus_frequencies(docs, items, matching)
-        index = per_worker(spark, partial(_PrefixIndex, matching=matching), items, frequencies)
-        marked = add_columns(
-            stage(marked) if number else marked,
-            ["text", "hit_spans", "item_ids"],
-            partial(_add_hits, index),
-            f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>",
-        )
+    blocks = _blocks(benchmark, block_bytes)
+    last, earlier = _scanner(docs, next(blocks), matching), []
+    for items in blocks:
+        hits = last(_without_hits(docs.select(_text_key(), "text"))).where("n_hit > 0")
+        earlier.append(stage(hits.select("key", *_HITS).distinct()))
+        last = _scanner(docs, items, matching)
+    marked = last(_with_hits(docs, stack(*earlier)) if earlier else _without_hits(docs))
     return marked.withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` in which `mark_contamination` finds nothing, null texts among them."""
-    return filter_by_text(
-        docs, lambda rows: mark_contamination(rows, benchmark, matching).where("NOT contaminated")
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return mark_contamination(rows, benchmark, matching, block_bytes).where("NOT contaminated")
+
+    return filter_by_text(docs, clean)
+
+
+def _scanner(
+    docs: DataFrame, items: pa.Table, matching: Matching
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the hits of one block of items to those that its rows have already."""
+    frequencies = _corpus_frequencies(docs, items, matching)
+    build = partial(_PrefixIndex, matching=matching)
+    return partial(
+        add_columns,
+        inputs=["text", *_HITS],
+        compute=partial(_add_hits, per_worker(docs.sparkSession, build, items, frequencies)),
+        schema=f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>",
+    )
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("key")
+
+
+def _without_hits(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({name: F.array().cast(kind) for name, kind in _HITS.items()})
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each document with all ``hits`` under its key, of which there is a row per block at most."""
+    united = hits.groupBy("key").agg(*(F.flatten(F.collect_list(n)).alias(n) for n in _HITS))
+    return attach(docs, _text_key(), stage(united)).withColumns(
+        {name: F.coalesce(name, F.array().cast(kind)) for name, kind in _HITS.items()}
     )
 
 

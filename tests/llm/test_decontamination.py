@@ -1,5 +1,6 @@
 import re
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from driptide.llm import queries
 from driptide.llm.decontamination import Matching, drop_contaminated, mark_contamination
 from driptide.sources.tables import from_rows
+from driptide.workspace import shared_folder
 from tests.llm.texts import (
     ODD_TEXTS,
     documents,
@@ -92,6 +94,20 @@ def test_clean_rows_keep_all_their_columns(spark):
     assert mark_contamination(docs.limit(0), benchmark(spark, [(1, "leak")])).collect() == []
 
 
+def test_only_hits_are_stored_between_blocks(spark, configured):
+    def scratch_bytes():
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    items = [(n, prose(n, 20)) for n in range(3)]
+    clean = [(n, prose(n, 5000)) for n in range(10, 50)] + [(None, None)]
+    docs, before = documents(spark, clean + items * 200), scratch_bytes()
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_contaminated(docs, benchmark(spark, items), block_bytes=100)
+        assert unordered(kept) == unordered(clean)
+    assert scratch_bytes() - before < sum(len(text or "") for _, text in clean) / 20
+
+
 def test_the_report_equals_brute_force(spark, medium_dir):
     rows = stored(medium_dir, "documents", "doc_id", "text")
     expected = [
