@@ -20,7 +20,7 @@ from driptide.llm import (
     warc,
 )
 from driptide.llm.documents import read
-from driptide.llm.tasks import Columns, map_portions
+from driptide.llm.tasks import Columns, across_cores, map_portions
 from driptide.workspace import scratch_folder, stage
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -96,7 +96,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         of_texts = [sha256(text.as_buffer()).hexdigest() for text in decoder().decode(ids)]
         yield doc_ids, n_tokens, of_ids, of_texts
 
-    encoded = bpe.encode(_texts(spark, data_dir), WORD_TOKENIZER, keep_text=False)
+    encoded = bpe.encode(across_cores(_texts(spark, data_dir)), WORD_TOKENIZER, keep_text=False)
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return map_portions(encoded, digest, schema)
 
@@ -116,7 +116,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it overflows a context of 1024."""
-    sized = _texts(spark, data_dir).selectExpr("*", "coalesce(octet_length(text), 0L) AS n_bytes")
+    texts = across_cores(_texts(spark, data_dir))
+    sized = texts.selectExpr("*", "coalesce(octet_length(text), 0L) AS n_bytes")
     counted = token_counts.count_tokens(sized, BYTE_TOKENIZER, keep_text=False)
     return counted.withColumn("over_limit", F.col("n_tokens") > _CONTEXT_LENGTH)
 

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from driptide.llm import arrays
+from driptide.operators.joins import estimated_bytes
 
 T = TypeVar("T")
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -18,6 +19,16 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 # Working arrays are some twenty times the size of the text that they describe.
 PORTION_BYTES = 1 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+# The usual size of a Parquet row group, which is the least that one task of a scan reads.
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def across_cores(table: DataFrame) -> DataFrame:
+    """A stored table, dealt out evenly if its few, small files would leave most cores idle."""
+    size = estimated_bytes(table)
+    n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // PORTION_BYTES)
+    n_readers = max(len(table.inputFiles()), size // _ROW_GROUP_BYTES, 1)
+    return table.repartition(n_tasks) if n_tasks >= 2 * n_readers else table
 
 
 def map_batches(df: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
