@@ -10,7 +10,6 @@ from driptide.llm.decision_lists import DecisionList
 from driptide.llm.documents import filter_by_text
 from driptide.llm.tasks import Columns, add_columns
 from driptide.llm.words import Words, span_hashes
-from driptide.operators.joins import lookup
 from driptide.workspace import stage
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
@@ -62,30 +61,27 @@ def text_statistics(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     )
 
 
-def learn_rules(
-    statistics: DataFrame, labels: DataFrame, max_examples: int = 200_000
-) -> DecisionList:
+def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> DecisionList:
     """Rules that reject what ``labels``, of ``doc_id`` and ``quality``, mark with a quality of 0.
 
-    They are fitted to the labelled documents that pass the fixed rules, or to the ``max_examples``
-    of them with the lowest hashes. A document with several labels takes their majority, and a tie
-    is good. Null labels and ids are ignored. Without examples of both kinds there are no rules.
+    Of the labelled ids, the ``max_examples`` with the lowest hashes are drawn. Only their texts are
+    measured, and those that pass the fixed rules are the examples. An id with several texts gives
+    one example. One with several labels takes their majority, and a tie is good. Null labels and
+    ids are ignored. Without examples of both kinds there are no rules.
     """
-    verdicts = (
-        labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.expr("2 * count_if(quality = 0) > count(*) AS is_poor"))
+    drawn = F.broadcast(_draw_verdicts(labels, max_examples))
+    statistics = text_statistics(docs.select("doc_id", "text").join(drawn, "doc_id"), False)
+    examples = (
+        judge(statistics, DecisionList())
+        .where("kept")
+        .groupBy("lot", "doc_id", "is_poor")
+        .agg(F.max(F.struct(*FEATURES)).alias("features"))
+        .select("lot", "doc_id", "is_poor", "features.*")
+        .toArrow()
+        .sort_by([("lot", "ascending"), ("doc_id", "ascending")])
     )
-    passing = stage(judge(statistics, DecisionList()).where("kept").select("doc_id", *FEATURES))
-    examples = stage(
-        lookup(passing, verdicts, "doc_id").withColumn("lot", F.xxhash64("doc_id", *FEATURES))
-    )
-    # Thinning first keeps the tasks from each sending a whole sample of their own.
-    share = 2 * max_examples / max(examples.count(), 1)
-    thinned = examples.where(F.col("lot") / 2.0**64 + 0.5 <= share)
-    sample = thinned.orderBy("lot").limit(max_examples).toArrow()
-    features = {name: sample[name].to_numpy().astype(float) for name in FEATURES}
-    return decision_lists.learn(features, sample["is_poor"].to_numpy().astype(bool))
+    features = {name: examples[name].to_numpy().astype(float) for name in FEATURES}
+    return decision_lists.learn(features, examples["is_poor"].to_numpy().astype(bool))
 
 
 def judge(statistics: DataFrame, rules: DecisionList) -> DataFrame:
@@ -105,6 +101,18 @@ def drop_low_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return filter_by_text(docs, lambda rows: judge(text_statistics(rows), rules).where("kept"))
 
 
+def _draw_verdicts(labels: DataFrame, n_ids: int) -> DataFrame:
+    """The ``n_ids`` labelled ids with the lowest ``lot``, and whether each ``is_poor``."""
+    verdicts = stage(
+        labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.expr("2 * count_if(quality = 0) > count(*) AS is_poor"))
+    ).withColumn("lot", F.xxhash64("doc_id"))
+    # Thinning first keeps the tasks from each sending a whole sample of their own.
+    share = 2 * n_ids / max(verdicts.count(), 1)
+    return verdicts.where(F.col("lot") / 2.0**64 + 0.5 <= share).orderBy("lot").limit(n_ids)
+
+
 def _count(texts: pa.Array) -> Columns:
     words = Words(texts)
     sizes, raw = words.ends - words.starts, words.raw.tobytes()

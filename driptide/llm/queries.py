@@ -21,7 +21,7 @@ from driptide.llm import (
 )
 from driptide.llm.documents import read
 from driptide.llm.tasks import Columns, across_cores, map_portions
-from driptide.workspace import scratch_folder, stage
+from driptide.workspace import scratch_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 _N_SHARDS = 16
@@ -132,9 +132,9 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and what the fixed and the learned rules make of them."""
-    statistics = stage(quality.text_statistics(_texts(spark, data_dir), keep_text=False))
-    rules = quality.learn_rules(statistics, read(spark, data_dir, "labels", "doc_id", "quality"))
-    return quality.judge(statistics, rules).select(
+    texts = _texts(spark, data_dir)
+    rules = quality.learn_rules(texts, read(spark, data_dir, "labels", "doc_id", "quality"))
+    return quality.judge(quality.text_statistics(texts, keep_text=False), rules).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -8,7 +8,6 @@ from driptide.llm import quality, queries
 from driptide.llm.decision_lists import Condition, DecisionList, learn
 from driptide.llm.documents import read
 from driptide.sources.tables import from_rows
-from driptide.workspace import stage
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored, unordered, windows, words_of
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -67,9 +66,9 @@ def test_the_first_rule_that_holds_decides(spark):
 
 
 def test_learned_rules_beat_the_fixed_ones_on_held_out_labels(spark, large_dir):
-    statistics = stage(quality.text_statistics(read(spark, large_dir, "documents"), False))
-    known = read(spark, large_dir, "labels")
-    rules = quality.learn_rules(statistics, known.where("doc_id % 2 = 0"), max_examples=1000)
+    docs, known = read(spark, large_dir, "documents"), read(spark, large_dir, "labels")
+    statistics = quality.text_statistics(docs, keep_text=False)
+    rules = quality.learn_rules(docs, known.where("doc_id % 2 = 0"), max_examples=1000)
     held_out = quality.judge(statistics, rules).join(known.where("doc_id % 2 = 1"), "doc_id")
     accuracy, baseline, good_kept = (
         held_out.where("NOT base_failed")
@@ -88,15 +87,38 @@ def test_odd_labels_still_give_a_rule_and_the_filter_keeps_all_columns(spark):
     rows = [(n, prose(n, 60).replace(" ", "## " if n % 3 == 0 else " ")) for n in range(90)]
     docs = documents(spark, [*rows, (None, None)]).withColumn("kept", F.lit("mine"))
     given = [(n, int(n % 3 > 0)) for n in range(60)] + [(None, 0), (1, None), (2, 0), (2, 1)]
-    rules = quality.learn_rules(quality.text_statistics(docs), labels(spark, given))
+    rules = quality.learn_rules(docs, labels(spark, given))
     assert list(map(len, rules.rules)) == [1]
     expected = [(*row, "mine") for row in rows if row[0] % 3]
     assert unordered(quality.drop_low_quality(docs, rules)) == unordered(expected)
 
 
+def test_learning_measures_only_the_drawn_texts(spark, monkeypatch):
+    measured, count = spark.sparkContext.accumulator(0), quality._count
+
+    def counting(texts):
+        measured.add(len(texts))
+        return count(texts)
+
+    monkeypatch.setattr(quality, "_count", counting)
+    rows = [(n, prose(n, 60).replace(" ", "## " if n % 2 else " ")) for n in range(400)]
+    given = labels(spark, [(n, 1 - n % 2) for n in range(300)])
+    rules = quality.learn_rules(documents(spark, rows), given, max_examples=60)
+    assert measured.value == 60
+    assert rules.rules
+    assert rules == quality.learn_rules(documents(spark, rows[::-1], 5), given, max_examples=60)
+
+
+def test_an_id_with_many_texts_gives_one_example(spark, monkeypatch):
+    monkeypatch.setattr(quality.decision_lists, "learn", lambda features, is_poor: is_poor)
+    docs = documents(spark, [(min(n, 2), prose(n, 60 + n)) for n in range(50)])
+    is_poor = quality.learn_rules(docs, labels(spark, [(0, 1), (1, 1), (2, 0)]))
+    assert sorted(is_poor) == [False, False, True]
+
+
 def test_without_examples_there_are_no_rules(spark):
     docs = documents(spark, [])
-    rules = quality.learn_rules(quality.text_statistics(docs), labels(spark, []))
+    rules = quality.learn_rules(docs, labels(spark, []))
     assert rules == DecisionList()
     assert quality.drop_low_quality(docs, rules).collect() == []
 
