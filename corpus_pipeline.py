@@ -20,8 +20,7 @@ TOKENIZER = "word_bpe_49k.json"
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the fixed or the learned rules reject."""
-    statistics = quality.text_statistics(docs.select("doc_id", "text"), keep_text=False)
-    rules = quality.learn_rules(statistics, read(spark, sf_dir, "labels", "doc_id", "quality"))
+    rules = quality.learn_rules(docs, read(spark, sf_dir, "labels", "doc_id", "quality"))
     return quality.drop_low_quality(docs, rules)
 
 
