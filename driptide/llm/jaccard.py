@@ -1,4 +1,4 @@
-"""Grouping documents by the Jaccard similarity of their word shingles, without missing a link.
+"""Joining and grouping documents by the Jaccard similarity of their shingles, missing no link.
 
 1. Documents with equal shingle sets become one set, so copies cost nothing from here on.
 2. A set with too many shingles that no other set has can't be similar to any. It is set aside.
@@ -9,6 +9,7 @@
 5. Where a signature still spans several components, its members outside the main one are held
    against the rest, tile by tile. Sizes and a parity sketch rule out most pairs inside the join.
 
+Steps 4 and 5 find the groups without listing every link; a join tiles all members of a signature.
 Every link is verified on the two whole sets. Shingles are compared by 64-bit fingerprint.
 """
 
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,50 @@ _SKETCH = [f"parity_{number}" for number in range(8)]
 _TILE = 128
 
 
+class SimilarityJoin(NamedTuple):
+    """Each document with its class of copies, and the links between those classes."""
+
+    members: DataFrame
+    links: DataFrame
+
+
+def similarity_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> SimilarityJoin:
+    """Every link as `similarity_components` defines it, with equal sets taken as one class.
+
+    ``members`` is ``docs`` with ``n_shingles``, ``class_id`` (the smallest id with the same set)
+    and ``n_links`` (the other rows that it links with, copies included). ``links`` has one row per
+    pair of similar classes: the smaller id ``class_a``, ``class_b`` and their ``similarity``. The
+    links of a family of near copies grow with the square of its size, which grouping it avoids.
+
+    A text without words, or null, is a class by itself and has no links. Null ids count as the
+    largest. Where an id stands for several texts, their classes can have the same id.
+    """
+    scheme = _scheme(threshold)
+    rows, sets, hopeful = _shingle(docs, width, scheme)
+    signed = _in_tiles(_shared_signatures(hopeful, scheme).drop("centre"), hopeful)
+    links = _verified(_possible_pairs(signed, signed, "x.node < y.node", scheme), hopeful, scheme)
+    for end in "ab":
+        named = sets.selectExpr(f"node AS {end}", f"key.id AS id_{end}", f"n_rows AS rows_{end}")
+        links = settle(lookup(links, named, end))
+
+    partners = (
+        links.selectExpr("stack(2, a, rows_b, b, rows_a) AS (node, n_others)")
+        .groupBy("node")
+        .agg(F.sum("n_others").alias("n_others"))
+    )
+    classes = sets.join(partners, "node", "left").selectExpr(
+        "high", "low", "key AS head", "n_rows - 1 + coalesce(n_others, 0) AS n_links"
+    )
+    members = lookup(rows, settle(classes), ["high", "low"], "left").selectExpr(
+        "key", "n_shingles", "coalesce(head, key).id AS class_id", "coalesce(n_links, 0) AS n_links"
+    )
+    ends = F.array_sort(F.array("id_a", "id_b"))
+    return SimilarityJoin(
+        attach(docs, row_key(), settle(members)),
+        links.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "similarity"),
+    )
+
+
 def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``component_size`` (in rows) to each document.
 
@@ -67,20 +113,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """Per row ``key``: ``n_shingles``, ``component_size`` and the component's ``head`` key."""
-    if width < 1:
-        raise ValueError("width must be at least 1")
-    scheme = PartEnum(Fraction(threshold).limit_denominator(1_000_000))
-    texts = docs.select(row_key().alias("key"), "text")
-    described = map_portions(
-        texts,
-        partial(_describe, width=width),
-        "key struct<id: bigint, text: bigint>, n_shingles bigint, high bigint, low bigint",
-    )
-    rows = settle(described.groupBy(*described.columns).agg(F.count("*").alias("n_rows")))
-    sets = settle(_distinct_sets(rows.where("n_shingles > 0"), _rarest_shingles(texts, width)))
-
-    hopeful = sets.where(_reaches("n_shingles - n_unshared", "n_shingles", scheme))
-    labels = _connect(_with_shingles(hopeful, texts, width), scheme)
+    scheme = _scheme(threshold)
+    rows, sets, hopeful = _shingle(docs, width, scheme)
+    labels = _connect(hopeful, scheme)
     sets = settle(_labelled(sets, labels).select("high", "low", "key", "n_rows", "component"))
     heads = sets.groupBy("component").agg(
         _first("key").alias("head"), F.sum("n_rows").alias("component_size")
@@ -94,6 +129,28 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     )
 
 
+def _scheme(threshold: float) -> PartEnum:
+    return PartEnum(Fraction(threshold).limit_denominator(1_000_000))
+
+
+def _shingle(
+    docs: DataFrame, width: int, scheme: PartEnum
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The digest of each row's set, the `_distinct_sets`, and those that may have a link."""
+    if width < 1:
+        raise ValueError("width must be at least 1")
+    texts = docs.select(row_key().alias("key"), "text")
+    described = map_portions(
+        texts,
+        partial(_describe, width=width),
+        "key struct<id: bigint, text: bigint>, n_shingles bigint, high bigint, low bigint",
+    )
+    rows = settle(described.groupBy(*described.columns).agg(F.count("*").alias("n_rows")))
+    sets = settle(_distinct_sets(rows.where("n_shingles > 0"), _rarest_shingles(texts, width)))
+    hopeful = sets.where(_reaches("n_shingles - n_unshared", "n_shingles", scheme))
+    return rows, sets, _with_shingles(hopeful, texts, width)
+
+
 def _first(key: str) -> Column:
     return F.expr(f"min(struct({key}.id IS NULL, {key})).{key}")
 
@@ -241,13 +298,23 @@ def _pairs_across_components(
         .where("n > 1")
         .drop("n")
     )
-    members = settle(
-        lookup(members.drop("centre"), settle(mains), "signature")
-        .join(sets.drop("shingles"), "node")
-        .withColumn("n_tiles", F.expr(f"n_members DIV {_TILE} + 1"))
-    )
+    members = _in_tiles(lookup(members.drop("centre"), settle(mains), "signature"), sets)
+    once = "y.component = y.main OR x.component < y.component"
+    return _possible_pairs(members.where("component != main"), members, once, scheme)
+
+
+def _in_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member with its set's sizes and sketch, and the ``n_tiles`` of its signature."""
+    sketched = members.join(sets.drop("shingles"), "node")
+    return settle(sketched.withColumn("n_tiles", F.expr(f"n_members DIV {_TILE} + 1")))
+
+
+def _possible_pairs(
+    seekers: DataFrame, members: DataFrame, condition: str, scheme: PartEnum
+) -> DataFrame:
+    """Each seeker ``x`` with the members ``y`` of its signature that no bound rules out."""
     own, every = "pmod(xxhash64(node), n_tiles)", "explode(sequence(0, n_tiles - 1))"
-    strays = members.where("component != main").selectExpr("*", f"{every} AS tile").alias("x")
+    visits = seekers.selectExpr("*", f"{every} AS tile").alias("x")
     tiles = members.selectExpr("*", f"{own} AS tile").alias("y")
 
     # Each shingle that only one of two sets has flips one bit of the sketch.
@@ -255,24 +322,25 @@ def _pairs_across_components(
     common = "least(x.size - x.n_unshared, y.size - y.n_unshared)"
     may_link = (
         F.expr("x.signature = y.signature AND x.tile = y.tile")
-        & F.expr("y.component = y.main OR x.component < y.component")
+        & F.expr(condition)
         & _reaches(common, f"x.size + y.size - {common}", scheme)
         & _reaches(f"x.size + y.size - ({flipped})", f"x.size + y.size + {flipped}", scheme)
     )
-    return strays.join(tiles, may_link).selectExpr("x.node AS a", "y.node AS b")
+    return visits.join(tiles, may_link).selectExpr("x.node AS a", "y.node AS b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` whose whole sets reach the threshold."""
+    """The distinct pairs ``a``, ``b`` whose whole sets have enough ``similarity``."""
     pairs = settle(pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     if pairs.isEmpty():
-        return pairs
+        return pairs.withColumn("similarity", F.lit(None).cast("double"))
     for end in "ab":
         shingles = sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}")
         pairs = lookup(pairs, shingles, end, "left")
     counted = pairs.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-    is_link = _reaches("common", "size(of_a) + size(of_b) - common", scheme)
-    return settle(counted.where(is_link).select("a", "b"))
+    union = "size(of_a) + size(of_b) - common"
+    links = counted.where(_reaches("common", union, scheme))
+    return settle(links.selectExpr("a", "b", f"common / ({union}) AS similarity"))
 
 
 def _describe(keys: pa.Array, texts: pa.Array, width: int) -> Iterator[Columns]:

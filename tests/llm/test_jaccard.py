@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -7,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from driptide.llm import arrays, packed, queries
-from driptide.llm.jaccard import drop_near_duplicates, similarity_components
+from driptide.llm import arrays, jaccard, packed, queries
+from driptide.llm.jaccard import drop_near_duplicates, similarity_components, similarity_join
 from driptide.llm.partenum import PartEnum
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -23,11 +24,13 @@ from tests.llm.texts import (
 )
 
 
+def shingles_of(text, width):
+    words = words_of(lower_ascii(text))
+    return frozenset(windows(words, min(width, len(words))) if words else ())
+
+
 def brute_force(rows, width, percent):
-    sets = []
-    for _, text in rows:
-        words = words_of(lower_ascii(text))
-        sets.append(set(windows(words, min(width, len(words)))) if words else set())
+    sets = [shingles_of(text, width) for _, text in rows]
     labels, holders = list(range(len(rows))), defaultdict(list)
     for row, shingles in enumerate(sets):
         for other, common in Counter(o for shingle in shingles for o in holders[shingle]).items():
@@ -79,6 +82,43 @@ def test_families_chains_and_odd_rows_equal_brute_force(
         assert unordered(result.drop("text")) == unordered(brute_force(rows, width, percent))
 
 
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (1, 80)])
+def test_the_join_lists_every_link_between_classes(spark, configured, monkeypatch, width, percent):
+    monkeypatch.setattr(jaccard, "_TILE", 16)
+    texts = [edited(prose(1, 90), n, n % 7, vocabulary=3) for n in range(150)]
+    texts += [prose(n, 1 + n % 14, vocabulary=12) for n in range(150)] + ODD_TEXTS * 2
+    texts += [prose(4, 30_000), edited(prose(4, 30_000), 5, 50).upper()]
+    rows = [(n * 7919 % 1009, text) for n, text in enumerate(texts)]
+    rows += [(None, prose(1, 91)), (None, prose(1, 90)), (None, None), (0, prose(1, 89)), rows[0]]
+
+    classes, n_links, links = defaultdict(list), Counter(), []
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
+        classes[shingles_of(text, width)].append(doc_id)
+    for a, b in combinations(filter(None, classes), 2):
+        union = len(a) + len(b) - (common := len(a & b))
+        if 100 * common >= percent * union:
+            links.append((classes[a][0], classes[b][0], common / union))
+            n_links.update({a: len(classes[b]), b: len(classes[a])})
+
+    def member(doc_id, text):
+        if not (own := shingles_of(text, width)):
+            return doc_id, 0, doc_id, 0
+        return doc_id, len(own), classes[own][0], len(classes[own]) - 1 + n_links[own]
+
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = similarity_join(documents(spark, rows), width, percent / 100)
+        assert len(links) > 50
+        assert unordered(result.links) == unordered(links)
+        assert unordered(result.members.drop("text")) == unordered(member(*row) for row in rows)
+
+
+def test_the_join_of_an_empty_table_is_empty(spark):
+    members, links = similarity_join(documents(spark, []).withColumn("class_id", F.lit("old")))
+    assert members.columns == ["doc_id", "text", "n_shingles", "class_id", "n_links"]
+    assert links.columns == ["class_a", "class_b", "similarity"]
+    assert members.collect() == links.collect() == []
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     nine, ten = prose(1, 9), prose(1, 10)
     rows = [(3, ten), (2, nine), (2, nine), (None, ten), (4, prose(1, 7)), (5, ""), (6, None)]
