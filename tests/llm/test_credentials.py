@@ -13,7 +13,7 @@ from tests.llm.texts import ODD_TEXTS, documents, stored, unordered
 ACCESS, OPAQUE, HEX = "AKIA" + "TEST1234" * 2, "Fake0" * 8, "0123456789abcdef" * 2
 
 
-def strong_spans(text):
+def strong_spans(text, whole_match=False):
     names = "password|passwd|secret|token|api_?key"
     kinds = [
         ("assign", f"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -21,7 +21,7 @@ def strong_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -104,10 +104,23 @@ def test_empty_tables_and_texts_have_no_findings(spark):
     assert findings(spark, [None, ""]) == [[], []]
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = {
+        '😀 Token = "abcdef"': (1, 0, 0, "assign:2:17"),
+        "password=short": (0, 0, 0, ""),
+        f"passwd :{HEX} {ACCESS}": (1, 1, 1, "assign:0:40,hex:8:40,access:41:61"),
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert unordered(queries.credential_scan(spark, str(tmp_path))) == [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_the_report_equals_brute_force(spark, medium_dir):
     expected = []
     for doc_id, text in stored(medium_dir, "documents", "doc_id", "text"):
-        spans = strong_spans(text)
+        spans = strong_spans(text, whole_match=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest()))
