@@ -4,16 +4,19 @@ A week's segments follow from its own rate changes, the rates in force when it o
 of the series' next change. So two tables are kept beside the derived ones: a log of the changes,
 and a row per series and week with the rest. An increment rewrites the weeks in which any of these
 differ. For an ordinary row that is one week, however long its series.
+
+A change is shuffled once on its way into the log, and once whenever its week's segments are worked
+out. Rates and amounts are written by the tasks that compute them.
 """
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.functions.columns import for_each, quoted
 from driptide.jobs.build import TOTALS
-from driptide.operators.joins import lookup, matching, stack
+from driptide.operators.joins import flag_candidates, matching, stack
 from driptide.operators.measures import total_rate
 from driptide.operators.scan import week_of
 from driptide.operators.timeline import pivot_deltas
@@ -27,6 +30,8 @@ _ROUNDING = 1e-9
 _TIME = "timestamp_ntz"
 # Changes are counted by value and not summed, so that one can be taken back without a trace.
 _CHANGE = {"charttime": _TIME, "category": "string", "rateuom": "string", "rate": "double"}
+# The log is sorted and packs well, so a task takes less of it than of other files.
+_LOG_BYTES_PER_TASK = 2 << 20
 
 
 class LiveTables:
@@ -36,6 +41,7 @@ class LiveTables:
         self.spec = spec
         week = {**{name: EVENT_COLUMNS[name] for name in spec.keys}, "week": "bigint"}
         self._week, self._openings = list(week), {c: f"opening_{c}" for c in spec.categories}
+        self._instant = [*week, "charttime"]
         sums = dict.fromkeys(spec.categories, "double")
         segment = {**week, "starttime": _TIME, "endtime": _TIME, **sums}
         openings = dict.fromkeys(self._openings.values(), "double")
@@ -44,11 +50,12 @@ class LiveTables:
         def table(name: str, columns: dict[str, str], **layout) -> RevisedTable:
             return RevisedTable(spark, f"{folder}/{name}", columns, bucket_by=spec.keys, **layout)
 
-        month = "week * 3 DIV 13"
-        self._log = table("rate_changes", {**week, **_CHANGE, "copies": "bigint"}, month=month)
+        monthly = {"month": "week * 3 DIV 13", "prearranged": True}
+        change = {**week, **_CHANGE, "copies": "bigint"}
+        self._log = table("rate_changes", change, sort_by=self._instant, **monthly)
         self._weeks = table("weeks", summary, keys=self._week)
         self.rates, self.amounts = (
-            table(name, {**segment, total: "double"}, keys=self._week, month=month, hidden=["week"])
+            table(name, {**segment, total: "double"}, keys=self._week, hidden=["week"], **monthly)
             for name, total in TOTALS.items()
         )
         self.tables = (self.rates, self.amounts, self._log, self._weeks)
@@ -57,9 +64,9 @@ class LiveTables:
         """Fill the tables from scratch."""
         label = f"build-{uuid4().hex}"
         self._log.rewrite(self._counted_changes(events), label)
-        instants = self._instants(self._log.read())
-        self._weeks.rewrite(self._with_context(self._week_sums(instants)), label)
-        self.rates.rewrite(self._segments(instants, self._weeks.read()), label)
+        log = self._log.read()
+        self._weeks.rewrite(self._with_context(self._week_sums(log, F.lit(False))), label)
+        self.rates.rewrite(self._segments(log, self._weeks.read()), label)
         self.amounts.rewrite(amounts_from_rates(self.rates.written_by(label), self.spec), label)
 
     def refresh(self, added: DataFrame, label: str, removed: DataFrame | None = None) -> None:
@@ -74,7 +81,7 @@ class LiveTables:
         touched = self._log.written_by(label).select(*self._week).distinct()
         self._weeks.upsert(self._changed_weeks(touched), label)
         weeks = self._weeks.written_by(label)
-        self.rates.replace(weeks, self._segments(self._instants_in(weeks), weeks), label)
+        self.rates.replace(weeks, self._segments(self._log_covering(weeks), weeks), label)
         amounts = amounts_from_rates(self.rates.written_by(label), self.spec)
         self.amounts.replace(weeks, amounts, label)
 
@@ -88,25 +95,41 @@ class LiveTables:
             rows = rows.union(removed.select(*EVENT_COLUMNS, F.lit(-1)))
         changes = signed_changes(rows, self.spec)
         changes = changes.withColumn("week", week_of(changes, "charttime"))
-        return changes.groupBy(*self._week, *_CHANGE).agg(F.sum("copies").alias("copies"))
+        return (
+            self._log.arrange(changes, self._instant)
+            .groupBy("partition", *self._week, *_CHANGE)
+            .agg(F.sum("copies").alias("copies"))
+        )
+
+    def _log_covering(self, weeks: DataFrame) -> DataFrame:
+        """All logged changes of ``weeks`` and of a few other weeks, found without a shuffle."""
+        log = flag_candidates(self._log.read(touching=weeks), weeks, self._week, "is_wanted")
+        return log.where("is_wanted AND copies != 0").drop("is_wanted")
 
-    def _instants_in(self, weeks: DataFrame) -> DataFrame:
-        return self._instants(matching(self._log.read(touching=weeks), weeks, self._week))
+    def _week_sums(self, log: DataFrame, may_cancel: Column) -> DataFrame:
+        """Per week that has any change left, its ``first_time`` and each category's net change.
 
-    def _instants(self, log: DataFrame) -> DataFrame:
-        """Per instant and rate unit that has any change left, the net change of each category."""
+        Only the changes that ``may_cancel`` are counted by value. The others are summed as read.
+        """
+        by_value = [F.when(may_cancel, F.col(name)).alias(f"own_{name}") for name in _CHANGE]
         standing = (
-            log.groupBy(*self._week, *_CHANGE)
-            .agg(F.sum("copies").alias("copies"))
+            log.groupBy(*self._week, "category", *by_value)
+            .agg(
+                F.sum("copies").alias("copies"),
+                F.expr("sum(rate * copies) AS change"),
+                F.min("charttime").alias("charttime"),
+            )
             .where("copies != 0")
-            .withColumn("change", F.expr("rate * copies"))
+            .withColumn("change", F.expr("coalesce(own_rate * copies, change)"))
         )
-        instant = [*self._week, "charttime", "rateuom"]
-        return pivot_deltas(standing, instant, "category", self.spec.categories, "change")
+        first = F.min("charttime").alias("first_time")
+        return pivot_deltas(standing, self._week, "category", self.spec.categories, "change", first)
 
-    def _week_sums(self, instants: DataFrame) -> DataFrame:
-        sums = for_each("sum({0})", self.spec.categories)
-        return instants.groupBy(*self._week).agg(F.min("charttime").alias("first_time"), *sums)
+    def _fresh_sums(self, touched: DataFrame) -> DataFrame:
+        """The `_week_sums` of the ``touched`` weeks as the log now stands, and of a few others."""
+        log = self._log_covering(touched)
+        log = flag_candidates(log, log.where("copies < 0"), self._instant, "may_cancel")
+        return self._week_sums(log, F.col("may_cancel"))
 
     def _with_context(self, weeks: DataFrame) -> DataFrame:
         """Add each week's opening rates and ``next_time``. A series has one row per week."""
@@ -124,33 +147,56 @@ class LiveTables:
         own = ["first_time", *self.spec.categories]
         context = ["next_time", *self._openings.values()]
         stored = matching(self._weeks.read(touching=touched), touched, self.spec.keys)
-        fresh = self._week_sums(stack(self._instants_in(touched), touched))
         weeks = (
             stack(
                 stored.select(*self._week, F.struct(*own, *context).alias("old")),
-                fresh.select(*self._week, F.struct(*own).alias("new")),
+                self._fresh_sums(touched).select(*self._week, F.struct(*own).alias("new")),
+                touched.withColumn("is_touched", F.lit(True)),
             )
             .groupBy(*self._week)
-            .agg(*for_each("max({0})", ["old", "new"]))
-            .select("*", *for_each("if(new IS NULL, old.{0}, new.{0})", own))
+            .agg(*for_each("max({0})", ["old", "new", "is_touched"]))
+            .where("is_touched OR old IS NOT NULL")
+            .select("*", *for_each("if(is_touched, new.{0}, old.{0})", own))
         )
         same_rates = " AND ".join(
             f"({name} = old.{name} OR abs({name} - old.{name}) < {_ROUNDING})"
             for name in map(quoted, self._openings.values())
         )
-        unchanged = f"new IS NULL AND next_time <=> old.next_time AND {same_rates}"
+        unchanged = f"is_touched IS NULL AND next_time <=> old.next_time AND {same_rates}"
         return self._with_context(weeks).where(f"NOT ({unchanged})")
 
-    def _segments(self, instants: DataFrame, weeks: DataFrame) -> DataFrame:
-        context = weeks.select(*self._week, "next_time", *self._openings.values())
-        in_week = f"OVER (PARTITION BY {', '.join(map(quoted, self._week))} ORDER BY charttime)"
-        rates = [
-            f"{quoted(opening)} + coalesce(sum({quoted(name)}) {in_week}, 0) AS {quoted(name)}"
-            for name, opening in self._openings.items()
-        ]
-        end = f"if(lead(true) {in_week}, lead(charttime) {in_week}, next_time) AS endtime"
+    def _headers(self, weeks: DataFrame) -> DataFrame:
+        """Each week's context in the shape of changes: its opening rates, dated ``next_time``."""
+        openings = [F.col(quoted(opening)).alias(name) for name, opening in self._openings.items()]
         return (
-            lookup(instants, context, self._week, null_safe=True)
-            .selectExpr(*map(quoted, self._week), "charttime AS starttime", end, *rates)
-            .transform(total_rate, self.spec.categories)
+            weeks.select(*self._week, F.col("next_time").alias("charttime"), *openings)
+            .unpivot(self._instant, None, "category", "rate")
+            .where((F.col("rate") != 0) | (F.col("category") == self.spec.categories[0]))
+            .selectExpr("*", "1L AS copies", "false AS is_change")
+        )
+
+    def _segments(self, log: DataFrame, weeks: DataFrame) -> DataFrame:
+        """The rates of ``weeks``. Each one's changes are sorted behind a header row, and summed."""
+        rows = stack(log.withColumn("is_change", F.lit(True)), self._headers(weeks))
+        week, categories = ["partition", *self._week], self.spec.categories
+        standing = (
+            self.rates.arrange(rows, self._week, _LOG_BYTES_PER_TASK)
+            .groupBy(*week, "is_change", *_CHANGE)
+            .agg(F.sum("copies").alias("copies"))
+            .where("copies != 0")
+            .withColumn("change", F.expr("rate * copies"))
+        )
+        instant = [*week, "is_change", "charttime", "rateuom"]
+        over = f"OVER (PARTITION BY {', '.join(map(quoted, week))} ORDER BY is_change, charttime)"
+        return (
+            pivot_deltas(standing, instant, "category", categories, "change")
+            .selectExpr(
+                *map(quoted, self._week),
+                "charttime AS starttime",
+                f"if(lead(true) {over}, lead(charttime) {over}, first(charttime) {over}) endtime",
+                *(f"coalesce(sum({name}) {over}, 0) AS {name}" for name in map(quoted, categories)),
+                f"is_change AND NOT first(is_change) {over} AS follows_header",
+            )
+            .where("follows_header")
+            .transform(total_rate, categories)
         )

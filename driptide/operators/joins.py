@@ -12,6 +12,8 @@ from driptide.functions.columns import is_among, quoted
 # A key is split into parts of about this share of all rows, but of no fewer rows than this.
 _HOT_SHARE = 0.001
 _SMALLEST_PART = 50
+# The 64-bit words of a bitmap of keys. Five million keys set one bit in fourteen.
+_BITMAP_WORDS = 1 << 20
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -57,19 +59,43 @@ def lookup(
     A dimension within the session's broadcast threshold is left for Spark to broadcast. Beyond it,
     the join is salted for the `hot_keys` of ``facts``; stage those first if they are dear to
     compute. Neither the size check nor the salt knows which columns are used later, so select
-    those first.
+    those first. A ``semi`` or ``anti`` join then shuffles only the facts that may have a match.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys, unmatched = [on] if isinstance(on, str) else list(on), []
     if not _fits_broadcast(dimension):
-        facts, dimension = _salted(facts, dimension, keys)
-        keys.append("_salt")
+        facts, salted = _salted(facts, dimension, keys)
+        if how in ("semi", "anti"):
+            flagged = flag_candidates(facts, dimension, keys, "_may_match")
+            facts = flagged.where("_may_match").drop("_may_match")
+            if how == "anti":
+                unmatched = [flagged.where("NOT _may_match").drop("_may_match")]
+        dimension, keys = salted, [*keys, "_salt"]
     theirs = {key: f"_key_{number}" for number, key in enumerate(keys)}
     equals = "<=>" if null_safe else "="
     match = F.expr(" AND ".join(f"{quoted(key)} {equals} {theirs[key]}" for key in keys))
     if condition is not None:
         match &= condition
     joined = facts.join(dimension.withColumnsRenamed(theirs), match, how)
-    return joined.drop("_salt", *theirs.values())
+    return reduce(DataFrame.union, unmatched, joined).drop("_salt", *theirs.values())
+
+
+def flag_candidates(df: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``: true where the row's keys occur in ``others``, and for a few other keys.
+
+    ``df`` isn't shuffled: the keys' hashes are broadcast as a bitmap of bounded size. Null equals
+    null. In a session that has turned broadcasts off, every row is flagged.
+    """
+    if _broadcast_threshold(df) < 0:
+        return df.withColumn(flag, F.lit(True))
+    key_hash = _key_hash(df, keys)
+    word = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.expr("1L"), F.pmod(key_hash, 64).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        df.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        .withColumn(flag, F.expr("coalesce(_bits, 0L)").bitwiseAND(bit) != 0)
+        .drop("_word", "_bits")
+    )
 
 
 def matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,16 +113,23 @@ def estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= threshold
+    return estimated_bytes(df) <= _broadcast_threshold(df)
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a hot key one of that key's salts, and its dimension rows all of them."""
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
     # The casts make both sides hash alike where one holds a key in a wider type.
     types = dict(facts.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each fact of a hot key one of that key's salts, and its dimension rows all of them."""
+    key_hash = _key_hash(facts, keys)
     hot = hot_keys(facts, key_hash)
     salts = F.lit(1)
     if hot:

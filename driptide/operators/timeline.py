@@ -7,7 +7,7 @@ change. Intervals are never compared with each other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driptide.functions.clock import WEEK
@@ -45,18 +45,25 @@ def net_deltas(df: DataFrame, group: Sequence[str], *measures: str) -> DataFrame
 
 
 def pivot_deltas(
-    df: DataFrame, group: Sequence[str], category: str, values: Sequence[str], delta: str
+    df: DataFrame,
+    group: Sequence[str],
+    category: str,
+    values: Sequence[str],
+    delta: str,
+    *others: Column,
 ) -> DataFrame:
     """Sum ``delta`` per group into one column for each of ``values``; null where none occurs.
 
-    Conditional sums do this in one aggregation, where ``GroupedData.pivot`` takes two.
+    Conditional sums do this in one aggregation, where ``GroupedData.pivot`` takes two. Any
+    ``others`` are aggregated with them.
     """
     category, delta = quoted(category), quoted(delta)
     return df.groupBy(*group).agg(
+        *others,
         *(
             F.expr(f"sum({delta}) FILTER (WHERE {category} = {literal(value)}) AS {quoted(value)}")
             for value in values
-        )
+        ),
     )
 
 

@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.operators.joins import lookup, stack
+from driptide.operators.partitions import TASK_BYTES, gather
 from driptide.sources import files
 from driptide.sources.schemas import Columns, ddl, require_columns
 from driptide.sources.tables import from_rows
+from driptide.workspace import small_splits
 
 # A change adds to the revisions before it. A snapshot stands for all of them, and a fold does so
 # for the partitions that it holds.
@@ -45,7 +47,10 @@ class RevisedTable:
     Rows are partitioned by a hash of ``bucket_by``, by default the keys, and by ``month``, an SQL
     expression for a whole number. Where there are keys, both must follow from them. The first write
     fixes the number of buckets, so that a year has as many partitions as the session's shuffles.
-    The ``hidden`` columns are left out of `read`.
+    The ``hidden`` columns are left out of `read`. Files are sorted by ``sort_by``.
+
+    Rows are shuffled by partition as they are written, unless the table is ``prearranged``: its
+    rows then come through `arrange`, or straight from a table with the same partitions.
     """
 
     spark: SparkSession
@@ -55,6 +60,8 @@ class RevisedTable:
     bucket_by: Sequence[str] = ()
     month: str | None = None
     hidden: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    prearranged: bool = False
 
     def read(self, touching: DataFrame | None = None) -> DataFrame:
         """The rows as they stand now. Later changes don't affect the DataFrame returned.
@@ -86,6 +93,16 @@ class RevisedTable:
         is_stored = any(revision.label == label for revision in self.revisions())
         return is_stored or files.exists(self.spark, f"{self.folder}/_applied/{label}")
 
+    def arrange(
+        self, rows: DataFrame, together: Sequence[str], task_bytes: int = TASK_BYTES
+    ) -> DataFrame:
+        """``rows`` with their ``partition``, in even tasks that each hold few partitions.
+
+        Work that is grouped by ``partition`` and ``together`` shares this shuffle with the write.
+        """
+        placed = rows.withColumn("partition", self._partition(self._n_buckets(self.revisions())))
+        return gather(placed, ["partition", *together], task_bytes, in_ranges=True)
+
     def rewrite(self, rows: DataFrame, label: str) -> None:
         """Replace all rows."""
         self._remember(self.revisions())
@@ -119,7 +136,7 @@ class RevisedTable:
         )
         placeholders = [(_PLACEHOLDER, partition) for partition in crowded]
         rows = stack(rows, from_rows(self.spark, placeholders, "_role string, partition bigint"))
-        self._write(rows, last.number, _FOLD, last.label, last.n_buckets)
+        self._write(_by_partition(rows), last.number, _FOLD, last.label, last.n_buckets)
 
     def obsolete_folders(self) -> list[str]:
         """The revisions that nothing needs any more, which a retention job may clear away."""
@@ -134,28 +151,34 @@ class RevisedTable:
             raise ValueError(f"a label may hold letters, digits, '_' and '-', not {label!r}")
         if self.has(label):
             return
-        if revisions := self.revisions():
-            number, n_buckets = revisions[-1].number + 1, revisions[-1].n_buckets
-        else:
-            per_year = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            number, n_buckets = 0, math.ceil(per_year / (12 if self.month else 1))
+        revisions = self.revisions()
+        number = revisions[-1].number + 1 if revisions else 0
+        n_buckets = self._n_buckets(revisions)
 
-        tagged = []
+        parts, partition = [], self._partition(n_buckets).alias("partition")
         for role, df in roles.items():
             names = self.keys if role == _RETIRED else self.columns
             checked = require_columns(df, {name: self.columns[name] for name in names})
-            tagged.append(checked.select(*names, F.lit(role).alias("_role")))
-        rows = stack(*tagged).withColumn("partition", self._partition(n_buckets))
+            part = checked.select(*names, F.lit(role).alias("_role"), partition)
+            parts.append(_by_partition(part) if self.prearranged and role == _RETIRED else part)
+        rows = stack(*parts) if self.prearranged else _by_partition(stack(*parts))
         self._write(rows, number, kind, label, n_buckets)
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str, n_buckets: int) -> None:
-        (
-            rows.withColumn("_revision", F.lit(number))
-            .hint("rebalance", "partition")
-            .write.options(**files.MARK_SUCCESS)
-            .partitionBy("partition")
-            .parquet(f"{self.folder}/{number:09d}.{kind}.{label}.{n_buckets}.{uuid4().hex[:8]}")
-        )
+        with small_splits(rows.sparkSession):
+            (
+                rows.withColumn("_revision", F.lit(number))
+                .sortWithinPartitions("partition", *self.sort_by)
+                .write.options(compression="zstd", **files.MARK_SUCCESS)
+                .partitionBy("partition")
+                .parquet(f"{self.folder}/{number:09d}.{kind}.{label}.{n_buckets}.{uuid4().hex[:8]}")
+            )
+
+    def _n_buckets(self, revisions: list[Revision]) -> int:
+        if revisions:
+            return revisions[-1].n_buckets
+        per_year = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return math.ceil(per_year / (12 if self.month else 1))
 
     def _partition(self, n_buckets: int) -> Column:
         hashed = [F.col(name).cast(self.columns[name]) for name in self.bucket_by or self.keys]
@@ -204,6 +227,10 @@ class RevisedTable:
         return surviving.unionByName(newest).select(*self.columns)
 
 
+def _by_partition(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "partition")
+
+
 def month_of(time: str) -> str:
     """A ``month`` for a table whose rows have that time column."""
     return f"year({time}) * 12L + month({time})"

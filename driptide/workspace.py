@@ -3,7 +3,7 @@
 import tempfile
 import warnings
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from threading import Lock
 from urllib.parse import urlparse
@@ -87,11 +87,19 @@ def settle(df: DataFrame) -> DataFrame:
         return stage(df)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A context in which a task reads 16 MB of files, as far as they can be split.
+
+    A partitioned write sorts all that a task has read, and the usual 128 MB would spill.
+    """
+    return _small_splits.enabled(spark)
+
+
 class _SharedSwitch:
-    """A session setting that is on for as long as any thread needs it."""
+    """A session setting that has ``value`` for as long as any thread needs it."""
 
-    def __init__(self, key: str) -> None:
-        self._key, self._lock = key, Lock()
+    def __init__(self, key: str, value: str = "true") -> None:
+        self._key, self._value, self._lock = key, value, Lock()
         self._holders: dict[SparkSession, tuple[int, str | None]] = {}
 
     @contextmanager
@@ -107,7 +115,7 @@ class _SharedSwitch:
             holders, original = self._holders.pop(spark, (0, spark.conf.get(self._key, None)))
             if holders + step:
                 self._holders[spark] = holders + step, original
-                spark.conf.set(self._key, "true")
+                spark.conf.set(self._key, self._value)
             elif original is None:
                 spark.conf.unset(self._key)
             else:
@@ -115,3 +123,4 @@ class _SharedSwitch:
 
 
 _shuffle_cleanup = _SharedSwitch("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+_small_splits = _SharedSwitch("spark.sql.files.maxPartitionBytes", "16m")

@@ -12,11 +12,13 @@ from driptide.cli import main
 from driptide.jobs import build, imports, publish, quarantine, queries
 from driptide.jobs.merge import CorrectedIntake
 from driptide.jobs.refresh import LiveTables
+from driptide.operators import joins
 from driptide.sources.catalog import TableExistsError, write_table
 from driptide.sources.schemas import EVENT_COLUMNS, SchemaError
 from driptide.sources.tables import read_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.failures import Crash, crash_before_writing, failing
+from tests.plans import shuffled_rows
 from tests.rows import at, frame, infusion, tuples
 
 
@@ -170,6 +172,33 @@ def test_merge_removes_a_series_that_has_no_rows_left(spark, tmp_path):
     assert tuples(intake.derived.amounts.read(), "stay_id") == [(9,), (9,)]
 
 
+def test_a_feed_too_large_to_broadcast_leaves_no_trace_and_moves_few_rows(
+    spark, tmp_path, configured
+):
+    kept = [infusion(orderid=n, stay_id=n % 200 or None) for n in range(1000)]
+    mistyped = [
+        infusion("07:00", at("07:00", 20), rate, orderid=1000 + n, stay_id=n or None)
+        for n, rate in enumerate([1e18, float("inf"), float("nan"), 10.0])
+    ]
+    kept += [infusion(at("08:00", 10), at("09:00", 10), 0.1, stay_id=n or None) for n in range(4)]
+    deletes = [row | {"change_id": 1, "change_type": "delete"} for row in mistyped]
+    intake = CorrectedIntake(spark, str(tmp_path))
+    intake.load(frame(spark, kept + mistyped))
+    # A bitmap of one word lets many other keys through.
+    with (
+        configured({"spark.sql.autoBroadcastJoinThreshold": "1"}),
+        patch.object(joins, "_BITMAP_WORDS", 1),
+    ):
+        intake.merge(frame(spark, deletes, "input_corrections"))
+        corrected = intake.read()
+        assert len(corrected.collect()) == len(kept)
+        assert shuffled_rows(corrected) < len(kept) / 5
+    assert set(tuples(intake.derived.touched_by(intake.table.revisions()[-1].label))) == {
+        (1, 10, row["stay_id"]) for row in mistyped
+    }
+    assert_same_rows(intake.derived.amounts.read(), fluid_amounts(frame(spark, kept)))
+
+
 def test_republishing_a_month_leaves_the_others_alone(spark, tmp_path):
     def amounts(rate, days):
         rows = [infusion(at("08:00", day), at("09:00", day), rate, stay_id=day) for day in days]
