@@ -1,8 +1,11 @@
 """Looking at the plan that Spark really ran."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def final_plan(df: DataFrame) -> str:
@@ -18,3 +21,17 @@ def shuffled_rows(df: DataFrame) -> float:
     counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)
     assert counts
     return sum(map(float, counts))
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[float]]:
+    """A context that lists the `shuffled_rows` of the Parquet writes made in it."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, *args, **options):
+        if "ShuffleQueryStage" in final_plan(writer._df):
+            counts.append(shuffled_rows(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", count_and_write):
+        yield counts

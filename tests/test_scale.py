@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from driptide.jobs.refresh import LiveTables
 from driptide.plans import orders, queries
-from tests.plans import final_plan, shuffled_rows
+from tests.plans import final_plan, shuffled_rows, shuffles_of_writes
 from tests.rows import frame, infusion
 
 N_ORDERS, N_ON_HUB = 10_000, 6_000
@@ -37,6 +38,18 @@ def test_the_chain_of_a_hub_is_attached_without_multiplying_rows(hub):
     assert shuffled_rows(chains) < 2 * N_ORDERS
 
 
+def test_a_build_and_a_refresh_shuffle_a_change_once_for_each_use(spark, tmp_path):
+    early = [infusion(f"08:{n % 60:02}:{n // 60:02}", rate=n + 1.0) for n in range(500)]
+    tables = LiveTables(spark, str(tmp_path))
+    with shuffles_of_writes() as building:
+        tables.build(frame(spark, early))
+    with shuffles_of_writes() as refreshing:
+        tables.refresh(frame(spark, [infusion()]), "late")
+    n_changes = 2 * len(early)
+    assert sum(building) < 2.1 * n_changes
+    assert sum(refreshing) < 2.1 * n_changes
+
+
 def test_the_double_charting_audit_scans_the_intake_once(spark, small_dir):
     audit = queries.double_charting_audit(spark, small_dir)
     assert final_plan(audit).count("FileScan") == 1
