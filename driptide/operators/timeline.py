@@ -1,8 +1,8 @@
 """From overlapping intervals to consecutive segments.
 
 An interval adds its measures when it starts and takes them away when it ends. Changes at the same
-instant are netted before any shuffle, and their running sum is what is in force until the next
-change. Intervals are never compared with each other.
+instant are netted, and their running sum is what is in force until the next change. Intervals are
+never compared with each other.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from driptide.functions.clock import WEEK
 from driptide.functions.columns import for_each, literal, quoted, replace_each
+from driptide.operators.partitions import gather
 from driptide.operators.periods import split_periods
 from driptide.operators.scan import next_position, running_sum, scan
 
@@ -114,8 +115,12 @@ def sweep_weeks(intervals: DataFrame, keys: Sequence[str], measures: Sequence[st
 
 
 def sweep_bounded(intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """`sweep` with a plain window, for keys that are known to span a limited number of minutes."""
-    changes, sums = _net_changes(intervals, keys, measures, "start_min", "end_min")
+    """`sweep` with a plain window, for keys that are known to span a limited number of minutes.
+
+    The intervals are shuffled once, before they turn into twice as many changes, and into more
+    tasks the more there are of them.
+    """
+    changes, sums = _net_changes(gather(intervals, keys), keys, measures, "start_min", "end_min")
     key_names = [quoted(key) for key in keys]
     window = f"PARTITION BY {', '.join(key_names)} ORDER BY start_min"
     segments = changes.selectExpr(

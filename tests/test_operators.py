@@ -1,6 +1,7 @@
 """The general operators, each against a brute-force version of itself."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -88,6 +89,18 @@ def test_sweeps_spread_a_single_key_over_tasks(spark, configured, operator):
         assert largest_task_share(operator(intervals, ["stay"], ["rate"])) < 0.25
 
 
+def test_a_weekly_sweep_has_one_shuffle_whose_tasks_follow_the_input(spark):
+    def tasks_per_shuffle(n_rows):
+        intervals = spark.range(n_rows).selectExpr(
+            "id % 99 AS stay", "id AS start_min", "id + 5 AS end_min", "1D AS rate"
+        )
+        plan = sweep_weeks(intervals, ["stay"], ["rate"])._jdf.queryExecution().executedPlan()
+        return list(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan.toString())))
+
+    [n_tasks] = tasks_per_shuffle(1 << 24)
+    assert tasks_per_shuffle(10 << 24) == [10 * n_tasks]
+
+
 def test_idle_segments_are_exactly_zero(spark):
     rows = [(1, 0, 20, 0.1), (1, 10, 30, 0.2), (1, 40, 50, 1.0)]
     intervals = table(spark, rows, "key bigint, start_min bigint, end_min bigint, rate double")
