@@ -10,7 +10,7 @@ from driptide.operators.joins import estimated_bytes
 from driptide.sources import files
 from driptide.sources.tables import read_table, stream_files
 from driptide.streaming.job import SHUFFLE_PARTITIONS, StreamJob
-from driptide.workspace import scratch_folder
+from driptide.workspace import scratch_folder, small_splits
 
 # The column that says when a row became known.
 _ARRIVAL = {
@@ -40,7 +40,8 @@ def replay(
         rows = read_table(spark, data_dir, name)
         size += estimated_bytes(rows)
         cut = rows.withColumn("delivery", _delivery(rows, _ARRIVAL[name], deliveries))
-        cut.write.parquet(f"{folder}/pending/{name}", partitionBy="delivery")
+        with small_splits(spark):
+            cut.write.parquet(f"{folder}/pending/{name}", partitionBy="delivery")
         files.make_folder(spark, f"{folder}/{name}")
         streams.append(stream_files(spark, f"{folder}/{name}/*", dict(rows.dtypes)))
 

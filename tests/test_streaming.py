@@ -17,6 +17,7 @@ from driptide.streaming.replay import replay
 from driptide.workspace import shared_folder
 from tests.compare import assert_same_rows
 from tests.failures import crash_after_writing
+from tests.plans import shuffles_of_writes
 from tests.rows import arrow_table, at, bolus, frame, infusion, tuples
 
 PRESSURE = 50
@@ -72,6 +73,15 @@ def test_a_late_row_splits_stored_segments(spark, events, folder):
     assert_same_rows(tables.amounts.read(), fluid_amounts(everything))
 
 
+def test_a_batch_shuffles_its_changes_only_into_the_log_and_the_rates(events, folder):
+    rows = [infusion(f"08:{n % 60:02}:{n // 60:02}", rate=n + 1.0) for n in range(500)]
+    events.deliver(*rows)
+    with shuffles_of_writes() as shuffled:
+        intake.derived_tables(events.stream, folder).drain()
+    n_changes = 2 * len(rows)
+    assert n_changes < sum(shuffled) < 2.1 * n_changes
+
+
 def test_resent_rows_land_once(events, folder):
     records = [infusion(orderid=1), infusion(None, orderid=2), infusion("08:00:59.5", orderid=None)]
     job = intake.drop_resent_rows(events.stream, folder)
