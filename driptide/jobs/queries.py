@@ -124,7 +124,8 @@ def refresh_late_rows(
     tables.build(events.where(was_charted))
     tables.refresh(events.where(~was_charted | F.isnull("storetime")), "late-rows")
     touched = tables.touched_by("late-rows").withColumn("rebuilt", F.lit(True))
-    marked = lookup(tables.amounts.read(), touched, SERIES, "left", null_safe=True)
+    amounts = tables.amounts.read()
+    marked = lookup(amounts, touched, SERIES, "left", null_safe=True, count_first=True)
     return marked.fillna({"rebuilt": False})
 
 

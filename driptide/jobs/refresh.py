@@ -5,8 +5,9 @@ of the series' next change. So two tables are kept beside the derived ones: a lo
 and a row per series and week with the rest. An increment rewrites the weeks in which any of these
 differ. For an ordinary row that is one week, however long its series.
 
-A change is shuffled once on its way into the log, and once whenever its week's segments are worked
-out. Rates and amounts are written by the tasks that compute them.
+A row that starts and ends in the same week is one entry of the log, and any other is two. An entry
+is shuffled once on its way into the log, and once whenever its week's segments are worked out.
+Rates and amounts are written by the tasks that compute them.
 """
 
 from uuid import uuid4
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from driptide.functions.columns import for_each, quoted
 from driptide.jobs.build import TOTALS
-from driptide.operators.joins import flag_candidates, matching, stack
+from driptide.operators.joins import flag_candidates, lookup, stack
 from driptide.operators.measures import total_rate
 from driptide.operators.scan import week_of
-from driptide.operators.timeline import pivot_deltas
-from driptide.plans.derived import amounts_from_rates, signed_changes
+from driptide.operators.timeline import interval_deltas, pivot_deltas
+from driptide.plans.derived import amounts_from_rates, usable_rows
 from driptide.sources.revised import RevisedTable
 from driptide.sources.schemas import EVENT_COLUMNS
 from driptide.spec import STANDARD, IntakeSpec
@@ -50,23 +51,24 @@ class LiveTables:
         def table(name: str, columns: dict[str, str], **layout) -> RevisedTable:
             return RevisedTable(spark, f"{folder}/{name}", columns, bucket_by=spec.keys, **layout)
 
-        monthly = {"month": "week * 3 DIV 13", "prearranged": True}
-        change = {**week, **_CHANGE, "copies": "bigint"}
-        self._log = table("rate_changes", change, sort_by=self._instant, **monthly)
+        month = "week * 3 DIV 13"
+        entry = {**week, **_CHANGE, "until": _TIME, "copies": "bigint"}
+        self._log = table("rate_changes", entry, month=month, sort_by=self._instant)
         self._weeks = table("weeks", summary, keys=self._week)
+        layout = {"keys": self._week, "month": month, "hidden": ["week"], "prearranged": True}
         self.rates, self.amounts = (
-            table(name, {**segment, total: "double"}, keys=self._week, hidden=["week"], **monthly)
-            for name, total in TOTALS.items()
+            table(name, {**segment, total: "double"}, **layout) for name, total in TOTALS.items()
         )
         self.tables = (self.rates, self.amounts, self._log, self._weeks)
 
     def build(self, events: DataFrame) -> None:
         """Fill the tables from scratch."""
         label = f"build-{uuid4().hex}"
-        self._log.rewrite(self._counted_changes(events), label)
+        self._log.rewrite(self._entries(events), label)
         log = self._log.read()
-        self._weeks.rewrite(self._with_context(self._week_sums(log, F.lit(False))), label)
-        self.rates.rewrite(self._segments(log, self._weeks.read()), label)
+        sums = self._week_sums(_changes(log), may_cancel=F.lit(False))
+        self._weeks.rewrite(self._with_context(sums), label)
+        self.rates.rewrite(self._segments(log, self._weeks.read(), may_cancel=False), label)
         self.amounts.rewrite(amounts_from_rates(self.rates.written_by(label), self.spec), label)
 
     def refresh(self, added: DataFrame, label: str, removed: DataFrame | None = None) -> None:
@@ -77,7 +79,7 @@ class LiveTables:
         """
         if self.amounts.has(label):
             return
-        self._log.append(self._counted_changes(added, removed), label)
+        self._log.append(self._entries(added, removed), label)
         touched = self._log.written_by(label).select(*self._week).distinct()
         self._weeks.upsert(self._changed_weeks(touched), label)
         weeks = self._weeks.written_by(label)
@@ -89,20 +91,23 @@ class LiveTables:
         """The keys of the series that an increment had usable rows for."""
         return self._weeks.written_by(label).select(*self.spec.keys).distinct()
 
-    def _counted_changes(self, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    def _entries(self, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """The log's rows. One with an ``until`` also stands for the opposite change then."""
         rows = added.select(*EVENT_COLUMNS, F.lit(1).alias("copies"))
         if removed is not None:
             rows = rows.union(removed.select(*EVENT_COLUMNS, F.lit(-1)))
-        changes = signed_changes(rows, self.spec)
-        changes = changes.withColumn("week", week_of(changes, "charttime"))
+        rows = usable_rows(rows, self.spec)
+        weeks = {"start_week": week_of(rows, "starttime"), "end_week": week_of(rows, "endtime")}
         return (
-            self._log.arrange(changes, self._instant)
-            .groupBy("partition", *self._week, *_CHANGE)
-            .agg(F.sum("copies").alias("copies"))
+            rows.withColumns(weeks)
+            .withColumn("until", F.expr("if(start_week = end_week, endtime, NULL)"))
+            .transform(interval_deltas, "starttime", "endtime", "rate")
+            .where("edge = 1 OR until IS NULL")
+            .withColumn("week", F.expr("if(edge = 1, start_week, end_week)"))
         )
 
     def _log_covering(self, weeks: DataFrame) -> DataFrame:
-        """All logged changes of ``weeks`` and of a few other weeks, found without a shuffle."""
+        """All log entries of ``weeks`` and of a few other weeks, found without a shuffle."""
         log = flag_candidates(self._log.read(touching=weeks), weeks, self._week, "is_wanted")
         return log.where("is_wanted AND copies != 0").drop("is_wanted")
 
@@ -127,7 +132,7 @@ class LiveTables:
 
     def _fresh_sums(self, touched: DataFrame) -> DataFrame:
         """The `_week_sums` of the ``touched`` weeks as the log now stands, and of a few others."""
-        log = self._log_covering(touched)
+        log = _changes(self._log_covering(touched))
         log = flag_candidates(log, log.where("copies < 0"), self._instant, "may_cancel")
         return self._week_sums(log, F.col("may_cancel"))
 
@@ -146,7 +151,9 @@ class LiveTables:
         """The new rows of the ``touched`` weeks, and of those whose context they alter."""
         own = ["first_time", *self.spec.categories]
         context = ["next_time", *self._openings.values()]
-        stored = matching(self._weeks.read(touching=touched), touched, self.spec.keys)
+        series = touched.select(*self.spec.keys).distinct()
+        stored = self._weeks.read(touching=touched)
+        stored = lookup(stored, series, self.spec.keys, "semi", null_safe=True, count_first=True)
         weeks = (
             stack(
                 stored.select(*self._week, F.struct(*own, *context).alias("old")),
@@ -175,23 +182,24 @@ class LiveTables:
             .selectExpr("*", "1L AS copies", "false AS is_change")
         )
 
-    def _segments(self, log: DataFrame, weeks: DataFrame) -> DataFrame:
-        """The rates of ``weeks``. Each one's changes are sorted behind a header row, and summed."""
+    def _segments(self, log: DataFrame, weeks: DataFrame, may_cancel: bool = True) -> DataFrame:
+        """The rates of ``weeks``. Each one's changes are sorted behind a header row, and summed.
+
+        If some ``may_cancel``, they are first counted by value.
+        """
         rows = stack(log.withColumn("is_change", F.lit(True)), self._headers(weeks))
         week, categories = ["partition", *self._week], self.spec.categories
-        standing = (
-            self.rates.arrange(rows, self._week, _LOG_BYTES_PER_TASK)
-            .groupBy(*week, "is_change", *_CHANGE)
-            .agg(F.sum("copies").alias("copies"))
-            .where("copies != 0")
-            .withColumn("change", F.expr("rate * copies"))
-        )
+        standing = _changes(self.rates.arrange(rows, self._week, _LOG_BYTES_PER_TASK))
+        if may_cancel:
+            by_value = standing.groupBy(*week, "is_change", *_CHANGE)
+            standing = by_value.agg(F.sum("copies").alias("copies")).where("copies != 0")
+        standing = standing.withColumn("change", F.expr("rate * copies"))
         instant = [*week, "is_change", "charttime", "rateuom"]
         over = f"OVER (PARTITION BY {', '.join(map(quoted, week))} ORDER BY is_change, charttime)"
         return (
             pivot_deltas(standing, instant, "category", categories, "change")
             .selectExpr(
-                *map(quoted, self._week),
+                *map(quoted, week),
                 "charttime AS starttime",
                 f"if(lead(true) {over}, lead(charttime) {over}, first(charttime) {over}) endtime",
                 *(f"coalesce(sum({name}) {over}, 0) AS {name}" for name in map(quoted, categories)),
@@ -200,3 +208,9 @@ class LiveTables:
             .where("follows_header")
             .transform(total_rate, categories)
         )
+
+
+def _changes(entries: DataFrame) -> DataFrame:
+    """The one or two signed changes that each entry of the log stands for."""
+    changes = interval_deltas(entries, "charttime", "until", "rate")
+    return changes.where("edge = 1 OR charttime IS NOT NULL").drop("edge")

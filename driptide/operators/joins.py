@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from driptide.functions.columns import is_among, quoted
 
@@ -14,6 +15,7 @@ _HOT_SHARE = 0.001
 _SMALLEST_PART = 50
 # The 64-bit words of a bitmap of keys. Five million keys set one bit in fourteen.
 _BITMAP_WORDS = 1 << 20
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -51,6 +53,7 @@ def lookup(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
+    count_first: bool = False,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join of skewed facts to few rows per key.
 
@@ -60,9 +63,16 @@ def lookup(
     the join is salted for the `hot_keys` of ``facts``; stage those first if they are dear to
     compute. Neither the size check nor the salt knows which columns are used later, so select
     those first. A ``semi`` or ``anti`` join then shuffles only the facts that may have a match.
+
+    The planner takes the distinct keys of a table for nearly as large as its files. With
+    ``count_first``, a dimension of numbers and times that seems too large is counted, and still
+    broadcast if it holds at most two million values, unless the session has turned broadcasts off.
     """
     keys, unmatched = [on] if isinstance(on, str) else list(on), []
-    if not _fits_broadcast(dimension):
+    seems_large = not _fits_broadcast(dimension)
+    if seems_large and count_first and _has_few_values(dimension):
+        dimension = F.broadcast(dimension)
+    elif seems_large:
         facts, salted = _salted(facts, dimension, keys)
         if how in ("semi", "anti"):
             flagged = flag_candidates(facts, dimension, keys, "_may_match")
@@ -121,6 +131,15 @@ def _fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _broadcast_threshold(df)
 
 
+def _has_few_values(df: DataFrame) -> bool:
+    """Whether ``df`` may be broadcast like a full bitmap, which has two numbers for each word."""
+    return (
+        _broadcast_threshold(df) >= 0
+        and all(isinstance(field.dataType, _FIXED_WIDTH) for field in df.schema)
+        and df.count() * len(df.columns) <= 2 * _BITMAP_WORDS
+    )
+
+
 def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
     # The casts make both sides hash alike where one holds a key in a wider type.
     types = dict(facts.dtypes)

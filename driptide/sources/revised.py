@@ -50,7 +50,8 @@ class RevisedTable:
     The ``hidden`` columns are left out of `read`. Files are sorted by ``sort_by``.
 
     Rows are shuffled by partition as they are written, unless the table is ``prearranged``: its
-    rows then come through `arrange`, or straight from a table with the same partitions.
+    rows then come through `arrange`, or straight from a table with the same partitions. Rows that
+    keep the ``partition`` from `arrange` and are in its order aren't sorted again.
     """
 
     spark: SparkSession
@@ -155,10 +156,11 @@ class RevisedTable:
         number = revisions[-1].number + 1 if revisions else 0
         n_buckets = self._n_buckets(revisions)
 
-        parts, partition = [], self._partition(n_buckets).alias("partition")
+        parts, computed = [], self._partition(n_buckets).alias("partition")
         for role, df in roles.items():
             names = self.keys if role == _RETIRED else self.columns
             checked = require_columns(df, {name: self.columns[name] for name in names})
+            partition = "partition" if self.prearranged and "partition" in df.columns else computed
             part = checked.select(*names, F.lit(role).alias("_role"), partition)
             parts.append(_by_partition(part) if self.prearranged and role == _RETIRED else part)
         rows = stack(*parts) if self.prearranged else _by_partition(stack(*parts))
@@ -169,11 +171,26 @@ class RevisedTable:
             (
                 rows.withColumn("_revision", F.lit(number))
                 .sortWithinPartitions("partition", *self.sort_by)
-                .write.options(compression="zstd", **files.MARK_SUCCESS)
+                .write.options(**self._encoding(), **files.MARK_SUCCESS)
                 .partitionBy("partition")
                 .parquet(f"{self.folder}/{number:09d}.{kind}.{label}.{n_buckets}.{uuid4().hex[:8]}")
             )
 
+    def _encoding(self) -> dict[str, str]:
+        """Parquet options. Dictionaries and statistics cost time for every value that is written.
+
+        So only texts get a dictionary, and measures, by which no file is skipped, no statistics.
+        """
+        texts = ["_role", *(name for name, kind in self.columns.items() if kind == "string")]
+        measures = [name for name, kind in self.columns.items() if kind == "double"]
+        return {
+            "compression": "zstd",
+            "parquet.size.statistics.enabled": "false",
+            "parquet.enable.dictionary": "false",
+            **{f"parquet.enable.dictionary#{name}": "true" for name in texts},
+            **{f"parquet.column.statistics.enabled#{name}": "false" for name in measures},
+        }
+
     def _n_buckets(self, revisions: list[Revision]) -> int:
         if revisions:
             return revisions[-1].n_buckets
@@ -222,6 +239,7 @@ class RevisedTable:
             "anti",
             null_safe=True,
             condition=F.expr("_revision < _superseded_in"),
+            count_first=True,
         )
         newest = load(slice(-1, None), _ADDED, _REPLACING)
         return surviving.unionByName(newest).select(*self.columns)

@@ -1,12 +1,18 @@
 """Whole queries on the paths that large tables take: no broadcasts, and one very common key."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from driptide.jobs.queries import refresh_late_rows
 from driptide.jobs.refresh import LiveTables
+from driptide.operators import joins
 from driptide.plans import orders, queries
+from driptide.plans.derived import fluid_amounts, fluid_rates
+from tests.compare import assert_same_rows
 from tests.plans import final_plan, shuffled_rows, shuffles_of_writes
-from tests.rows import frame, infusion
+from tests.rows import at, frame, infusion, write_tables
 
 N_ORDERS, N_ON_HUB = 10_000, 6_000
 
@@ -50,6 +56,65 @@ def test_a_build_and_a_refresh_shuffle_a_change_once_for_each_use(spark, tmp_pat
     assert sum(refreshing) < 2.1 * n_changes
 
 
+def test_a_build_shuffles_a_row_within_one_week_as_one_entry(spark, tmp_path):
+    rows = [infusion(f"08:{n % 60:02}:{n // 60:02}", rate=n + 1.0) for n in range(500)]
+    with shuffles_of_writes() as building:
+        LiveTables(spark, str(tmp_path)).build(frame(spark, rows))
+    assert sum(building) < 2.1 * len(rows)
+
+
+def test_a_build_reads_the_intake_once(spark, tmp_path):
+    rows = [infusion(), infusion(), infusion("10:00", "09:30"), infusion("11:00", "11:00")]
+    rows += [infusion(end=at("09:00", 9)), infusion(end=None), infusion(None), infusion(None, None)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    events, tables = frame(spark, rows), LiveTables(spark, str(tmp_path))
+    tables.build(events.mapInArrow(count_rows, events.schema))
+    assert n_read.value == len(rows)
+    assert_same_rows(tables.rates.read(), fluid_rates(events))
+
+
+def test_refreshed_amounts_are_read_and_marked_without_being_shuffled(spark, tmp_path, configured):
+    rows = [
+        infusion(f"08:{n % 60:02}:{n // 60:02}", stay_id=n % 2 or None, storetime=at("12:00"))
+        for n in range(500)
+    ]
+    rows.append(infusion("08:30", "10:00", stay_id=None))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        amounts = refresh_late_rows(spark, write_tables(tmp_path, inputevents=rows))
+        assert len(amounts.collect()) > len(rows)
+        assert shuffled_rows(amounts) < 10
+    expected = fluid_amounts(frame(spark, rows)).withColumn("rebuilt", F.isnull("stay_id"))
+    assert_same_rows(amounts, expected)
+
+
+@pytest.mark.parametrize(
+    ("n_keys", "kind", "threshold", "is_broadcast"),
+    [
+        (4, "bigint", "1", True),
+        (5, "bigint", "1", False),
+        (4, "string", "1", False),
+        (4, "bigint", "-1", False),
+    ],
+)
+def test_a_counted_dimension_is_broadcast_only_if_its_size_is_bounded(
+    spark, configured, n_keys, kind, threshold, is_broadcast
+):
+    dimension = spark.range(n_keys).withColumn("value", F.col("id").cast(kind))
+    with (
+        configured({"spark.sql.autoBroadcastJoinThreshold": threshold}),
+        patch.object(joins, "_BITMAP_WORDS", 4),
+    ):
+        joined = joins.lookup(spark.range(10), dimension, "id", "left", count_first=True)
+        assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+        assert joined.selectExpr("count(*)", "count(value)").first() == (10, n_keys)
+
+
 def test_the_double_charting_audit_scans_the_intake_once(spark, small_dir):
     audit = queries.double_charting_audit(spark, small_dir)
     assert final_plan(audit).count("FileScan") == 1
