@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driptide.jobs.refresh import LiveTables
-from driptide.operators.joins import matching, stack
+from driptide.operators.joins import candidates, matching, stack
 from driptide.plans.corrections import ROW_KEY, unapplied_changes
 from driptide.sources.revised import RevisedTable
 from driptide.sources.schemas import EVENT_COLUMNS
@@ -46,11 +46,15 @@ class CorrectedIntake:
         """
         self._apply_journal()
         with temporary_scratch(changes.sparkSession):
-            stored = stage(matching(self.table.read(touching=changes), changes, ROW_KEY))
-            incoming = stage(unapplied_changes(changes, stored).select(*_COLUMNS))
+            stored = self.table.read(touching=changes)
+            # An edit leaves one row for its key. Parquet skips the files that hold no edited row.
+            edited = matching(stored.where("change_id IS NOT NULL"), changes, ROW_KEY, unique=True)
+            incoming = stage(unapplied_changes(changes, edited).select(*_COLUMNS))
+            # A salted join scans its input three times, so it gets only the rows that may go.
+            at_stake = stage(candidates(stored, incoming, ROW_KEY))
             entries = stack(
                 incoming.withColumn("is_incoming", F.lit(True)),
-                matching(stored, incoming, ROW_KEY).withColumn("is_incoming", F.lit(False)),
+                matching(at_stake, incoming, ROW_KEY).withColumn("is_incoming", F.lit(False)),
             )
             self._journal.rewrite(entries, f"merge-{uuid4().hex}")
         self._apply_journal()

@@ -54,6 +54,7 @@ def lookup(
     null_safe: bool = False,
     condition: Column | None = None,
     count_first: bool = False,
+    unique: bool = False,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join of skewed facts to few rows per key.
 
@@ -63,6 +64,7 @@ def lookup(
     the join is salted for the `hot_keys` of ``facts``; stage those first if they are dear to
     compute. Neither the size check nor the salt knows which columns are used later, so select
     those first. A ``semi`` or ``anti`` join then shuffles only the facts that may have a match.
+    Facts that are known to be ``unique`` per key have no hot keys, and aren't searched for any.
 
     The planner takes the distinct keys of a table for nearly as large as its files. With
     ``count_first``, a dimension of numbers and times that seems too large is counted, and still
@@ -73,7 +75,7 @@ def lookup(
     if seems_large and count_first and _has_few_values(dimension):
         dimension = F.broadcast(dimension)
     elif seems_large:
-        facts, salted = _salted(facts, dimension, keys)
+        facts, salted = _salted(facts, dimension, keys, unique)
         if how in ("semi", "anti"):
             flagged = flag_candidates(facts, dimension, keys, "_may_match")
             facts = flagged.where("_may_match").drop("_may_match")
@@ -108,9 +110,19 @@ def flag_candidates(df: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     )
 
 
-def matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose keys occur in ``others``. Null equals null."""
-    return lookup(df, others.select(*keys).distinct(), keys, "semi", null_safe=True)
+def candidates(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `flag_candidates` flags: all that are `matching`, and a few more."""
+    return flag_candidates(df, others, keys, "_may_match").where("_may_match").drop("_may_match")
+
+
+def matching(
+    df: DataFrame, others: DataFrame, keys: Sequence[str], *, unique: bool = False
+) -> DataFrame:
+    """The rows of ``df`` whose keys occur in ``others``. Null equals null.
+
+    ``unique`` says that ``df`` has one row per key, which spares it two scans; see `lookup`.
+    """
+    return lookup(df, others.select(*keys).distinct(), keys, "semi", null_safe=True, unique=unique)
 
 
 def without(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -146,10 +158,12 @@ def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], unique: bool
+) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a hot key one of that key's salts, and its dimension rows all of them."""
     key_hash = _key_hash(facts, keys)
-    hot = hot_keys(facts, key_hash)
+    hot = {} if unique else hot_keys(facts, key_hash)
     salts = F.lit(1)
     if hot:
         parts = ", ".join(f"{value}L, {count}" for value, count in hot.items())

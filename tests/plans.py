@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 
 def final_plan(df: DataFrame) -> str:
@@ -35,3 +36,21 @@ def shuffles_of_writes() -> Iterator[list[float]]:
 
     with patch.object(DataFrameWriter, "parquet", count_and_write):
         yield counts
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession, table: str) -> Iterator[Accumulator]:
+    """A context that counts the rows of each scan of a folder of that name, before any filter."""
+    read, n_rows = DataFrameReader.parquet, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_rows.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(reader, *paths, **options):
+        df = read(reader, *paths, **options)
+        return df.mapInArrow(count_rows, df.schema) if f"/{table}/" in paths[0] else df
+
+    with patch.object(DataFrameReader, "parquet", read_and_count):
+        yield n_rows

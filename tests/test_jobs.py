@@ -18,7 +18,7 @@ from driptide.sources.schemas import EVENT_COLUMNS, SchemaError
 from driptide.sources.tables import read_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.failures import Crash, crash_before_writing, failing
-from tests.plans import shuffled_rows
+from tests.plans import rows_scanned, shuffled_rows
 from tests.rows import at, frame, infusion, tuples
 
 
@@ -199,6 +199,31 @@ def test_a_feed_too_large_to_broadcast_leaves_no_trace_and_moves_few_rows(
     assert_same_rows(intake.derived.amounts.read(), fluid_amounts(frame(spark, kept)))
 
 
+def test_a_large_feed_does_not_search_the_whole_table_for_hot_keys(spark, tmp_path, configured):
+    def change(change_id, change_type, **row):
+        return infusion(change_id=change_id, change_type=change_type, **row)
+
+    kept = [infusion(orderid=None), infusion(orderid=2, itemid=None), infusion(orderid=3)] * 2
+    rows = kept + [infusion(orderid=1)] * 200 + [infusion(orderid=4)]
+    newest = change(6, "upsert", orderid=1, stay_id=None)
+    changes = [newest, newest, change(5, "delete", orderid=1), change(2, "upsert", orderid=4)]
+    changes += [change(7, "delete", orderid=None), change(8, "delete", orderid=2, itemid=None)]
+    changes.append(change(9, None, orderid=3))
+    intake = CorrectedIntake(spark, str(tmp_path))
+    intake.load(frame(spark, rows))
+    intake.merge(frame(spark, [change(3, "delete", orderid=4)], "input_corrections"))
+    with (
+        configured({"spark.sql.autoBroadcastJoinThreshold": "1"}),
+        rows_scanned(spark, "intake") as scanned,
+    ):
+        intake.merge(frame(spark, changes, "input_corrections"))
+    expected = frame(spark, [*kept, newest], "input_corrections").select(intake.read().columns)
+    assert_same_rows(intake.read(), expected)
+    assert_same_rows(intake.derived.rates.read(), fluid_rates(expected))
+    # One scan for the edited rows, and one for the rows that go.
+    assert len(rows) <= scanned.value < 2.5 * len(rows)
+
+
 def test_republishing_a_month_leaves_the_others_alone(spark, tmp_path):
     def amounts(rate, days):
         rows = [infusion(at("08:00", day), at("09:00", day), rate, stay_id=day) for day in days]
