@@ -25,6 +25,7 @@ from driptide.plans.derived import amounts_from_rates, usable_rows
 from driptide.sources.revised import RevisedTable
 from driptide.sources.schemas import EVENT_COLUMNS
 from driptide.spec import STANDARD, IntakeSpec
+from driptide.workspace import stage, temporary_scratch
 
 # An opening rate that has moved by less than this has only been rounded differently.
 _ROUNDING = 1e-9
@@ -80,10 +81,13 @@ class LiveTables:
         if self.amounts.has(label):
             return
         self._log.append(self._entries(added, removed), label)
-        touched = self._log.written_by(label).select(*self._week).distinct()
-        self._weeks.upsert(self._changed_weeks(touched), label)
+        with temporary_scratch(added.sparkSession):
+            # Several steps need these weeks, and each would scan the whole increment for them.
+            touched = stage(self._log.written_by(label).select(*self._week).distinct())
+            self._weeks.upsert(self._changed_weeks(self._log.read_around(label), touched), label)
         weeks = self._weeks.written_by(label)
-        self.rates.replace(weeks, self._segments(self._log_covering(weeks), weeks), label)
+        log = self._log_covering(self._log.read(touching=weeks), weeks)
+        self.rates.replace(weeks, self._segments(log, weeks), label)
         amounts = amounts_from_rates(self.rates.written_by(label), self.spec)
         self.amounts.replace(weeks, amounts, label)
 
@@ -106,9 +110,9 @@ class LiveTables:
             .withColumn("week", F.expr("if(edge = 1, start_week, end_week)"))
         )
 
-    def _log_covering(self, weeks: DataFrame) -> DataFrame:
-        """All log entries of ``weeks`` and of a few other weeks, found without a shuffle."""
-        log = flag_candidates(self._log.read(touching=weeks), weeks, self._week, "is_wanted")
+    def _log_covering(self, log: DataFrame, weeks: DataFrame) -> DataFrame:
+        """All ``log`` entries of ``weeks`` and of a few other weeks, found without a shuffle."""
+        log = flag_candidates(log, weeks, self._week, "is_wanted")
         return log.where("is_wanted AND copies != 0").drop("is_wanted")
 
     def _week_sums(self, log: DataFrame, may_cancel: Column) -> DataFrame:
@@ -130,9 +134,9 @@ class LiveTables:
         first = F.min("charttime").alias("first_time")
         return pivot_deltas(standing, self._week, "category", self.spec.categories, "change", first)
 
-    def _fresh_sums(self, touched: DataFrame) -> DataFrame:
+    def _fresh_sums(self, log: DataFrame, touched: DataFrame) -> DataFrame:
         """The `_week_sums` of the ``touched`` weeks as the log now stands, and of a few others."""
-        log = _changes(self._log_covering(touched))
+        log = _changes(self._log_covering(log, touched))
         log = flag_candidates(log, log.where("copies < 0"), self._instant, "may_cancel")
         return self._week_sums(log, F.col("may_cancel"))
 
@@ -147,7 +151,7 @@ class LiveTables:
         next_time = F.expr(f"lead(first_time) IGNORE NULLS OVER ({series})")
         return weeks.withColumns({**openings, "next_time": next_time})
 
-    def _changed_weeks(self, touched: DataFrame) -> DataFrame:
+    def _changed_weeks(self, log: DataFrame, touched: DataFrame) -> DataFrame:
         """The new rows of the ``touched`` weeks, and of those whose context they alter."""
         own = ["first_time", *self.spec.categories]
         context = ["next_time", *self._openings.values()]
@@ -157,7 +161,7 @@ class LiveTables:
         weeks = (
             stack(
                 stored.select(*self._week, F.struct(*own, *context).alias("old")),
-                self._fresh_sums(touched).select(*self._week, F.struct(*own).alias("new")),
+                self._fresh_sums(log, touched).select(*self._week, F.struct(*own).alias("new")),
                 touched.withColumn("is_touched", F.lit(True)),
             )
             .groupBy(*self._week)

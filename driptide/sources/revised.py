@@ -78,8 +78,13 @@ class RevisedTable:
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one change wrote."""
-        own = [r for r in self.revisions() if r.label == label and r.kind != _FOLD]
-        return self._current(self._live(own))
+        return self._current(self._written(label))
+
+    def read_around(self, label: str) -> DataFrame:
+        """`read` only the partitions that one change wrote to. No scan is needed to find them."""
+        live, written = self._live(self.revisions()), self._written(label)
+        around = {partition: paths for partition, paths in live.items() if partition in written}
+        return self._current(around).drop(*self.hidden)
 
     def revisions(self) -> list[Revision]:
         """The finished revisions, oldest first. A fold follows the last one that it includes."""
@@ -219,6 +224,10 @@ class RevisedTable:
                 paths.append(path)
         return dict(live)
 
+    def _written(self, label: str) -> dict[int, list[str]]:
+        """Per partition, the folder that one change wrote."""
+        return self._live([r for r in self.revisions() if r.label == label and r.kind != _FOLD])
+
     def _current(self, live: Mapping[int, list[str]]) -> DataFrame:
         """Only rows that have a later revision in their own partition go through a join."""
 

@@ -17,7 +17,7 @@ from driptide.streaming.replay import replay
 from driptide.workspace import shared_folder
 from tests.compare import assert_same_rows
 from tests.failures import crash_after_writing
-from tests.plans import shuffles_of_writes
+from tests.plans import rows_scanned, shuffles_of_writes
 from tests.rows import arrow_table, at, bolus, frame, infusion, tuples
 
 PRESSURE = 50
@@ -82,6 +82,25 @@ def test_a_batch_shuffles_its_changes_only_into_the_log_and_the_rates(events, fo
     assert n_changes < sum(shuffled) < 2.1 * n_changes
 
 
+def test_a_batch_is_scanned_once_for_the_weeks_that_it_touches(spark, events, folder):
+    first = [infusion(), infusion(stay_id=None), infusion(at("08:00", 90), at("09:00", 90))]
+    late = [infusion(f"08:{n % 60:02}:{n // 60:02}", rate=n + 1.0) for n in range(500)]
+    late += [infusion(), infusion(stay_id=None), infusion(None), infusion(end=at("09:00", 120))]
+    job, scratch = intake.derived_tables(events.stream, folder), scratch_folders(spark)
+    for rows in ([infusion(amountuom=None)], first):
+        events.deliver(*rows)
+        job.drain()
+    events.deliver(*late)
+    with rows_scanned(spark, "rate_changes") as scanned:
+        job.drain()
+    tables, everything = LiveTables(spark, folder), frame(spark, first + late)
+    assert_same_rows(tables.rates.read(), fluid_rates(everything))
+    assert_same_rows(tables.amounts.read(), fluid_amounts(everything))
+    assert scratch_folders(spark) <= scratch
+    # One scan for the weeks, two for their sums, and up to three for a shuffle into ranges.
+    assert len(late) < scanned.value < 6.5 * len(late)
+
+
 def test_resent_rows_land_once(events, folder):
     records = [infusion(orderid=1), infusion(None, orderid=2), infusion("08:00:59.5", orderid=None)]
     job = intake.drop_resent_rows(events.stream, folder)
