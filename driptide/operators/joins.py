Shuffle only the landed records that a batch may repeat

Symptom: stream_drop_resent_rows stored a copy of each batch and scanned it five times, and scanned and shuffled every landed record of its partitions twice.
Evidence: On 2.7 million intake rows it read 21,151,080 rows and shuffled 429 MB; two of the scans looked for hot keys among rows that were already distinct.
Fix: Narrow the landed records to those the batch may repeat, store these instead of the batch, and anti join the distinct batch to them in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 1017 s, shuffle 4.94 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 3.13 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4412 -> 4178 s, shuffle 32.45 -> 30.02 GB, spill 0.00 -> 0.22 GB, read 33.28 -> 20.71 GB, longest task 18 -> 35 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1170 -> 1049 s, shuffle 4.93 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.11 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -64,7 +64,9 @@ def lookup(
     the join is salted for the `hot_keys` of ``facts``; stage those first if they are dear to
     compute. Neither the size check nor the salt knows which columns are used later, so select
     those first. A ``semi`` or ``anti`` join then shuffles only the facts that may have a match.
-    Facts that are known to be ``unique`` per key have no hot keys, and aren't searched for any.
+
+    Facts that are known to be ``unique`` per key have no hot keys, and are scanned only once. So
+    an ``anti`` join shuffles them all, where setting some aside would take a second scan.
 
     The planner takes the distinct keys of a table for nearly as large as its files. With
     ``count_first``, a dimension of numbers and times that seems too large is counted, and still
@@ -76,7 +78,7 @@ def lookup(
         dimension = F.broadcast(dimension)
     elif seems_large:
         facts, salted = _salted(facts, dimension, keys, unique)
-        if how in ("semi", "anti"):
+        if how == "semi" or (how == "anti" and not unique):
             flagged = flag_candidates(facts, dimension, keys, "_may_match")
             facts = flagged.where("_may_match").drop("_may_match")
             if how == "anti":
@@ -125,9 +127,14 @@ def matching(
     return lookup(df, others.select(*keys).distinct(), keys, "semi", null_safe=True, unique=unique)
 
 
-def without(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose keys don't occur in ``others``. Null equals null."""
-    return lookup(df, others.select(*keys).distinct(), keys, "anti", null_safe=True)
+def without(
+    df: DataFrame, others: DataFrame, keys: Sequence[str], *, unique: bool = False
+) -> DataFrame:
+    """The rows of ``df`` whose keys don't occur in ``others``. Null equals null.
+
+    ``unique`` says that ``df`` has one row per key, which spares it three scans; see `lookup`.
+    """
+    return lookup(df, others.select(*keys).distinct(), keys, "anti", null_safe=True, unique=unique)
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from driptide.jobs.refresh import LiveTables
-from driptide.operators.joins import without
+from driptide.operators.joins import candidates, without
 from driptide.sources.revised import RevisedTable, month_of
 from driptide.sources.schemas import EVENT_COLUMNS
 from driptide.spec import STANDARD, IntakeSpec
@@ -28,7 +28,8 @@ def drop_resent_rows(events: DataFrame, folder: str) -> StreamJob:
     """Land each record once, however long after the first its copies arrive.
 
     The landed table is the job's whole memory. A batch combines its own copies before any shuffle,
-    and looks for the rest only in the partitions where they would have been stored.
+    and looks for the rest only in the partitions where they would have been stored. Of those, only
+    the records that the batch may repeat are shuffled.
     """
     events = events.select(*RECORD_COLUMNS)
     records = RevisedTable(
@@ -40,7 +41,8 @@ def drop_resent_rows(events: DataFrame, folder: str) -> StreamJob:
     )
 
     def land(batch: DataFrame, label: str) -> None:
-        arrived = stage(batch.distinct())
-        records.append(without(arrived, records.read(touching=arrived), RECORD_COLUMNS), label)
+        # Staged, so that the join knows how few they are.
+        landed = stage(candidates(records.read(touching=batch), batch, RECORD_COLUMNS))
+        records.append(without(batch.distinct(), landed, RECORD_COLUMNS, unique=True), label)
 
     return apply_batches(events, folder, land, [records])

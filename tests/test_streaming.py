@@ -111,6 +111,26 @@ def test_resent_rows_land_once(events, folder):
     assert tuples(job.result(), "orderid") == [(1,), (2,), (4,), (None,)]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "1", "-1"])
+def test_landed_records_are_scanned_once_for_copies_of_odd_rows(
+    spark, events, folder, configured, threshold
+):
+    odd = [{}, infusion(None, None), infusion(rateuom=None), infusion(rate=float("nan"))]
+    first = [*odd, infusion(), infusion(rate=0.0), *(infusion(orderid=n) for n in range(100))]
+    # A hash skips nulls, so the last of these has the hash of a landed record.
+    new = [infusion(rateuom=""), infusion(rate=None), infusion(orderid=1, subject_id=None)]
+    with configured({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        job = intake.drop_resent_rows(events.stream, folder)
+        for rows in ([], first + odd):
+            events.deliver(*rows)
+            job.drain()
+        events.deliver(*odd * 100, infusion(rate=-0.0), *new * 2)
+        with rows_scanned(spark, "records") as scanned:
+            job.drain()
+    assert_same_rows(job.result(), frame(spark, first + new).select(*intake.RECORD_COLUMNS))
+    assert scanned.value == len(first)
+
+
 def test_hours_are_updated_however_late(events, folder):
     job = volumes.hourly_intake(events.stream, folder)
     events.deliver(infusion("08:30", "10:00", 60.0), bolus(at("08:00", 200), 5.0))
